@@ -39,8 +39,9 @@ def constraint_breaches(facts: DataFrame, products: DataFrame, customers: DataFr
         orphans = facts.groupBy(key).count().join(dimension, key, "left_anti")
         return orphans.selectExpr(f"sum(count) AS {rule}")
 
+    row_breaches = (f"count_if({rule.broken_when}) AS {rule.reason}" for rule in ROW_RULES)
     counts = (
-        facts.selectExpr("count(*) AS rows_checked", *(f"count_if({rule.broken_when}) AS {rule.reason}" for rule in ROW_RULES)),
+        facts.selectExpr("count(*) AS rows_checked", *row_breaches),
         facts.groupBy("transaction_id").count().where("count > 1").selectExpr("sum(count) AS unique_key"),
         unmatched("product", "product_id", products),
         unmatched("customer", "customer_id", customers),
@@ -61,7 +62,9 @@ def fact_constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     """Breaches of nine rules in the store's and in the warehouse's facts."""
     tables = open_snapshot(spark, location, *STAR_SCHEMA, "wh_fact_sales", "wh_dim_customer")
     stars = (STAR_SCHEMA, ("wh_fact_sales", warehouse_product_table(tables), "wh_dim_customer"))
-    audits = (constraint_breaches(*map(tables.read, star)).selectExpr(f"'{star[0]}' AS table_name", "*") for star in stars)
+    audits = (
+        constraint_breaches(*map(tables.read, star)).selectExpr(f"'{star[0]}' AS table_name", "*") for star in stars
+    )
     return reduce(DataFrame.union, audits)
 
 
@@ -76,7 +79,11 @@ def orphan_keys(facts: DataFrame, key: str, targets: dict[str, DataFrame]) -> Da
         used = used.join(target.selectExpr(key, f"true AS {relation}"), key, "left")
     lacking = ", ".join(f"IF({relation}, NULL, '{relation}')" for relation in targets)
     return used.selectExpr(
-        f"explode(array_compact(array({lacking}))) AS relation", f"{key} AS missing_id", "fact_rows", "net_total", "last_sale"
+        f"explode(array_compact(array({lacking}))) AS relation",
+        f"{key} AS missing_id",
+        "fact_rows",
+        "net_total",
+        "last_sale",
     )
 
 

@@ -39,7 +39,8 @@ def run_reconciliation(runs: DataFrame, facts: DataFrame, rejects: DataFrame) ->
     logged = runs.selectExpr(
         "run_id", "status", "rows_inserted + rows_updated AS logged_written", "rows_rejected AS logged_rejected"
     )
-    paired = logged.join(found(facts, "facts_found"), "run_id", "full").join(found(rejects, "rejects_found"), "run_id", "full")
+    with_facts = logged.join(found(facts, "facts_found"), "run_id", "full")
+    paired = with_facts.join(found(rejects, "rejects_found"), "run_id", "full")
     return paired.fillna(0, ["facts_found", "rejects_found"]).selectExpr(
         *("run_id", "status", "logged_written", "facts_found", "logged_rejected", "rejects_found"),
         """status IS NOT NULL AND rejects_found = coalesce(logged_rejected, 0)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import layout_number, parse_layout, time_literal
-from tallyhouse.functions.json import document_value, parse_document
+from tallyhouse.functions.json import parse_strict
 from tallyhouse.functions.text import trim_spaces
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.layout import evaluate_once, spread
@@ -34,7 +34,9 @@ RAW_RECORD_LENGTH = 4000
 MISTYPED_POINTS = Rule("Invalid loyalty_points type/value", "points_invalid")
 MISSING_ID = Rule("Missing customer_id", "customer_id IS NULL")
 NEGATIVE_POINTS = Rule("Negative loyalty points", "loyalty_points < 0")
-INVALID_EMAIL = Rule("Invalid email", f"length(email) > {EMAIL_LENGTH} OR instr(email, '@') < 2 OR email NOT LIKE '%.%'")
+INVALID_EMAIL = Rule(
+    "Invalid email", f"length(email) > {EMAIL_LENGTH} OR instr(email, '@') < 2 OR email NOT LIKE '%.%'"
+)
 OVERLONG_ID = Rule("Overlong customer_id", f"length(customer_id) > {ID_LENGTH}")
 
 RECORD_KEY = ["file_id", "source_row_num"]
@@ -72,17 +74,16 @@ def scan(files: DataFrame, rule_set: RuleSet = STANDARD, *, with_raw: bool = Fal
     gives one row without a ``source_row_num``, so that no file goes unnoticed. ``with_raw`` adds each
     record's JSON text, at the cost of a second parse.
     """
-    parsed = evaluate_once(spread(files, "file_id"), "document", parse_document("file_text", FILE_SCHEMA))
-    lists = parsed.withColumn("record", document_value("document")).selectExpr(
+    parsed = evaluate_once(spread(files, "file_id"), "record", parse_strict("file_text", FILE_SCHEMA))
+    raw = "from_json(file_text, 'array<string>')" if with_raw else "CAST(array() AS array<string>)"
+    lists = parsed.selectExpr(
         "file_id",
         "file_name",
         "record",
         "coalesce(forall(record, item -> item IS NOT NULL), false) AS readable",
-        f"{"from_json(file_text, 'array<string>')" if with_raw else 'CAST(array() AS array<string>)'} AS raw",
-    )
-    items = lists.selectExpr(
-        "file_id", "file_name", "readable", "posexplode_outer(IF(readable, arrays_zip(record, raw), NULL)) AS (place, item)"
+        f"{raw} AS raw",
     )
+    items = lists.selectExpr("*", "posexplode_outer(IF(readable, arrays_zip(record, raw), NULL)) AS (place, item)")
     fields = items.selectExpr(
         "file_id",
         "file_name",
@@ -126,6 +127,7 @@ def validate(scanned: DataFrame, rule_set: RuleSet = STANDARD) -> DataFrame:
 
 
 def valid_records(validated: DataFrame) -> DataFrame:
+    """The records to stage, repeats of an id included."""
     return validated.where("source_row_num IS NOT NULL AND error_reason IS NULL").select(*RECORD_KEY, *CUSTOMER)
 
 

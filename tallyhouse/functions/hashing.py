@@ -6,20 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def json_array_hash(texts: Sequence[Column | str]) -> Column:
-    """SHA-256 of the texts as a compact JSON array, so that no separator can be confused with content.
+def json_hash(json_text: str) -> Column:
+    """SHA-256 of a text that ``to_json`` made, spelled as other JSON writers spell it.
 
-    Spark writes control characters with upper-case hex digits; stored hashes use lower case.
+    Spark escapes control characters with upper-case hex digits; stored hashes use lower case.
     """
-    array = F.to_json(F.array(*texts))
-    return F.sha2(F.get(F.transform(F.array(array), _lower_case_escapes), 0), 256)
-
-
-def _lower_case_escapes(json_text: Column) -> Column:
     lowered = json_text
     for digit in "ABCDEF":
-        lowered = F.regexp_replace(lowered, rf"(?<!\\)((?:\\\\)*\\u00[01]){digit}", f"$1{digit.lower()}")
-    return F.when(json_text.contains("\\u00"), lowered).otherwise(json_text)
+        lowered = rf"regexp_replace({lowered}, r'(?<!\\)((?:\\\\)*\\u00[01]){digit}', '$1{digit.lower()}')"
+    return F.expr(rf"sha2(IF(contains({json_text}, r'\u00'), {lowered}, {json_text}), 256)")
 
 
 def seeded_hash(key: str, seed: int, purpose: str) -> Column:

@@ -3,23 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
-def parse_document(text: str, data_type: str) -> Column:
-    """Parse a text as one value of ``data_type``; :func:`document_value` unpacks the result.
+def parse_strict(text: str, data_type: str, then: str = "value") -> Column:
+    """The text as exactly one JSON value of ``data_type``, else null. ``then`` may reshape that ``value``.
 
     ``from_json`` ignores whatever follows the first value and passes on half-read records. The
     text is therefore parsed inside an envelope that only closes properly around a complete value.
     """
-    envelope = F.expr(f"""concat('{{"items":[', {text}, '],"closed":true}}')""")
-    return F.from_json(envelope, f"items array<{data_type}>, closed boolean, damage string", _STRICT)
-
-
-def document_value(document: str) -> Column:
-    """The value in a :func:`parse_document` result; null unless the text was exactly one such value."""
-    sound = f"{document}.closed AND {document}.damage IS NULL AND size({document}.items) = 1"
-    return F.expr(f"CASE WHEN {sound} THEN {document}.items[0] END")
+    envelope = f"""concat('{{"items":[', {text}, '],"closed":', octet_length({text}), '}}')"""
+    parsed = f"from_json({envelope}, 'items array<{data_type}>, closed bigint, damage string', {_STRICT})"
+    is_complete = f"envelope.closed = octet_length({text}) AND envelope.damage IS NULL AND size(envelope.items) = 1"
+    items = f"get(filter(array({parsed}), envelope -> {is_complete}), 0).items"
+    return F.expr(f"get(transform({items}, value -> IF(value IS NULL, NULL, {then})), 0)")
 
 
 def json_type(variant: str) -> Column:

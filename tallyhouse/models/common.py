@@ -15,6 +15,7 @@ STABLE_DIGITS = 8
 
 
 def feature_vector(features: Sequence[str]) -> Column:
+    """SQL expressions as the vector column that Spark's learners take."""
     return array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
 
 

@@ -30,7 +30,9 @@ _TREND_AND_SEASON = (
 
 def daily_series(facts: DataFrame) -> DataFrame:
     """Net sales for every day, empty ones as 0, of each region that sold before the test days."""
-    days = facts.groupBy("region", F.expr("date(transaction_date) AS sold_on")).agg(money_total("net_amount").alias("sales"))
+    days = facts.groupBy("region", F.expr("date(transaction_date) AS sold_on")).agg(
+        money_total("net_amount").alias("sales")
+    )
     spans = gather_summary(days).selectExpr(
         "*",
         "min(sold_on) OVER () AS first_day",
@@ -39,9 +41,8 @@ def daily_series(facts: DataFrame) -> DataFrame:
         "lead(sold_on) OVER (PARTITION BY region ORDER BY sold_on) AS next_sold_on",
     )
     # Each day with sales also stands for the empty days around it.
-    filled = spans.where(f"opened <= last_day - {TEST_DAYS}").selectExpr(
-        "*", "explode(sequence(IF(sold_on = opened, first_day, sold_on), coalesce(next_sold_on - 1, last_day))) AS sales_date"
-    )
+    covered = "sequence(IF(sold_on = opened, first_day, sold_on), coalesce(next_sold_on - 1, last_day))"
+    filled = spans.where(f"opened <= last_day - {TEST_DAYS}").selectExpr("*", f"explode({covered}) AS sales_date")
     return filled.selectExpr(
         "region",
         "sales_date",
@@ -59,6 +60,7 @@ def forecast_daily_sales(facts: DataFrame) -> DataFrame:
     shaped = series.selectExpr("*", f"exp({_fit_shape(series)}) AS shape")
     weight = f"IF(day < 0, pow(0.5, -day / {_LEVEL_HALF_LIFE_DAYS}), 0)"
     in_region = "OVER (PARTITION BY region)"
+    level = f"sum({weight} * learned_from) {in_region} / sum({weight} * shape) {in_region}"
     same_weekday = f"sum(IF(day BETWEEN -{BASELINE_DAYS} AND -1, sales, 0)) OVER (PARTITION BY region, pmod(day, 7))"
     forecast = shaped.selectExpr(
         "region",
@@ -66,7 +68,7 @@ def forecast_daily_sales(facts: DataFrame) -> DataFrame:
         "day",
         "sales AS actual_sales",
         f"{same_weekday} / {BASELINE_DAYS // 7} AS baseline_sales",
-        f"round(shape * sum({weight} * learned_from) {in_region} / sum({weight} * shape) {in_region}, 2) AS forecast_sales",
+        f"round(shape * {level}, 2) AS forecast_sales",
     )
     return forecast.where("day >= 0").drop("day")
 

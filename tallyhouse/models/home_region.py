@@ -22,9 +22,8 @@ _PRIOR_CUSTOMERS = 10
 
 def impute_regions(master: DataFrame, facts: DataFrame) -> DataFrame:
     """Per member with sales, the most probable home region and its probability; only ``train`` labels are used."""
-    sales = facts.groupBy("customer_id").agg(
-        F.expr("count(*) AS transactions"), *(F.expr(f"count_if(region = '{region}') AS {region}") for region in REGIONS)
-    )
+    per_region = (F.expr(f"count_if(region = '{region}') AS {region}") for region in REGIONS)
+    sales = facts.groupBy("customer_id").agg(F.expr("count(*) AS transactions"), *per_region)
     members = master.selectExpr(
         "customer_id", f"IF(region IN {REGIONS}, {ROLE_BY_ID}, 'imputed') AS role", "region AS stored_region"
     )
@@ -45,12 +44,12 @@ def impute_regions(master: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _log_likelihood(home: str, customers: int, *sale_shares: float) -> str:
     """SQL for the log of P(home) × P(the customer's sales | home), up to a constant."""
-    weights = [
-        share + (_PRIOR_AT_HOME if region == home else _PRIOR_AWAY) for region, share in zip(REGIONS, sale_shares, strict=True)
-    ]
-    terms = (
-        f"{math.log(weight / sum(weights)):.{STABLE_DIGITS}f}D * {region}" for region, weight in zip(REGIONS, weights, strict=True)
-    )
+    weights = {
+        region: share + (_PRIOR_AT_HOME if region == home else _PRIOR_AWAY)
+        for region, share in zip(REGIONS, sale_shares, strict=True)
+    }
+    total = sum(weights.values())
+    terms = (f"{math.log(weight / total):.{STABLE_DIGITS}f}D * {region}" for region, weight in weights.items())
     return f"{math.log(customers + _PRIOR_CUSTOMERS)}D + {' + '.join(terms)}"
 
 

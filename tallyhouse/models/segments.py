@@ -22,25 +22,31 @@ def value_segments(facts: DataFrame, seed: int) -> DataFrame:
         money_total("net_amount").alias("net_total"),
     )
     recency = F.datediff(facts.selectExpr("date(max(transaction_date))").scalar(), "last_day")
-    buyers = materialize(buyers.select("customer_id", recency.alias("recency_days"), "transactions", "net_total"), "buyers")
+    buyers = buyers.select("customer_id", recency.alias("recency_days"), "transactions", "net_total")
+    buyers = materialize(buyers, "buyers")
 
     count, *moments = buyers.selectExpr("count(*)", *(f"struct(avg({f}), stddev_pop({f}))" for f in FEATURES)).first()
     if count < 2:
         return buyers.withColumn("segment", F.lit(0))
-    standardized = [
-        f"({feature} - {mean:.{STABLE_DIGITS}f}D) / {deviation:.{STABLE_DIGITS}f}D" if round(deviation, STABLE_DIGITS) else "0"
-        for feature, (mean, deviation) in zip(FEATURES, moments, strict=True)
-    ]
+    standardized = [_standardized(feature, *moment) for feature, moment in zip(FEATURES, moments, strict=True)]
     points = buyers.withColumn("features", feature_vector(standardized))
 
     # The starting centres are sampled by position, so positions must follow from the data alone.
-    in_fixed_order = points.repartition(count // _CUSTOMERS_PER_TASK + 1, "customer_id").sortWithinPartitions("customer_id")
+    tasks = count // _CUSTOMERS_PER_TASK + 1
+    in_fixed_order = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=SEGMENTS, seed=seed, maxIter=60, tol=5e-3).fit(in_fixed_order)
     spend = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment_of = F.get(F.lit([sorted(spend).index(cluster) for cluster in spend]), "prediction")
     return model.transform(points).select(*buyers.columns, segment_of.alias("segment"))
 
 
+def _standardized(feature: str, mean: float, deviation: float) -> str:
+    """SQL for a feature in standard deviations from its mean; a constant feature is 0."""
+    if not round(deviation, STABLE_DIGITS):
+        return "0"
+    return f"({feature} - {mean:.{STABLE_DIGITS}f}D) / {deviation:.{STABLE_DIGITS}f}D"
+
+
 def customer_value_segments(spark: SparkSession, location: str, seed: int = 42) -> DataFrame:
     """Five segments of the store's buyers, for loyalty campaigns."""
     return value_segments(read_table(spark, location, "fact_sales"), seed)

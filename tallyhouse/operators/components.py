@@ -12,7 +12,7 @@ from tallyhouse.session import materialize, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected edges ``(a, b)``, every ``node`` that has a lower one in its component, and the lowest, ``root``."""
+    """For undirected edges ``(a, b)``, each ``node`` with the lowest of its component as ``root``; roots get no row."""
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
     with workspace(edges.sparkSession, "components") as keep:
         links = keep(links)

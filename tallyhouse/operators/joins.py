@@ -5,23 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.layout import estimated_bytes
+from tallyhouse.operators.layout import estimated_bytes, is_large
 
-# A key is salted if it has about this share of the rows, so at most 1 / share keys are.
-HOT_KEY_SHARE = 0.002
+# A key is salted if it has this share of a sample of the rows, so at most 1 / share keys are.
+HOT_KEY_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.01
-SALTS = 256
+# Fewer sampled rows than this are chance, or too few to slow a task down.
+HOT_KEY_LEAST_ROWS = 10
+SALTS = 1024
 
-# Below this size, shuffling a whole table costs less than the extra job that would avoid it.
-LARGE_TABLE_BYTES = 256 << 20
 # Broadcast as 8-byte hashes, this many keys take about 200 MB in a hash table.
 MAX_BROADCAST_KEYS = 5_000_000
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], *, spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -36,8 +32,7 @@ def lookup(
         return rows.join(F.broadcast(dimension), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = rows.selectExpr(f"{key_hash} AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
-    hot_hashes = sample.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
+    hot_hashes = _frequent_values(rows, key_hash)
     if not hot_hashes:
         return rows.join(dimension, keys, how)
     salts = f"IF({key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)}), {SALTS}, 1)"
@@ -46,10 +41,6 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def is_large(table: DataFrame) -> bool:
-    return estimated_bytes(table) > LARGE_TABLE_BYTES
-
-
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop, during its scan, the rows of a large table that a join with a small batch cannot match.
 
@@ -60,3 +51,19 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return table
     wanted = batch.selectExpr(f"xxhash64({key}) AS _wanted")
     return table.join(F.broadcast(wanted), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
+    size = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
+    number = size.rstrip("kmgtp")
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(size.removeprefix(number))
+
+
+def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
+    """The values of an expression that are hot in a sample of the rows."""
+    sample = rows.selectExpr(f"{expression} AS value").sample(HOT_KEY_SAMPLE, seed=0)
+    # The roll-up adds the sample's size under a null value, and that row sorts first.
+    counts = sample.rollup("value").count().orderBy(F.desc("count"), "value").take(int(1 / HOT_KEY_SHARE) + 1)
+    least = max(HOT_KEY_LEAST_ROWS, HOT_KEY_SHARE * counts[0]["count"]) if counts else 0
+    return [value for value, count in counts[1:] if count >= least]

@@ -3,21 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Below this size, an extra job or stage costs more than the shuffling that it would save.
+LARGE_TABLE_BYTES = 256 << 20
+
+# Compressed text that keeps a core busy parsing for a while, and the least that is worth a task.
+_FULL_SHARE_BYTES = 32 << 20
+_LEAST_SHARE_BYTES = 32 << 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: close for a scan, far too high after a join."""
+    """The size that ``explain("cost")`` shows: close for a scan, too high after an aggregate or a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` may exceed ``LARGE_TABLE_BYTES``; when in doubt, they do."""
+    return estimated_bytes(rows) > LARGE_TABLE_BYTES
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan that has fewer splits than there are cores among all of them, ahead of costly parsing.
+    """Share a small input among the cores ahead of costly parsing, since it may lie in a single row group.
 
-    Larger input is returned as it is, without a shuffle.
+    Input that is large enough to fill the cores by itself is returned as it is, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows._jdf.queryExecution().toRdd().getNumPartitions() >= cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, key)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_SHARE_BYTES)
+    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_SHARE_BYTES else rows
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -30,11 +43,12 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
 
 
 def gather_summary(summary: DataFrame) -> DataFrame:
-    """Finish an aggregate in one task, so that sorting or comparing its rows needs no further shuffle.
+    """Bring an aggregate's rows together, so that sorting or comparing them needs no further shuffle.
 
     Only for aggregates by calendar, region or category, whose rows do not multiply with the sales.
+    The partial results of a large input do, so they are merged by many tasks first.
     """
-    return summary.coalesce(1)
+    return summary.repartition(1) if is_large(summary) else summary.coalesce(1)
 
 
 def well_sized(rows: DataFrame, *cluster_by: str) -> DataFrame:

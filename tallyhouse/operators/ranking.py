@@ -1,36 +1,49 @@
-"""Numbering, top-k and sampling that never sort a whole table or group in one task."""
+"""Numbering, shuffling, top-k and sampling that never sort a whole table or group in one task."""
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import seeded_hash
+from tallyhouse.functions.hashing import seeded_hash, seeded_index
 from tallyhouse.operators.joins import SALTS
+from tallyhouse.operators.layout import evaluate_once
 from tallyhouse.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+_FEISTEL_PASSES = 4
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number the rows from 1 by ``order``, which must leave no ties.
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` from 1 by ``order``, which must leave no ties, and their number.
 
     Each range of the order is sorted and counted by its own task, and stored, so the numbers
-    survive retries; the ranges' sizes then give each of them its offset.
+    survive retries. The ranges' sizes, one per shuffle partition, then give each range its offset.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()), "ranges").selectExpr(
-        *(f"`{column}`" for column in rows.columns),
-        f"shiftright(_id, {_ROW_BITS}) AS _range",
-        f"_id % {1 << _ROW_BITS} AS _place",
-    )
-    sizes = counted.groupBy("_range").count()
-    offsets = sizes.selectExpr("_range", "sum(count) OVER (ORDER BY _range) - count AS _offset")
-    # There is one offset per shuffle partition.
-    numbered = counted.join(F.broadcast(offsets), "_range").withColumn(name, F.expr("_offset + _place + 1"))
-    return numbered.drop("_range", "_place", "_offset")
+    counted = materialize(ranged.withColumn("position", F.monotonically_increasing_id()), "ranges")
+    range_number = f"int(shiftright(position, {_ROW_BITS}))"
+    sizes = dict(counted.groupBy(F.expr(range_number)).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first = f"array({', '.join(f'{offset}L' for offset in offsets)})[{range_number}]"
+    return counted.withColumn("position", F.expr(f"{first} + position % {1 << _ROW_BITS}")), sum(sizes.values())
+
+
+def with_shuffled(rows: DataFrame, number: str, name: str, side: int, seed: int) -> DataFrame:
+    """Add ``name``: where a seeded permutation of the numbers below ``side``² sends each row's ``number``.
+
+    The permutation is a Feistel network on the number's two digits in base ``side``. It is worked
+    out row by row, so a random order needs no sort.
+    """
+    rows = rows.withColumn(name, F.col(number))
+    high, low = f"{name} div {side}", f"{name} % {side}"
+    for step in range(_FEISTEL_PASSES):
+        mixed = (F.expr(high) + seeded_index(low, seed, f"shuffle {step}", side)) % side
+        rows = evaluate_once(rows, name, F.expr(f"{low} * {side}") + mixed)
+    return rows
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -59,7 +72,7 @@ def sample_exactly(rows: DataFrame, key: str, size: int, total: int, seed: int)
     """
     drawn = rows.withColumn("_draw", seeded_hash(key, seed, "sample"))
     share = (size + 6 * math.sqrt(size) + 20) / max(total, 1)
-    numbered = with_position(drawn.where(F.col("_draw") <= (2 * share - 1) * 2.0**63), ["_draw", key])
-    if numbered.count() < min(size, total):
-        numbered = with_position(drawn, ["_draw", key])
+    numbered, found = with_position(drawn.where(F.col("_draw") <= (2 * share - 1) * 2.0**63), ["_draw", key])
+    if found < min(size, total):
+        numbered, _ = with_position(drawn, ["_draw", key])
     return numbered.where(f"position <= {size}").drop("_draw")

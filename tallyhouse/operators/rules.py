@@ -17,6 +17,7 @@ class Rule(NamedTuple):
 
     @property
     def branch(self) -> str:
+        """The rule as a branch of a CASE expression."""
         quoted = self.reason.replace("\\", "\\\\").replace("'", "\\'")
         return f"WHEN {self.broken_when} THEN '{quoted}'"
 

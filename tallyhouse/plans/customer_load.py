@@ -33,6 +33,7 @@ class CustomerRun:
 
     @property
     def rows_read(self) -> int:
+        """All records of the readable files."""
         return self.rows_staged + sum(self.rejects.values())
 
 
@@ -113,7 +114,8 @@ def merge_staged_customers(
         staging = transaction.read("customer_staging")
         wanted = F.lit(run_id) if run_id else staging.selectExpr("max(run_id)").scalar()
         winners = records.last_records(staging.where(F.col("run_id") == wanted))
-        transaction.overwrite("customer_master", records.merge_master(transaction.read("customer_master"), winners, run_time))
+        merged = records.merge_master(transaction.read("customer_master"), winners, run_time)
+        transaction.overwrite("customer_master", merged)
     with Store(spark, warehouse_location).begin() as transaction:
         refreshed = refresh_customers(transaction.read("wh_dim_customer"), store.read("customer_master"), run_time)
         transaction.overwrite("wh_dim_customer", refreshed)

@@ -24,6 +24,11 @@ class DailyCycle:
     customers: CustomerRun
     publish: PublishRun | None
 
+    @property
+    def complete(self) -> bool:
+        """Whether every file was read and the publish went through."""
+        return bool(self.publish) and not self.customers.files_failed and not any(run.failed for run in self.sales)
+
 
 def run_daily_cycle(
     spark: SparkSession,

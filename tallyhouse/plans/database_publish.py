@@ -22,6 +22,7 @@ from tallyhouse.sources.tables import open_snapshot
 from tallyhouse.warehouse import conform, relational
 
 URL_SETTING = "spark.tallyhouse.warehouse.url"
+_PUBLISHED_TABLES = ("wh_dim_product", "wh_dim_customer", "wh_fact_sales")
 
 
 def publish_to_database(store_location: str, database: Database) -> PublishRun:
@@ -37,12 +38,14 @@ def publish_to_database(store_location: str, database: Database) -> PublishRun:
         relational.create_missing_tables(database, connection)
         relational.log_run(connection, opened)
 
-    staging = {table: f"stage_{uuid.uuid4().hex[:20]}" for table in ("wh_dim_product", "wh_dim_customer", "wh_fact_sales")}
+    staging = {table: f"stage_{uuid.uuid4().hex[:20]}" for table in _PUBLISHED_TABLES}
     try:
         if misfits:
             raise UnfitStoreError("; ".join(misfits))
-        rows = _rows_to_stage(store, database, run)
-        writes = (partial(database.create_from, rows[table].select(*TABLES[table]), name) for table, name in staging.items())
+        writes = (
+            partial(database.create_from, rows.select(*TABLES[table]), staging[table])
+            for table, rows in _rows_to_stage(store, database, run).items()
+        )
         run_together(database.spark, *writes)
         _take_over(database, staging, run)
     except BaseException as error:

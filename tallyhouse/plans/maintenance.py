@@ -1,4 +1,4 @@
-"""Upkeep of stored tables: retention, schema upgrades and compaction."""
+"""Upkeep of stored tables: retention, schema upgrades, the report roll-up and compaction."""
 
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators.layout import well_sized
 from tallyhouse.operators.merge import split_by_month
+from tallyhouse.reports.rollup import ROLLUP_TABLE, ROLLUP_VERSION, roll_up, sales_figures
 from tallyhouse.schemas import TABLES, TIME
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Store, Transaction, literal_table
 from tallyhouse.sources.tables import branch
+from tallyhouse.streaming.loads import STREAM_BASELINE
 
 # Per audit table: the column that dates a row, and how long rows are kept.
 RETENTION = {
@@ -67,6 +69,13 @@ def upgrade_schema(spark: SparkSession, store_location: str, table: str) -> list
         return [column for column, kind in TABLES[table].items() if transaction.add_column(table, column, kind)]
 
 
+def refresh_rollup(spark: SparkSession, store_location: str) -> None:
+    """Write the roll-up behind the standard reports, reading only the months that changed since the last one."""
+    with Store(spark, store_location).begin() as transaction:
+        transaction.overwrite(ROLLUP_TABLE, roll_up(sales_figures(transaction.base)))
+        transaction.set_property(ROLLUP_VERSION, transaction.base.version)
+
+
 def compact(spark: SparkSession, store_location: str, table: str) -> None:
     """Rewrite a table that many appends have left in small files."""
     with Store(spark, store_location).begin() as transaction:
@@ -80,3 +89,21 @@ def compact(spark: SparkSession, store_location: str, table: str) -> None:
         rows = transaction.staged().read(table)
         transaction.define(table, replace(stored, parts=labelled))
         transaction.append(table, well_sized(rows))
+
+
+def obsolete_paths(spark: SparkSession, store_location: str, keep_versions: int) -> list[str]:
+    """The store's files and folders that none of its newest ``keep_versions`` versions uses.
+
+    No job removes them, since a long report or a branch may still read them. That is up to the operator.
+    """
+    if keep_versions < 1:
+        raise ValueError("The newest version must be kept")
+    store = Store(spark, store_location)
+    newest = store.snapshot()
+    # A stream may still have to restore facts from the version at which it began.
+    pinned = newest.properties.get(STREAM_BASELINE)
+    older, in_use = set(), set()
+    for version in range(1, newest.version + 1):
+        paths = in_use if version > newest.version - keep_versions or version == pinned else older
+        paths.update(part.path for table in store.snapshot(version).tables.values() for part in table.parts)
+    return sorted(path for path in older - in_use if path.startswith(f"{store.root}/"))

@@ -9,15 +9,17 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.layout import is_large
 from tallyhouse.reports import dashboard, sales
-from tallyhouse.session import run_together, scratch_path
+from tallyhouse.reports.rollup import roll_up, sales_figures, single_sales
+from tallyhouse.session import run_together, scratch_path, workspace
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import open_snapshot, warehouse_product_table
 
 TRIAL_SELECTED_DATE = date(2024, 9, 30)
 
 # Per standard report: its short name, and the label and headline value of each of its lines.
-_HEADLINES = {
+STANDARD_REPORTS = {
     "sales_by_region_category": ("region_category", "region || '/' || category", "total_sales"),
     "top_products_by_revenue": ("top_products", "product_id", "total_revenue"),
     "monthly_sales_trend": ("monthly", "sales_month", "total_sales"),
@@ -32,22 +34,27 @@ def run_standard_reports(
 ) -> Snapshot:
     """Write the six standard reports of the sales store, or of the warehouse, each under its title.
 
-    Also registers the sales detail view on the same snapshot.
+    A large fact table is scanned once for all six. Also registers the sales detail view on the same snapshot.
     """
-    prefix = "wh_" if from_warehouse else ""
+    prefix, view = ("wh_", sales.WAREHOUSE_DETAIL_VIEW) if from_warehouse else ("", sales.DETAIL_VIEW)
     source = open_snapshot(spark, store_location, f"{prefix}fact_sales")
     facts = source.read(f"{prefix}fact_sales")
     products = source.read(warehouse_product_table(source) if from_warehouse else "dim_product")
-    sales.sales_detail(facts, products, source.read(f"{prefix}dim_customer")).createOrReplaceTempView(sales.DETAIL_VIEW)
-    reports = {
-        "sales_by_region_category": sales.region_category_sales(facts, products),
-        "top_products_by_revenue": sales.top_products(facts, products),
-        "monthly_sales_trend": sales.monthly_trend(facts),
-        "discount_by_region": sales.region_discounts(facts),
-        "high_value_transaction_count": sales.high_value_count(facts),
-        "high_value_by_region": sales.high_value_count_by_region(facts),
-    }
-    return _write_all(spark, output_location, reports)
+    sales.sales_detail(facts, products, source.read(f"{prefix}dim_customer")).createOrReplaceTempView(view)
+
+    figures = single_sales(facts) if from_warehouse else sales_figures(source)
+    with workspace(spark, "reports") as keep:
+        if is_large(figures):
+            figures = keep(roll_up(figures))
+        reports = {
+            "sales_by_region_category": sales.region_category_sales(figures, products),
+            "top_products_by_revenue": sales.top_products(figures, products),
+            "monthly_sales_trend": sales.monthly_trend(figures),
+            "discount_by_region": sales.region_discounts(figures),
+            "high_value_transaction_count": sales.high_value_count(figures),
+            "high_value_by_region": sales.high_value_count_by_region(figures),
+        }
+        return _write_all(spark, output_location, reports)
 
 
 def refresh_dashboard(
@@ -60,7 +67,7 @@ def refresh_dashboard(
     visuals = {
         "dashboard_measures": dashboard.headline_measures(facts, master, selected_date),
         "dashboard_region_sales": dashboard.region_revenue(facts),
-        "dashboard_monthly_trend": sales.monthly_trend(facts),
+        "dashboard_monthly_trend": sales.monthly_trend(single_sales(facts)),
         "dashboard_top_products": dashboard.product_shares(facts, products),
         "dashboard_region_loyalty": dashboard.region_loyalty(master),
     }
@@ -76,7 +83,7 @@ def _write_all(spark: SparkSession, location: str, tables: Mapping[str, DataFram
 def _headlines(written: Snapshot) -> DataFrame:
     lines = (
         written.read(title).selectExpr(f"'{name}' AS report", f"{label} AS label", f"double({value}) AS value")
-        for title, (name, label, value) in _HEADLINES.items()
+        for title, (name, label, value) in STANDARD_REPORTS.items()
     )
     return reduce(DataFrame.union, lines)
 

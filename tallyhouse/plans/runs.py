@@ -47,6 +47,11 @@ class Run:
     status: str = "RUNNING"
     error_message: str | None = None
 
+    @property
+    def failed(self) -> bool:
+        """Whether the run ended without changing anything."""
+        return self.status == "FAILED"
+
 
 @dataclass(frozen=True)
 class RunLog:
@@ -78,16 +83,17 @@ class RunLog:
                 yield work
                 if check:
                     check(work.staged())
-                if self.lease and not self._release(work, label):
+                if self.lease and not self._is_held_by(store.snapshot(), label):
                     raise BusyError("This run outlasted its lease, and another one has taken over")
+                self._release(work, label)
                 for run in runs:
                     run.status, run.finished_at = self.success, utc_now()
-                work.put_rows(self.table, label, [asdict(run) for run in runs])
+                work.put_rows(self.table, label, [asdict(run) for run in runs], final=True)
         except BaseException as error:
             log.error("Run %s failed: %s", label, error)
             with store.begin() as closing:
                 self._release(closing, label)
-                closing.put_rows(self.table, label, [row | self.failure(error) for row in opened])
+                closing.put_rows(self.table, label, [row | self.failure(error) for row in opened], final=True)
             raise
         for run in runs:
             log.info("%s", run)
@@ -104,9 +110,11 @@ class RunLog:
             raise BusyError(f"Run {held['holder']} is still going; its lease lasts until {held['until']}")
         transaction.set_property(self._lease_key, {"holder": holder, "until": (utc_now() + self.lease).isoformat()})
 
-    def _release(self, transaction: Transaction, holder: str) -> bool:
-        held = transaction.base.properties.get(self._lease_key)
-        if not held or held["holder"] != holder:
-            return False
-        transaction.set_property(self._lease_key, None)
-        return True
+    def _is_held_by(self, state: Snapshot, holder: str) -> bool:
+        held = state.properties.get(self._lease_key)
+        return bool(held) and held["holder"] == holder
+
+    def _release(self, transaction: Transaction, holder: str) -> None:
+        """Give the lease up with the commit, which is refused if the lease has changed hands meanwhile."""
+        if self._is_held_by(transaction.base, holder):
+            transaction.set_property(self._lease_key, None)

@@ -23,5 +23,6 @@ SELECT stage,
        (SELECT count(reject_reason) FROM done d JOIN sales_records USING (source_file) WHERE d.stage = s.stage) AS quarantined_rows,
        greatest((SELECT max(transaction_date) FROM fact_sales),
                 (SELECT max(watermark_after) FROM done d JOIN file_marks USING (source_file) WHERE d.stage = s.stage)) AS watermark,
-       failed_runs
+       -- An empty feed has no run that could fail.
+       least(failed_runs, (SELECT count(*) FROM file_marks)) AS failed_runs
 FROM stages s

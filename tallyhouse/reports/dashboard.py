@@ -15,6 +15,11 @@ from tallyhouse.schemas import IS_HIGH_VALUE, MONEY_TOTAL, ROLLUP_LABEL, UNMATCH
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import read_table, read_warehouse_sales
 
+# The dashboard's filters, and what leaving each one open adds to a summary row's level.
+_FILTER_BITS = {"month": 4, "region": 2, "category": 1}
+# Every set of filters is the start of one of these sort orders.
+_FILTER_ORDERS = (("month", "region", "category"), ("region", "category"), ("category", "month"))
+
 
 def exact_total(amount: str) -> str:
     """SQL for the exact sum of a decimal amount, 0 over no rows."""
@@ -53,14 +58,15 @@ def year_to_date(facts: DataFrame) -> DataFrame:
     spans = gather_summary(days).selectExpr("*", "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS last_day")
     calendar = spans.selectExpr("day", "net", "explode(sequence(day, last_day)) AS sales_date")
     running = "sum(daily_sales) OVER (PARTITION BY year(sales_date) ORDER BY sales_date)"
-    return calendar.selectExpr("sales_date", f"CAST(IF(sales_date = day, net, 0) AS {MONEY_TOTAL}) AS daily_sales").selectExpr(
-        "*", f"CAST({running} AS {MONEY_TOTAL}) AS sales_ytd"
-    )
+    filled = calendar.selectExpr("sales_date", f"CAST(IF(sales_date = day, net, 0) AS {MONEY_TOTAL}) AS daily_sales")
+    return filled.selectExpr("*", f"CAST({running} AS {MONEY_TOTAL}) AS sales_ytd")
 
 
 def region_loyalty(master: DataFrame) -> DataFrame:
     """Customers and loyalty points per region; a large share under Unknown points at gaps in the source."""
-    regions = master.groupBy("region").agg(F.expr("count(*) AS customers"), F.expr("sum(loyalty_points) AS total_points"))
+    regions = master.groupBy("region").agg(
+        F.expr("count(*) AS customers"), F.expr("sum(loyalty_points) AS total_points")
+    )
     all_points = "sum(CAST(total_points AS decimal(19,0))) OVER ()"
     return gather_summary(regions).withColumn("points_share_pct", percent("total_points", all_points))
 
@@ -88,18 +94,25 @@ def with_category(sales: DataFrame, products: DataFrame, spread_by: str = "trans
 def filter_summary(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The measures for every combination of month, region and category filters.
 
-    ``level`` is 4 without a month filter, plus 2 without a region and 1 without a category. Facts
-    are reduced to one row per customer and cell before the cube multiplies them by eight.
+    ``level`` is 4 without a month filter, plus 2 without a region and 1 without a category.
+
+    Distinct customers would make a plain cube shuffle every customer eight times. Instead, each
+    customer is counted, per level, in only the first of their cells that roll up into one row.
+    Those counts can be added, so the cube runs over the few cells and not over the facts.
     """
-    per_customer = (
-        with_category(facts, products)
-        .groupBy(month_start("transaction_date").alias("month"), "region", "category", "customer_id")
-        .agg(F.expr("count(*) AS sales"), F.expr("sum(net_amount) AS net"), F.expr(f"count_if({IS_HIGH_VALUE}) AS high"))
+    placed = with_category(facts, products).withColumn("month", month_start("transaction_date"))
+    per_customer = placed.groupBy("customer_id", *_FILTER_BITS).agg(
+        F.expr("count(*) AS sales"), F.expr("sum(net_amount) AS net"), F.expr(f"count_if({IS_HIGH_VALUE}) AS high")
     )
-    cells = per_customer.cube("month", "region", "category").agg(
+    is_first = _first_cell_conditions()
+    levels = sorted(is_first)
+    flagged = per_customer.selectExpr("*", *(f"int({is_first[level]}) AS first_{level}" for level in levels))
+    measures = ("sales", "net", "high", *(f"first_{level}" for level in levels))
+    finest = flagged.groupBy(*_FILTER_BITS).agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in measures))
+    cells = finest.cube(*_FILTER_BITS).agg(
         F.expr("int(grouping_id()) AS level"),
         F.expr("sum(sales) AS transactions"),
-        F.expr("count(DISTINCT customer_id) AS customers"),
+        F.expr(f"array({', '.join(f'sum(first_{level})' for level in levels)})[int(grouping_id())] AS customers"),
         F.expr(f"{exact_total('net')} AS total_sales"),
         F.expr("sum(high) AS high_value_transactions"),
     )
@@ -108,6 +121,20 @@ def filter_summary(facts: DataFrame, products: DataFrame) -> DataFrame:
     return cells.select("level", *labels, "transactions", "customers", "total_sales", "high_value_transactions")
 
 
+def _first_cell_conditions() -> dict[int, str]:
+    """Per level, SQL that holds for one of a customer's cells in each row of that level."""
+    conditions = {}
+    for order in _FILTER_ORDERS:
+        in_order = f"OVER (PARTITION BY customer_id ORDER BY {', '.join(order)})"
+        level, is_first = sum(_FILTER_BITS.values()), f"lag({order[0]}) {in_order} IS NULL"
+        conditions.setdefault(level, is_first)
+        for column in order:
+            level -= _FILTER_BITS[column]
+            is_first += f" OR lag({column}) {in_order} <> {column}"
+            conditions[level] = is_first
+    return conditions
+
+
 def revenue_by_region(spark: SparkSession, location: str) -> DataFrame:
     """The warehouse's revenue by region."""
     return region_revenue(read_table(spark, location, "wh_fact_sales"))

@@ -57,7 +57,9 @@ def dominant_keys(facts: DataFrame, min_share: float = 0.0045) -> DataFrame:
         f"approx_top_k(customer_id, {most}, {_TRACKED_KEYS}) AS customers",
         f"approx_top_k(product_id, {most}, {_TRACKED_KEYS}) AS products",
     )
-    lists = sketches.selectExpr("total_transactions", "stack(2, 'customer', customers, 'product', products) AS (key_type, keys)")
+    lists = sketches.selectExpr(
+        "total_transactions", "stack(2, 'customer', customers, 'product', products) AS (key_type, keys)"
+    )
     keys = lists.selectExpr("key_type", "inline(keys) AS (key_value, transactions)", "total_transactions")
     return keys.where(f"transactions >= {min_share} * total_transactions")
 

@@ -20,13 +20,17 @@ _RUN_COUNTS = ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated
 
 def _section(name: str, rows: DataFrame, label: str, value: str = "NULL", at_time: str = "NULL") -> DataFrame:
     return rows.selectExpr(
-        f"'{name}' AS section", f"{label} AS label", f"double({value}) AS value", f"CAST({at_time} AS timestamp_ntz) AS at_time"
+        f"'{name}' AS section",
+        f"{label} AS label",
+        f"double({value}) AS value",
+        f"CAST({at_time} AS timestamp_ntz) AS at_time",
     )
 
 
 def status_report(store: Snapshot) -> DataFrame:
     """Table sizes, runs by status, the watermark, the top reject reasons and revenue by region."""
-    runs = store.read("etl_run_log").groupBy("status").agg(F.expr("count(*) AS runs"), F.expr("max(started_at) AS latest"))
+    by_status = store.read("etl_run_log").groupBy("status")
+    runs = by_status.agg(F.expr("count(*) AS runs"), F.expr("max(started_at) AS latest"))
     reasons = store.read("rejected_records").groupBy("reject_reason").count()
     top_reasons = reasons.orderBy(F.desc("count"), "reject_reason").limit(TOP_REJECT_REASONS)
     revenue = store.read("fact_sales").groupBy("region").agg(money_total("net_amount").alias("net"))
@@ -44,7 +48,7 @@ def run_history(runs: DataFrame) -> DataFrame:
     """The runs in order, with their duration. One that did not succeed needs a retry until its file has loaded."""
     place = "struct(started_at, run_id)"
     successes = runs.where("status = 'SUCCESS'").groupBy("source_file").agg(F.expr(f"max({place}) AS last_success"))
-    numbered = with_position(runs, ["started_at", "run_id"])
+    numbered, _ = with_position(runs, ["started_at", "run_id"])
     return lookup(numbered, successes, "source_file", spread_by="run_id").selectExpr(
         *("run_id", "source_file", "status", "started_at", "position"),
         "(finished_at - started_at) div INTERVAL '1' SECOND AS seconds",

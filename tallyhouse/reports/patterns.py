@@ -23,7 +23,8 @@ def spike_days(facts: DataFrame, baseline_days: int = 28, factor: int = 2) -> Da
         money_total("net_amount").alias("daily_sales"),
         percent("count_if(discount > 0)", "count(*)").alias("discounted_pct"),
     )
-    before = f"PARTITION BY region ORDER BY unix_date(sales_date) RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"
+    before = f"""PARTITION BY region ORDER BY unix_date(sales_date)
+                 RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"""
     judged = gather_summary(days).selectExpr(
         "*",
         f"sum(rint(daily_sales * 100)) OVER ({before}) AS cents_before",
@@ -34,7 +35,13 @@ def spike_days(facts: DataFrame, baseline_days: int = 28, factor: int = 2) -> Da
             AND rint(daily_sales * 100) * {baseline_days} > {factor} * cents_before"""
     )
     return spikes.withColumn("baseline", F.expr(f"cents_before / {100 * baseline_days}")).selectExpr(
-        "region", "sales_date", "transactions", "daily_sales", "baseline", "daily_sales / baseline AS lift", "discounted_pct"
+        "region",
+        "sales_date",
+        "transactions",
+        "daily_sales",
+        "baseline",
+        "daily_sales / baseline AS lift",
+        "discounted_pct",
     )
 
 
@@ -63,7 +70,12 @@ def price_outliers(facts: DataFrame, factor: int = 3, min_sales: int = 5) -> Dat
     medians = materialize(medians.selectExpr("product_id", "median AS median_price"), "median_prices")
     compared = lookup(facts, medians, "product_id", spread_by="transaction_id", how="inner")
     return compared.where(f"unit_price > {factor} * median_price OR {factor} * unit_price < median_price").selectExpr(
-        "transaction_id", "product_id", "unit_price", "median_price", "unit_price / median_price AS price_ratio", "net_amount"
+        "transaction_id",
+        "product_id",
+        "unit_price",
+        "median_price",
+        "unit_price / median_price AS price_ratio",
+        "net_amount",
     )
 
 

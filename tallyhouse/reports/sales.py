@@ -1,28 +1,35 @@
 """The standard sales reports and the analysts' detail view.
 
-The report functions take the store's or the warehouse's tables alike. Facts are added up before
-they meet a dimension, so a best-selling product cannot skew a join.
+The reports take sales ``figures`` (see :mod:`tallyhouse.reports.rollup`), so they serve the store's
+facts, the warehouse's facts and the roll-up alike. Figures are added up before they meet a
+dimension, so a best-selling product cannot skew a join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, month_start
+from tallyhouse.functions.dates import month_label
 from tallyhouse.functions.numbers import money_subtotal, money_total, percent, round_half_away
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import gather_summary
 from tallyhouse.operators.ranking import top_k
-from tallyhouse.schemas import IS_HIGH_VALUE, STAR_SCHEMA
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.reports.rollup import sales_figures
+from tallyhouse.schemas import STAR_SCHEMA
+from tallyhouse.sources.tables import open_snapshot, read_tables
 
 DETAIL_VIEW = "vw_sales_detail"
+WAREHOUSE_DETAIL_VIEW = "vw_warehouse_sales_detail"
 TOP_PRODUCTS = 5
 
+_HIGH_VALUE_COUNT = "coalesce(sum(transactions), 0) AS transactions_over_1000"
 
-def region_category_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
+
+def region_category_sales(figures: DataFrame, products: DataFrame) -> DataFrame:
     """Transactions, units and net sales by region and the product's present category."""
-    per_product = facts.groupBy("region", "product_id").agg(
-        F.expr("count(*) AS transactions"), F.expr("sum(quantity) AS units"), money_subtotal("net_amount").alias("net")
+    per_product = figures.groupBy("region", "product_id").agg(
+        F.expr("sum(transactions) AS transactions"),
+        F.expr("sum(quantity) AS units"),
+        money_subtotal("net_amount").alias("net"),
     )
     totals = (
         per_product.join(products, "product_id")
@@ -36,19 +43,19 @@ def region_category_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
     return gather_summary(totals).orderBy("region", "total_sales", "category", ascending=[True, False, True])
 
 
-def top_products(facts: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+def top_products(figures: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` known products with the highest net revenue; ties go to the lower id."""
-    per_product = facts.groupBy("product_id").agg(
+    per_product = figures.groupBy("product_id").agg(
         F.expr("sum(quantity) AS units_sold"), money_total("net_amount").alias("total_revenue")
     )
     named = products.select("product_id", "product_name", "category").join(per_product, "product_id")
     return top_k(named, [F.desc("total_revenue"), "product_id"], k)
 
 
-def monthly_trend(facts: DataFrame) -> DataFrame:
+def monthly_trend(figures: DataFrame) -> DataFrame:
     """Transactions and net sales per month, and the change against the last earlier month with sales."""
-    months = facts.groupBy(month_start("transaction_date").alias("month")).agg(
-        F.expr("count(*) AS transactions"), money_total("net_amount").alias("total_sales")
+    months = figures.groupBy("month").agg(
+        F.expr("sum(transactions) AS transactions"), money_total("net_amount").alias("total_sales")
     )
     previous = "lag(total_sales) OVER (ORDER BY month)"
     trend = gather_summary(months).select(
@@ -60,23 +67,23 @@ def monthly_trend(facts: DataFrame) -> DataFrame:
     return trend.orderBy("sales_month")
 
 
-def region_discounts(facts: DataFrame) -> DataFrame:
+def region_discounts(figures: DataFrame) -> DataFrame:
     """Each region's plain average discount, and the average weighted by the value of the sales."""
-    discounts = facts.groupBy("region").agg(
-        round_half_away(F.expr("100 * avg(double(discount))"), 2).alias("avg_discount_pct"),
+    discounts = figures.groupBy("region").agg(
+        round_half_away(percent("sum(discounts)", "sum(transactions)"), 2).alias("avg_discount_pct"),
         round_half_away(percent("sum(discount_amount)", "sum(gross_amount)"), 2).alias("value_weighted_discount_pct"),
     )
     return gather_summary(discounts).orderBy("avg_discount_pct", "region", ascending=[False, True])
 
 
-def high_value_count(facts: DataFrame) -> DataFrame:
+def high_value_count(figures: DataFrame) -> DataFrame:
     """The number of sales worth more than 1000 after discount."""
-    return facts.where(IS_HIGH_VALUE).selectExpr("count(*) AS transactions_over_1000")
+    return figures.where("is_high_value").selectExpr(_HIGH_VALUE_COUNT)
 
 
-def high_value_count_by_region(facts: DataFrame) -> DataFrame:
+def high_value_count_by_region(figures: DataFrame) -> DataFrame:
     """The number of sales worth more than 1000 after discount, for each region that has any."""
-    counts = facts.where(IS_HIGH_VALUE).groupBy("region").agg(F.expr("count(*) AS transactions_over_1000"))
+    counts = figures.where("is_high_value").groupBy("region").agg(F.expr(_HIGH_VALUE_COUNT))
     return gather_summary(counts).orderBy("transactions_over_1000", "region", ascending=[False, True])
 
 
@@ -93,37 +100,43 @@ def sales_detail(facts: DataFrame, products: DataFrame, customers: DataFrame) ->
     )
 
 
+def _read_figures(spark: SparkSession, location: str, *dimensions: str) -> tuple[DataFrame, ...]:
+    store = open_snapshot(spark, location, "fact_sales", *dimensions)
+    return sales_figures(store), *map(store.read, dimensions)
+
+
 def sales_by_region_category(spark: SparkSession, location: str) -> DataFrame:
     """The store's sales by region and category."""
-    return region_category_sales(*read_tables(spark, location, "fact_sales", "dim_product"))
+    return region_category_sales(*_read_figures(spark, location, "dim_product"))
 
 
 def top_products_by_revenue(spark: SparkSession, location: str) -> DataFrame:
     """The store's five best products."""
-    return top_products(*read_tables(spark, location, "fact_sales", "dim_product"))
+    return top_products(*_read_figures(spark, location, "dim_product"))
 
 
 def monthly_sales_trend(spark: SparkSession, location: str) -> DataFrame:
     """The store's sales month by month."""
-    return monthly_trend(read_table(spark, location, "fact_sales"))
+    return monthly_trend(*_read_figures(spark, location))
 
 
 def discount_by_region(spark: SparkSession, location: str) -> DataFrame:
     """The store's discounts by region."""
-    return region_discounts(read_table(spark, location, "fact_sales"))
+    return region_discounts(*_read_figures(spark, location))
 
 
 def high_value_transaction_count(spark: SparkSession, location: str) -> DataFrame:
     """The store's number of high-value sales."""
-    return high_value_count(read_table(spark, location, "fact_sales"))
+    return high_value_count(*_read_figures(spark, location))
 
 
 def high_value_by_region(spark: SparkSession, location: str) -> DataFrame:
     """The store's high-value sales by region."""
-    return high_value_count_by_region(read_table(spark, location, "fact_sales"))
+    return high_value_count_by_region(*_read_figures(spark, location))
 
 
 def sales_detail_view(spark: SparkSession, location: str) -> DataFrame:
     """The store's sales in detail, also registered as the view ``vw_sales_detail`` for SQL users."""
-    sales_detail(*read_tables(spark, location, *STAR_SCHEMA)).createOrReplaceTempView(DETAIL_VIEW)
-    return spark.table(DETAIL_VIEW)
+    detail = sales_detail(*read_tables(spark, location, *STAR_SCHEMA))
+    detail.createOrReplaceTempView(DETAIL_VIEW)
+    return detail

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import document_value, json_type, parse_document
+from tallyhouse.functions.json import json_type, parse_strict
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.layout import evaluate_once, spread
 from tallyhouse.operators.rules import split_reasons
@@ -96,8 +96,7 @@ def sales_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Per file, the keys and JSON types that its records carry, and the first file to carry each."""
     any_object = "map<string, variant>"
-    parsed = evaluate_once(spread(feed, "record_id"), "document", parse_document("payload", any_object))
-    objects = parsed.select("source_file", document_value("document").alias("fields"))
+    objects = evaluate_once(spread(feed, "record_id"), "fields", parse_strict("payload", any_object))
     product_fields = f"""transform(map_entries(try_cast(fields['product'] AS {any_object})),
                                    field -> struct('product.' || field.key AS key, field.value AS value))"""
     fields = objects.selectExpr(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import layout_number, parse_layout
-from tallyhouse.functions.hashing import json_array_hash
-from tallyhouse.functions.json import document_value, parse_document
+from tallyhouse.functions.hashing import json_hash
+from tallyhouse.functions.json import parse_strict
 from tallyhouse.functions.numbers import cents, fixed_point, parse_number
 from tallyhouse.functions.text import canonical_choice, clean_text
 from tallyhouse.operators.dedup import first_per_key
@@ -18,11 +18,10 @@ from tallyhouse.operators.rules import Rule, all_reasons
 from tallyhouse.schemas import REGIONS
 
 # Fields are declared as text so that one of the wrong type cannot spoil the rest of its record.
-RECORD_SCHEMA = (
-    "struct<transaction_id: string, customer_id: string, product: variant,"
-    " quantity: string, discount: string, date: string, region: string>"
-)
+_FLAT_KEYS = ("transaction_id", "customer_id", "quantity", "discount", "date", "region")
+_FLAT_FIELDS = ", ".join(f"{key}: string" for key in _FLAT_KEYS)
 PRODUCT_SCHEMA = "struct<id: string, name: string, category: string, price: string>"
+RECORD_SCHEMA = f"struct<{_FLAT_FIELDS}, product: {PRODUCT_SCHEMA}>"
 
 # The layouts a sale's date may have. T and Z are plain letters; 03-05-2024 is the 5th of March.
 DATE_LAYOUTS = (
@@ -51,7 +50,7 @@ RULES = (
 )
 DUPLICATE_REASON = "duplicate transaction_id within file"
 
-RECORD_KEY = ["source_file", "record_id"]
+RECORD_KEY = ["record_id", "source_file"]
 
 
 def flatten(feed: DataFrame) -> DataFrame:
@@ -61,12 +60,14 @@ def flatten(feed: DataFrame) -> DataFrame:
     Other columns of the feed are passed on.
     """
     passed = [column for column in feed.columns if column != "payload"]
-    parsed = evaluate_once(spread(feed, "record_id"), "document", parse_document("payload", RECORD_SCHEMA))
-    nested = parsed.withColumn("record", document_value("document")).withColumn(
-        "product", F.expr(f"try_cast(record.product AS {PRODUCT_SCHEMA})")
+    # A product that is no object fails the schema, so records that fail get a second try without it.
+    with_null_product = f"struct({', '.join(f'value.{key} AS {key}' for key in _FLAT_KEYS)}, NULL AS product)"
+    record = F.coalesce(
+        parse_strict("payload", RECORD_SCHEMA), parse_strict("payload", f"struct<{_FLAT_FIELDS}>", with_null_product)
     )
+    nested = evaluate_once(spread(feed, "record_id"), "record", record)
     numbers = {
-        "product_price": parse_number("product.price"),
+        "product_price": parse_number("record.product.price"),
         "quantity": parse_number("record.quantity"),
         "discount": parse_number("record.discount"),
     }
@@ -75,9 +76,9 @@ def flatten(feed: DataFrame) -> DataFrame:
         "record IS NOT NULL AS well_formed",
         "record.transaction_id",
         "record.customer_id",
-        "product.id AS product_id",
-        "product.name AS product_name",
-        "product.category AS product_category",
+        "record.product.id AS product_id",
+        "record.product.name AS product_name",
+        "record.product.category AS product_category",
         *numbers,
         "record.discount IS NOT NULL AS discount_sent",
         "record.date AS date_text",
@@ -140,7 +141,9 @@ def with_row_hash(sales: DataFrame) -> DataFrame:
         F.expr("string(transaction_date)"),
         "region",
     )
-    return sales.withColumn("row_hash", json_array_hash(content))
+    # A JSON array keeps the separators apart from the content.
+    listed = sales.withColumn("row_hash", F.to_json(F.array(*content)))
+    return listed.withColumn("row_hash", json_hash("row_hash"))
 
 
 def with_amounts(sales: DataFrame) -> DataFrame:
@@ -154,7 +157,7 @@ def with_amounts(sales: DataFrame) -> DataFrame:
 
 def first_in_file(valid: DataFrame) -> DataFrame:
     """Of the valid records with one transaction id in one file, the first."""
-    return first_per_key(valid, ["source_file", "transaction_id"], ["record_id"])
+    return first_per_key(valid, ["transaction_id", "source_file"], ["record_id"])
 
 
 def accepted_sales(feed: DataFrame) -> DataFrame:

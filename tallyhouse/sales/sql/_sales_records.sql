@@ -71,9 +71,12 @@ sales_records AS MATERIALIZED (
            round_even(quantity * unit_price * 100, 0) / 100 AS gross_amount,
            round_even(gross_amount * discount * 100, 0) / 100 AS discount_amount,
            round_even((gross_amount - discount_amount) * 100, 0) / 100 AS net_amount,
-           sha256(to_json([customer_id, product_id, product_name, product_category, printf('%.0f', quantity),
-                           printf('%.2f', unit_price), printf('%.4f', discount),
-                           strftime(transaction_date, '%Y-%m-%d %H:%M:%S'), region])::VARCHAR) AS row_hash
+           to_json([customer_id, product_id, product_name, product_category, printf('%.0f', quantity),
+                    printf('%.2f', unit_price), printf('%.4f', discount),
+                    strftime(transaction_date, '%Y-%m-%d %H:%M:%S'), region])::VARCHAR AS content,
+           -- DuckDB writes the hex digits of an escape in upper case.
+           sha256(array_to_string(list_transform(regexp_extract_all(content, '\\u....|\\.|[^\\]+'),
+                                                 lambda piece: if(piece[1] = '\', lower(piece), piece)), '')) AS row_hash
     FROM judged
 ),
 accepted AS (

@@ -24,9 +24,11 @@ def stored_watermark(snapshot: Snapshot) -> DataFrame:
 
 
 def later(watermark: datetime | None, sale: datetime | None) -> datetime | None:
+    """The watermark after a sale; either may be missing."""
     return max(filter(None, (watermark, sale)), default=None)
 
 
 def store_watermark(transaction: Transaction, watermark: datetime | None, run_time: datetime) -> None:
+    """Replace the stored watermark, as part of the load that moved it."""
     row = {"pipeline_name": PIPELINE_NAME, "last_transaction_date": watermark, "last_run_at": run_time}
     transaction.put_rows("etl_watermark", PIPELINE_NAME, [row])

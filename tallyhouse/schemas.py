@@ -96,6 +96,18 @@ TABLES: dict[str, Columns] = {
         "watermark_after": TIME,
         "error_message": "string",
     },
+    "sales_rollup": {
+        "month": "date",
+        "region": "string",
+        "product_id": "string",
+        "is_high_value": "boolean",
+        "transactions": "bigint",
+        "quantity": "bigint",
+        "discounts": "double",
+        "gross_amount": "double",
+        "discount_amount": "double",
+        "net_amount": "double",
+    },
     # Customer store
     "customer_master": {**CUSTOMER, "loaded_at": TIME},
     "customer_staging": {

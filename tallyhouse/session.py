@@ -21,6 +21,8 @@ def build_session(app_name: str = "tallyhouse", settings: dict[str, str] | None
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # One load generates more classes than the default cache holds, so each run would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every column expression triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -17,6 +17,7 @@ class FileSystem:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
     def children(self, folder: str) -> list[str]:
@@ -29,6 +30,7 @@ class FileSystem:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
@@ -38,7 +40,9 @@ class FileSystem:
             stream.write(text.encode())
 
     def rename(self, source: str, target: str) -> bool:
+        """Move a file or folder; this is atomic on local disks and HDFS."""
         return self._fs.rename(self._path(source), self._path(target))
 
     def delete(self, folder: str) -> None:
+        """Remove a scratch folder that the caller made."""
         self._fs.delete(self._path(folder), True)

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json import document_value, parse_document
+from tallyhouse.functions.json import parse_strict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import evaluate_once
 from tallyhouse.session import Keep
@@ -22,6 +22,7 @@ BATCH_FOLDER = "source_file="
 _PLACE_BITS = 33
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPARABLE_PATH = "regexp_replace({}, '^file:/+', 'file:/')"
+_SCANNED_PATH = f"{_COMPARABLE_PATH.format('_metadata.file_path')} AS file_path"
 
 
 def _batch_name(path: str) -> str:
@@ -40,7 +41,7 @@ def _read_text(spark: SparkSession, path: str, *, whole_files: bool) -> tuple[Da
     files = literal_table(spark, listing, {"file_id": "bigint", "file_path": "string", "source_file": "string"})
     return (
         texts.selectExpr(
-            f"{_COMPARABLE_PATH.format('_metadata.file_path')} AS file_path",
+            _SCANNED_PATH,
             "_metadata.file_block_start AS block_start",
             f"IF(startswith(value, '{_BYTE_ORDER_MARK}'), substring(value, 2), value) AS text",
         ),
@@ -61,12 +62,13 @@ def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
     list (``readable`` is false) or an empty one gives a single row without a ``record_id``.
     """
     texts, files = _read_text(spark, path, whole_files=True)
-    lists = evaluate_once(texts, "document", parse_document("text", "array<string>"))
-    lists = lists.select("file_path", document_value("document").alias("records"))
+    lists = evaluate_once(texts, "records", parse_strict("text", "array<string>"))
     records = lists.selectExpr(
         "file_path", "records IS NOT NULL AS readable", "posexplode_outer(records) AS (place, payload)"
     )
-    unseen = files.join(texts.select("file_path"), "file_path", "left_anti")
+    # Spark skips files without a byte. This scan names the others without opening them.
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    unseen = files.join(listed.selectExpr(_SCANNED_PATH), "file_path", "left_anti")
     located = lookup(records, files, "file_path", spread_by="place", how="inner")
     return located.unionByName(unseen, allowMissingColumns=True).selectExpr(
         "source_file",

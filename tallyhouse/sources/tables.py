@@ -22,6 +22,7 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> tuple[DataFr
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One table as of the newest commit."""
     return read_tables(spark, location, name)[0]
 
 

@@ -30,7 +30,8 @@ from tallyhouse.warehouse import conform
 
 # The last file wins, and within a file the first record.
 _SALE_RANK = ("source_file", "~record_id")
-_BASELINE_VERSION = "stream.sales_load.baseline_version"
+# The store property that holds the version at which the sales stream began.
+STREAM_BASELINE = "stream.sales_load.baseline_version"
 
 
 def start_sales_load(feed: DataFrame, store_location: str, interval: str | None = None) -> StreamingQuery:
@@ -64,10 +65,10 @@ def _load_sales(batch: MicroBatch) -> None:
 def _baseline(batch: MicroBatch) -> Snapshot:
     """The store as it was before the stream's first batch."""
     transaction = batch.transaction
-    if _BASELINE_VERSION not in transaction.base.properties:
-        transaction.set_property(_BASELINE_VERSION, transaction.base.version)
+    if STREAM_BASELINE not in transaction.base.properties:
+        transaction.set_property(STREAM_BASELINE, transaction.base.version)
         return transaction.base
-    return transaction.store.snapshot(transaction.base.properties[_BASELINE_VERSION])
+    return transaction.store.snapshot(transaction.base.properties[STREAM_BASELINE])
 
 
 def _against_store(winners: DataFrame, batch: MicroBatch) -> DataFrame:
@@ -88,7 +89,10 @@ def _against_store(winners: DataFrame, batch: MicroBatch) -> DataFrame:
 def _sale_writes(written: DataFrame, now: datetime) -> DataFrame:
     stamp = time_literal(now)
     stamped = written.withColumns(
-        {"loaded_at": F.coalesce("stored_loaded_at", stamp), "updated_at": F.when(F.col("stored_row_hash").isNotNull(), stamp)}
+        {
+            "loaded_at": F.coalesce("stored_loaded_at", stamp),
+            "updated_at": F.when(F.col("stored_row_hash").isNotNull(), stamp),
+        }
     )
     restored = (column for column in TABLES["fact_sales"] if column != "updated_at")
     return stamped.selectExpr(

@@ -26,16 +26,20 @@ def start_feed_quality(feed: DataFrame, store_location: str, interval: str | Non
 def _count_quality(batch: MicroBatch) -> None:
     transaction = batch.transaction
     # Invalid records are counted under a null id.
-    per_id = validate(batch.rows).groupBy("source_file", F.expr("IF(reject_reason IS NULL, transaction_id, NULL) AS transaction_id"))
-    per_id = batch.keep(
-        per_id.agg(F.expr("count(*) AS records"), F.expr("max(IF(reject_reason IS NULL, transaction_date, NULL)) AS latest_date"))
-    )
-    seen = narrow_to(transaction.read("stream_seen_ids"), per_id, "transaction_id")
-    marked = per_id.join(seen.withColumn("seen", F.lit(True)), ["source_file", "transaction_id"], "left").withColumn(
-        "is_first", F.expr("transaction_id IS NOT NULL AND seen IS NULL")
-    )
+    valid_id = F.expr("IF(reject_reason IS NULL, transaction_id, NULL) AS transaction_id")
+    latest_date = F.expr("max(IF(reject_reason IS NULL, transaction_date, NULL)) AS latest_date")
+    groups = validate(batch.rows).groupBy("source_file", valid_id)
+    per_id = batch.keep(groups.agg(F.expr("count(*) AS records"), latest_date))
+
+    seen = narrow_to(transaction.read("stream_seen_ids"), per_id, "transaction_id").withColumn("seen", F.lit(True))
+    matched = per_id.join(seen, ["transaction_id", "source_file"], "left")
+    marked = matched.withColumn("is_first", F.expr("transaction_id IS NOT NULL AND seen IS NULL"))
     added = marked.selectExpr(
-        "source_file", "records", "IF(transaction_id IS NULL, records, 0) AS invalid", "bigint(is_first) AS accepted", "latest_date"
+        "source_file",
+        "records",
+        "IF(transaction_id IS NULL, records, 0) AS invalid",
+        "bigint(is_first) AS accepted",
+        "latest_date",
     )
     totals = (
         added.unionByName(transaction.read("feed_quality").select(*added.columns))

@@ -85,4 +85,5 @@ def outranking(candidates: DataFrame, history: DataFrame, key: str, rank: Sequen
     """
     place = f"struct({', '.join(f'{expression} AS rank_{n}' for n, expression in enumerate(rank))})"
     best = last_per_key(narrow_to(history, candidates, key).selectExpr(key, f"{place} AS place"), [key], ["place"])
-    return with_stored(candidates, best, key, ["place"]).where(f"({place} <= stored_place) IS NOT TRUE").drop("stored_place")
+    matched = with_stored(candidates, best, key, ["place"])
+    return matched.where(f"({place} <= stored_place) IS NOT TRUE").drop("stored_place")

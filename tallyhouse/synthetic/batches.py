@@ -4,14 +4,15 @@ Every value is a hash of the seed and the record's number. A batch is thus the s
 work is split, and a duplicate is simply the same number drawn again.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.hashing import seeded_choice, seeded_hash, seeded_index
+from tallyhouse.functions.hashing import seeded_choice, seeded_index
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import sample_exactly, with_position
+from tallyhouse.operators.ranking import sample_exactly, with_position, with_shuffled
 from tallyhouse.schemas import REGIONS, STAR_SCHEMA
 from tallyhouse.session import run_together, scratch_path
 from tallyhouse.sources.tables import read_tables
@@ -49,15 +50,23 @@ _FIELDS = (
 
 
 def initial_batch(products: DataFrame, customers: DataFrame, size: int, seed: int = SEED) -> DataFrame:
-    """``size`` fresh records, a tenth of them defective, plus 2% exact and 1% altered duplicates."""
+    """``size`` fresh records, a tenth of them defective, plus 2% exact and 1% altered duplicates.
+
+    Records are made in the order of their ``row_num``, which has a few gaps.
+    """
     copies, altered = size * 2 // 100, size // 100
-    slots = products.sparkSession.range(size + copies + altered).select(
-        F.col("id").alias("slot"),
-        F.expr(f"CASE WHEN id < {size} THEN 'fresh' WHEN id < {size + copies} THEN 'copy' ELSE 'altered' END AS kind"),
-        F.when(F.col("id") < size, F.col("id")).otherwise(seeded_index("id", seed, "original", max(size, 1))).alias("number"),
+    total = size + copies + altered
+    side = _shuffle_side(total)
+    rows = products.sparkSession.range(side * side).toDF("row_num")
+    kind = f"CASE WHEN slot < {size} THEN 'fresh' WHEN slot < {size + copies} THEN 'copy' ELSE 'altered' END"
+    original = seeded_index("slot", seed, "original", max(size, 1))
+    slots = with_shuffled(rows, "row_num", "slot", side, seed).where(f"slot < {total}")
+    slots = slots.withColumns(
+        {"kind": F.expr(kind), "number": F.when(F.col("slot") < size, F.col("slot")).otherwise(original)}
     )
-    records = _draw(slots, products, customers, seed, "T", _draw_time(INITIAL_PERIOD, seed), F.lit(INITIAL_DEFECT_RATE))
-    return _shuffled(records.withColumn("quantity", F.expr("quantity + IF(kind = 'altered', 1, 0)")), seed)
+    time = _draw_time(INITIAL_PERIOD, seed)
+    records = _draw(slots, products, customers, seed, "T", time, F.lit(INITIAL_DEFECT_RATE))
+    return records.withColumn("quantity", F.expr("quantity + IF(kind = 'altered', 1, 0)")).select("row_num", *_FIELDS)
 
 
 def incremental_batch(facts: DataFrame, products: DataFrame, customers: DataFrame, seed: int = SEED) -> DataFrame:
@@ -79,7 +88,7 @@ def incremental_batch(facts: DataFrame, products: DataFrame, customers: DataFram
     def resent() -> DataFrame:
         return sample_exactly(pool, "transaction_id", repeats + changed, size, seed).withColumns(
             {
-                "slot": -F.col("position"),
+                "slot": F.expr(f"{new + late} + position - 1"),
                 "kind": F.expr(f"IF(position <= {repeats}, 'repeat', 'changed')"),
                 "defect": F.lit(None).cast("string"),
                 "price": F.col("unit_price"),
@@ -89,7 +98,8 @@ def incremental_batch(facts: DataFrame, products: DataFrame, customers: DataFram
         )
 
     first, second = (part.select("slot", *_FIELDS) for part in run_together(facts.sparkSession, unseen, resent))
-    return _shuffled(first.union(second), seed)
+    side = _shuffle_side(new + late + repeats + changed)
+    return with_shuffled(first.union(second), "slot", "row_num", side, seed).select("row_num", *_FIELDS)
 
 
 def write_batch(batch: DataFrame, path: str, name: str) -> None:
@@ -107,25 +117,30 @@ def write_batch(batch: DataFrame, path: str, name: str) -> None:
 
 
 def _draw(
-    slots: DataFrame, products: DataFrame, customers: DataFrame, seed: int, prefix: str, time: Column, defect_rate: Column
+    slots: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    seed: int,
+    prefix: str,
+    time: Column,
+    defect_rate: Column,
 ) -> DataFrame:
     """Fill each slot with the record that its ``number`` stands for."""
-    catalogs = (
-        (products.selectExpr("product_id", "product_name", "category", "list_price AS price"), "product_id"),
-        (customers.select("customer_id"), "customer_id"),
+    priced = products.selectExpr("product_id", "product_name", "category", "list_price AS price")
+    catalogs = run_together(
+        slots.sparkSession,
+        lambda: with_position(priced, ["product_id"]),
+        lambda: with_position(customers.select("customer_id"), ["customer_id"]),
     )
-    for key, (numbered, size) in zip(
-        ("product_no", "customer_no"),
-        run_together(slots.sparkSession, *(lambda catalog=catalog: _numbered(*catalog) for catalog in catalogs)),
-        strict=True,
-    ):
+    # Draws are uniform, so these joins have no hot key.
+    for key, (numbered, size) in zip(("product_no", "customer_no"), catalogs, strict=True):
         slots = slots.withColumn(key, seeded_index("number", seed, key, max(size, 1)) + 1)
         slots = slots.join(numbered.withColumnRenamed("position", key), key, "left")
 
     is_defective = seeded_index("number", seed, "defective", 10**9) < defect_rate * 10**9
     sound = slots.withColumn("time", time.cast("string")).withColumns(
         {
-            "transaction_id": F.expr(f"format_string('{prefix}%012d', number + 1)"),
+            "transaction_id": F.expr(f"'{prefix}' || lpad(string(number + 1), 14, '0')"),
             "quantity": seeded_index("number", seed, "quantity", MAX_QUANTITY) + 1,
             "discount": seeded_choice("number", seed, "discount", DISCOUNTS),
             "region": seeded_choice("number", seed, "region", REGIONS),
@@ -139,10 +154,6 @@ def _draw(
     return sound.withColumns({field: F.expr(value) for field, value in spoiled.items()})
 
 
-def _numbered(catalog: DataFrame, key: str) -> tuple[DataFrame, int]:
-    return with_position(catalog, [key]), catalog.count()
-
-
 def _draw_time(period: tuple[date, date], seed: int) -> Column:
     first, last = period
     seconds = seeded_index("number", seed, "time", ((last - first).days + 1) * 86_400)
@@ -161,9 +172,8 @@ def _unused_prefix(facts: DataFrame) -> str:
     return f"N{(series or 0) + 1}-"
 
 
-def _shuffled(records: DataFrame, seed: int) -> DataFrame:
-    drawn = records.select("slot", *_FIELDS, seeded_hash("slot", seed, "order").alias("draw"))
-    return with_position(drawn, ["draw", "slot"], "row_num").select("row_num", *_FIELDS)
+def _shuffle_side(records: int) -> int:
+    return math.isqrt(records) + 1
 
 
 def synthetic_initial_batch(
@@ -176,7 +186,9 @@ def synthetic_initial_batch(
     return batch
 
 
-def synthetic_incremental_batch(spark: SparkSession, location: str, seed: int = SEED, output: str | None = None) -> DataFrame:
+def synthetic_incremental_batch(
+    spark: SparkSession, location: str, seed: int = SEED, output: str | None = None
+) -> DataFrame:
     """Write and return a batch that follows the store's sales."""
     batch = incremental_batch(*read_tables(spark, location, *STAR_SCHEMA), seed)
     write_batch(batch, output or scratch_path(spark, "synthetic"), "batch_2")
