@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import sample_per_group
 from tallyhouse.operators.rules import split_reasons
+from tallyhouse.session import materialize
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -55,7 +56,8 @@ def review_sample(rejects: DataFrame, size: int, seed: int) -> DataFrame:
     """
     picked = sample_per_group(rejects.select("reject_reason", "reject_id"), "reject_reason", "reject_id", size, seed)
     sizes = rejects.groupBy("reject_reason").agg(F.count("*").alias("reason_rows"))
-    chosen = rejects.join(picked.join(sizes, "reject_reason").drop("reject_reason"), "reject_id")
+    # Once the picks are stored, their size is known, and a join with few of them needs no shuffle.
+    chosen = rejects.join(materialize(picked.join(sizes, "reject_reason").drop("reject_reason"), "picks"), "reject_id")
     return chosen.select("reject_id", "reject_reason", "transaction_id", "raw_payload", "reason_rows")
 
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tallyhouse.plans.publish import publish, publish_changes
 from tallyhouse.plans.sales_load import load_sales
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.json_files import watch_sales_arrays
 from tallyhouse.streaming.loads import start_customer_load, start_publish, start_sales_load
 from tallyhouse.streaming.runner import read_stream
 from tallyhouse.synthetic import batches
@@ -26,11 +28,12 @@ from tallyhouse.synthetic import batches
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
-# Per streaming job: the table whose rows land in its folder, and the function that starts it.
+# Per streaming job: how it reads its folder, and the function that starts it.
 _STREAMS = {
-    "sales": ("sales_feed", start_sales_load),
-    "customers": ("customer_files", start_customer_load),
-    "publish": ("fact_sales", start_publish),
+    "sales-json": (watch_sales_arrays, start_sales_load),
+    "sales": (partial(read_stream, table="sales_feed"), start_sales_load),
+    "customers": (partial(read_stream, table="customer_files"), start_customer_load),
+    "publish": (partial(read_stream, table="fact_sales"), start_publish),
 }
 
 
@@ -92,9 +95,9 @@ def _daily(spark: SparkSession, options: Options) -> None:
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Run a load or the publish as a stream over the Parquet files that land in a folder."""
-    table, start = _STREAMS[options.job]
-    rows = read_stream(spark, options.input, table, options.files_per_batch)
+    """Run a load or the publish as a stream over a landing folder of Parquet or, for sales-json, JSON arrays."""
+    read, start = _STREAMS[options.job]
+    rows = read(spark, options.input, files_per_batch=options.files_per_batch)
     start(rows, options.target, options.interval).awaitTermination()
 
 
@@ -133,11 +136,14 @@ def _obsolete(spark: SparkSession, options: Options) -> None:
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
-    """Write a test batch of raw sales as JSON Lines, for the store's products and customers."""
-    if options.follow_up:
-        batches.synthetic_incremental_batch(spark, options.store, options.seed, options.output)
-    else:
-        batches.synthetic_initial_batch(spark, options.store, options.size, options.seed, options.output)
+    """Write a first test batch of raw sales as JSON Lines, for invented products and customers."""
+    dimensions = batches.starter_catalog(spark, options.products, options.customers, options.seed)
+    batches.write_batch(batches.initial_batch(*dimensions, options.size, options.seed), options.output, "batch_1")
+
+
+def _generate_follow_up(spark: SparkSession, options: Options) -> None:
+    """Write a test batch of new, late, repeated and corrected sales that follows a store's."""
+    batches.synthetic_incremental_batch(spark, options.store, options.seed, options.output)
 
 
 def _query(spark: SparkSession, options: Options) -> None:
@@ -188,9 +194,10 @@ def _parser() -> argparse.ArgumentParser:
     add("purge", _purge, "store").add_argument("--as-of", type=datetime.fromisoformat, help="UTC; default: now")
     add("compact", _compact, "store").add_argument("table")
     add("obsolete", _obsolete, "store").add_argument("--keep-versions", type=int, default=10)
-    command = add("generate", _generate, "store", "output")
-    command.add_argument("--follow-up", action="store_true", help="new, late, repeated and corrected sales")
-    command.add_argument("--size", type=int, help="fresh records in a first batch; default: as many as there are facts")
+    command = add("generate", _generate, "output")
+    for name, default in {"size": 800, "products": 10, "customers": 150, "seed": batches.SEED}.items():
+        command.add_argument(f"--{name}", type=int, default=default, help=f"default: {default}")
+    command = add("generate-follow-up", _generate_follow_up, "store", "output")
     command.add_argument("--seed", type=int, default=batches.SEED)
 
     queries = catalog.queries()

@@ -9,7 +9,7 @@ DECIMAL_NUMBER = r"^ *[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *\
 
 def parse_number(text: str) -> Column:
     """The finite decimal number in the text as a double, else null."""
-    number = f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({text} AS double) END"
+    number = f"IF({text} RLIKE r'{DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
     return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 

@@ -11,7 +11,9 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def clean_text(text: str) -> Column:
     """The text without outer Unicode white space; null if nothing else is left."""
-    return F.expr(f"nullif(btrim({text}, '{WHITE_SPACE}'), '')")
+    # Trimming by a list is slow, and needless for ASCII text that starts and ends with a visible character.
+    is_tidy = f"octet_length({text}) = length({text}) AND least({text}, substring({text}, -1)) >= '!'"
+    return F.expr(f"nullif(IF({is_tidy}, {text}, btrim({text}, '{WHITE_SPACE}')), '')")
 
 
 def trim_spaces(text: str) -> Column:

@@ -33,7 +33,7 @@ def daily_series(facts: DataFrame) -> DataFrame:
     days = facts.groupBy("region", F.expr("date(transaction_date) AS sold_on")).agg(
         money_total("net_amount").alias("sales")
     )
-    spans = gather_summary(days).selectExpr(
+    spans = gather_summary(days, facts).selectExpr(
         "*",
         "min(sold_on) OVER () AS first_day",
         "max(sold_on) OVER () AS last_day",
@@ -76,7 +76,7 @@ def forecast_daily_sales(facts: DataFrame) -> DataFrame:
 def _fit_shape(series: DataFrame) -> str:
     """SQL for the log of the pooled sales of a ``day``, with as many terms as the history can bear."""
     pooled = series.where("day < 0").groupBy("day").agg(money_total("learned_from").alias("sales"))
-    pooled = gather_summary(pooled).orderBy("day")
+    pooled = gather_summary(pooled, series).orderBy("day")
     days, selling_days, mean = pooled.selectExpr("count(*)", "count_if(sales > 0)", "avg(sales)").first()
     if selling_days < 4 * 7:
         return "0"

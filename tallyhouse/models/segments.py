@@ -12,6 +12,7 @@ from tallyhouse.sources.tables import read_table
 SEGMENTS = 5
 FEATURES = ("recency_days", "log1p(transactions)", "log1p(greatest(net_total, 0))")
 _CUSTOMERS_PER_TASK = 250_000
+_LEAST_TASKS = 8
 
 
 def value_segments(facts: DataFrame, seed: int) -> DataFrame:
@@ -32,7 +33,7 @@ def value_segments(facts: DataFrame, seed: int) -> DataFrame:
     points = buyers.withColumn("features", feature_vector(standardized))
 
     # The starting centres are sampled by position, so positions must follow from the data alone.
-    tasks = count // _CUSTOMERS_PER_TASK + 1
+    tasks = max(count // _CUSTOMERS_PER_TASK, _LEAST_TASKS)
     in_fixed_order = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     model = KMeans(k=SEGMENTS, seed=seed, maxIter=60, tol=5e-3).fit(in_fixed_order)
     spend = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]

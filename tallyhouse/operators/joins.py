@@ -16,6 +16,7 @@ SALTS = 1024
 
 # Broadcast as 8-byte hashes, this many keys take about 200 MB in a hash table.
 MAX_BROADCAST_KEYS = 5_000_000
+_IGNORED_CHARACTERS = (0, 2, 4)
 
 
 def lookup(
@@ -42,15 +43,22 @@ def lookup(
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, during its scan, the rows of a large table that a join with a small batch cannot match.
+    """Drop, during its scan, rows of a large table that a join with a batch on a text ``key`` cannot match.
 
     The join that follows then shuffles rows in proportion to the batch and not to the table. If the
-    batch is too large to broadcast, the table is returned whole. ``batch`` is read twice.
+    batch has too many keys to broadcast, those that differ only in their last characters are sent
+    as one, which shrinks serial numbers a great deal. Failing that too, the table is returned
+    whole. No match is ever dropped. ``batch`` is read twice.
     """
-    if not is_large(table) or batch.count() > MAX_BROADCAST_KEYS:
+    if not is_large(table):
         return table
-    wanted = batch.selectExpr(f"xxhash64({key}) AS _wanted")
-    return table.join(F.broadcast(wanted), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    groupings = [f"xxhash64(left({key}, length({key}) - {ignored}))" for ignored in _IGNORED_CHARACTERS]
+    sizes = batch.selectExpr(*(f"approx_count_distinct({group})" for group in groupings)).first()
+    for group, size in zip(groupings, sizes, strict=True):
+        if size <= MAX_BROADCAST_KEYS:
+            wanted = batch.selectExpr(f"{group} AS _wanted").distinct()
+            return table.join(F.broadcast(wanted), F.expr(f"{group} = _wanted"), "left_semi")
+    return table
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -42,13 +42,13 @@ def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(expression)))
 
 
-def gather_summary(summary: DataFrame) -> DataFrame:
-    """Bring an aggregate's rows together, so that sorting or comparing them needs no further shuffle.
+def gather_summary(summary: DataFrame, source: DataFrame) -> DataFrame:
+    """Bring the rows of an aggregate of ``source`` together, so that sorting or comparing them needs no shuffle.
 
     Only for aggregates by calendar, region or category, whose rows do not multiply with the sales.
-    The partial results of a large input do, so they are merged by many tasks first.
+    The partial results of a large source do, so they are merged by many tasks first.
     """
-    return summary.repartition(1) if is_large(summary) else summary.coalesce(1)
+    return summary.repartition(1) if is_large(source) else summary.coalesce(1)
 
 
 def well_sized(rows: DataFrame, *cluster_by: str) -> DataFrame:

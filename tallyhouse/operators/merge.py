@@ -1,6 +1,6 @@
 """Upserts: of dimensions as DataFrames, and of fact tables month by month."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,37 +59,50 @@ def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tupl
     ``writes`` holds complete rows, one per ``transaction_id``, and the ``stored_transaction_date``
     of the row each one replaces (null for an insert). It is read several times. Inserts and moved
     rows are added to their month as new files, whatever else that month holds.
+
+    Stored rows stream past a broadcast of the replaced keys, without a shuffle. If these are too
+    many, the months take turns, and only a month that has too many by itself is shuffled.
     """
-    replaces = F.col("stored_transaction_date").isNotNull()
-    inserted, updated, stale_months, key_bytes = writes.agg(
-        F.count_if(~replaces),
-        F.count_if(replaces),
-        F.collect_set(month_label("stored_transaction_date")),
-        F.sum(F.when(replaces, F.octet_length("transaction_id") + _BYTES_PER_HASHED_KEY)),
-    ).first()
-    if not inserted + updated:
+    key_size = F.octet_length("transaction_id") + _BYTES_PER_HASHED_KEY
+    months = writes.groupBy(month_label("stored_transaction_date")).agg(F.count("*"), F.sum(key_size)).collect()
+    if not months:
         return 0, 0
+    key_bytes = {month: size for month, _, size in months if month}
 
     layout = transaction.base.table(table)
-    stale = transaction.read(table, stale_months)
-    by_month = layout.by_month or estimated_bytes(stale) + estimated_bytes(writes) >= MONTH_FOLDERS_FROM_BYTES
-    replaced = writes.where(replaces).select("transaction_id")
-    few_keys = (key_bytes or 0) <= MAX_BROADCAST_KEY_BYTES
-    kept = stale.join(F.broadcast(replaced) if few_keys else replaced, "transaction_id", "left_anti")
-    fresh = writes.select(*layout.columns)
-
+    by_month = layout.by_month or _needs_month_folders(transaction.read(table), writes)
+    in_month_folders = all(part.month for part in layout.parts)
+    while in_month_folders and sum(key_bytes.values()) > MAX_BROADCAST_KEY_BYTES:
+        month = max(key_bytes, key=key_bytes.get)
+        kept = _not_replaced(transaction, table, writes, {month: key_bytes.pop(month)})
+        transaction.replace_months(table, [month], _with_month(kept), by_month=True)
+
+    kept, fresh = _not_replaced(transaction, table, writes, key_bytes), writes.select(*layout.columns)
     if by_month:
-        kept, fresh = (side.withColumn(MONTH_COLUMN, month_label("transaction_date")) for side in (kept, fresh))
-        fresh = well_sized(fresh, MONTH_COLUMN)
-        # Rows that stream from month folders past a broadcast are still in month order: no shuffle.
-        if not (few_keys and all(part.month for part in layout.parts)):
-            kept = well_sized(kept, MONTH_COLUMN)
-    transaction.replace_months(table, stale_months, kept.unionByName(fresh), by_month=by_month)
-    return inserted, updated
+        kept = _with_month(kept) if in_month_folders else well_sized(_with_month(kept), MONTH_COLUMN)
+        fresh = well_sized(_with_month(fresh), MONTH_COLUMN)
+    transaction.replace_months(table, key_bytes, kept.unionByName(fresh), by_month=by_month)
+    return sum(rows for month, rows, _ in months if not month), sum(rows for month, rows, _ in months if month)
+
+
+def _not_replaced(transaction: Transaction, table: str, writes: DataFrame, key_bytes: Mapping[str, int]) -> DataFrame:
+    """The rows that stay in the folders of some months; ``key_bytes`` has the size of each one's replaced keys."""
+    replaced = writes.where(month_label("stored_transaction_date").isin(list(key_bytes))).select("transaction_id")
+    if sum(key_bytes.values()) <= MAX_BROADCAST_KEY_BYTES:
+        replaced = F.broadcast(replaced)
+    return transaction.read(table, key_bytes).join(replaced, "transaction_id", "left_anti")
+
+
+def _needs_month_folders(stored: DataFrame, writes: DataFrame) -> bool:
+    return estimated_bytes(stored) + estimated_bytes(writes) >= MONTH_FOLDERS_FROM_BYTES
+
+
+def _with_month(facts: DataFrame) -> DataFrame:
+    return facts.withColumn(MONTH_COLUMN, month_label("transaction_date"))
 
 
 def split_by_month(transaction: Transaction, table: str) -> None:
     """Rewrite a fact table with one folder per month, which also merges its small files."""
-    facts = transaction.read(table).withColumn(MONTH_COLUMN, month_label("transaction_date"))
+    facts = _with_month(transaction.read(table))
     transaction.truncate(table)
     transaction.replace_months(table, (), well_sized(facts, MONTH_COLUMN), by_month=True)

@@ -8,6 +8,7 @@ import uuid
 from contextlib import suppress
 from dataclasses import asdict
 from functools import partial
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +91,9 @@ def configured_database(spark: SparkSession) -> Database:
     if not is_local(spark):
         raise RuntimeError(f"Set {URL_SETTING} to the JDBC URL of the warehouse")
     folder = urlparse(scratch_path(spark, "database")).path
-    getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.file", f"{folder}.log")
-    return Database(spark, f"jdbc:derby:{folder};create=true")
+    Path(folder).mkdir(parents=True)
+    getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return Database(spark, f"jdbc:derby:{folder}/warehouse;create=true")
 
 
 def warehouse_database_publish(spark: SparkSession, location: str) -> DataFrame:

@@ -44,7 +44,7 @@ def headline_measures(facts: DataFrame, master: DataFrame, selected_date: date)
 def region_revenue(facts: DataFrame) -> DataFrame:
     """Regions ranked by net revenue, each with its share of the total."""
     regions = facts.groupBy("region").agg(F.expr("sum(net_amount) AS net_revenue"))
-    return gather_summary(regions).select(
+    return gather_summary(regions, facts).select(
         "*",
         percent("net_revenue", "sum(net_revenue) OVER ()").alias("share_pct"),
         F.expr("row_number() OVER (ORDER BY net_revenue DESC, region) AS position"),
@@ -55,7 +55,7 @@ def year_to_date(facts: DataFrame) -> DataFrame:
     """Net sales for every day from the first sale to the last, and the running total of its year."""
     days = facts.groupBy(F.expr("date(transaction_date) AS day")).agg(F.expr("sum(net_amount) AS net"))
     # Each day with sales also stands for the empty days up to the next one.
-    spans = gather_summary(days).selectExpr("*", "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS last_day")
+    spans = gather_summary(days, facts).selectExpr("*", "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS last_day")
     calendar = spans.selectExpr("day", "net", "explode(sequence(day, last_day)) AS sales_date")
     running = "sum(daily_sales) OVER (PARTITION BY year(sales_date) ORDER BY sales_date)"
     filled = calendar.selectExpr("sales_date", f"CAST(IF(sales_date = day, net, 0) AS {MONEY_TOTAL}) AS daily_sales")
@@ -68,7 +68,7 @@ def region_loyalty(master: DataFrame) -> DataFrame:
         F.expr("count(*) AS customers"), F.expr("sum(loyalty_points) AS total_points")
     )
     all_points = "sum(CAST(total_points AS decimal(19,0))) OVER ()"
-    return gather_summary(regions).withColumn("points_share_pct", percent("total_points", all_points))
+    return gather_summary(regions, master).withColumn("points_share_pct", percent("total_points", all_points))
 
 
 def product_shares(facts: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:

@@ -25,7 +25,7 @@ def spike_days(facts: DataFrame, baseline_days: int = 28, factor: int = 2) -> Da
     )
     before = f"""PARTITION BY region ORDER BY unix_date(sales_date)
                  RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING"""
-    judged = gather_summary(days).selectExpr(
+    judged = gather_summary(days, facts).selectExpr(
         "*",
         f"sum(rint(daily_sales * 100)) OVER ({before}) AS cents_before",
         "datediff(sales_date, min(sales_date) OVER ()) AS days_of_history",

@@ -40,7 +40,7 @@ def region_category_sales(figures: DataFrame, products: DataFrame) -> DataFrame:
             money_total("net").alias("total_sales"),
         )
     )
-    return gather_summary(totals).orderBy("region", "total_sales", "category", ascending=[True, False, True])
+    return gather_summary(totals, figures).orderBy("region", "total_sales", "category", ascending=[True, False, True])
 
 
 def top_products(figures: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -58,7 +58,7 @@ def monthly_trend(figures: DataFrame) -> DataFrame:
         F.expr("sum(transactions) AS transactions"), money_total("net_amount").alias("total_sales")
     )
     previous = "lag(total_sales) OVER (ORDER BY month)"
-    trend = gather_summary(months).select(
+    trend = gather_summary(months, figures).select(
         month_label("month").alias("sales_month"),
         "transactions",
         "total_sales",
@@ -73,7 +73,7 @@ def region_discounts(figures: DataFrame) -> DataFrame:
         round_half_away(percent("sum(discounts)", "sum(transactions)"), 2).alias("avg_discount_pct"),
         round_half_away(percent("sum(discount_amount)", "sum(gross_amount)"), 2).alias("value_weighted_discount_pct"),
     )
-    return gather_summary(discounts).orderBy("avg_discount_pct", "region", ascending=[False, True])
+    return gather_summary(discounts, figures).orderBy("avg_discount_pct", "region", ascending=[False, True])
 
 
 def high_value_count(figures: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def high_value_count(figures: DataFrame) -> DataFrame:
 def high_value_count_by_region(figures: DataFrame) -> DataFrame:
     """The number of sales worth more than 1000 after discount, for each region that has any."""
     counts = figures.where("is_high_value").groupBy("region").agg(F.expr(_HIGH_VALUE_COUNT))
-    return gather_summary(counts).orderBy("transactions_over_1000", "region", ascending=[False, True])
+    return gather_summary(counts, figures).orderBy("transactions_over_1000", "region", ascending=[False, True])
 
 
 def sales_detail(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.operators.dedup import last_per_key
+from tallyhouse.operators.joins import narrow_to
+from tallyhouse.operators.layout import is_large
 from tallyhouse.operators.merge import pair, upsert, with_stored
+from tallyhouse.sales.records import accepted_sales
+from tallyhouse.session import Keep, materialize
 
 IS_WRITTEN = "change_type <> 'unchanged'"
 
@@ -21,6 +25,15 @@ def versions_in_order() -> Window:
     return Window.partitionBy("transaction_id").orderBy("source_file")
 
 
+def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None) -> DataFrame:
+    """:func:`classify` a raw feed. Of a large fact table, only what the feed may match is shuffled."""
+    accepted = accepted_sales(feed)
+    if is_large(facts):
+        accepted = keep(accepted) if keep else materialize(accepted, "accepted")
+        facts = narrow_to(facts, accepted, "transaction_id")
+    return classify(accepted, facts, *stored_columns)
+
+
 def classify(accepted: DataFrame, facts: DataFrame, *stored_columns: str) -> DataFrame:
     """Mark each accepted sale as new, changed or unchanged against the version just before it.
 

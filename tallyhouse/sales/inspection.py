@@ -77,11 +77,14 @@ def sales_reject_profile(spark: SparkSession, location: str) -> DataFrame:
 
 def duplicate_keys(validated: DataFrame) -> DataFrame:
     """Ids sent more than once in a file; more than one of their ``versions`` means the copies disagree."""
-    hashed = records.with_row_hash(validated).where("transaction_id IS NOT NULL")
-    per_id = hashed.groupBy("source_file", "transaction_id").agg(
-        F.expr("count(*) AS records"),
+    # Comparing the hashed fields saves computing hashes. Only the discount loses digits when it is spelled.
+    spelled = records.hashed_fields()
+    content = F.struct(*(spelled[field] if field == "discount" else field for field in spelled))
+    per_id = validated.groupBy("source_file", "transaction_id").agg(
+        # Records without an id count as none, so they drop out below.
+        F.expr("count(transaction_id) AS records"),
         F.expr("count_if(reject_reason IS NULL) AS valid_records"),
-        F.expr("count(DISTINCT IF(reject_reason IS NULL, row_hash, NULL)) AS versions"),
+        F.count_distinct(F.when(F.col("reject_reason").isNull(), content)).alias("versions"),
         F.expr("min(IF(reject_reason IS NULL, record_id, NULL)) AS kept_record_id"),
         F.expr("max(record_id) AS last_record_id"),
     )

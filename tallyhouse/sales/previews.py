@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.layout import gather_summary
+from tallyhouse.operators.joins import lookup, narrow_to
 from tallyhouse.sales import records
-from tallyhouse.sales.changes import IS_WRITTEN, classify, file_watermarks, versions_in_order
+from tallyhouse.sales.changes import IS_WRITTEN, classify_feed, file_watermarks, versions_in_order
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import read_tables
 
@@ -17,21 +16,20 @@ from tallyhouse.sources.tables import read_tables
 TRACKED_FIELDS = ("customer_id", "product_id", "quantity", "unit_price", "discount", "transaction_date", "region")
 
 
-def _waiting_and_stored(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    feed, facts = read_tables(spark, location, "sales_feed", "fact_sales")
-    return records.accepted_sales(feed), facts
+def _waiting_and_stored(spark: SparkSession, location: str) -> tuple[DataFrame, ...]:
+    return read_tables(spark, location, "sales_feed", "fact_sales")
 
 
 def sales_change_classification(spark: SparkSession, location: str) -> DataFrame:
     """Every accepted record as new, changed or unchanged, judged by its content hash."""
-    changes = classify(*_waiting_and_stored(spark, location))
+    changes = classify_feed(*_waiting_and_stored(spark, location))
     return changes.select("record_id", "source_file", "transaction_id", "row_hash", "previous_hash", "change_type")
 
 
 def late_arrivals(accepted: DataFrame, facts: DataFrame) -> DataFrame:
-    """New sales dated at or before the watermark that their file meets. ``accepted`` is read twice."""
+    """New sales dated at or before the watermark that their file meets. ``accepted`` is read repeatedly."""
     first_versions = first_per_key(accepted, ["transaction_id"], ["source_file"])
-    new = first_versions.join(facts.select("transaction_id"), "transaction_id", "left_anti")
+    new = first_versions.join(narrow_to(facts, accepted, "transaction_id"), "transaction_id", "left_anti")
     watermarks = materialize(file_watermarks(accepted, facts), "watermarks")
     dated = lookup(new, watermarks, "source_file", spread_by="transaction_id")
     return dated.where("transaction_date <= watermark").selectExpr(
@@ -45,19 +43,19 @@ def late_arrivals(accepted: DataFrame, facts: DataFrame) -> DataFrame:
 
 def sales_late_arrivals(spark: SparkSession, location: str) -> DataFrame:
     """The new sales that come in behind the load's watermark, and by how many days."""
-    feed, facts = read_tables(spark, location, "sales_feed", "fact_sales")
+    feed, facts = _waiting_and_stored(spark, location)
     valid = records.valid_sales(records.validate(feed))
     dates = records.first_in_file(valid.select(*records.RECORD_KEY, "transaction_id", "transaction_date"))
     return late_arrivals(materialize(dates.drop("record_id"), "accepted"), facts)
 
 
-def restatement(accepted: DataFrame, facts: DataFrame) -> DataFrame:
+def restatement(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """The months and regions, up to the store's last month, whose count or net sales the load changes.
 
     The table after the load is never built: each write takes its old version off one group and
     adds its new one to another.
     """
-    writes = classify(accepted, facts, "transaction_date", "region", "net_amount").where("is_final")
+    writes = classify_feed(feed, facts, "transaction_date", "region", "net_amount").where("is_final")
     entries = writes.selectExpr(
         """stack(2, transaction_date, region, net_amount, 0, 1,
                     stored_transaction_date, stored_region, stored_net_amount, 0, -1)
@@ -71,7 +69,7 @@ def restatement(accepted: DataFrame, facts: DataFrame) -> DataFrame:
         money_total("after * net_amount").alias("sales_after"),
     )
     last_reported = F.max(F.expr("IF(transactions_before > 0, month, NULL)")).over(Window.partitionBy())
-    reported = gather_summary(totals).withColumn("last_reported", last_reported).where("month <= last_reported")
+    reported = totals.withColumn("last_reported", last_reported).where("month <= last_reported")
     return reported.where("transactions_before <> transactions_after OR sales_before <> sales_after").select(
         month_label("month").alias("sales_month"),
         *totals.columns[1:],
@@ -84,10 +82,10 @@ def monthly_sales_restatement(spark: SparkSession, location: str) -> DataFrame:
     return restatement(*_waiting_and_stored(spark, location))
 
 
-def change_history(accepted: DataFrame, facts: DataFrame) -> DataFrame:
+def change_history(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per replacement of a fact: the fields that differ, and the net amount before and after."""
     compared = (*TRACKED_FIELDS, "net_amount")
-    writes = classify(accepted, facts, *compared).where(IS_WRITTEN)
+    writes = classify_feed(feed, facts, *compared).where(IS_WRITTEN)
     stored = F.expr(f"struct({', '.join(f'stored_{field} AS {field}' for field in compared)})")
     before = F.coalesce(F.lag(F.struct(*compared)).over(versions_in_order()), stored)
     replacements = writes.withColumn("before", before).where("change_type = 'changed'")

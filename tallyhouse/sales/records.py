@@ -4,7 +4,7 @@ A feed has a ``source_file`` (its batch), a ``record_id`` that rises through tha
 ``payload``. Everything up to :func:`validate` works row by row, so it serves streams as well.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import layout_number, parse_layout
@@ -13,7 +13,7 @@ from tallyhouse.functions.json import parse_strict
 from tallyhouse.functions.numbers import cents, fixed_point, parse_number
 from tallyhouse.functions.text import canonical_choice, clean_text
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.layout import evaluate_once, spread
+from tallyhouse.operators.layout import evaluate_once, spread, well_sized
 from tallyhouse.operators.rules import Rule, all_reasons
 from tallyhouse.schemas import REGIONS
 
@@ -44,7 +44,7 @@ RULES = (
     Rule("invalid price (null or <= 0)", "(unit_price > 0 AND unit_price < double('inf')) IS NOT TRUE"),
     Rule("invalid quantity (null or <= 0)", "(quantity > 0 AND quantity < pow(2, 63)) IS NOT TRUE"),
     Rule("non-integer quantity", "quantity <> rint(quantity)"),
-    Rule("invalid discount (not 0-1)", "discount_sent AND (discount BETWEEN 0 AND 1) IS NOT TRUE"),
+    Rule("invalid discount (not 0-1)", "(discount BETWEEN 0 AND 1) IS NOT TRUE"),
     Rule("unparseable date", "transaction_date IS NULL"),
     Rule("invalid region", "region IS NULL"),
 )
@@ -59,13 +59,17 @@ def flatten(feed: DataFrame) -> DataFrame:
     ``well_formed`` is false, and all fields are null, unless the payload is one JSON object.
     Other columns of the feed are passed on.
     """
+    return _parse(spread(feed, "record_id"))
+
+
+def _parse(feed: DataFrame) -> DataFrame:
     passed = [column for column in feed.columns if column != "payload"]
     # A product that is no object fails the schema, so records that fail get a second try without it.
     with_null_product = f"struct({', '.join(f'value.{key} AS {key}' for key in _FLAT_KEYS)}, NULL AS product)"
     record = F.coalesce(
         parse_strict("payload", RECORD_SCHEMA), parse_strict("payload", f"struct<{_FLAT_FIELDS}>", with_null_product)
     )
-    nested = evaluate_once(spread(feed, "record_id"), "record", record)
+    nested = evaluate_once(feed, "record", record)
     numbers = {
         "product_price": parse_number("record.product.price"),
         "quantity": parse_number("record.quantity"),
@@ -105,14 +109,21 @@ def standardize(records: DataFrame) -> DataFrame:
 def validate(feed: DataFrame) -> DataFrame:
     """Every record, cleaned, with all its ``reject_reason``s; these are null for a valid record.
 
-    The price is judged after rounding, so that 0.004 is rejected instead of being loaded as 0.
+    The price is judged after rounding, so that 0.004 is rejected instead of being loaded as 0. A
+    discount that was not sent is 0.
     """
-    cleaned = standardize(flatten(feed)).withColumn("unit_price", cents("product_price"))
+    return _judge(flatten(feed))
+
+
+def _judge(records: DataFrame) -> DataFrame:
+    # Adding zero turns a discount of -0 into 0.
+    amounts = {"unit_price": cents("product_price"), "discount": F.expr("IF(discount_sent, discount + 0, 0)")}
+    cleaned = standardize(records).withColumns(amounts)
     return evaluate_once(cleaned, "reject_reason", all_reasons(RULES))
 
 
 def valid_sales(validated: DataFrame) -> DataFrame:
-    """The valid records with their final types; a discount that was not sent is 0."""
+    """The valid records with their final types."""
     return validated.where("reject_reason IS NULL").selectExpr(
         *RECORD_KEY,
         "transaction_id",
@@ -122,27 +133,31 @@ def valid_sales(validated: DataFrame) -> DataFrame:
         "product_category",
         "bigint(quantity) AS quantity",
         "unit_price",
-        "abs(coalesce(discount, 0)) AS discount",
+        "discount",
         "transaction_date",
         "region",
     )
 
 
+def hashed_fields() -> dict[str, Column | str]:
+    """What a sale says, in the order and spelling in which it is hashed."""
+    return {
+        "customer_id": "customer_id",
+        "product_id": "product_id",
+        "product_name": "product_name",
+        "product_category": "product_category",
+        "quantity": F.expr("string(quantity)"),
+        "unit_price": fixed_point("unit_price", 2),
+        "discount": fixed_point("discount", 4),
+        "transaction_date": F.expr("string(transaction_date)"),
+        "region": "region",
+    }
+
+
 def with_row_hash(sales: DataFrame) -> DataFrame:
-    """Add the hash of what a sale says, by which a load tells a correction from a repeat."""
-    content = (
-        "customer_id",
-        "product_id",
-        "product_name",
-        "product_category",
-        F.expr("string(try_cast(quantity AS bigint))"),
-        fixed_point("unit_price", 2),
-        fixed_point("abs(coalesce(discount, 0))", 4),
-        F.expr("string(transaction_date)"),
-        "region",
-    )
+    """Add to valid sales the hash by which a load tells a correction from a repeat."""
     # A JSON array keeps the separators apart from the content.
-    listed = sales.withColumn("row_hash", F.to_json(F.array(*content)))
+    listed = sales.withColumn("row_hash", F.to_json(F.array(*hashed_fields().values())))
     return listed.withColumn("row_hash", json_hash("row_hash"))
 
 
@@ -169,10 +184,10 @@ def rejected_sales(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """All records that are not among ``accepted``, each with its reasons and its payload.
 
     Subtracting by record spreads evenly however often one transaction was sent, and only the few
-    rejected payloads are parsed a second time.
+    rejected payloads are parsed a second time. They come in partitions of a good size for writing.
     """
     rest = feed.join(accepted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    return validate(rest).selectExpr(
+    return _judge(_parse(well_sized(rest))).selectExpr(
         *RECORD_KEY,
         "transaction_id",
         f"coalesce(reject_reason, '{DUPLICATE_REASON}') AS reject_reason",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.filesystem import FileSystem
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+_ACTIONS_AT_ONCE = 8
 
 
 def build_session(app_name: str = "tallyhouse", settings: dict[str, str] | None = None) -> SparkSession:
@@ -81,6 +82,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised only when all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

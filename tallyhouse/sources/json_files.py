@@ -1,9 +1,11 @@
 """Sales batches and customer files as they lie in a landing folder.
 
-A JSON array cannot be split, so one task reads each array file. Large sales batches should come
-as a folder of several such files, or as JSON Lines, which any number of tasks can share.
+A JSON array cannot be split, so one task reads each array file, which must stay below 2 GB. Larger
+sales batches come as a folder of several such files, or as JSON Lines, which any number of tasks
+can share.
 """
 
+import json
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
@@ -13,46 +15,21 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json import parse_strict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import evaluate_once
-from tallyhouse.session import Keep
-from tallyhouse.sources.store import literal_table
+from tallyhouse.session import Keep, scratch_path
+from tallyhouse.sources.filesystem import FileSystem
 
 BATCH_FOLDER = "source_file="
 
 # A record id is a block's number in the upper bits and the record's place in it in the lower ones.
 _PLACE_BITS = 33
-_BYTE_ORDER_MARK = "\ufeff"
-_COMPARABLE_PATH = "regexp_replace({}, '^file:/+', 'file:/')"
-_SCANNED_PATH = f"{_COMPARABLE_PATH.format('_metadata.file_path')} AS file_path"
-
-
-def _batch_name(path: str) -> str:
-    file = PurePosixPath(unquote(path))
-    folder = file.parent.name
-    return unquote(folder.removeprefix(BATCH_FOLDER)) if folder.startswith(BATCH_FOLDER) else file.name
-
-
-def _read_text(spark: SparkSession, path: str, *, whole_files: bool) -> tuple[DataFrame, DataFrame]:
-    """The texts under ``path``, and a row for each file, since empty files give no text."""
-    texts = spark.read.text(path, wholetext=whole_files, recursiveFileLookup=True)
-    listing = [
-        {"file_id": number, "file_path": file, "source_file": _batch_name(file)}
-        for number, file in enumerate(sorted(texts.inputFiles()), start=1)
-    ]
-    files = literal_table(spark, listing, {"file_id": "bigint", "file_path": "string", "source_file": "string"})
-    return (
-        texts.selectExpr(
-            _SCANNED_PATH,
-            "_metadata.file_block_start AS block_start",
-            f"IF(startswith(value, '{_BYTE_ORDER_MARK}'), substring(value, 2), value) AS text",
-        ),
-        files.withColumn("file_path", F.expr(_COMPARABLE_PATH.format("file_path"))),
-    )
+# Text without a byte order mark, and a file's path spelled as its listing spells it.
+_TEXT = "IF(startswith(value, '\ufeff'), substring(value, 2), value) AS text"
+_FILE_PATH = "regexp_replace(_metadata.file_path, '^file:/+', 'file:///') AS file_path"
 
 
 def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path`` as ``customer_files`` rows; they apply in the order of their paths."""
-    texts, files = _read_text(spark, path, whole_files=True)
-    return files.join(texts, "file_path", "left").selectExpr("file_id", "source_file AS file_name", "text AS file_text")
+    return _read_whole_files(spark, path).selectExpr("file_id", "source_file AS file_name", "text AS file_text")
 
 
 def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -61,36 +38,73 @@ def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
     A batch is one file, or all files in a folder called ``source_file=<name>``. A file that is no
     list (``readable`` is false) or an empty one gives a single row without a ``record_id``.
     """
-    texts, files = _read_text(spark, path, whole_files=True)
-    lists = evaluate_once(texts, "records", parse_strict("text", "array<string>"))
-    records = lists.selectExpr(
-        "file_path", "records IS NOT NULL AS readable", "posexplode_outer(records) AS (place, payload)"
-    )
-    # Spark skips files without a byte. This scan names the others without opening them.
-    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    unseen = files.join(listed.selectExpr(_SCANNED_PATH), "file_path", "left_anti")
-    located = lookup(records, files, "file_path", spread_by="place", how="inner")
-    return located.unionByName(unseen, allowMissingColumns=True).selectExpr(
+    return _split_arrays(_read_whole_files(spark, path)).selectExpr(
         "source_file",
         "file_path",
         "place + 1L AS position",
         f"shiftleft(file_id, {_PLACE_BITS}) + place AS record_id",
         "payload",
-        "readable IS TRUE AS readable",
+        "readable",
     )
 
 
+def watch_sales_arrays(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The JSON array files that land under ``path`` as a ``sales_feed`` stream; each file is a batch.
+
+    A file that is no list gives one record without a payload, so that it shows in the quarantine.
+    """
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    texts = spark.readStream.options(**limits).text(path, wholetext=True)
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
+    records = _split_arrays(texts.selectExpr(name, _TEXT)).where("place IS NOT NULL OR NOT readable")
+    return records.selectExpr("coalesce(place + 1L, 0) AS record_id", "source_file", "payload")
+
+
 def read_sales_lines(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
     """The JSON Lines files under ``path`` as ``sales_feed`` rows, with the exact text of each record.
 
     Lines are numbered while they are read and kept at once, so a retried task cannot renumber them.
     """
-    texts, files = _read_text(spark, path, whole_files=False)
-    place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
-    lines = keep(texts.where("trim(text) <> ''").withColumn("place", place))
-    blocks = lines.select("file_path", "block_start").distinct().join(files, "file_path")
+    scan = spark.read.text(path, recursiveFileLookup=True)
+    texts = scan.selectExpr(_FILE_PATH, "_metadata.file_block_start AS block_start", _TEXT).where("trim(text) <> ''")
+    lines = keep(texts.withColumn("place", F.monotonically_increasing_id() % (1 << _PLACE_BITS)))
+    blocks = lines.select("file_path", "block_start").distinct().join(_listing(scan), "file_path")
     in_batch_order = Window.partitionBy("source_file").orderBy("file_id", "block_start")
     blocks = keep(blocks.withColumn("block", F.row_number().over(in_batch_order)))
     return lookup(lines, blocks, ["file_path", "block_start"], spread_by="place").selectExpr(
         f"shiftleft(bigint(block), {_PLACE_BITS}) + place AS record_id", "source_file", "text AS payload"
     )
+
+
+def _split_arrays(files: DataFrame) -> DataFrame:
+    lists = evaluate_once(files, "records", parse_strict("text", "array<string>"))
+    # The list must be no part of what is repeated for each of its records.
+    marked = evaluate_once(lists, "readable", F.col("records").isNotNull())
+    return marked.selectExpr("* EXCEPT (text, records)", "posexplode_outer(records) AS (place, payload)")
+
+
+def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`_listing` of a folder with each file's ``text``, null for a file without a byte."""
+    scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = _listing(scan)
+    # Scans skip empty files. This one names the others without opening them.
+    filled = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(_FILE_PATH)
+    empty = files.join(filled, "file_path", "left_anti")
+    return scan.selectExpr(_FILE_PATH, _TEXT).join(files, "file_path").unionByName(empty, allowMissingColumns=True)
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """A table of the files that a scan found, numbered in path order and with the name of their batch."""
+    spark, path = scan.sparkSession, scratch_path(scan.sparkSession, "listing")
+    rows = (
+        json.dumps({"file_id": number, "file_path": file, "source_file": _batch_name(file)})
+        for number, file in enumerate(sorted(scan.inputFiles(), key=unquote), start=1)
+    )
+    FileSystem(spark, path).create_text(path, "\n".join(rows))
+    return spark.read.schema("file_id bigint, file_path string, source_file string").json(path)
+
+
+def _batch_name(path: str) -> str:
+    file = PurePosixPath(unquote(path))
+    folder = file.parent.name
+    return unquote(folder.removeprefix(BATCH_FOLDER)) if folder.startswith(BATCH_FOLDER) else file.name

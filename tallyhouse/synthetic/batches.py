@@ -49,6 +49,17 @@ _FIELDS = (
 )
 
 
+def starter_catalog(spark: SparkSession, products: int, customers: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Invented products and customers, to draw a first batch from when there is no store yet."""
+    catalog = spark.range(1, products + 1).withColumn("list_price", seeded_index("id", seed, "price", 1000) + 0.99)
+    return (
+        catalog.selectExpr(
+            "'P' || id AS product_id", "'Item ' || id AS product_name", "'Range ' || id % 3 AS category", "list_price"
+        ),
+        spark.range(1, customers + 1).selectExpr("'C' || id AS customer_id"),
+    )
+
+
 def initial_batch(products: DataFrame, customers: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """``size`` fresh records, a tenth of them defective, plus 2% exact and 1% altered duplicates.
 

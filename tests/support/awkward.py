@@ -14,11 +14,11 @@ BROKEN_PAYLOADS = (
     *(f'{_SOUND}],"closed":true}}', _SOUND.replace("Kettle", "Ket\ntle"), _SOUND.replace(": 2,", ": 02,")),
 )
 ODD_VALUES = {
-    "customer_id": (None, "", "\t", " c1 ", "　c2\n", 7, True, "é"),
+    "customer_id": (None, "", "\t", " c1\u00a0", "\u3000c2\n", 7, True, "é"),
     "product": (None, "P1", "", 5, [], [{"id": "P1"}], {}, '{"id": "P1", "name": "x", "category": "y", "price": 1}'),
     "product_id": (None, " p2 ", 12),
-    "name": (None, " ", 'Tea "pot", 1\\2', "a\tb\nc", "x\x1b\x0b\x01y", "\\u001B", "Käse 🧀", "a \x7fb", [1, 2]),
-    "category": (None, " Garden\u0085", {"a": 1}, False),
+    "name": (None, " ", 'Tea "pot", 1\\2', "a\tb\nc", "x\x1b\x0b\x01y", "\\u001B", "Käse 🧀", "a\u2028\x7fb", [1, 2]),
+    "category": (None, "\u2003Garden\u0085", {"a": 1}, False),
     "price": (None, 0, -1, 0.004, 0.005, 0.015, 2.675, 1.005, "19.99", " 1e2 ", "+.5", "5.", "5d", "NaN", "", True),
     "quantity": (None, 0, -1, -1.5, 2.5, 3.0, "2", "2.0", "two", "0x10", "1e400", "\t2", "1_0", [2], 1e3),
     "discount": (None, 0, 1, 1.0001, -0.1, "", "0.2", "x", 0.12355, 0.00005, 0.10002, 0.03125, False, {}),

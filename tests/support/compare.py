@@ -29,10 +29,10 @@ def tuples_of(rows: Iterable[dict], *columns: str) -> list[tuple]:
     return sorted((tuple(row.get(column) for column in columns) for row in rows), key=_sort_key)
 
 
-def plan_of(result: DataFrame) -> str:
-    """The text of the physical plan."""
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -25,9 +25,9 @@ def evaluate(spark, expression: Column, values, kind: str = "string") -> list:
 
 
 def test_clean_text_strips_all_white_space_and_trim_spaces_only_spaces(spark):
-    texts = [None, "", " \t\n", " a b　", " \ta ", "​a"]
-    assert evaluate(spark, clean_text("x"), texts) == [None, None, None, "a b", "a", "​a"]
-    assert evaluate(spark, trim_spaces("x"), texts) == [None, None, "\t\n", " a b　", "\ta", "​a"]
+    texts = [None, "", " \t\n", "\u00a0a b\u3000", " \ta ", "\u200ba"]
+    assert evaluate(spark, clean_text("x"), texts) == [None, None, None, "a b", "a", "\u200ba"]
+    assert evaluate(spark, trim_spaces("x"), texts) == [None, None, "\t\n", "\u00a0a b\u3000", "\ta", "\u200ba"]
 
 
 def test_canonical_choice_ignores_case_only(spark):
@@ -101,7 +101,7 @@ def test_json_type_names_the_type_as_sent(spark):
 
 
 def test_json_hash_escapes_as_python_does(spark):
-    texts = [*map(chr, range(0x80)), "\x1b\x1b\x0b", "\\u001B", "\\\x1f", "\\\\u000E\x0e", "é🧀 ", ""]
+    texts = [*map(chr, range(0x80)), "\x1b\x1b\x0b", "\\u001B", "\\\x1f", "\\\\u000E\x0e", "é🧀\u2028", ""]
     wanted = [hashlib.sha256(json.dumps([text], ensure_ascii=False).encode()).hexdigest() for text in texts]
     assert evaluate(spark, json_hash("to_json(array(x))"), texts) == wanted
 

@@ -53,11 +53,12 @@ def test_lookup_broadcasts_only_within_the_limit(large_spark, limit, broadcast):
     assert ("Broadcast" in plan_of(joined)) == broadcast
 
 
-def test_narrow_to_keeps_all_matches_and_gives_up_on_a_large_batch(large_spark, monkeypatch):
-    table, batch = large_spark.range(1000), large_spark.range(990, 1010)
-    assert set(rows_of(narrow_to(table, batch, "id"))) == {(number,) for number in range(990, 1000)}
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 19)
-    assert narrow_to(table, batch, "id") is table
+@pytest.mark.parametrize(("most_keys", "kept"), [(1000, range(950, 1000)), (10, range(900, 1000)), (0, range(1000))])
+def test_narrow_to_keeps_all_matches_however_few_keys_it_may_send(large_spark, monkeypatch, most_keys, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
+    key = "format_string('T%06d', id) AS key"
+    table, batch = large_spark.range(1000).selectExpr("id", key), large_spark.range(950, 1200).selectExpr(key)
+    assert sorted(row.id for row in narrow_to(table, batch, "key").collect()) == list(kept)
 
 
 def test_spread_leaves_tiny_and_huge_input_alone(spark):

@@ -46,3 +46,12 @@ def test_a_payload_is_parsed_in_one_place_and_repeats_are_dropped_before_the_shu
 def test_large_tables_are_never_broadcast_crossed_or_merged_in_one_task(large_spark, sample_location, query):
     plan = plan_of(query(large_spark, sample_location))
     assert not re.search("Broadcast|Cartesian|Python|Coalesce ", plan)
+
+
+@pytest.mark.parametrize(
+    "query", [inspection.sales_accepted_records, inspection.sales_duplicate_keys, inspection.sales_reject_profile]
+)
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(large_spark, sample_location, query):
+    large_spark.conf.set("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(large_spark, sample_location), "codegen"))
+    assert max(map(int, sizes)) < 8000

@@ -29,7 +29,8 @@ def warehouse(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "warehouse"))
 
 
-def test_a_publish_inserts_and_updates_but_never_deletes(spark, tmp_path, warehouse):
+def test_a_publish_inserts_and_updates_but_never_deletes(any_spark, tmp_path, warehouse):
+    spark = any_spark
     first = publish(spark, star(tmp_path / "1", fact("T1"), fact("T2"), fact("T3")), warehouse.root, run_time=MONDAY)
     later = star(tmp_path / "2", fact("T1"), fact("T2", price=0.29), dim_product=[product(list_price=0.29)])
     second = publish(spark, later, warehouse.root, run_time=TUESDAY)

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, the cut into batches, or a stop in between."""
 
+import json
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -9,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import crosscheck
+from tallyhouse.operators.merge import split_by_month
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
+from tallyhouse.sources.json_files import watch_sales_arrays
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import branch, read_tables
 from tallyhouse.streaming import loads, monitors
 from tallyhouse.streaming.runner import read_stream, start
 from tests.support import model
@@ -58,6 +61,25 @@ def test_the_sales_stream_upserts_winners_and_quarantines_once(any_spark, tmp_pa
     assert rows_of(store.read("rejected_records"), "record_id", "reject_reason") == invalid
 
 
+def test_json_array_files_stream_in_as_they_land(spark, tmp_path):
+    store, landing = Store(spark, str(tmp_path / "store")), tmp_path / "landing"
+    landing.mkdir()
+    files = {"b+ 1.json": [sale(quantity=3), sale(quantity=4)], "a.json": [sale()], "c.json": [], "d.json": sale()}
+    for name, content in files.items():
+        (landing / name).write_text(json.dumps(content))
+    loads.start_sales_load(watch_sales_arrays(spark, str(landing), files_per_batch=2), store.root).awaitTermination()
+    assert rows_of(store.read("fact_sales"), "source_file", "quantity") == [("b+ 1.json", 3)]
+    assert rows_of(store.read("rejected_records"), "source_file", "raw_payload") == [("d.json", None)]
+
+
+def test_a_table_in_many_folders_streams_whole(spark, awkward_location):
+    store = branch(spark, awkward_location, "fact_sales")
+    with store.begin() as transaction:
+        split_by_month(transaction, "fact_sales")
+    totals = monitors.stream_daily_region_sales(spark, store.root)
+    assert_matches_sql(totals, STATEMENTS["stream_daily_region_sales"], awkward_location)
+
+
 def test_a_winner_that_repeats_the_stored_fact_restores_it(spark, tmp_path):
     loser, winner = feed(a=[sale("T1", quantity=9)], b=[sale("T1", discount=0.10002)])
     pieces = ([loser], [winner])
