@@ -3,24 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
-from tallyhouse.audits.integrity import enforce_constraints
+from tallyhouse.audits.integrity import ConstraintError, enforce_constraints
 from tallyhouse.customers.records import FALLBACK, STANDARD
 from tallyhouse.plans import maintenance, reporting
 from tallyhouse.plans.customer_load import load_customers, merge_staged_customers
 from tallyhouse.plans.daily_cycle import run_daily_cycle
 from tallyhouse.plans.database_publish import URL_SETTING, publish_to_database
-from tallyhouse.plans.publish import publish, publish_changes
+from tallyhouse.plans.publish import UnfitStoreError, publish, publish_changes
+from tallyhouse.plans.runs import BusyError
 from tallyhouse.plans.sales_load import load_sales
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, workspace
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.json_files import watch_sales_arrays
+from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_sales_arrays
+from tallyhouse.sources.store import ConflictError
+from tallyhouse.sources.tables import combine
 from tallyhouse.streaming.loads import start_customer_load, start_publish, start_sales_load
 from tallyhouse.streaming.runner import read_stream
 from tallyhouse.synthetic import batches
@@ -28,6 +31,17 @@ from tallyhouse.synthetic import batches
 Options = argparse.Namespace
 
 _SHOWN_ROWS = 50
+# Errors whose message says it all; any other is a fault and keeps its traceback.
+_REFUSALS = (BusyError, ConflictError, ConstraintError, FileNotFoundError, UnfitStoreError)
+_FLAGS = {
+    "reset": "start from empty tables",
+    "new-only": "pass over sales batches whose name has loaded before",
+    "json-lines": "sales files hold a record per line, not an array",
+    "check-constraints": "audit all facts before each commit",
+    "fallback-rules": "cut long ids and join dates instead of refusing them",
+    "changes-only": "only the facts that changed since the last publish",
+    "from-warehouse": "the store is a warehouse",
+}
 # Per streaming job: how it reads its folder, and the function that starts it.
 _STREAMS = {
     "sales-json": (watch_sales_arrays, start_sales_load),
@@ -49,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.run(build_session(f"tallyhouse {options.command}"), options)
-    except PartlyFailed as error:
+    except (PartlyFailed, *_REFUSALS) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -57,9 +71,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load_sales(spark: SparkSession, options: Options) -> None:
     """Load sales batches into the store."""
-    check = enforce_constraints if options.check_constraints else None
     runs = load_sales(
-        spark, options.input, options.store, reset=options.reset, json_lines=options.json_lines, check=check
+        spark,
+        options.input,
+        options.store,
+        reset=options.reset,
+        new_only=options.new_only,
+        json_lines=options.json_lines,
+        check=enforce_constraints if options.check_constraints else None,
     )
     if any(run.failed for run in runs):
         raise PartlyFailed("Some batches could not be read; see etl_run_log")
@@ -89,7 +108,9 @@ def _publish_database(spark: SparkSession, options: Options) -> None:
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Load both feeds, then publish."""
-    cycle = run_daily_cycle(spark, options.sales, options.customers, options.store, options.warehouse)
+    cycle = run_daily_cycle(
+        spark, options.sales, options.customers, options.store, options.warehouse, new_only=options.new_only
+    )
     if not cycle.complete:
         raise PartlyFailed("Some input was refused; see etl_run_log, customer_file_log and wh_load_run")
 
@@ -103,7 +124,9 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _reports(spark: SparkSession, options: Options) -> None:
     """Write and show the six standard sales reports."""
-    written = reporting.run_standard_reports(spark, options.store, options.output, from_warehouse=options.warehouse)
+    written = reporting.run_standard_reports(
+        spark, options.store, options.output, from_warehouse=options.from_warehouse
+    )
     for title in reporting.STANDARD_REPORTS:
         _show(title, written.read(title))
 
@@ -148,7 +171,17 @@ def _generate_follow_up(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a report, audit, preview or trial by name, and show its first rows or write all of them."""
-    result = catalog.queries()[options.name](spark, options.location)
+    feeds = {}
+    with workspace(spark, "feeds") as keep:
+        if options.sales:
+            records = read_sales(spark, options.sales, keep, json_lines=options.json_lines)
+            feeds["sales_feed"] = records.where("record_id IS NOT NULL")
+        if options.customers:
+            feeds["customer_files"] = read_customer_files(spark, options.customers)
+        location, *others = options.location
+        if others or feeds:
+            location = combine(spark, options.location, **feeds).root
+    result = catalog.queries()[options.name](spark, location)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -164,30 +197,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def add(name: str, run, *locations: str) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *paths: str, flags: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for location in locations:
-            command.add_argument(f"--{location}", required=True, metavar="PATH")
+        for path in paths:
+            command.add_argument(f"--{path}", required=True, metavar="PATH")
+        for flag in flags:
+            command.add_argument(f"--{flag}", action="store_true", help=_FLAGS[flag])
         return command
 
-    command = add("load-sales", _load_sales, "input", "store")
-    command.add_argument("--reset", action="store_true", help="start from empty tables")
-    command.add_argument("--json-lines", action="store_true", help="files hold a record per line, not an array")
-    command.add_argument("--check-constraints", action="store_true", help="audit all facts before each commit")
-    command = add("load-customers", _load_customers, "input", "store", "warehouse")
-    command.add_argument("--fallback-rules", action="store_true", help="cut long ids and dates instead of refusing")
+    add("load-sales", _load_sales, "input", "store", flags=["reset", "new-only", "json-lines", "check-constraints"])
+    add("load-customers", _load_customers, "input", "store", "warehouse", flags=["fallback-rules"])
     add("resume-customers", _resume_customers, "store", "warehouse")
-    command = add("publish", _publish, "store", "warehouse")
-    command.add_argument("--changes-only", action="store_true", help="only facts changed since the last publish")
+    add("publish", _publish, "store", "warehouse", flags=["changes-only"])
     add("publish-database", _publish_database, "store")
-    add("daily", _daily, "sales", "customers", "store", "warehouse")
+    add("daily", _daily, "sales", "customers", "store", "warehouse", flags=["new-only"])
     command = add("stream", _stream, "input", "target")
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--interval", help="keep running, for example every '1 minute'; else stop when caught up")
     command.add_argument("--files-per-batch", type=int)
-    command = add("reports", _reports, "store", "output")
-    command.add_argument("--warehouse", action="store_true", help="the location is a warehouse")
+    add("reports", _reports, "store", "output", flags=["from-warehouse"])
     command = add("dashboard", _dashboard, "warehouse", "store", "output")
     command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="end of the year to date")
     add("rollup", _rollup, "store")
@@ -201,8 +230,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--seed", type=int, default=batches.SEED)
 
     queries = catalog.queries()
-    command = add("query", _query, "location")
+    command = add("query", _query, flags=["json-lines"])
     command.add_argument("name", choices=queries, metavar="name")
+    command.add_argument("--location", action="append", required=True, metavar="PATH", help="may be repeated")
+    command.add_argument("--sales", metavar="PATH", help="waiting sales files, for previews and trials")
+    command.add_argument("--customers", metavar="PATH", help="waiting customer files, for previews and trials")
     command.add_argument("--output", metavar="PATH", help="a new folder for the result as Parquet")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name:32} {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())

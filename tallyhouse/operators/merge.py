@@ -66,6 +66,7 @@ def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tupl
     key_size = F.octet_length("transaction_id") + _BYTES_PER_HASHED_KEY
     months = writes.groupBy(month_label("stored_transaction_date")).agg(F.count("*"), F.sum(key_size)).collect()
     if not months:
+        transaction.declare(table)
         return 0, 0
     key_bytes = {month: size for month, _, size in months if month}
 

@@ -37,13 +37,17 @@ def run_daily_cycle(
     store_location: str,
     warehouse_location: str,
     *,
+    new_only: bool = False,
     run_time: datetime | None = None,
 ) -> DailyCycle:
-    """Load sales and customers, which share no table, side by side; publish once both have committed."""
+    """Load sales and customers, which share no table, side by side; publish once both have committed.
+
+    ``new_only`` passes over sales batches that have loaded before.
+    """
     run_time = run_time or utc_now()
     sales, customers = run_together(
         spark,
-        lambda: load_sales(spark, sales_source, store_location, run_time=run_time),
+        lambda: load_sales(spark, sales_source, store_location, new_only=new_only, run_time=run_time),
         lambda: load_customers(spark, customer_source, store_location, warehouse_location, run_time=run_time),
     )
     try:

@@ -47,6 +47,10 @@ class Run:
     status: str = "RUNNING"
     error_message: str | None = None
 
+    def __str__(self) -> str:
+        shown = {name: value for name, value in asdict(self).items() if value is not None and not name.endswith("_at")}
+        return " ".join(f"{name}={value}" for name, value in shown.items())
+
     @property
     def failed(self) -> bool:
         """Whether the run ended without changing anything."""

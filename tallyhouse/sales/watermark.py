@@ -17,7 +17,7 @@ def stored_watermark(snapshot: Snapshot) -> DataFrame:
 
     Tables that no load has written yet have no watermark row; their latest fact stands in.
     """
-    if snapshot.has("etl_watermark"):
+    if snapshot.table("etl_watermark").parts:
         marks = snapshot.read("etl_watermark").where(f"pipeline_name = '{PIPELINE_NAME}'")
         return marks.selectExpr("max(last_transaction_date) AS watermark")
     return snapshot.read("fact_sales").selectExpr("max(transaction_date) AS watermark")

@@ -32,6 +32,11 @@ def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
     return _read_whole_files(spark, path).selectExpr("file_id", "source_file AS file_name", "text AS file_text")
 
 
+def read_sales(spark: SparkSession, path: str, keep: Keep, *, json_lines: bool = False) -> DataFrame:
+    """The sales files under ``path`` as a feed that can be scanned repeatedly without opening them again."""
+    return read_sales_lines(spark, path, keep) if json_lines else keep(read_sales_arrays(spark, path))
+
+
 def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the JSON array files under ``path``, with its file and position.
 

@@ -1,15 +1,18 @@
 """Opening tables by location, which is a store or a plain folder of ``<table>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallyhouse.schemas import TABLES
 from tallyhouse.session import scratch_path
 from tallyhouse.sources.store import Snapshot, Store
 
 
 def open_snapshot(spark: SparkSession, location: str, *names: str) -> Snapshot:
-    """The newest state of a location; a plain folder must hold the named tables."""
+    """The newest state of a location; it must hold the named tables."""
     snapshot = Store(spark, location).snapshot()
-    missing = [name for name in names if snapshot.version == 0 and not snapshot.has(name)]
+    missing = [name for name in names if not snapshot.has(name)]
     if missing:
         raise FileNotFoundError(f"{location} has no table {', '.join(missing)}")
     return snapshot
@@ -45,6 +48,22 @@ def branch(spark: SparkSession, location: str, *names: str) -> Store:
     return store
 
 
+def combine(spark: SparkSession, locations: Sequence[str], **extra_tables: DataFrame) -> Store:
+    """A branch with the tables of several locations, for queries that span a store, a warehouse and a feed.
+
+    Where two locations have a table of the same name, the first counts.
+    """
+    origins = [Store(spark, location).snapshot() for location in locations]
+    store = Store(spark, scratch_path(spark, "branch"))
+    with store.begin() as transaction:
+        for origin in reversed(origins):
+            for name in filter(origin.has, TABLES):
+                transaction.define(name, origin.table(name))
+        for name, rows in extra_tables.items():
+            transaction.overwrite(name, rows)
+    return store
+
+
 def warehouse_product_table(snapshot: Snapshot) -> str:
     """The name of the warehouse's product dimension; the store's stands in until it is first published."""
     return "wh_dim_product" if snapshot.has("wh_dim_product") else "dim_product"

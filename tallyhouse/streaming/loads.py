@@ -19,7 +19,7 @@ from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import merge_facts, with_stored
 from tallyhouse.plans.customer_load import log_problems
 from tallyhouse.plans.publish import add_placeholders
-from tallyhouse.plans.sales_load import quarantine_rows, write_dimensions
+from tallyhouse.plans.sales_load import SALES_TABLES, quarantine_rows, write_dimensions
 from tallyhouse.sales import records as sales
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
 from tallyhouse.session import run_together
@@ -41,6 +41,7 @@ def start_sales_load(feed: DataFrame, store_location: str, interval: str | None
 
 def _load_sales(batch: MicroBatch) -> None:
     transaction, now = batch.transaction, utc_now()
+    transaction.declare(*SALES_TABLES)
     validated = sales.validate(batch.rows)
     is_valid = F.col("reject_reason").isNull()
     validated = batch.keep(validated.withColumn("raw_payload", F.when(~is_valid, F.col("raw_payload"))))

@@ -1,5 +1,6 @@
 """The store shows a transaction's writes all at once or not at all, also when jobs race."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -76,6 +77,15 @@ def test_a_branch_leaves_its_origin_alone(spark, store, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path, tmp_path_factory):
+    with store.begin() as transaction:
+        transaction.append("dim_product", frame(spark, "dim_product", [product("P2")]))
+    copy = shutil.copytree(tmp_path, tmp_path_factory.mktemp("backup"), dirs_exist_ok=True)
+    products = read_table(spark, str(copy), "dim_product")
+    assert products.count() == 2
+    assert all(str(copy) in file for file in products.inputFiles())
+
+
 def test_a_mistyped_location_is_an_error_and_not_an_empty_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="fact_sales"):
         read_table(spark, str(tmp_path / "nowhere"), "fact_sales")
