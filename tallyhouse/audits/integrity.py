@@ -4,6 +4,7 @@ Parquet has no keys or constraints, so these run as queries, or as a load's last
 :func:`enforce_constraints`. References are checked per distinct id, never per fact.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,30 +28,46 @@ ROW_RULES = (
     Rule("net_amount", "abs(net_amount - (gross_amount - discount_amount)) > 0.005"),
 )
 
+# The rules of the other keyed tables; the first column of each must also be unique.
+DIMENSION_RULES = {
+    "dim_product": (Rule("list_price", "list_price <= 0"),),
+    "dim_customer": (),
+    "customer_master": (Rule("loyalty_points", "loyalty_points < 0"),),
+    "etl_run_log": (Rule("status", "status NOT IN ('RUNNING', 'SUCCESS', 'FAILED')"),),
+}
+
 
 class ConstraintError(ValueError):
     """Facts break a key, range, amount or dimension rule."""
 
 
-def constraint_breaches(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per rule, the number of facts that break it; a fact may break several."""
+def table_breaches(table: DataFrame, rules: Sequence[Rule], **parents: DataFrame) -> DataFrame:
+    """Per rule, the number of rows that break it; a row may break several.
+
+    Besides the ``rules``, the table's first column must be unique, and the first column of each of
+    the ``parents`` must hold every value that the table has under that name.
+    """
 
-    def unmatched(rule: str, key: str, dimension: DataFrame) -> DataFrame:
-        orphans = facts.groupBy(key).count().join(dimension, key, "left_anti")
-        return orphans.selectExpr(f"sum(count) AS {rule}")
+    def unmatched(rule: str, parent: DataFrame) -> DataFrame:
+        key = parent.columns[0]
+        return table.groupBy(key).count().join(parent, key, "left_anti").selectExpr(f"sum(count) AS {rule}")
 
-    row_breaches = (f"count_if({rule.broken_when}) AS {rule.reason}" for rule in ROW_RULES)
+    row_breaches = (f"count_if({rule.broken_when}) AS {rule.reason}" for rule in rules)
     counts = (
-        facts.selectExpr("count(*) AS rows_checked", *row_breaches),
-        facts.groupBy("transaction_id").count().where("count > 1").selectExpr("sum(count) AS unique_key"),
-        unmatched("product", "product_id", products),
-        unmatched("customer", "customer_id", customers),
+        table.selectExpr("count(*) AS rows_checked", *row_breaches),
+        table.groupBy(table.columns[0]).count().where("count > 1").selectExpr("sum(count) AS unique_key"),
+        *(unmatched(rule, parent) for rule, parent in parents.items()),
     )
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counts)
     totals = stacked.selectExpr(*(f"coalesce(sum({column}), 0) AS {column}" for column in stacked.columns))
     return totals.unpivot("rows_checked", None, "rule", "violations").select("rule", "rows_checked", "violations")
 
 
+def constraint_breaches(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The :func:`table_breaches` of a star schema's facts."""
+    return table_breaches(facts, ROW_RULES, product=products, customer=customers)
+
+
 def enforce_constraints(store: Snapshot) -> None:
     """A ``check`` for the sales load that refuses to commit facts which break any rule."""
     broken = constraint_breaches(*map(store.read, STAR_SCHEMA)).where("violations > 0").collect()
@@ -68,6 +85,16 @@ def fact_constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
+def dimension_constraint_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Repeated keys and values out of range in the store's dimensions, customer master and run log."""
+    tables = open_snapshot(spark, location, *DIMENSION_RULES)
+    audits = (
+        table_breaches(tables.read(name), rules).selectExpr(f"'{name}' AS table_name", "*")
+        for name, rules in DIMENSION_RULES.items()
+    )
+    return reduce(DataFrame.union, audits)
+
+
 def orphan_keys(facts: DataFrame, key: str, targets: dict[str, DataFrame]) -> DataFrame:
     """Per named target table, the values of ``key`` that facts use and it lacks, with their sales."""
     used = facts.groupBy(key).agg(

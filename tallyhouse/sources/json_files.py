@@ -1,8 +1,8 @@
 """Sales batches and customer files as they lie in a landing folder.
 
-A JSON array cannot be split, so one task reads each array file, which must stay below 2 GB. Larger
-sales batches come as a folder of several such files, or as JSON Lines, which any number of tasks
-can share.
+A batch is one file, or all files in a folder called ``source_file=<name>``. Small JSON array files
+are read by one task each, and large ones are cut up first. JSON Lines need no cutting, which makes
+them the cheapest form for a large batch.
 """
 
 import json
@@ -17,8 +17,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import evaluate_once
 from tallyhouse.session import Keep, scratch_path
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.json_pieces import FRAGMENT_END, cut_arrays
 
 BATCH_FOLDER = "source_file="
+MAX_WHOLE_FILE_BYTES = 128 << 20
 
 # A record id is a block's number in the upper bits and the record's place in it in the lower ones.
 _PLACE_BITS = 33
@@ -34,14 +36,17 @@ def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_sales(spark: SparkSession, path: str, keep: Keep, *, json_lines: bool = False) -> DataFrame:
     """The sales files under ``path`` as a feed that can be scanned repeatedly without opening them again."""
-    return read_sales_lines(spark, path, keep) if json_lines else keep(read_sales_arrays(spark, path))
+    if json_lines:
+        return read_sales_lines(spark, path, keep)
+    if _file_sizes(spark, path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
+        return keep(read_sales_arrays(spark, path))
+    return read_large_sales_arrays(spark, path, keep)
 
 
 def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the JSON array files under ``path``, with its file and position.
 
-    A batch is one file, or all files in a folder called ``source_file=<name>``. A file that is no
-    list (``readable`` is false) or an empty one gives a single row without a ``record_id``.
+    A file that is no list (``readable`` is false) or an empty one gives a single row without a ``record_id``.
     """
     return _split_arrays(_read_whole_files(spark, path)).selectExpr(
         "source_file",
@@ -53,6 +58,17 @@ def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_large_sales_arrays(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
+    """The same records as :func:`read_sales_arrays` gives, from files too large for one task."""
+    scan = spark.read.text(path, lineSep=FRAGMENT_END, recursiveFileLookup=True)
+    records = _split_arrays(cut_arrays(_in_file_order(scan), keep))
+    records = keep(records.where("piece = 0 OR place > 0 OR NOT readable").withColumnRenamed("piece", "block"))
+    files = _listing(scan)
+    uncut = files.join(records.select("file_path").distinct(), "file_path", "left_anti")
+    unreadable = uncut.selectExpr("source_file", "false AS readable")
+    return _with_record_ids(records, files, keep).unionByName(unreadable, allowMissingColumns=True)
+
+
 def watch_sales_arrays(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The JSON array files that land under ``path`` as a ``sales_feed`` stream; each file is a batch.
 
@@ -66,19 +82,29 @@ def watch_sales_arrays(spark: SparkSession, path: str, files_per_batch: int | No
 
 
 def read_sales_lines(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
-    """The JSON Lines files under ``path`` as ``sales_feed`` rows, with the exact text of each record.
+    """The JSON Lines files under ``path`` as ``sales_feed`` rows, with the exact text of each record."""
+    scan = spark.read.text(path, recursiveFileLookup=True)
+    lines = keep(_in_file_order(scan).where("trim(text) <> ''").withColumnRenamed("text", "payload"))
+    return _with_record_ids(lines, _listing(scan), keep)
+
+
+def _in_file_order(scan: DataFrame) -> DataFrame:
+    """A text scan's rows with their ``block`` of the file, and a ``place`` that rises through the block.
 
-    Lines are numbered while they are read and kept at once, so a retried task cannot renumber them.
+    The result must be stored before it is used, since another scan may number the rows differently.
     """
-    scan = spark.read.text(path, recursiveFileLookup=True)
-    texts = scan.selectExpr(_FILE_PATH, "_metadata.file_block_start AS block_start", _TEXT).where("trim(text) <> ''")
-    lines = keep(texts.withColumn("place", F.monotonically_increasing_id() % (1 << _PLACE_BITS)))
-    blocks = lines.select("file_path", "block_start").distinct().join(_listing(scan), "file_path")
-    in_batch_order = Window.partitionBy("source_file").orderBy("file_id", "block_start")
-    blocks = keep(blocks.withColumn("block", F.row_number().over(in_batch_order)))
-    return lookup(lines, blocks, ["file_path", "block_start"], spread_by="place").selectExpr(
-        f"shiftleft(bigint(block), {_PLACE_BITS}) + place AS record_id", "source_file", "text AS payload"
-    )
+    place = f"monotonically_increasing_id() % {1 << _PLACE_BITS} AS place"
+    return scan.selectExpr(_FILE_PATH, "_metadata.file_block_start AS block", place, "value AS text")
+
+
+def _with_record_ids(records: DataFrame, files: DataFrame, keep: Keep) -> DataFrame:
+    """Turn each record's file, block and place into its ``source_file`` and a ``record_id`` in that order."""
+    blocks = records.select("file_path", "block").distinct().join(files, "file_path")
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("file_id", "block"))
+    blocks = keep(blocks.select("file_path", "block", "source_file", number.alias("number")))
+    located = lookup(records, blocks, ["file_path", "block"], spread_by="place")
+    record_id = F.expr(f"shiftleft(bigint(number), {_PLACE_BITS}) + place")
+    return located.withColumn("record_id", record_id).drop("file_path", "block", "number", "place")
 
 
 def _split_arrays(files: DataFrame) -> DataFrame:
@@ -92,12 +118,15 @@ def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The :func:`_listing` of a folder with each file's ``text``, null for a file without a byte."""
     scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     files = _listing(scan)
-    # Scans skip empty files. This one names the others without opening them.
-    filled = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(_FILE_PATH)
-    empty = files.join(filled, "file_path", "left_anti")
+    empty = files.join(_file_sizes(spark, path), "file_path", "left_anti")
     return scan.selectExpr(_FILE_PATH, _TEXT).join(files, "file_path").unionByName(empty, allowMissingColumns=True)
 
 
+def _file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``length`` of each file, without opening it. Like any scan, this one skips empty files."""
+    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(_FILE_PATH, "length")
+
+
 def _listing(scan: DataFrame) -> DataFrame:
     """A table of the files that a scan found, numbered in path order and with the name of their batch."""
     spark, path = scan.sparkSession, scratch_path(scan.sparkSession, "listing")

@@ -1,0 +1,70 @@
+"""Cutting JSON array files of any size into small arrays, with many tasks per file.
+
+A task that starts in the middle of a file cannot tell whether it is inside a string or how deeply it
+is nested. So the file is read as the fragments between its closing braces, and running totals of
+their quotes and brackets tell which of those braces end a record.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import lookup
+from tallyhouse.session import Keep
+
+FRAGMENT_END = "}"
+RECORDS_PER_PIECE = 5000
+# In a damaged file, a piece may never end. One that outgrows this is not gathered, and fails its file.
+MAX_PIECE_BYTES = 512 << 20
+
+_BLOCK = ["file_path", "block"]
+
+
+def cut_arrays(fragments: DataFrame, keep: Keep) -> DataFrame:
+    """Join up ``fragments``: each a ``text`` at a ``place`` in a ``block`` of the file ``file_path``.
+
+    Returns a ``text`` per file and ``piece`` number. The pieces of a JSON array are arrays, too, and
+    all but the first start with a null that is not in the file. Any other file has no pieces, or
+    one that is no array; only a stray brace as its very last byte goes unnoticed.
+    """
+    measured = _with_total_before(keep(_measure(fragments)), "quotes", keep)
+    measured = measured.withColumn("depth", F.expr("IF(quotes_before % 2 = 0, depth_from_outside, depth_from_string)"))
+    measured = _with_total_before(measured, "depth", keep)
+    ends_record = F.expr("int((quotes_before + quotes) % 2 = 0 AND depth_before + depth = 1)")
+    measured = _with_total_before(measured.withColumn("records", ends_record), "records", keep)
+    numbered = measured.withColumn("piece", F.expr(f"records_before div {RECORDS_PER_PIECE}"))
+
+    # A piece with all its records stops short of the closing bracket, so a whole file has one with fewer.
+    is_last = f"sum(records) < {RECORDS_PER_PIECE}"
+    sizes = numbered.groupBy("file_path", "piece").agg(F.expr("sum(bytes) AS bytes"), F.expr(f"{is_last} AS is_last"))
+    files = sizes.groupBy("file_path").agg(F.expr(f"any(is_last) AND max(bytes) <= {MAX_PIECE_BYTES} AS ends"))
+    wanted = lookup(numbered, keep(files.where("ends")), "file_path", spread_by="place", how="inner")
+
+    body = f"array_join(sort_array(collect_list(struct(block, place, text))).text, '{FRAGMENT_END}')"
+    text = f"IF(piece = 0, '', '[null') || {body} || IF({is_last}, '', '{FRAGMENT_END}]')"
+    return wanted.groupBy("file_path", "piece").agg(F.expr(text).alias("text"))
+
+
+def _measure(fragments: DataFrame) -> DataFrame:
+    """Count each fragment's quotes, and how much deeper it leads if it starts outside or inside a string."""
+
+    def depth(text: str) -> str:
+        unquoted = f"""regexp_replace({text}, '"[^"]*+"?', '')"""
+        return rf"regexp_count({unquoted}, r'[\[{{]') - regexp_count({unquoted}, r'[\]}}]')"
+
+    unescaped = fragments.withColumn("plain", F.expr(rf"regexp_replace(text, r'\\.', '') || '{FRAGMENT_END}'"))
+    return unescaped.selectExpr(
+        *fragments.columns,
+        "octet_length(text) AS bytes",
+        """regexp_count(plain, '"') AS quotes""",
+        depth("plain") + " AS depth_from_outside",
+        depth("""'"' || plain""") + " AS depth_from_string",
+    )
+
+
+def _with_total_before(fragments: DataFrame, count: str, keep: Keep) -> DataFrame:
+    """Add ``<count>_before``, the sum over the file's earlier fragments. No task sees more than a block of them."""
+    blocks = fragments.groupBy(_BLOCK).agg(F.sum(count).alias("total"))
+    earlier_blocks = F.sum("total").over(Window.partitionBy("file_path").orderBy("block")) - F.col("total")
+    offsets = keep(blocks.select(*_BLOCK, earlier_blocks.alias("offset")))
+    in_block = F.sum(count).over(Window.partitionBy(_BLOCK).orderBy("place")) - F.col(count)
+    return fragments.join(offsets, _BLOCK).withColumn(f"{count}_before", F.col("offset") + in_block).drop("offset")
