@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.layout import estimated_bytes, is_large
+from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, is_large, key_budget, may_broadcast
 
 # A key is salted if it has this share of a sample of the rows, so at most 1 / share keys are.
 HOT_KEY_SHARE = 0.001
@@ -14,8 +14,7 @@ HOT_KEY_SAMPLE = 0.01
 HOT_KEY_LEAST_ROWS = 10
 SALTS = 1024
 
-# Broadcast as 8-byte hashes, this many keys take about 200 MB in a hash table.
-MAX_BROADCAST_KEYS = 5_000_000
+# How many of a key's last characters a filter may ignore, from the finest filter to the smallest.
 _IGNORED_CHARACTERS = (0, 2, 4)
 
 
@@ -29,7 +28,7 @@ def lookup(
     within a key, and only their dimension rows are repeated. The sample never affects the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if estimated_bytes(dimension) <= _broadcast_limit(rows):
+    if may_broadcast(dimension):
         return rows.join(F.broadcast(dimension), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -45,27 +44,23 @@ def lookup(
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop, during its scan, rows of a large table that a join with a batch on a text ``key`` cannot match.
 
-    The join that follows then shuffles rows in proportion to the batch and not to the table. If the
-    batch has too many keys to broadcast, those that differ only in their last characters are sent
-    as one, which shrinks serial numbers a great deal. Failing that too, the table is returned
-    whole. No match is ever dropped. ``batch`` is read twice.
+    The join that follows then shuffles rows in proportion to the batch and not to the table. Row
+    groups outside the batch's range of keys are not even read, and the other rows pass a broadcast
+    of the keys' hashes. If those are too many, keys that differ only in their last characters are
+    sent as one, which shrinks serial numbers a great deal. Failing that too, only the range filters.
+    No match is ever dropped. ``batch`` is read twice.
     """
     if not is_large(table):
         return table
     groupings = [f"xxhash64(left({key}, length({key}) - {ignored}))" for ignored in _IGNORED_CHARACTERS]
-    sizes = batch.selectExpr(*(f"approx_count_distinct({group})" for group in groupings)).first()
+    counts = (f"approx_count_distinct({group})" for group in groupings)
+    lowest, highest, *sizes = batch.selectExpr(f"min({key})", f"max({key})", *counts).first()
+    in_range = table.where(F.col(key).between(lowest, highest))
     for group, size in zip(groupings, sizes, strict=True):
-        if size <= MAX_BROADCAST_KEYS:
+        if size * BYTES_PER_HASHED_KEY <= key_budget(table.sparkSession):
             wanted = batch.selectExpr(f"{group} AS _wanted").distinct()
-            return table.join(F.broadcast(wanted), F.expr(f"{group} = _wanted"), "left_semi")
-    return table
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are turned off."""
-    size = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().removesuffix("b")
-    number = size.rstrip("kmgtp")
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(size.removeprefix(number))
+            return in_range.join(F.broadcast(wanted), F.expr(f"{group} = _wanted"), "left_semi")
+    return in_range
 
 
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:

@@ -3,24 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this size, an extra job or stage costs more than the shuffling that it would save.
-LARGE_TABLE_BYTES = 256 << 20
+from tallyhouse.operators.sizing import estimated_bytes, is_large
 
 # Compressed text that keeps a core busy parsing for a while, and the least that is worth a task.
 _FULL_SHARE_BYTES = 32 << 20
 _LEAST_SHARE_BYTES = 32 << 10
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows: close for a scan, too high after an aggregate or a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_large(rows: DataFrame) -> bool:
-    """Whether ``rows`` may exceed ``LARGE_TABLE_BYTES``; when in doubt, they do."""
-    return estimated_bytes(rows) > LARGE_TABLE_BYTES
-
-
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a small input among the cores ahead of costly parsing, since it may lie in a single row group.
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.layout import estimated_bytes, well_sized
+from tallyhouse.operators.layout import well_sized
+from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, estimated_bytes, key_budget
 from tallyhouse.sources.store import MONTH_COLUMN, Transaction
 
 # A fact table gets a folder per month from this size on; below it, months would be tiny files.
 MONTH_FOLDERS_FROM_BYTES = 1 << 30
-MAX_BROADCAST_KEY_BYTES = 128 << 20
-_BYTES_PER_HASHED_KEY = 48
 
 
 def pair(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
@@ -63,7 +62,7 @@ def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tupl
     Stored rows stream past a broadcast of the replaced keys, without a shuffle. If these are too
     many, the months take turns, and only a month that has too many by itself is shuffled.
     """
-    key_size = F.octet_length("transaction_id") + _BYTES_PER_HASHED_KEY
+    key_size = F.octet_length("transaction_id") + BYTES_PER_HASHED_KEY
     months = writes.groupBy(month_label("stored_transaction_date")).agg(F.count("*"), F.sum(key_size)).collect()
     if not months:
         transaction.declare(table)
@@ -73,7 +72,7 @@ def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tupl
     layout = transaction.base.table(table)
     by_month = layout.by_month or _needs_month_folders(transaction.read(table), writes)
     in_month_folders = all(part.month for part in layout.parts)
-    while in_month_folders and sum(key_bytes.values()) > MAX_BROADCAST_KEY_BYTES:
+    while in_month_folders and sum(key_bytes.values()) > key_budget(writes.sparkSession) >= 0:
         month = max(key_bytes, key=key_bytes.get)
         kept = _not_replaced(transaction, table, writes, {month: key_bytes.pop(month)})
         transaction.replace_months(table, [month], _with_month(kept), by_month=True)
@@ -89,7 +88,7 @@ def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tupl
 def _not_replaced(transaction: Transaction, table: str, writes: DataFrame, key_bytes: Mapping[str, int]) -> DataFrame:
     """The rows that stay in the folders of some months; ``key_bytes`` has the size of each one's replaced keys."""
     replaced = writes.where(month_label("stored_transaction_date").isin(list(key_bytes))).select("transaction_id")
-    if sum(key_bytes.values()) <= MAX_BROADCAST_KEY_BYTES:
+    if sum(key_bytes.values()) <= key_budget(writes.sparkSession):
         replaced = F.broadcast(replaced)
     return transaction.read(table, key_bytes).join(replaced, "transaction_id", "left_anti")
 

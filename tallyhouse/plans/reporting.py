@@ -9,7 +9,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.layout import is_large
+from tallyhouse.operators.sizing import is_large
 from tallyhouse.reports import dashboard, sales
 from tallyhouse.reports.rollup import roll_up, sales_figures, single_sales
 from tallyhouse.session import run_together, scratch_path, workspace

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import time_literal
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import narrow_to
-from tallyhouse.operators.layout import is_large
 from tallyhouse.operators.merge import pair, upsert, with_stored
-from tallyhouse.sales.records import accepted_sales
+from tallyhouse.operators.sizing import is_large
+from tallyhouse.sales.records import first_in_file, priced, valid_sales, validate
 from tallyhouse.session import Keep, materialize
 
 IS_WRITTEN = "change_type <> 'unchanged'"
@@ -27,7 +27,7 @@ def versions_in_order() -> Window:
 
 def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None) -> DataFrame:
     """:func:`classify` a raw feed. Of a large fact table, only what the feed may match is shuffled."""
-    accepted = accepted_sales(feed)
+    accepted = first_in_file(valid_sales(validate(feed)))
     if is_large(facts):
         accepted = keep(accepted) if keep else materialize(accepted, "accepted")
         facts = narrow_to(facts, accepted, "transaction_id")
@@ -37,10 +37,11 @@ def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str, keep:
 def classify(accepted: DataFrame, facts: DataFrame, *stored_columns: str) -> DataFrame:
     """Mark each accepted sale as new, changed or unchanged against the version just before it.
 
-    Adds ``previous_hash``, ``change_type``, ``is_final`` (the last record to write its fact) and
-    the stored fact's ``stored_columns`` as ``stored_<column>``.
+    Adds the amounts, ``row_hash``, ``previous_hash``, ``change_type``, ``is_final`` (the last record
+    to write its fact) and the stored fact's ``stored_columns`` as ``stored_<column>``.
     """
-    matched = with_stored(accepted, facts, "transaction_id", ["row_hash", *stored_columns])
+    # A hash does not compress, so made before the join it would nearly double the batch's shuffle.
+    matched = priced(with_stored(accepted, facts, "transaction_id", ["row_hash", *stored_columns]))
     previous = F.coalesce(F.lag("row_hash").over(versions_in_order()), "stored_row_hash")
     compared = matched.withColumn("previous_hash", previous).selectExpr(
         "*",

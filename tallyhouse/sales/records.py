@@ -51,6 +51,7 @@ RULES = (
 DUPLICATE_REASON = "duplicate transaction_id within file"
 
 RECORD_KEY = ["record_id", "source_file"]
+_IDS_PER_STRETCH = 4096
 
 
 def flatten(feed: DataFrame) -> DataFrame:
@@ -170,6 +171,11 @@ def with_amounts(sales: DataFrame) -> DataFrame:
     )
 
 
+def priced(sales: DataFrame) -> DataFrame:
+    """Valid sales with all that a fact derives from them: the amounts and the hash."""
+    return with_row_hash(with_amounts(sales))
+
+
 def first_in_file(valid: DataFrame) -> DataFrame:
     """Of the valid records with one transaction id in one file, the first."""
     return first_per_key(valid, ["transaction_id", "source_file"], ["record_id"])
@@ -177,17 +183,19 @@ def first_in_file(valid: DataFrame) -> DataFrame:
 
 def accepted_sales(feed: DataFrame) -> DataFrame:
     """The records to load, with amounts and hash: valid, and the first such of their id in their file."""
-    return with_row_hash(with_amounts(first_in_file(valid_sales(validate(feed)))))
+    return priced(first_in_file(valid_sales(validate(feed))))
 
 
 def rejected_sales(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """All records that are not among ``accepted``, each with its reasons and its payload.
 
     Subtracting by record spreads evenly however often one transaction was sent, and only the few
-    rejected payloads are parsed a second time. They come in partitions of a good size for writing.
+    rejected payloads are parsed a second time. They come arranged for writing: a small file's
+    rejects lie together, and a large one's are shared out.
     """
     rest = feed.join(accepted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    return _judge(_parse(well_sized(rest))).selectExpr(
+    stretches = rest.withColumn("stretch", F.expr(f"record_id div {_IDS_PER_STRETCH}"))
+    return _judge(_parse(well_sized(stretches, "source_file", "stretch"))).selectExpr(
         *RECORD_KEY,
         "transaction_id",
         f"coalesce(reject_reason, '{DUPLICATE_REASON}') AS reject_reason",

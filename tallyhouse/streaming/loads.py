@@ -50,7 +50,7 @@ def _load_sales(batch: MicroBatch) -> None:
     def upsert_winners() -> None:
         best = last_per_key(sales.valid_sales(validated), ["transaction_id"], _SALE_RANK)
         winners = outranking(best, transaction.read("stream_sale_sources"), "transaction_id", _SALE_RANK)
-        winners = sales.with_row_hash(sales.with_amounts(winners)).withColumn("load_run_id", F.lit(batch.run_id))
+        winners = sales.priced(winners).withColumn("load_run_id", F.lit(batch.run_id))
         winners = batch.keep(_against_store(winners, batch))
         written = winners.where("NOT row_hash <=> stored_row_hash")
         run_together(

@@ -179,7 +179,8 @@ def _date_spellings(time: str) -> Column:
 
 def _unused_prefix(facts: DataFrame) -> str:
     """A prefix N1-, N2-, ... with which no stored transaction id starts."""
-    series = facts.selectExpr("max(try_cast(regexp_extract(transaction_id, '^N([0-9]{1,18})-') AS bigint))").first()[0]
+    number = "bigint(nullif(regexp_extract(transaction_id, '^N([0-9]{1,18})-'), ''))"
+    series = facts.where("transaction_id LIKE 'N%'").selectExpr(f"max({number})").first()[0]
     return f"N{(series or 0) + 1}-"
 
 

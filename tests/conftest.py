@@ -37,6 +37,13 @@ def large_spark(spark) -> Iterator[SparkSession]:
         yield session
 
 
+@pytest.fixture
+def broadcasting_spark(large_spark) -> SparkSession:
+    """A session in which all tables count as large, but a batch's keys may be broadcast to filter them."""
+    large_spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return large_spark
+
+
 @pytest.fixture(params=["small", "large"])
 def any_spark(request) -> SparkSession:
     """Runs a test on the paths for small tables and on those for large ones."""

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import sizing
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import first_per_key, last_per_key
 from tallyhouse.operators.joins import lookup, narrow_to
@@ -54,11 +54,23 @@ def test_lookup_broadcasts_only_within_the_limit(large_spark, limit, broadcast):
 
 
 @pytest.mark.parametrize(("most_keys", "kept"), [(1000, range(950, 1000)), (10, range(900, 1000)), (0, range(1000))])
-def test_narrow_to_keeps_all_matches_however_few_keys_it_may_send(large_spark, monkeypatch, most_keys, kept):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_keys)
-    key = "format_string('T%06d', id) AS key"
-    table, batch = large_spark.range(1000).selectExpr("id", key), large_spark.range(950, 1200).selectExpr(key)
-    assert sorted(row.id for row in narrow_to(table, batch, "key").collect()) == list(kept)
+def test_narrow_to_keeps_all_matches_however_few_keys_it_may_send(broadcasting_spark, monkeypatch, most_keys, kept):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEY_BYTES", most_keys * sizing.BYTES_PER_HASHED_KEY)
+    spark, key = broadcasting_spark, "format_string('T%06d', id) AS key"
+    # The first key matches nothing, but makes the batch's range span the table.
+    batch = spark.sql("SELECT 'A' AS key").union(spark.range(950, 1200).selectExpr(key))
+    narrowed = narrow_to(spark.range(1000).selectExpr("id", key), batch, "key")
+    assert sorted(row.id for row in narrowed.collect()) == list(kept)
+
+
+def test_narrow_to_hands_the_range_of_keys_to_the_scan(large_spark, tmp_path):
+    large_spark.range(10, 99).selectExpr("string(id) AS key").write.parquet(str(tmp_path / "table"))
+    table = large_spark.read.parquet(str(tmp_path / "table"))
+    batch = frame_of(large_spark, [("20",), ("22",), (None,)], key="string")
+    narrowed = narrow_to(table, batch, "key")
+    assert "GreaterThanOrEqual(key,20), LessThanOrEqual(key,22)" in plan_of(narrowed)
+    assert rows_of(narrowed) == [("20",), ("21",), ("22",)]
+    assert rows_of(narrow_to(table, batch.limit(0), "key")) == []
 
 
 def test_spread_leaves_tiny_and_huge_input_alone(spark):
