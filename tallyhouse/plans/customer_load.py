@@ -103,22 +103,28 @@ def merge_staged_customers(
     *,
     run_id: str | None = None,
     run_time: datetime | None = None,
-) -> None:
+) -> DataFrame:
     """Merge one staged run into the master, then refresh the warehouse's customer dimension.
 
     Without a ``run_id`` this resumes the latest run; leftovers of earlier attempts are ignored.
+    Returns the written master with each row's ``action``.
     """
     run_time = run_time or utc_now()
-    store = Store(spark, store_location)
-    with store.begin() as transaction:
+    with Store(spark, store_location).begin() as transaction:
         staging = transaction.read("customer_staging")
         wanted = F.lit(run_id) if run_id else staging.selectExpr("max(run_id)").scalar()
         winners = records.last_records(staging.where(F.col("run_id") == wanted))
         merged = records.merge_master(transaction.read("customer_master"), winners, run_time)
-        transaction.overwrite("customer_master", merged)
-    with Store(spark, warehouse_location).begin() as transaction:
-        refreshed = refresh_customers(transaction.read("wh_dim_customer"), store.read("customer_master"), run_time)
-        transaction.overwrite("wh_dim_customer", refreshed)
+        master = transaction.overwrite("customer_master", merged, notes=["action"])
+    conform_customers(master, warehouse_location, run_time)
+    return master
+
+
+def conform_customers(master: DataFrame, warehouse_location: str, run_time: datetime) -> DataFrame:
+    """Refresh the warehouse's customer dimension from the master; return it with each row's ``action``."""
+    with Store(master.sparkSession, warehouse_location).begin() as transaction:
+        refreshed = refresh_customers(transaction.read("wh_dim_customer"), master, run_time)
+        return transaction.overwrite("wh_dim_customer", refreshed, notes=["action"])
 
 
 def _summarize(validated: DataFrame, run_id: str) -> CustomerRun:

@@ -5,13 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.customers.records import FALLBACK, RECORD_KEY
-from tallyhouse.plans.customer_load import load_customers, merge_staged_customers, stage_customers
+from tallyhouse.plans.customer_load import conform_customers, load_customers, merge_staged_customers, stage_customers
 from tallyhouse.plans.runs import TRIAL_TIME
 from tallyhouse.schemas import CUSTOMER
-from tallyhouse.session import materialize
 from tallyhouse.sources.store import Store
-from tallyhouse.sources.tables import branch, read_table, read_tables
-from tallyhouse.warehouse.conform import refresh_customers
+from tallyhouse.sources.tables import branch, read_table
 
 
 def customer_load(spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
@@ -24,16 +22,10 @@ def customer_load(spark: SparkSession, location: str, run_time: datetime = TRIAL
 def customer_load_fallback(spark: SparkSession, location: str) -> DataFrame:
     """The master after a load under the lenient fallback rules, and what happened to each customer."""
     store = branch(spark, location, "customer_master", "wh_dim_customer")
-    known = store.read("customer_master").selectExpr("customer_id", "true AS known")
     files = read_table(spark, location, "customer_files")
-    load_customers(spark, files, store.root, store.root, rule_set=FALLBACK, run_time=TRIAL_TIME)
-
-    after = store.snapshot()
-    staged = after.read("customer_staging").selectExpr("customer_id", "true AS staged").distinct()
-    master = after.read("customer_master").join(known, "customer_id", "left").join(staged, "customer_id", "left")
-    return master.selectExpr(
-        *CUSTOMER, "CASE WHEN known IS NULL THEN 'inserted' WHEN staged THEN 'updated' ELSE 'kept' END AS action"
-    )
+    run = stage_customers(spark, files, store.root, rule_set=FALLBACK, run_time=TRIAL_TIME)
+    master = merge_staged_customers(spark, store.root, store.root, run_id=run.run_id, run_time=TRIAL_TIME)
+    return master.select(*CUSTOMER, "action")
 
 
 def customer_load_restart(spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
@@ -62,5 +54,5 @@ def customer_error_log(spark: SparkSession, location: str) -> DataFrame:
 
 def conformed_customer_refresh(spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME) -> DataFrame:
     """The warehouse's customer dimension as a refresh from the master writes it, with each row's action."""
-    dimension, master = read_tables(spark, location, "wh_dim_customer", "customer_master")
-    return materialize(refresh_customers(dimension, master, run_time), "wh_dim_customer")
+    warehouse = branch(spark, location, "wh_dim_customer")
+    return conform_customers(read_table(spark, location, "customer_master"), warehouse.root, run_time)

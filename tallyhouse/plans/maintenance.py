@@ -1,20 +1,19 @@
 """Upkeep of stored tables: retention, schema upgrades, the report roll-up and compaction."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators.layout import well_sized
-from tallyhouse.operators.merge import split_by_month
+from tallyhouse.operators.merge import delete_where, split_by_month
 from tallyhouse.reports.rollup import ROLLUP_TABLE, ROLLUP_VERSION, roll_up, sales_figures
-from tallyhouse.schemas import TABLES, TIME
+from tallyhouse.schemas import TABLES
 from tallyhouse.session import run_together
-from tallyhouse.sources.store import Store, Transaction, literal_table
-from tallyhouse.sources.tables import branch
+from tallyhouse.sources.store import Snapshot, Store
+from tallyhouse.sources.tables import branch, row_count
 from tallyhouse.streaming.loads import STREAM_BASELINE
 
 # Per audit table: the column that dates a row, and how long rows are kept.
@@ -24,38 +23,30 @@ RETENTION = {
 }
 TRIAL_AS_OF = datetime(2025, 1, 1)
 
-_PURGE_REPORT = {
-    "table_name": "string",
-    "rows_before": "bigint",
-    "rows_deleted": "bigint",
-    "rows_kept": "bigint",
-    "oldest_kept": TIME,
-}
-
 
 def purge_audit_tables(spark: SparkSession, store_location: str, as_of: datetime | None = None) -> DataFrame:
     """Drop error log and staging rows that are past their retention, and report on both tables.
 
-    Rows without a time are kept.
+    Rows without a time are kept. Each load has a folder of its own, so a daily purge drops the
+    oldest ones and copies nothing.
     """
+    as_of = as_of or utc_now()
     with Store(spark, store_location).begin() as transaction:
-        purges = (partial(_purge, transaction, table, as_of or utc_now()) for table in RETENTION)
-        report = run_together(spark, *purges)
-    return literal_table(spark, report, _PURGE_REPORT)
+        purges = (
+            partial(delete_where, transaction, table, F.col(time_column) < time_literal(as_of - retention))
+            for table, (time_column, retention) in RETENTION.items()
+        )
+        run_together(spark, *purges)
+        before, after = transaction.base, transaction.staged()
+    return reduce(DataFrame.union, (_purge_report(table, before, after) for table in RETENTION))
 
 
-def _purge(transaction: Transaction, table: str, as_of: datetime) -> dict[str, object]:
-    time_column, retention = RETENTION[table]
-    rows = transaction.read(table)
-    expired = F.coalesce(F.col(time_column) < time_literal(as_of - retention), F.lit(False))
-    counts = rows.agg(
-        F.count("*").alias("rows_before"),
-        F.count_if(expired).alias("rows_deleted"),
-        F.count_if(~expired).alias("rows_kept"),
-        F.min(F.when(~expired, F.col(time_column))).alias("oldest_kept"),
-    ).first()
-    transaction.overwrite(table, well_sized(rows.where(~expired)))
-    return {"table_name": table, **counts.asDict()}
+def _purge_report(table: str, before: Snapshot, after: Snapshot) -> DataFrame:
+    time_column, _ = RETENTION[table]
+    kept = after.read(table).selectExpr("count(*) AS rows_kept", f"min({time_column}) AS oldest_kept")
+    return kept.withColumn("rows_before", row_count(before.read(table))).selectExpr(
+        f"'{table}' AS table_name", "rows_before", "rows_before - rows_kept AS rows_deleted", "rows_kept", "oldest_kept"
+    )
 
 
 def audit_retention_purge(spark: SparkSession, location: str, as_of: datetime = TRIAL_AS_OF) -> DataFrame:
@@ -84,11 +75,8 @@ def compact(spark: SparkSession, store_location: str, table: str) -> None:
             split_by_month(transaction, table)
             return
         # Rows put under a label, such as a run that is still going, must stay replaceable.
-        labelled = tuple(part for part in stored.parts if part.label)
-        transaction.define(table, replace(stored, parts=tuple(part for part in stored.parts if not part.label)))
-        rows = transaction.staged().read(table)
-        transaction.define(table, replace(stored, parts=labelled))
-        transaction.append(table, well_sized(rows))
+        closed = [part for part in stored.parts if not part.label]
+        transaction.replace_parts(table, closed, well_sized(transaction.base.read_parts(table, closed)))
 
 
 def obsolete_paths(spark: SparkSession, store_location: str, keep_versions: int) -> list[str]:

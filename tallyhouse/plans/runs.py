@@ -4,7 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
 
 from tallyhouse.functions.dates import utc_now
@@ -71,6 +71,16 @@ class RunLog:
         message = str(error) or type(error).__name__
         return {"status": "FAILED", "finished_at": utc_now(), "error_message": message[: self.error_length]}
 
+    def refuse[R: Run](self, store: Store, runs: Sequence[R], error: BaseException | str) -> list[R]:
+        """Log runs as FAILED that could not even begin, and return them as logged."""
+        failed = [replace(run, **self.failure(error)) for run in runs]
+        if failed:
+            with store.begin() as transaction:
+                transaction.put_rows(self.table, failed[0].run_id, [asdict(run) for run in failed], final=True)
+        for run in failed:
+            log.error("%s", run)
+        return failed
+
     @contextmanager
     def transaction(self, store: Store, runs: Sequence[Run], check: CommitCheck | None = None) -> Iterator[Transaction]:
         """Log ``runs`` as RUNNING, and give the transaction in which they do their work.

@@ -32,3 +32,9 @@ def store_watermark(transaction: Transaction, watermark: datetime | None, run_ti
     """Replace the stored watermark, as part of the load that moved it."""
     row = {"pipeline_name": PIPELINE_NAME, "last_transaction_date": watermark, "last_run_at": run_time}
     transaction.put_rows("etl_watermark", PIPELINE_NAME, [row])
+
+
+def advance_watermark(transaction: Transaction, sales: DataFrame, run_time: datetime) -> None:
+    """Move the stored watermark up to the latest of some sales."""
+    dates = stored_watermark(transaction.base).union(sales.select("transaction_date"))
+    store_watermark(transaction, dates.selectExpr("max(watermark)").first()[0], run_time)

@@ -19,8 +19,9 @@ from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import merge_facts, with_stored
 from tallyhouse.plans.customer_load import log_problems
 from tallyhouse.plans.publish import add_placeholders
-from tallyhouse.plans.sales_load import SALES_TABLES, quarantine_rows, write_dimensions
+from tallyhouse.plans.sales_load import SALES_TABLES, quarantine_rows, write_customers, write_products
 from tallyhouse.sales import records as sales
+from tallyhouse.sales.watermark import advance_watermark
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Snapshot, Store
@@ -57,7 +58,9 @@ def _load_sales(batch: MicroBatch) -> None:
             winners.sparkSession,
             lambda: transaction.append("stream_sale_sources", winners),
             lambda: merge_facts(transaction, "fact_sales", _sale_writes(written, now)),
-            lambda: write_dimensions(transaction, written, now),
+            lambda: write_products(transaction, written, now),
+            lambda: write_customers(transaction, written, now),
+            lambda: advance_watermark(transaction, winners, now),
         )
 
     run_together(validated.sparkSession, upsert_winners, lambda: transaction.append("rejected_records", rejects))

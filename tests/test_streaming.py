@@ -69,6 +69,7 @@ def test_json_array_files_stream_in_as_they_land(spark, tmp_path):
         (landing / name).write_text(json.dumps(content))
     loads.start_sales_load(watch_sales_arrays(spark, str(landing), files_per_batch=2), store.root).awaitTermination()
     assert rows_of(store.read("fact_sales"), "source_file", "quantity") == [("b+ 1.json", 3)]
+    assert store.read("etl_watermark").first().last_transaction_date == fact()["transaction_date"]
     assert rows_of(store.read("rejected_records"), "source_file", "raw_payload") == [("d.json", None)]
 
 
