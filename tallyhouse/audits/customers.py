@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.text import trim_spaces
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
@@ -37,6 +38,14 @@ def completeness(master: DataFrame) -> DataFrame:
     return flagged.groupBy("region").agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
 
 
+def error_profile(errors: DataFrame) -> DataFrame:
+    """Per run and reason, the logged errors and their share of the run's; rows without a run id count as one run."""
+    counts = errors.groupBy("run_id", "error_reason").agg(
+        F.expr("count(*) AS errors"), F.expr("max(logged_at) AS last_logged")
+    )
+    return counts.withColumn("share_pct", percent("errors", "sum(errors) OVER (PARTITION BY run_id)"))
+
+
 def recurring_errors(errors: DataFrame, master: DataFrame) -> DataFrame:
     """Customers rejected for the same reason in two or more runs, and whether the master has them at all."""
     named = errors.withColumn("customer_id", trim_spaces("customer_id")).dropna(subset=["customer_id", "error_reason"])
@@ -75,6 +84,11 @@ def customer_data_completeness(spark: SparkSession, location: str) -> DataFrame:
     return completeness(read_table(spark, location, "customer_master"))
 
 
+def customer_error_profile(spark: SparkSession, location: str) -> DataFrame:
+    """The rejects of each past customer load by reason, which shows when a source began to go wrong."""
+    return error_profile(read_table(spark, location, "customer_errors"))
+
+
 def customer_recurring_errors(spark: SparkSession, location: str) -> DataFrame:
     """The records that the customer load rejects run after run, because nobody fixes them."""
     return recurring_errors(*read_tables(spark, location, "customer_errors", "customer_master"))

@@ -1,4 +1,4 @@
-"""The checks that a database would enforce on the facts, and the comparison of store and warehouse.
+"""The key, range and reference checks that a database would enforce.
 
 Parquet has no keys or constraints, so these run as queries, or as a load's last step through
 :func:`enforce_constraints`. References are checked per distinct id, never per fact.
@@ -10,14 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import money_total
-from tallyhouse.operators.merge import pair
 from tallyhouse.operators.rules import Rule
 from tallyhouse.schemas import REGIONS, STAR_SCHEMA
 from tallyhouse.sources.store import Snapshot
-from tallyhouse.sources.tables import open_snapshot, read_tables, warehouse_product_table
-from tallyhouse.warehouse.limits import length_report
+from tallyhouse.sources.tables import open_snapshot, warehouse_product_table
 
 ROW_RULES = (
     Rule("quantity", "quantity <= 0"),
@@ -130,31 +127,3 @@ def fact_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
         orphan_keys(warehouse, "customer_id", {"warehouse_customer": published}),
     )
     return reduce(DataFrame.union, orphans)
-
-
-def reconcile(facts: DataFrame, published: DataFrame) -> DataFrame:
-    """Per month, how the store's and the warehouse's facts pair up; the store's date sets the month."""
-
-    def compared(side: DataFrame) -> DataFrame:
-        return side.select("transaction_id", "row_hash", "net_amount", month_start("transaction_date").alias("month"))
-
-    pairs = pair(compared(published), compared(facts), "transaction_id")
-    months = pairs.groupBy(F.expr("coalesce(new.month, old.month) AS month")).agg(
-        F.expr("count_if(new.row_hash = old.row_hash) AS matching"),
-        F.expr("count_if(new.row_hash <> old.row_hash) AS differing"),
-        F.expr("count_if(old IS NULL) AS store_only"),
-        F.expr("count_if(new IS NULL) AS warehouse_only"),
-        money_total("new.net_amount").alias("store_net"),
-        money_total("old.net_amount").alias("warehouse_net"),
-    )
-    return months.select(month_label("month").alias("sales_month"), *months.columns[1:])
-
-
-def warehouse_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Matching, stale, unpublished and warehouse-only facts month by month, with both sides' sales."""
-    return reconcile(*read_tables(spark, location, "fact_sales", "wh_fact_sales"))
-
-
-def warehouse_length_check(spark: SparkSession, location: str) -> DataFrame:
-    """Whether the store's text fits the warehouse's columns; violations are reported, not raised."""
-    return length_report(dict(zip(STAR_SCHEMA, read_tables(spark, location, *STAR_SCHEMA), strict=True)))

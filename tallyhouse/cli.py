@@ -15,7 +15,7 @@ from tallyhouse.customers.records import FALLBACK, STANDARD
 from tallyhouse.plans import maintenance, reporting
 from tallyhouse.plans.customer_load import load_customers, merge_staged_customers
 from tallyhouse.plans.daily_cycle import run_daily_cycle
-from tallyhouse.plans.database_publish import URL_SETTING, publish_to_database
+from tallyhouse.plans.database_publish import URL_SETTING, publish_customers_to_database, publish_to_database
 from tallyhouse.plans.publish import UnfitStoreError, publish, publish_changes
 from tallyhouse.plans.runs import BusyError
 from tallyhouse.plans.sales_load import load_sales
@@ -40,6 +40,7 @@ _FLAGS = {
     "check-constraints": "audit all facts before each commit",
     "fallback-rules": "cut long ids and join dates instead of refusing them",
     "changes-only": "only the facts that changed since the last publish",
+    "customer-master": "the customers' details instead of the sales",
     "from-warehouse": "the store is a warehouse",
 }
 # Per streaming job: how it reads its folder, and the function that starts it.
@@ -103,7 +104,8 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _publish_database(spark: SparkSession, options: Options) -> None:
     """Publish the store to the database whose JDBC URL is in spark.tallyhouse.warehouse.url."""
-    publish_to_database(options.store, Database(spark, spark.conf.get(URL_SETTING)))
+    job = publish_customers_to_database if options.customer_master else publish_to_database
+    job(options.store, Database(spark, spark.conf.get(URL_SETTING)))
 
 
 def _daily(spark: SparkSession, options: Options) -> None:
@@ -210,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-customers", _load_customers, "input", "store", "warehouse", flags=["fallback-rules"])
     add("resume-customers", _resume_customers, "store", "warehouse")
     add("publish", _publish, "store", "warehouse", flags=["changes-only"])
-    add("publish-database", _publish_database, "store")
+    add("publish-database", _publish_database, "store", flags=["customer-master"])
     add("daily", _daily, "sales", "customers", "store", "warehouse", flags=["new-only"])
     command = add("stream", _stream, "input", "target")
     command.add_argument("job", choices=_STREAMS)

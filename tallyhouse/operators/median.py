@@ -14,7 +14,8 @@ def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     buckets that hold the middle, and only the distinct values in those are put in order.
     """
     counts = rows.where(f"{key} IS NOT NULL AND {value} IS NOT NULL").groupBy(key, value).count()
-    bucket = f"signum({value}) * rint(log1p(abs({value})) * {_BUCKETS_PER_E_FOLD})"
+    # A bucket that cannot be null adds no filter to the join below, so both its sides share one scan.
+    bucket = f"coalesce(signum({value}) * rint(log1p(abs({value})) * {_BUCKETS_PER_E_FOLD}), 0)"
     counts = counts.selectExpr(key, f"{value} AS value", "count AS times", f"{bucket} AS bucket")
 
     # The middle ranks are (count + 1) div 2 and count div 2 + 1; they coincide for an odd count.

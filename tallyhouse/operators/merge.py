@@ -14,17 +14,18 @@ from tallyhouse.sources.store import MONTH_COLUMN, Part, Transaction
 MONTH_FOLDERS_FROM_BYTES = 1 << 30
 
 
-def pair(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def pair(stored: DataFrame, incoming: DataFrame, key: str, how: str = "full") -> DataFrame:
     """One row per key of either side, with that side's other columns as structs ``old`` and ``new``.
 
     A struct is null where its side lacks the key. Each side must have a key at most once.
+    An inner join keeps only the keys of both sides.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         values = ", ".join(f"`{column}`" for column in rows.columns if column != key)
         return rows.selectExpr(key, f"struct({values}) AS {name}")
 
-    return packed(stored, "old").join(packed(incoming, "new"), key, "full")
+    return packed(stored, "old").join(packed(incoming, "new"), key, how)
 
 
 def upsert(

@@ -1,14 +1,16 @@
-"""Publishing the star schema into a relational warehouse that enforces its keys.
+"""Publishing the star schema and the customer master into a relational warehouse that enforces its keys.
 
-Spark finds the facts that differ and loads them into staging tables in parallel. The database then
-takes them over in one transaction of a few set-based statements.
+Spark finds the rows that differ and loads them into staging tables in parallel. The database then
+takes them over in one transaction, with a MERGE for each table.
 """
 
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import asdict
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,67 +18,86 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans.publish import PUBLISH_LOG, PublishRun, UnfitStoreError, inspect_store
 from tallyhouse.schemas import STAR_SCHEMA, TABLES
-from tallyhouse.session import is_local, run_together, scratch_path
+from tallyhouse.session import is_local, run_together, scratch_path, workspace
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.store import Snapshot
-from tallyhouse.sources.tables import open_snapshot
+from tallyhouse.sources.tables import open_snapshot, read_table
 from tallyhouse.warehouse import conform, relational
 
 URL_SETTING = "spark.tallyhouse.warehouse.url"
-_PUBLISHED_TABLES = ("wh_dim_product", "wh_dim_customer", "wh_fact_sales")
+
+
+class _Delivery(NamedTuple):
+    """Rows for a table of the database. Unless ``update``, those whose key it has are left out."""
+
+    table: str
+    rows: DataFrame
+    update: bool = True
 
 
 def publish_to_database(store_location: str, database: Database) -> PublishRun:
-    """Publish one snapshot of the store; the database's tables are created if they are missing.
+    """Publish one snapshot of the star schema; the database's tables are created if they are missing.
 
     The run is logged in ``wh_load_run``. If a value does not fit or a key is broken, nothing
     changes, the run is logged as FAILED and the error is raised.
     """
     store = open_snapshot(database.spark, store_location, *STAR_SCHEMA)
+    facts, products, customers = map(store.read, STAR_SCHEMA)
     run, misfits = inspect_store(store)
-    opened = asdict(run)
+    with workspace(database.spark, "database-publish") as keep, _logged_run(database, run) as deliveries:
+        if misfits:
+            raise UnfitStoreError("; ".join(misfits))
+        published = database.read("wh_fact_sales", hash_column="row_hash")
+        changes = keep(conform.fact_changes(facts, published, run.run_id, run.started_at))
+        counts = changes.selectExpr("count_if(action = 'insert')", "count_if(action = 'update')")
+        run.sales_inserted, run.sales_updated = counts.first()
+        deliveries += [
+            _Delivery("wh_dim_product", conform.typed_products(products, run.started_at)),
+            _Delivery("wh_dim_customer", conform.blank_customers(customers, run.started_at), update=False),
+            _Delivery("wh_fact_sales", changes),
+        ]
+    return run
+
+
+def publish_customers_to_database(store_location: str, database: Database) -> PublishRun:
+    """Lay the customer master over the database's customers, which fills in those known only from sales."""
+    master = read_table(database.spark, store_location, "customer_master")
+    run = PublishRun(customers_read=master.count())
+    with _logged_run(database, run) as deliveries:
+        deliveries.append(_Delivery("wh_dim_customer", conform.stamped_customers(master, run.started_at)))
+    return run
+
+
+@contextmanager
+def _logged_run(database: Database, run: PublishRun) -> Iterator[list[_Delivery]]:
+    """Log ``run`` as RUNNING, and deliver what the block lists, parents first; log a failure and raise it."""
+    opened, deliveries = asdict(run), []
     with database.transaction() as connection:
         relational.create_missing_tables(database, connection)
         relational.log_run(connection, opened)
-
-    staging = {table: f"stage_{uuid.uuid4().hex[:20]}" for table in _PUBLISHED_TABLES}
     try:
-        if misfits:
-            raise UnfitStoreError("; ".join(misfits))
-        writes = (
-            partial(database.create_from, rows.select(*TABLES[table]), staging[table])
-            for table, rows in _rows_to_stage(store, database, run).items()
-        )
-        run_together(database.spark, *writes)
-        _take_over(database, staging, run)
+        yield deliveries
+        _deliver(database, deliveries, run)
     except BaseException as error:
         with database.transaction() as connection:
             relational.log_run(connection, opened | PUBLISH_LOG.failure(error))
         raise
+
+
+def _deliver(database: Database, deliveries: list[_Delivery], run: PublishRun) -> None:
+    """Stage the rows, then merge them and log the run's success in one transaction."""
+    staging = {f"stage_{uuid.uuid4().hex[:20]}": delivery for delivery in deliveries}
+    writes = (partial(database.stage, rows.select(*TABLES[table]), name) for name, (table, rows, _) in staging.items())
+    try:
+        run_together(database.spark, *writes)
+        with database.transaction() as connection:
+            for name, delivery in staging.items():
+                relational.merge(database, connection, delivery.table, name, update=delivery.update)
+            run.status, run.finished_at = PUBLISH_LOG.success, utc_now()
+            relational.log_run(connection, asdict(run))
     finally:
         with database.transaction() as connection:
-            for name in filter(connection.has_table, staging.values()):
+            for name in filter(connection.has_table, staging):
                 connection.execute(f"DROP TABLE {name}")
-    return run
-
-
-def _rows_to_stage(store: Snapshot, database: Database, run: PublishRun) -> dict[str, DataFrame]:
-    published = database.read("wh_fact_sales", hash_column="row_hash")
-    return {
-        "wh_dim_product": conform.typed_products(store.read("dim_product"), run.started_at),
-        "wh_dim_customer": conform.blank_customers(store.read("dim_customer"), run.started_at),
-        "wh_fact_sales": conform.fact_changes(store.read("fact_sales"), published, run.run_id, run.started_at),
-    }
-
-
-def _take_over(database: Database, staging: dict[str, str], run: PublishRun) -> None:
-    with database.transaction() as connection:
-        relational.update_matching(database, connection, "wh_dim_product", staging["wh_dim_product"])
-        for dimension in ("wh_dim_product", "wh_dim_customer"):
-            relational.insert_missing(database, connection, dimension, staging[dimension])
-        run.sales_inserted, run.sales_updated = relational.replace_facts(database, connection, staging["wh_fact_sales"])
-        run.status, run.finished_at = PUBLISH_LOG.success, utc_now()
-        relational.log_run(connection, asdict(run))
 
 
 def configured_database(spark: SparkSession) -> Database:

@@ -14,7 +14,7 @@ from tallyhouse.reports import dashboard, sales
 from tallyhouse.reports.rollup import roll_up, sales_figures, single_sales
 from tallyhouse.session import run_together, scratch_path, workspace
 from tallyhouse.sources.store import Snapshot, Store
-from tallyhouse.sources.tables import open_snapshot, warehouse_product_table
+from tallyhouse.sources.tables import open_snapshot, read_table, read_warehouse_sales, warehouse_product_table
 
 TRIAL_SELECTED_DATE = date(2024, 9, 30)
 
@@ -60,18 +60,24 @@ def run_standard_reports(
 def refresh_dashboard(
     spark: SparkSession, warehouse_location: str, customer_location: str, output_location: str, selected_date: date
 ) -> Snapshot:
-    """Write the dashboard's headline measures and the table behind each of its visuals."""
-    warehouse = open_snapshot(spark, warehouse_location, "wh_fact_sales")
-    facts, products = warehouse.read("wh_fact_sales"), warehouse.read(warehouse_product_table(warehouse))
-    master = open_snapshot(spark, customer_location, "customer_master").read("customer_master")
-    visuals = {
-        "dashboard_measures": dashboard.headline_measures(facts, master, selected_date),
-        "dashboard_region_sales": dashboard.region_revenue(facts),
-        "dashboard_monthly_trend": sales.monthly_trend(single_sales(facts)),
-        "dashboard_top_products": dashboard.product_shares(facts, products),
-        "dashboard_region_loyalty": dashboard.region_loyalty(master),
-    }
-    return _write_all(spark, output_location, visuals)
+    """Write the dashboard's headline measures and the table behind each of its visuals.
+
+    A large fact table is scanned once for all of them.
+    """
+    facts, products = read_warehouse_sales(spark, warehouse_location)
+    master = read_table(spark, customer_location, "customer_master")
+    figures = dashboard.dashboard_figures(facts, selected_date)
+    with workspace(spark, "dashboard") as keep:
+        if is_large(figures):
+            figures = keep(dashboard.add_up(figures))
+        visuals = {
+            "dashboard_measures": dashboard.headline_measures(figures, master),
+            "dashboard_region_sales": dashboard.region_revenue(figures),
+            "dashboard_monthly_trend": sales.monthly_trend(figures),
+            "dashboard_top_products": dashboard.product_shares(figures, products),
+            "dashboard_region_loyalty": dashboard.region_loyalty(master),
+        }
+        return _write_all(spark, output_location, visuals)
 
 
 def _write_all(spark: SparkSession, location: str, tables: Mapping[str, DataFrame]) -> Snapshot:

@@ -15,6 +15,7 @@ from tallyhouse.schemas import IS_HIGH_VALUE, MONEY_TOTAL, ROLLUP_LABEL, UNMATCH
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import read_table, read_warehouse_sales
 
+_FIGURE_KEYS = ("month", "region", "product_id")
 # The dashboard's filters, and what leaving each one open adds to a summary row's level.
 _FILTER_BITS = {"month": 4, "region": 2, "category": 1}
 # Every set of filters is the start of one of these sort orders.
@@ -26,16 +27,33 @@ def exact_total(amount: str) -> str:
     return f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL})"
 
 
-def headline_measures(facts: DataFrame, master: DataFrame, selected_date: date) -> DataFrame:
-    """The KPI cards in one row; only the year-to-date total depends on ``selected_date``."""
+def dashboard_figures(facts: DataFrame, selected_date: date) -> DataFrame:
+    """What the measures and visuals need of each fact; only ``ytd_amount`` depends on ``selected_date``."""
     in_year_to_date = f"date(transaction_date) BETWEEN DATE '{selected_date.year:04}-01-01' AND DATE '{selected_date}'"
-    return facts.select(
-        F.expr(f"{exact_total('net_amount')} AS total_sales"),
+    return facts.withColumn("month", month_start("transaction_date")).selectExpr(
+        *_FIGURE_KEYS,
         # The id is the table's key, so counting rows counts distinct transactions without a shuffle.
-        F.expr("count(*) AS transactions"),
-        F.expr("double(sum(net_amount)) / nullif(count(*), 0) AS average_sale"),
-        F.expr(f"count_if({IS_HIGH_VALUE}) AS high_value_transactions"),
-        F.expr(f"{exact_total(f'IF({in_year_to_date}, net_amount, NULL)')} AS sales_ytd"),
+        "1L AS transactions",
+        f"bigint({IS_HIGH_VALUE}) AS high_value_transactions",
+        "net_amount",
+        f"IF({in_year_to_date}, net_amount, NULL) AS ytd_amount",
+    )
+
+
+def add_up(figures: DataFrame) -> DataFrame:
+    """The same :func:`dashboard_figures` in one row per month, region and product."""
+    measures = (F.sum(column).alias(column) for column in figures.columns if column not in _FIGURE_KEYS)
+    return figures.groupBy(*_FIGURE_KEYS).agg(*measures)
+
+
+def headline_measures(figures: DataFrame, master: DataFrame) -> DataFrame:
+    """The KPI cards in one row, from :func:`dashboard_figures` and the customer master."""
+    return figures.select(
+        F.expr(f"{exact_total('net_amount')} AS total_sales"),
+        F.expr("coalesce(sum(transactions), 0) AS transactions"),
+        F.expr("double(sum(net_amount)) / sum(transactions) AS average_sale"),
+        F.expr("coalesce(sum(high_value_transactions), 0) AS high_value_transactions"),
+        F.expr(f"{exact_total('ytd_amount')} AS sales_ytd"),
         master.selectExpr("count(*)").scalar().alias("total_customers"),
         master.selectExpr("coalesce(sum(loyalty_points), 0)").scalar().alias("total_loyalty_points"),
     )
@@ -43,7 +61,7 @@ def headline_measures(facts: DataFrame, master: DataFrame, selected_date: date)
 
 def region_revenue(facts: DataFrame) -> DataFrame:
     """Regions ranked by net revenue, each with its share of the total."""
-    regions = facts.groupBy("region").agg(F.expr("sum(net_amount) AS net_revenue"))
+    regions = facts.groupBy("region").agg(F.expr(f"{exact_total('net_amount')} AS net_revenue"))
     return gather_summary(regions, facts).select(
         "*",
         percent("net_revenue", "sum(net_revenue) OVER ()").alias("share_pct"),
@@ -73,7 +91,7 @@ def region_loyalty(master: DataFrame) -> DataFrame:
 
 def product_shares(facts: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """The ``k`` best known products, with their share of those ``k`` and of all sales."""
-    revenue = facts.groupBy("product_id").agg(F.expr("sum(net_amount) AS revenue"))
+    revenue = facts.groupBy("product_id").agg(F.expr(f"{exact_total('net_amount')} AS revenue"))
     best = top_k(revenue.join(products, "product_id"), [F.desc("revenue"), "product_id"], k)
     return best.withColumn("all_sales", facts.selectExpr("sum(net_amount)").scalar()).select(
         "product_id",

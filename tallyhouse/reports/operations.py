@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_position
@@ -15,6 +16,7 @@ from tallyhouse.sources.tables import open_snapshot, read_table
 
 TOP_REJECT_REASONS = 10
 _COUNTED_TABLES = (*STAR_SCHEMA, "rejected_records")
+_LAG_DAYS = (2, 7, 30)
 _RUN_COUNTS = ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated", "rows_skipped")
 
 
@@ -57,6 +59,24 @@ def run_history(runs: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lag(facts: DataFrame) -> DataFrame:
+    """Per month of sale: how many days its sales took to load, and how much was still written after its end."""
+    days = "datediff(date(loaded_at), date(transaction_date))"
+    after_month_end = "date(greatest(loaded_at, updated_at)) > last_day(date(transaction_date))"
+    months = facts.groupBy(month_start("transaction_date").alias("month")).agg(
+        F.expr("count(*) AS transactions"),
+        *(F.expr(f"count_if({days} > {limit}) AS over_{limit}_days") for limit in _LAG_DAYS),
+        F.expr(f"max({days}) AS longest_days"),
+        money_total(f"IF({after_month_end}, net_amount, 0)").alias("net_after_month_end"),
+    )
+    return months.select(month_label("month").alias("sales_month"), *months.columns[1:])
+
+
+def sales_arrival_lag(spark: SparkSession, location: str) -> DataFrame:
+    """How late each month's sales reached the store, which tells how long to wait before closing a month."""
+    return arrival_lag(read_table(spark, location, "fact_sales"))
+
+
 def store_status_report(spark: SparkSession, location: str) -> DataFrame:
     """One status report of the sales store, from a single snapshot and without changing anything."""
     return status_report(open_snapshot(spark, location, *_COUNTED_TABLES, "etl_run_log"))

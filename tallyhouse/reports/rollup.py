@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import money_subtotal
+from tallyhouse.operators.sizing import estimated_bytes
 from tallyhouse.schemas import IS_HIGH_VALUE
 from tallyhouse.sources.store import Snapshot
 
@@ -17,6 +18,8 @@ ROLLUP_TABLE = "sales_rollup"
 # The store property that holds the version whose facts the roll-up adds up.
 ROLLUP_VERSION = "sales_rollup.version"
 
+# One task adds up a roll-up of this size sooner than a shuffle could be set up.
+_ONE_TASK_BYTES = 4 << 20
 _AMOUNTS = ("gross_amount", "discount_amount", "net_amount")
 
 
@@ -42,7 +45,8 @@ def sales_figures(store: Snapshot) -> DataFrame:
     if stale is None:
         return single_sales(store.read("fact_sales"))
     if not stale:
-        return store.read(ROLLUP_TABLE)
+        rollup = store.read(ROLLUP_TABLE)
+        return rollup.coalesce(1) if estimated_bytes(rollup) <= _ONE_TASK_BYTES else rollup
     is_stale = month_label("month").isin(sorted(stale))
     recent = single_sales(store.read("fact_sales", stale))
     return store.read(ROLLUP_TABLE).where(~is_stale).unionByName(recent.where(is_stale))

@@ -1,8 +1,11 @@
 """Audits find what sound sample tables do not have."""
 
-from tallyhouse.audits.integrity import constraint_breaches, dimension_constraint_audit, warehouse_length_check
+from decimal import Decimal
+
+from tallyhouse.audits.integrity import constraint_breaches, dimension_constraint_audit
+from tallyhouse.audits.warehouse import stale_facts, warehouse_length_check
 from tests.support.compare import rows_of
-from tests.support.tables import buyer, fact, frame, member, product, write_tables
+from tests.support.tables import buyer, fact, frame, member, product, published, write_tables
 
 
 def test_every_row_of_a_repeated_fact_key_counts(spark):
@@ -31,3 +34,12 @@ def test_lengths_count_characters_and_a_value_at_the_limit_passes(spark, tmp_pat
     location = write_tables(tmp_path, fact_sales=[fact("🧀" * 50), fact("T" * 51)], dim_product=[], dim_customer=[])
     too_long = warehouse_length_check(spark, location).where("violations > 0")
     assert rows_of(too_long) == [("fact_sales", "transaction_id", 50, 51, 2, 1)]
+
+
+def test_a_fact_that_was_edited_under_its_old_hash_needs_repair(spark):
+    stored = [fact("T1"), fact("T2"), fact("T3", region="West"), fact("T4")]
+    held = [published(fact("T1")), published(fact("T2"), net_amount=1), published(fact("T3"))]
+    assert rows_of(stale_facts(frame(spark, "fact_sales", stored), frame(spark, "wh_fact_sales", held))) == [
+        ("T2", "net_amount", Decimal("35.9"), True),
+        ("T3", "region,row_hash", 0, False),
+    ]

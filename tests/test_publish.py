@@ -6,15 +6,21 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.plans.daily_cycle import run_daily_cycle
-from tallyhouse.plans.database_publish import configured_database, publish_to_database, warehouse_database_publish
+from tallyhouse.plans.database_publish import (
+    configured_database,
+    publish_customers_to_database,
+    publish_to_database,
+    warehouse_database_publish,
+)
 from tallyhouse.plans.publish import PUBLISH_LOG, PublishRun, UnfitStoreError, publish, publish_changes
 from tallyhouse.plans.runs import BusyError
 from tallyhouse.sources.store import Store
 from tallyhouse.warehouse.limits import fitness
 from tests.support.compare import rows_of
-from tests.support.tables import buyer, customer, customer_files, fact, feed, frame, product, sale, write_tables
+from tests.support.tables import buyer, customer, customer_files, fact, feed, frame, member, product, sale, write_tables
 
 MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
 
@@ -124,6 +130,28 @@ def test_a_database_takes_a_publish_whole_or_not_at_all(spark, tmp_path):
     assert rows_of(database.read("wh_load_run"), "status") == [("FAILED",), ("SUCCEEDED",), ("SUCCEEDED",)]
 
 
+def test_the_master_fills_in_placeholders_in_a_database_and_later_sales_keep_them_filled(spark, tmp_path):
+    database = configured_database(spark)
+    store = star(tmp_path, fact(), customer_master=[member("C1", email=None), member("c1", region="West")])
+    for job in (publish_to_database, publish_customers_to_database, publish_to_database):
+        job(store, database)
+    customers = rows_of(database.read("wh_dim_customer"), "customer_id", "region")
+    assert customers == [("C1", "North"), ("C2", None), ("c1", "West")]
+
+
+def test_rows_that_a_lost_task_staged_twice_are_staged_anew(spark, monkeypatch):
+    database, write = configured_database(spark), DataFrameWriter.jdbc
+
+    def write_twice_the_first_time(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_the_first_time)
+    database.stage(spark.range(5), "numbers")
+    assert rows_of(database.read("numbers")) == [(number,) for number in range(5)]
+
+
 def test_the_database_publish_reports_its_run(spark, tmp_path):
     run = warehouse_database_publish(spark, star(tmp_path, fact())).first()
     assert (run.status, run.products_read, run.customers_read, run.sales_inserted) == ("SUCCEEDED", 1, 2, 1)
