@@ -21,7 +21,7 @@ from tallyhouse.plans.runs import BusyError
 from tallyhouse.plans.sales_load import load_sales
 from tallyhouse.session import build_session, workspace
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_sales_arrays
+from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_customer_files, watch_sales_arrays
 from tallyhouse.sources.store import ConflictError
 from tallyhouse.sources.tables import combine
 from tallyhouse.streaming.loads import start_customer_load, start_publish, start_sales_load
@@ -47,6 +47,7 @@ _FLAGS = {
 _STREAMS = {
     "sales-json": (watch_sales_arrays, start_sales_load),
     "sales": (partial(read_stream, table="sales_feed"), start_sales_load),
+    "customers-json": (watch_customer_files, start_customer_load),
     "customers": (partial(read_stream, table="customer_files"), start_customer_load),
     "publish": (partial(read_stream, table="fact_sales"), start_publish),
 }
@@ -118,7 +119,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Run a load or the publish as a stream over a landing folder of Parquet or, for sales-json, JSON arrays."""
+    """Run a load or the publish as a stream over a landing folder of Parquet or, for *-json, JSON arrays."""
     read, start = _STREAMS[options.job]
     rows = read(spark, options.input, files_per_batch=options.files_per_batch)
     start(rows, options.target, options.interval).awaitTermination()
@@ -150,8 +151,8 @@ def _purge(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table that has come to lie in many small files."""
-    maintenance.compact(spark, options.store, options.table)
+    """Merge the small folders that many loads have left."""
+    maintenance.compact(spark, options.store, *options.tables)
 
 
 def _obsolete(spark: SparkSession, options: Options) -> None:
@@ -179,7 +180,7 @@ def _query(spark: SparkSession, options: Options) -> None:
             records = read_sales(spark, options.sales, keep, json_lines=options.json_lines)
             feeds["sales_feed"] = records.where("record_id IS NOT NULL")
         if options.customers:
-            feeds["customer_files"] = read_customer_files(spark, options.customers)
+            feeds["customer_files"] = read_customer_files(spark, options.customers, keep)
         location, *others = options.location
         if others or feeds:
             location = combine(spark, options.location, **feeds).root
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--date", type=date.fromisoformat, default=date.today(), help="end of the year to date")
     add("rollup", _rollup, "store")
     add("purge", _purge, "store").add_argument("--as-of", type=datetime.fromisoformat, help="UTC; default: now")
-    add("compact", _compact, "store").add_argument("table")
+    add("compact", _compact, "store").add_argument("tables", nargs="*", help="default: all")
     add("obsolete", _obsolete, "store").add_argument("--keep-versions", type=int, default=10)
     command = add("generate", _generate, "output")
     for name, default in {"size": 800, "products": 10, "customers": 150, "seed": batches.SEED}.items():

@@ -10,7 +10,7 @@ _FULL_SHARE_BYTES = 32 << 20
 _LEAST_SHARE_BYTES = 32 << 10
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among the cores ahead of costly parsing, since it may lie in a single row group.
 
     Input that is large enough to fill the cores by itself is returned as it is, without a shuffle.
@@ -19,7 +19,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
         return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_SHARE_BYTES)
-    return rows.repartition(tasks, key) if tasks > 1 and size < cores * _FULL_SHARE_BYTES else rows
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _FULL_SHARE_BYTES else rows
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

@@ -1,17 +1,8 @@
-"""Upserts of dimensions as DataFrames, and changes to large tables that rewrite as few folders as they can."""
+"""Matching and upserting DataFrames by a unique key."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.layout import well_sized
-from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, estimated_bytes, key_budget
-from tallyhouse.sources.store import MONTH_COLUMN, Part, Transaction
-
-# A fact table gets a folder per month from this size on; below it, months would be tiny files.
-MONTH_FOLDERS_FROM_BYTES = 1 << 30
+from pyspark.sql import DataFrame
 
 
 def pair(stored: DataFrame, incoming: DataFrame, key: str, how: str = "full") -> DataFrame:
@@ -51,78 +42,3 @@ def upsert(
 def with_stored(incoming: DataFrame, stored: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
     """Add to each incoming row the stored ``columns`` of its key as ``stored_<column>``, null for a new key."""
     return incoming.join(stored.selectExpr(key, *(f"{column} AS stored_{column}" for column in columns)), key, "left")
-
-
-def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tuple[int, int]:
-    """Write new and corrected facts, rewriting only the folders that lose a row; return both counts.
-
-    ``writes`` holds complete rows, one per ``transaction_id``, and the ``stored_transaction_date``
-    of the row each one replaces (null for an insert). It is read several times. Inserts and moved
-    rows are added to their month as a new folder, whatever else that month holds.
-
-    Stored rows stream past a broadcast of the replaced keys, without a shuffle. If these are too
-    many, the months take turns, and only a month that has too many by itself is shuffled.
-    """
-    key_size = F.octet_length("transaction_id") + BYTES_PER_HASHED_KEY
-    months = writes.groupBy(month_label("stored_transaction_date")).agg(F.count("*"), F.sum(key_size)).collect()
-    if not months:
-        transaction.declare(table)
-        return 0, 0
-    key_bytes = {month: size for month, _, size in months if month}
-
-    layout = transaction.base.table(table)
-    by_month = layout.by_month or _needs_month_folders(transaction.read(table), writes)
-    in_month_folders = all(part.month for part in layout.parts)
-    while in_month_folders and sum(key_bytes.values()) > key_budget(writes.sparkSession) >= 0:
-        month = max(key_bytes, key=key_bytes.get)
-        parts, kept = _without_replaced(transaction, table, writes, {month: key_bytes.pop(month)})
-        transaction.replace_parts(table, parts, _with_month(kept), by_month=True)
-
-    parts, kept = _without_replaced(transaction, table, writes, key_bytes)
-    fresh = writes.select(*layout.columns)
-    if by_month:
-        kept = _with_month(kept) if in_month_folders else well_sized(_with_month(kept), MONTH_COLUMN)
-        fresh = well_sized(_with_month(fresh), MONTH_COLUMN)
-    transaction.replace_parts(table, parts, kept.unionByName(fresh), by_month=by_month)
-    return sum(rows for month, rows, _ in months if not month), sum(rows for month, rows, _ in months if month)
-
-
-def _without_replaced(
-    transaction: Transaction, table: str, writes: DataFrame, key_bytes: Mapping[str, int]
-) -> tuple[list[Part], DataFrame]:
-    """The parts that lose a row in some months, and their other rows.
-
-    ``key_bytes`` names these months, each with the size of its replaced keys.
-    """
-    store, key = transaction.base, "transaction_id"
-    replaced = writes.where(month_label("stored_transaction_date").isin(list(key_bytes))).select(key)
-    if sum(key_bytes.values()) <= key_budget(writes.sparkSession):
-        replaced = F.broadcast(replaced)
-    parts = store.table(table).parts_of(key_bytes)
-    if len(parts) > len({part.month for part in parts}):
-        # Several loads wrote to a month, and a scan of its keys costs far less than rewriting them all.
-        parts = store.parts_with(table, parts, lambda rows: rows.join(replaced, key, "left_semi"))
-    return parts, store.read_parts(table, parts).join(replaced, key, "left_anti")
-
-
-def _needs_month_folders(stored: DataFrame, writes: DataFrame) -> bool:
-    return estimated_bytes(stored) + estimated_bytes(writes) >= MONTH_FOLDERS_FROM_BYTES
-
-
-def _with_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(MONTH_COLUMN, month_label("transaction_date"))
-
-
-def split_by_month(transaction: Transaction, table: str) -> None:
-    """Rewrite a fact table with one folder per month, which also merges its small files."""
-    facts = well_sized(_with_month(transaction.read(table)), MONTH_COLUMN)
-    transaction.replace_parts(table, transaction.base.table(table).parts, facts, by_month=True)
-
-
-def delete_where(transaction: Transaction, table: str, condition: Column) -> None:
-    """Drop the rows for which ``condition`` is true, rewriting only the folders that hold any."""
-    store = transaction.base
-    parts = store.parts_with(table, store.table(table).parts, lambda rows: rows.where(condition))
-    if parts:
-        kept = store.read_parts(table, parts).where(~condition.eqNullSafe(True))
-        transaction.replace_parts(table, parts, kept)

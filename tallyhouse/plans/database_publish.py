@@ -1,11 +1,11 @@
 """Publishing the star schema and the customer master into a relational warehouse that enforces its keys.
 
 Spark finds the rows that differ and loads them into staging tables in parallel. The database then
-takes them over in one transaction, with a MERGE for each table.
+takes them over in one transaction, by a few set-based statements.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import asdict
 from functools import partial
@@ -27,11 +27,11 @@ URL_SETTING = "spark.tallyhouse.warehouse.url"
 
 
 class _Delivery(NamedTuple):
-    """Rows for a table of the database. Unless ``update``, those whose key it has are left out."""
+    """Rows for a table of the database. ``statement`` gives the SQL that moves them there from staging."""
 
     table: str
     rows: DataFrame
-    update: bool = True
+    statement: Callable[[Database, str, str], str]
 
 
 def publish_to_database(store_location: str, database: Database) -> PublishRun:
@@ -51,9 +51,10 @@ def publish_to_database(store_location: str, database: Database) -> PublishRun:
         counts = changes.selectExpr("count_if(action = 'insert')", "count_if(action = 'update')")
         run.sales_inserted, run.sales_updated = counts.first()
         deliveries += [
-            _Delivery("wh_dim_product", conform.typed_products(products, run.started_at)),
-            _Delivery("wh_dim_customer", conform.blank_customers(customers, run.started_at), update=False),
-            _Delivery("wh_fact_sales", changes),
+            _Delivery("wh_dim_product", conform.typed_products(products, run.started_at), relational.upsert),
+            _Delivery("wh_dim_customer", conform.blank_customers(customers, run.started_at), relational.insert_missing),
+            _Delivery("wh_fact_sales", changes.where("action = 'update'"), relational.upsert),
+            _Delivery("wh_fact_sales", changes.where("action = 'insert'"), relational.insert_all),
         ]
     return run
 
@@ -63,7 +64,8 @@ def publish_customers_to_database(store_location: str, database: Database) -> Pu
     master = read_table(database.spark, store_location, "customer_master")
     run = PublishRun(customers_read=master.count())
     with _logged_run(database, run) as deliveries:
-        deliveries.append(_Delivery("wh_dim_customer", conform.stamped_customers(master, run.started_at)))
+        customers = conform.stamped_customers(master, run.started_at)
+        deliveries.append(_Delivery("wh_dim_customer", customers, relational.upsert))
     return run
 
 
@@ -91,7 +93,7 @@ def _deliver(database: Database, deliveries: list[_Delivery], run: PublishRun) -
         run_together(database.spark, *writes)
         with database.transaction() as connection:
             for name, delivery in staging.items():
-                relational.merge(database, connection, delivery.table, name, update=delivery.update)
+                connection.execute(delivery.statement(database, delivery.table, name))
             run.status, run.finished_at = PUBLISH_LOG.success, utc_now()
             relational.log_run(connection, asdict(run))
     finally:

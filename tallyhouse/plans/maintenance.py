@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal, utc_now
-from tallyhouse.operators.layout import well_sized
-from tallyhouse.operators.merge import delete_where, split_by_month
+from tallyhouse.operators.rewrite import delete_where, merge_small_parts
 from tallyhouse.reports.rollup import ROLLUP_TABLE, ROLLUP_VERSION, roll_up, sales_figures
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import run_together
@@ -67,16 +66,11 @@ def refresh_rollup(spark: SparkSession, store_location: str) -> None:
         transaction.set_property(ROLLUP_VERSION, transaction.base.version)
 
 
-def compact(spark: SparkSession, store_location: str, table: str) -> None:
-    """Rewrite a table that many appends have left in small files."""
+def compact(spark: SparkSession, store_location: str, *tables: str) -> None:
+    """Merge the small folders that many loads have left in some tables, or in all of them."""
     with Store(spark, store_location).begin() as transaction:
-        stored = transaction.base.table(table)
-        if stored.by_month:
-            split_by_month(transaction, table)
-            return
-        # Rows put under a label, such as a run that is still going, must stay replaceable.
-        closed = [part for part in stored.parts if not part.label]
-        transaction.replace_parts(table, closed, well_sized(transaction.base.read_parts(table, closed)))
+        for table in tables or transaction.base.tables:
+            merge_small_parts(transaction, table)
 
 
 def obsolete_paths(spark: SparkSession, store_location: str, keep_versions: int) -> list[str]:

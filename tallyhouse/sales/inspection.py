@@ -1,5 +1,7 @@
 """Looking into the waiting sales feed without loading it."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -99,14 +101,16 @@ def sales_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
 def schema_drift(feed: DataFrame) -> DataFrame:
     """Per file, the keys and JSON types that its records carry, and the first file to carry each."""
     any_object = "map<string, variant>"
-    objects = evaluate_once(spread(feed, "record_id"), "fields", parse_strict("payload", any_object))
+    objects = evaluate_once(_one_of_each_shape(feed), "fields", parse_strict("payload", any_object))
     product_fields = f"""transform(map_entries(try_cast(fields['product'] AS {any_object})),
                                    field -> struct('product.' || field.key AS key, field.value AS value))"""
     fields = objects.selectExpr(
-        "source_file", f"inline(concat(map_entries(fields), coalesce({product_fields}, array())))"
+        "source_file", "shape", "records", f"inline(concat(map_entries(fields), coalesce({product_fields}, array())))"
     )
-    counts = fields.groupBy("source_file", F.col("key").alias("path"), json_type("value").alias("json_type"))
-    return counts.agg(F.count("*").alias("records")).withColumns(
+    # A key with a dot in it can spell the same path as one of the product's.
+    typed = fields.withColumn("json_type", json_type("value")).drop("value").distinct()
+    paths = typed.groupBy("source_file", F.col("key").alias("path"), "json_type")
+    return paths.agg(F.sum("records").alias("records")).withColumns(
         {
             "expected": F.col("path").isin(*EXPECTED_PATHS),
             "first_file": F.min("source_file").over(Window.partitionBy("path", "json_type")),
@@ -114,6 +118,16 @@ def schema_drift(feed: DataFrame) -> DataFrame:
     )
 
 
+def _one_of_each_shape(feed: DataFrame) -> DataFrame:
+    """Per file, one ``payload`` for all ``records`` with the same keys and types, so that few need taking apart."""
+    # The parser stops after one value, so only a complete payload has the closing key in its shape.
+    closed = f"""try_parse_json('{{"record":' || payload || ',"{uuid.uuid4().hex}":0}}')"""
+    shapes = spread(feed, "record_id").withColumn("shape", F.expr(f"coalesce(schema_of_variant({closed}), payload)"))
+    return shapes.groupBy("shape", "source_file").agg(
+        F.expr("count(*) AS records"), F.expr("any_value(payload) AS payload")
+    )
+
+
 def sales_feed_schema_drift(spark: SparkSession, location: str) -> DataFrame:
     """New keys and changed value types in the feed, which the declared schema would hide."""
     return schema_drift(read_table(spark, location, "sales_feed"))

@@ -56,7 +56,7 @@ _RUN: Columns = {"run_id": "string", "started_at": TIME, "finished_at": TIME, "s
 TABLES: dict[str, Columns] = {
     # Raw feeds
     "sales_feed": {"record_id": "bigint", "source_file": "string", "payload": "string"},
-    "customer_files": {"file_id": "bigint", "file_name": "string", "file_text": "string"},
+    "customer_files": {"file_id": "bigint", "file_name": "string", "file_text": "string", "rows_before": "bigint"},
     # Sales store
     "fact_sales": {
         **SALE,

@@ -20,6 +20,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str) -> list[str]:
         """The names in a folder, in order."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))

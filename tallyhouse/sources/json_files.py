@@ -17,30 +17,54 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import evaluate_once
 from tallyhouse.session import Keep, scratch_path
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.json_pieces import FRAGMENT_END, cut_arrays
+from tallyhouse.sources.json_pieces import FRAGMENT_END, as_lists_of_objects, cut_arrays
 
 BATCH_FOLDER = "source_file="
 MAX_WHOLE_FILE_BYTES = 128 << 20
 
 # A record id is a block's number in the upper bits and the record's place in it in the lower ones.
 _PLACE_BITS = 33
-# Text without a byte order mark, and a file's path spelled as its listing spells it.
-_TEXT = "IF(startswith(value, '\ufeff'), substring(value, 2), value) AS text"
+# Streamed files of the same millisecond are told apart by this many bits of a hash of their name.
+_NAME_BITS = 20
+# Text without a byte order mark, a file's plain name, and its path spelled as its listing spells it.
+_TEXT = "IF(startswith(value, '\ufeff'), substring(value, 2), value)"
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 _FILE_PATH = "regexp_replace(_metadata.file_path, '^file:/+', 'file:///') AS file_path"
 
 
-def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as ``customer_files`` rows; they apply in the order of their paths."""
-    return _read_whole_files(spark, path).selectExpr("file_id", "source_file AS file_name", "text AS file_text")
+def read_customer_files(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
+    """The files under ``path`` as ``customer_files`` rows; they apply in the order of their paths.
+
+    If any is too large for one task, files come in pieces, each with the number of ``rows_before`` it.
+    """
+    if not _has_large_files(spark, path):
+        files = _read_whole_files(spark, path).withColumn("rows_before", F.lit(0))
+    else:
+        scan = _read_fragments(spark, path)
+        pieces = as_lists_of_objects(cut_arrays(_in_file_order(scan), keep), keep)
+        listed = _listing(scan)
+        unreadable = listed.join(pieces.select("file_path").distinct(), "file_path", "left_anti")
+        named = lookup(pieces, listed, "file_path", spread_by="rows_before")
+        files = named.unionByName(unreadable, allowMissingColumns=True)
+    return files.selectExpr("file_id", "source_file AS file_name", "text AS file_text", "bigint(rows_before)")
+
+
+def watch_customer_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land under ``path`` as a ``customer_files`` stream; they apply in the order of their times."""
+    written = "unix_millis(_metadata.file_modification_time)"
+    file_id = f"shiftleft({written}, {_NAME_BITS}) + pmod(xxhash64(_metadata.file_name), {1 << _NAME_BITS})"
+    return _watch_whole_files(spark, path, files_per_batch).selectExpr(
+        f"{file_id} AS file_id", f"{_FILE_NAME} AS file_name", f"{_TEXT} AS file_text"
+    )
 
 
 def read_sales(spark: SparkSession, path: str, keep: Keep, *, json_lines: bool = False) -> DataFrame:
     """The sales files under ``path`` as a feed that can be scanned repeatedly without opening them again."""
     if json_lines:
         return read_sales_lines(spark, path, keep)
-    if _file_sizes(spark, path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty():
-        return keep(read_sales_arrays(spark, path))
-    return read_large_sales_arrays(spark, path, keep)
+    if _has_large_files(spark, path):
+        return read_large_sales_arrays(spark, path, keep)
+    return keep(read_sales_arrays(spark, path))
 
 
 def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +84,7 @@ def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
 
 def read_large_sales_arrays(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
     """The same records as :func:`read_sales_arrays` gives, from files too large for one task."""
-    scan = spark.read.text(path, lineSep=FRAGMENT_END, recursiveFileLookup=True)
+    scan = _read_fragments(spark, path)
     records = _split_arrays(cut_arrays(_in_file_order(scan), keep))
     records = keep(records.where("piece = 0 OR place > 0 OR NOT readable").withColumnRenamed("piece", "block"))
     files = _listing(scan)
@@ -74,10 +98,9 @@ def watch_sales_arrays(spark: SparkSession, path: str, files_per_batch: int | No
 
     A file that is no list gives one record without a payload, so that it shows in the quarantine.
     """
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    texts = spark.readStream.options(**limits).text(path, wholetext=True)
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
-    records = _split_arrays(texts.selectExpr(name, _TEXT)).where("place IS NOT NULL OR NOT readable")
+    files = _watch_whole_files(spark, path, files_per_batch)
+    texts = files.selectExpr(f"{_FILE_NAME} AS source_file", f"{_TEXT} AS text")
+    records = _split_arrays(texts).where("place IS NOT NULL OR NOT readable")
     return records.selectExpr("coalesce(place + 1L, 0) AS record_id", "source_file", "payload")
 
 
@@ -119,7 +142,21 @@ def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     files = _listing(scan)
     empty = files.join(_file_sizes(spark, path), "file_path", "left_anti")
-    return scan.selectExpr(_FILE_PATH, _TEXT).join(files, "file_path").unionByName(empty, allowMissingColumns=True)
+    texts = scan.selectExpr(_FILE_PATH, f"{_TEXT} AS text")
+    return texts.join(files, "file_path").unionByName(empty, allowMissingColumns=True)
+
+
+def _read_fragments(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep=FRAGMENT_END, recursiveFileLookup=True)
+
+
+def _watch_whole_files(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(**limits).text(path, wholetext=True)
+
+
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    return not _file_sizes(spark, path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty()
 
 
 def _file_sizes(spark: SparkSession, path: str) -> DataFrame:

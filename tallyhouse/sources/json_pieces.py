@@ -8,6 +8,7 @@ their quotes and brackets tell which of those braces end a record.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.json import parse_strict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import Keep
 
@@ -44,6 +45,18 @@ def cut_arrays(fragments: DataFrame, keep: Keep) -> DataFrame:
     return wanted.groupBy("file_path", "piece").agg(F.expr(text).alias("text"))
 
 
+def as_lists_of_objects(pieces: DataFrame, keep: Keep) -> DataFrame:
+    """The pieces of the files that hold nothing but objects, without their null and with the ``rows_before`` each."""
+    nulls = parse_strict("text", "array<struct<any_key: string>>", then="size(value) - size(array_compact(value))")
+    judged = keep(pieces.withColumn("sound", nulls.eqNullSafe(F.expr("int(piece > 0)"))))
+    sound_files = keep(judged.groupBy("file_path").agg(F.expr("bool_and(sound) AS whole")).where("whole"))
+    return lookup(judged, sound_files, "file_path", spread_by="piece", how="inner").selectExpr(
+        "file_path",
+        r"regexp_replace(text, r'^\[null\s*,?', '[') AS text",
+        f"piece * {RECORDS_PER_PIECE} AS rows_before",
+    )
+
+
 def _measure(fragments: DataFrame) -> DataFrame:
     """Count each fragment's quotes, and how much deeper it leads if it starts outside or inside a string."""
 

@@ -16,7 +16,8 @@ from tallyhouse.customers import records as customers
 from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import narrow_to
-from tallyhouse.operators.merge import merge_facts, with_stored
+from tallyhouse.operators.merge import with_stored
+from tallyhouse.operators.rewrite import merge_facts
 from tallyhouse.plans.customer_load import log_problems
 from tallyhouse.plans.publish import add_placeholders
 from tallyhouse.plans.sales_load import SALES_TABLES, quarantine_rows, write_customers, write_products

@@ -5,6 +5,7 @@ batch's number is therefore committed together with its writes, and a repeat of
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from os.path import commonprefix
 
@@ -14,11 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import with_stored
+from tallyhouse.operators.rewrite import merge_small_parts
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.session import Keep, workspace
-from tallyhouse.sources.store import Store, Transaction
+from tallyhouse.sources.store import ConflictError, Store, Transaction
 from tallyhouse.sources.tables import open_snapshot
 
+# Every micro-batch adds folders to its tables, so a stream merges the small ones after this many.
+BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -72,12 +77,22 @@ def start(
                 return
             apply(MicroBatch(rows, transaction, keep, f"{name}_{batch_id:09d}"))
             transaction.set_property(progress, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            _compact_after(transaction)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(commit_once).start()
 
 
+def _compact_after(batch: Transaction) -> None:
+    """Compact the tables that a batch wrote. If another job gets in between, the next turn makes up for it."""
+    with suppress(ConflictError), batch.store.begin() as transaction:
+        for name, table in batch.staged().tables.items():
+            if table != batch.base.table(name):
+                merge_small_parts(transaction, name)
+
+
 def outranking(candidates: DataFrame, history: DataFrame, key: str, rank: Sequence[str]) -> DataFrame:
     """The candidates, one per key, whose ``rank`` expressions beat all that ``history`` has for their key.
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import merge, sizing
+from tallyhouse.operators import rewrite, sizing
 
 
 @contextmanager
@@ -19,5 +19,5 @@ def as_if_large(spark: SparkSession) -> Iterator[SparkSession]:
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizing, "LARGE_TABLE_BYTES", 0)
-        patch.setattr(merge, "MONTH_FOLDERS_FROM_BYTES", 0)
+        patch.setattr(rewrite, "MONTH_FOLDERS_FROM_BYTES", 0)
         yield session

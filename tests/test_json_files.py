@@ -6,11 +6,14 @@ from collections import defaultdict
 
 import pytest
 
+from tallyhouse.customers import records
 from tallyhouse.plans.sales_load import load_sales
 from tallyhouse.session import workspace
 from tallyhouse.sources import json_files, json_pieces
 from tests.support import model
-from tests.support.tables import sale
+from tests.support.awkward import ODD_CUSTOMERS, UNREADABLE_FILES
+from tests.support.compare import rows_of
+from tests.support.tables import customer, customer_files, frame, sale
 
 # Text, made up for the test, that looks like the structure around it.
 DECOYS = ("}", "},{", '"', "\\", '\\"', '"}, {"', "]", "[{", "\\\\", "}}}", "é🧀\n", "\ufeff", "x" * 900)
@@ -64,3 +67,17 @@ def test_a_cut_file_loads_and_one_whose_pieces_never_end_fails(large_spark, tmp_
     (tmp_path / "landing/b.json").write_text(f"[{text}")
     sound, damaged = load_sales(large_spark, str(tmp_path / "landing"), str(tmp_path / "store"))
     assert (sound.rows_inserted, sound.rows_rejected, damaged.status) == (30, 20, "FAILED")
+
+
+def test_cut_customer_files_give_the_records_and_verdicts_of_whole_ones(large_spark, tmp_path):
+    three = json.dumps([customer()] * 3)[:-1]
+    texts = [json.dumps(ODD_CUSTOMERS, indent=1), "[]", *filter(None, UNREADABLE_FILES), ""]
+    texts += [three + ending for ending in ("]", " ]", ",]", ", null]", ", 5, {}]", " {}]", ", {}]")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:03}").write_text(text)
+
+    whole = records.scan(frame(large_spark, "customer_files", customer_files(*texts)), with_raw=True)
+    with workspace(large_spark, "test") as keep:
+        cut = records.scan(json_files.read_customer_files(large_spark, str(tmp_path), keep), with_raw=True)
+        for view in (records.file_outcomes, lambda scanned: scanned.where("source_row_num IS NOT NULL")):
+            assert rows_of(view(cut).drop("file_name")) == rows_of(view(whole).drop("file_name"))

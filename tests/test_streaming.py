@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order of arrival, the cut into batches, or a stop in between."""
 
 import json
+import os
 import random
 from collections.abc import Callable
 from pathlib import Path
@@ -10,17 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import crosscheck
-from tallyhouse.operators.merge import split_by_month
+from tallyhouse.operators.rewrite import split_by_month
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
-from tallyhouse.sources.json_files import watch_sales_arrays
+from tallyhouse.sources.json_files import watch_customer_files, watch_sales_arrays
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import branch, read_tables
-from tallyhouse.streaming import loads, monitors
+from tallyhouse.streaming import loads, monitors, runner
 from tallyhouse.streaming.runner import read_stream, start
 from tests.support import model
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of, tuples_of
-from tests.support.tables import arrow_table, fact, feed, sale, write_tables
+from tests.support.tables import arrow_table, customer, fact, feed, sale, write_tables
 
 ROWS = awkward_tables()
 STATEMENTS = crosscheck.statements()
@@ -73,6 +74,27 @@ def test_json_array_files_stream_in_as_they_land(spark, tmp_path):
     assert rows_of(store.read("rejected_records"), "source_file", "raw_payload") == [("d.json", None)]
 
 
+def test_customer_files_stream_in_by_the_time_they_were_written(spark, tmp_path):
+    store, landing = Store(spark, str(tmp_path / "store")), tmp_path / "landing"
+    landing.mkdir()
+    for second, (name, region) in enumerate({"b.json": "East", "a.json": "West"}.items(), start=1):
+        (landing / name).write_text(json.dumps([customer(region=region)]))
+        os.utime(landing / name, (second, second))
+    loads.start_customer_load(watch_customer_files(spark, str(landing)), store.root).awaitTermination()
+    assert rows_of(store.read("customer_master"), "region") == [("West",)]
+
+
+def test_a_stream_merges_the_folders_of_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    for key in "abcd":
+        land(tmp_path / "landing", "fact_sales", [fact(key)])
+    store = Store(spark, str(tmp_path / "store"))
+    facts = read_stream(spark, str(tmp_path / "landing"), "fact_sales", files_per_batch=1)
+    start(facts, store, "copy", lambda batch: batch.transaction.append("fact_sales", batch.rows)).awaitTermination()
+    assert len(store.snapshot().table("fact_sales").parts) == 2
+    assert rows_of(store.read("fact_sales"), "transaction_id") == [(key,) for key in "abcd"]
+
+
 def test_a_table_in_many_folders_streams_whole(spark, awkward_location):
     store = branch(spark, awkward_location, "fact_sales")
     with store.begin() as transaction:
