@@ -1,83 +1,83 @@
 """Cutting JSON array files of any size into small arrays, with many tasks per file.
 
 A task that starts in the middle of a file cannot tell whether it is inside a string or how deeply it
-is nested. So the file is read as the fragments between its closing braces, and running totals of
-their quotes and brackets tell which of those braces end a record.
+is nested. So the file is read in chunks that end at a closing brace, and running totals of their
+quotes and brackets tell which chunks end with a record. The file is cut after those.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import parse_strict
-from tallyhouse.operators.joins import lookup
 from tallyhouse.session import Keep
 
 FRAGMENT_END = "}"
-RECORDS_PER_PIECE = 5000
+# A prime, so that chunks cannot stay out of step with records that each have the same number of braces.
+FRAGMENTS_PER_CHUNK = 5003
 # In a damaged file, a piece may never end. One that outgrows this is not gathered, and fails its file.
 MAX_PIECE_BYTES = 512 << 20
 
-_BLOCK = ["file_path", "block"]
+_CHUNK = ["file_path", "block", "chunk"]
+_PIECE = ["file_path", "piece"]
 
 
 def cut_arrays(fragments: DataFrame, keep: Keep) -> DataFrame:
-    """Join up ``fragments``: each a ``text`` at a ``place`` in a ``block`` of the file ``file_path``.
+    """Join up ``fragments``: each the ``text`` before a brace, at a ``place`` in a ``block`` of ``file_path``.
 
     Returns a ``text`` per file and ``piece`` number. The pieces of a JSON array are arrays, too, and
     all but the first start with a null that is not in the file. Any other file has no pieces, or
     one that is no array; only a stray brace as its very last byte goes unnoticed.
     """
-    measured = _with_total_before(keep(_measure(fragments)), "quotes", keep)
-    measured = measured.withColumn("depth", F.expr("IF(quotes_before % 2 = 0, depth_from_outside, depth_from_string)"))
-    measured = _with_total_before(measured, "depth", keep)
-    ends_record = F.expr("int((quotes_before + quotes) % 2 = 0 AND depth_before + depth = 1)")
-    measured = _with_total_before(measured.withColumn("records", ends_record), "records", keep)
-    numbered = measured.withColumn("piece", F.expr(f"records_before div {RECORDS_PER_PIECE}"))
-
-    # A piece with all its records stops short of the closing bracket, so a whole file has one with fewer.
-    is_last = f"sum(records) < {RECORDS_PER_PIECE}"
-    sizes = numbered.groupBy("file_path", "piece").agg(F.expr("sum(bytes) AS bytes"), F.expr(f"{is_last} AS is_last"))
-    files = sizes.groupBy("file_path").agg(F.expr(f"any(is_last) AND max(bytes) <= {MAX_PIECE_BYTES} AS ends"))
-    wanted = lookup(numbered, keep(files.where("ends")), "file_path", spread_by="place", how="inner")
-
-    body = f"array_join(sort_array(collect_list(struct(block, place, text))).text, '{FRAGMENT_END}')"
-    text = f"IF(piece = 0, '', '[null') || {body} || IF({is_last}, '', '{FRAGMENT_END}]')"
-    return wanted.groupBy("file_path", "piece").agg(F.expr(text).alias("text"))
+    placed = fragments.withColumn("chunk", F.expr(f"place div {FRAGMENTS_PER_CHUNK}"))
+    chunks = keep(_measure(placed.groupBy(_CHUNK).agg(F.expr(f"{_joined_text('place')} AS text"))))
+    numbered = chunks.join(keep(_assign_pieces(chunks.drop("text"))), _CHUNK)
+    text = f"IF(piece = 0, '', '[null') || {_joined_text('block, chunk')} || IF(any(is_last), '', '{FRAGMENT_END}]')"
+    return numbered.groupBy(_PIECE).agg(F.expr(text).alias("text"))
 
 
 def as_lists_of_objects(pieces: DataFrame, keep: Keep) -> DataFrame:
     """The pieces of the files that hold nothing but objects, without their null and with the ``rows_before`` each."""
-    nulls = parse_strict("text", "array<struct<any_key: string>>", then="size(value) - size(array_compact(value))")
-    judged = keep(pieces.withColumn("sound", nulls.eqNullSafe(F.expr("int(piece > 0)"))))
-    sound_files = keep(judged.groupBy("file_path").agg(F.expr("bool_and(sound) AS whole")).where("whole"))
-    return lookup(judged, sound_files, "file_path", spread_by="piece", how="inner").selectExpr(
-        "file_path",
-        r"regexp_replace(text, r'^\[null\s*,?', '[') AS text",
-        f"piece * {RECORDS_PER_PIECE} AS rows_before",
+    counts = "struct(size(value) AS items, size(array_compact(value)) AS objects)"
+    counted = keep(pieces.withColumn("counts", parse_strict("text", "array<struct<any_key: string>>", then=counts)))
+    offsets = counted.selectExpr(
+        *_PIECE,
+        "sum(counts.objects) OVER (PARTITION BY file_path ORDER BY piece) - counts.objects AS rows_before",
+        "bool_and(counts.items - counts.objects <=> int(piece > 0)) OVER (PARTITION BY file_path) AS sound",
     )
+    sound = counted.join(keep(offsets.where("sound")), _PIECE)
+    return sound.selectExpr("file_path", r"regexp_replace(text, r'^\[null\s*,?', '[') AS text", "rows_before")
+
 
+def _joined_text(order: str) -> str:
+    return f"array_join(sort_array(collect_list(struct({order}, text))).text, '{FRAGMENT_END}')"
 
-def _measure(fragments: DataFrame) -> DataFrame:
-    """Count each fragment's quotes, and how much deeper it leads if it starts outside or inside a string."""
 
-    def depth(text: str) -> str:
-        unquoted = f"""regexp_replace({text}, '"[^"]*+"?', '')"""
+def _measure(chunks: DataFrame) -> DataFrame:
+    """Count each chunk's unpaired quotes, and how much deeper it leads if it starts outside or inside a string."""
+
+    def depth(marks: str) -> str:
+        unquoted = f"""regexp_replace({marks}, '"[^"]*+"?', '')"""
         return rf"regexp_count({unquoted}, r'[\[{{]') - regexp_count({unquoted}, r'[\]}}]')"
 
-    unescaped = fragments.withColumn("plain", F.expr(rf"regexp_replace(text, r'\\.', '') || '{FRAGMENT_END}'"))
-    return unescaped.selectExpr(
-        *fragments.columns,
+    quotes_and_brackets = F.regexp_replace(F.concat("text", F.lit(FRAGMENT_END)), r'\\.|[^\\"\[\]{}]++', "")
+    return chunks.withColumn("marks", F.replace(quotes_and_brackets, F.lit('""'))).selectExpr(
+        *chunks.columns,
         "octet_length(text) AS bytes",
-        """regexp_count(plain, '"') AS quotes""",
-        depth("plain") + " AS depth_from_outside",
-        depth("""'"' || plain""") + " AS depth_from_string",
+        """regexp_count(marks, '"') AS quotes""",
+        depth("marks") + " AS depth_from_outside",
+        depth("""'"' || marks""") + " AS depth_from_string",
     )
 
 
-def _with_total_before(fragments: DataFrame, count: str, keep: Keep) -> DataFrame:
-    """Add ``<count>_before``, the sum over the file's earlier fragments. No task sees more than a block of them."""
-    blocks = fragments.groupBy(_BLOCK).agg(F.sum(count).alias("total"))
-    earlier_blocks = F.sum("total").over(Window.partitionBy("file_path").orderBy("block")) - F.col("total")
-    offsets = keep(blocks.select(*_BLOCK, earlier_blocks.alias("offset")))
-    in_block = F.sum(count).over(Window.partitionBy(_BLOCK).orderBy("place")) - F.col(count)
-    return fragments.join(offsets, _BLOCK).withColumn(f"{count}_before", F.col("offset") + in_block).drop("offset")
+def _assign_pieces(measures: DataFrame) -> DataFrame:
+    """Each chunk's ``piece``, and whether it ``is_last`` in its file. The windows see a few numbers per chunk."""
+    so_far = "OVER (PARTITION BY file_path ORDER BY block, chunk)"
+    quoted = measures.selectExpr("*", f"sum(quotes) {so_far} AS all_quotes")
+    deeper = "IF((all_quotes - quotes) % 2 = 0, depth_from_outside, depth_from_string)"
+    ends = quoted.selectExpr("*", f"int(all_quotes % 2 = 0 AND sum({deeper}) {so_far} = 1) AS ends_record")
+    pieces = ends.selectExpr(
+        "*", f"sum(ends_record) {so_far} - ends_record AS piece", f"lead(chunk) {so_far} IS NULL AS is_last"
+    )
+    sized = pieces.selectExpr("*", "sum(bytes) OVER (PARTITION BY file_path, piece) AS piece_bytes")
+    judged = sized.selectExpr("*", f"max(piece_bytes) OVER (PARTITION BY file_path) <= {MAX_PIECE_BYTES} AS fits")
+    return judged.where("fits").select(*_CHUNK, "piece", "is_last")

@@ -31,7 +31,7 @@ def decoy(draw: random.Random, depth: int = 0) -> object:
 @pytest.fixture(autouse=True)
 def cut_every_file(monkeypatch, large_spark):
     monkeypatch.setattr(json_files, "MAX_WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(json_pieces, "RECORDS_PER_PIECE", 3)
+    monkeypatch.setattr(json_pieces, "FRAGMENTS_PER_CHUNK", 3)
     large_spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     large_spark.conf.set("spark.sql.files.openCostInBytes", "0")
 
