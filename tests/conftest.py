@@ -47,7 +47,7 @@ def broadcasting_spark(large_spark) -> SparkSession:
 @pytest.fixture(params=["small", "large"])
 def any_spark(request) -> SparkSession:
     """Runs a test on the paths for small tables and on those for large ones."""
-    return request.getfixturevalue("spark" if request.param == "small" else "large_spark")
+    return request.getfixturevalue("spark" if request.param == "small" else f"{request.param}_spark")
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,7 @@ ODD_SALES = tuple(
     for number, value in enumerate(values)
 ) + (sale(None), sale(" "), sale(42), sale(" t1 "), sale("T-extra", note={"deep": [1, None]}), {"region": "x"})
 # Keys that are easily taken for one another.
-LOOK_ALIKE_KEYS = ({"a": 1, "b": 1}, {"a: BIGINT, b": 1}, {"A": 1, "b": 1}, {"product.id": 1, "product": {"id": 1}})
+SIMILAR_KEYS = ({"a": 1, "b": 1}, {"a: BIGINT, b": 1}, {"A": 1, "b": 1}, {"product.id": 1, "product": {"id": 1}})
 
 _SOUND_LIST = json.dumps([customer("C-whole")])
 
@@ -121,7 +121,7 @@ def _feed(draw: random.Random, sold: list[dict]) -> list[dict]:
         return sale(**draw.choice((original, original | {"name": "Urn"}, corrected, fresh)))
 
     files = {f"{name}.json": [resent() for _ in range(50)] for name in ("b", "B", "it's 100% c")}
-    files |= {"a.json": ODD_SALES, "broken.json": BROKEN_PAYLOADS + LOOK_ALIKE_KEYS, "storm.json": [sale("T7")] * 100}
+    files |= {"a.json": ODD_SALES, "broken.json": BROKEN_PAYLOADS + SIMILAR_KEYS, "storm.json": [sale("T7")] * 100}
     rows = feed(**files)
     draw.shuffle(rows)
     return rows

@@ -89,6 +89,7 @@ def test_a_stalled_publish_loses_its_lease_and_cannot_commit_later(spark, tmp_pa
     assert rows_of(warehouse.read("wh_dim_customer"), "customer_id") == [("C1",), ("C2",)]
 
 
+@pytest.mark.parametrize("any_spark", ["small", "large", "broadcasting"], indirect=True)
 def test_publishing_changes_goes_by_the_stored_mark(any_spark, tmp_path, warehouse):
     facts = [fact("T1"), fact("T2") | {"loaded_at": MONDAY}]
     publish_changes(any_spark, star(tmp_path / "1", *facts), warehouse.root)

@@ -54,6 +54,7 @@ def narrowed(name: str, columns) -> str:
     return f"SELECT {', '.join(columns)} FROM ({STATEMENTS[name]})"
 
 
+@pytest.mark.parametrize("any_spark", ["small", "large", "broadcasting"], indirect=True)
 def test_the_sales_stream_upserts_winners_and_quarantines_once(any_spark, tmp_path, awkward_location):
     store = stream_in_pieces(any_spark, tmp_path, loads.start_sales_load, "sales_feed", fact_sales=ROWS["fact_sales"])
     assert_matches_sql(store.read("fact_sales").select(*SALE), narrowed("stream_sales_load", SALE), awkward_location)
