@@ -1,4 +1,4 @@
-"""The library's queries by name.
+"""The queries on sales and customers, by name.
 
 A query is a public function whose first two parameters are ``spark`` and ``location``. It reads the
 tables at that location, changes none of them, and returns a DataFrame.
@@ -7,25 +7,33 @@ tables at that location, changes none of them, and returns a DataFrame.
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tallyhouse
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("audits", "customers", "models", "plans", "reports", "sales", "streaming", "synthetic")
+
 
 def queries() -> dict[str, Query]:
     """Every query, in the order of their names."""
     found = {}
-    for module in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and _is_query(inspect.signature(function)):
                 found[name] = function
     return dict(sorted(found.items()))
 
 
+def _modules() -> Iterator[ModuleType]:
+    for name in _PACKAGES:
+        package = importlib.import_module(f"tallyhouse.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(module.name)
+
+
 def _is_query(signature: inspect.Signature) -> bool:
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
     return required == ["spark", "location"] and signature.return_annotation is DataFrame

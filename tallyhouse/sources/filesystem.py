@@ -39,9 +39,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, path: str, text: str) -> None:
+        """Write a new UTF-8 file; fails if there is one."""
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file; fails if there is one."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def rename(self, source: str, target: str) -> bool:
         """Move a file or folder; this is atomic on local disks and HDFS."""
