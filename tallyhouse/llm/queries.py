@@ -1,12 +1,41 @@
 """The corpus operators applied to the tables of a folder, each with a compact result that can be compared."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import language, secrets, sharding, simhash
+from tallyhouse.llm import (
+    decontamination,
+    embeddings,
+    language,
+    packing,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from tallyhouse.llm.columns import in_fold, text_bytes
+from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.session import materialize, scratch_path
 
 SHARDS = 16
+TOKENIZER = "word_bpe_49k.json"
+
+# What warc_revisits returns, in DuckDB's dialect.
+WARC_REVISITS_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+               min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+               payload_bytes >= 100 AND page_id IS DISTINCT FROM first_id AS is_revisit
+        FROM pages
+    )
+    SELECT page_id, payload_bytes, payload_digest,
+           IF(is_revisit, 'revisit', 'response') AS record_type, IF(is_revisit, first_id, NULL) AS refers_to
+    FROM payloads
+"""
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -40,6 +69,19 @@ def secret_scan(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def mixture_packing(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that all mirror the corpus's mixture of sources."""
+    pieces = packing.pack_documents(read_corpus_table(spark, location, "documents"), tokenizer_file(TOKENIZER))
+    return pieces.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def embedding_near_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Each vector's links to near duplicates with the same label, its group, and whether it is the one to keep."""
+    return embeddings.embedding_groups(read_corpus_table(spark, location, "embeddings"))
+
+
 def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
     """Each document's place in sixteen shards of nearly equal bytes; equal texts share a shard."""
     docs = read_corpus_table(spark, location, "documents")
@@ -48,6 +90,64 @@ def balanced_shards(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, location, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def warc_revisits(spark: SparkSession, location: str) -> DataFrame:
+    """Archive the pages without repeated payloads, and describe each page as it is read back from the archives."""
+    folder = scratch_path(spark, "archives")
+    records = warc.page_records(read_corpus_table(spark, location, "pages"), datetime.now(UTC))
+    warc.write_archives(warc.deduplicate(records), folder)
+    headers = warc.read_archives(spark, folder).selectExpr(
+        "page_id", "record_id", "record_type", "date", "payload_digest", "length(payload) AS size", "sha2(payload, 256) AS sha"
+    )
+    return warc.resolve_revisits(materialize(headers, "warc-headers"), ["size", "sha"]).selectExpr(
+        "page_id", "bigint(size) AS payload_bytes", "sha AS payload_digest", "record_type", "original.page_id AS refers_to"
+    )
+
+
+def toxicity_model(spark: SparkSession, location: str) -> toxicity.ToxicityModel:
+    """The model of a folder's labelled documents. A third of the labels are held out, to measure it on."""
+    docs, labels = (read_corpus_table(spark, location, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity_model(docs, labels.where(~_held_out_of_toxicity()))
+
+
+def _held_out_of_toxicity() -> Column:
+    return in_fold("doc_id", 3, 1)
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and the closest labelled examples."""
+    scored = toxicity.score_toxicity(read_corpus_table(spark, location, "documents"), toxicity_model(spark, location))
+    return scored.select(
+        "doc_id",
+        _held_out_of_toxicity().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, how closely at best, and the evidence."""
+    docs, benchmark = (read_corpus_table(spark, location, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "coalesce(array_max(transform(leaks, leak -> 1 - leak.edits / leak.item_words)), 0) AS similarity",
+        "to_json(leaks) AS evidence",
+    )
+
+
 def simhash_near_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Each document's fingerprint in hex, and the lowest id among its near duplicates."""
     groups = simhash.simhash_groups(read_corpus_table(spark, location, "documents"))

@@ -135,17 +135,24 @@ def scan_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     return docs.select("doc_id", spans.alias("secrets"))
 
 
-def redact_secrets(docs: DataFrame, scanner: Scanner, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, scanner: Scanner, *, placeholder: str = PLACEHOLDER, length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with one placeholder in ``text`` for each run of overlapping secrets.
 
-    Texts without a secret, null ones too, stay exactly as they are.
+    ``length_column`` gets the new number of characters. Rows without a secret, null texts too, stay as they are.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = {row: placeholder.join(_outside(spans, text)) for row, text, spans in scanner.findings(texts)}
         return pa.array([changed.get(row) for row in range(len(texts))], pa.string())
 
-    return docs.withColumn("text", F.coalesce(per_text(whole_text(), redact, "string"), "text"))
+    rows = docs.select(F.struct("*").alias("row"), per_text(whole_text(), redact, "string").alias("redacted"))
+    row = F.col("row")
+    for name, value in {"text": F.col("redacted"), length_column: F.length("redacted")}.items():
+        if name in docs.columns:
+            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _outside(spans: Sequence[Span], text: str) -> Iterator[str]:

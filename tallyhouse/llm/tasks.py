@@ -4,6 +4,7 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -37,6 +39,17 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a job's shuffle files when it ends, for a chain of jobs whose results are all stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def per_text(
     texts: Column, compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
