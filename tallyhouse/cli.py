@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import catalog
 from tallyhouse.audits.integrity import ConstraintError, enforce_constraints
 from tallyhouse.customers.records import FALLBACK, STANDARD
+from tallyhouse.operators.ranking import with_position
 from tallyhouse.plans import maintenance, reporting
 from tallyhouse.plans.customer_load import load_customers, merge_staged_customers
 from tallyhouse.plans.daily_cycle import run_daily_cycle
@@ -21,7 +22,7 @@ from tallyhouse.plans.runs import BusyError
 from tallyhouse.plans.sales_load import load_sales
 from tallyhouse.session import build_session, workspace
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_customer_files, watch_sales_arrays
+from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_customer_files, watch_sales
 from tallyhouse.sources.store import ConflictError
 from tallyhouse.sources.tables import combine
 from tallyhouse.streaming.loads import start_customer_load, start_publish, start_sales_load
@@ -35,7 +36,7 @@ _SHOWN_ROWS = 50
 _REFUSALS = (BusyError, ConflictError, ConstraintError, FileNotFoundError, UnfitStoreError)
 _FLAGS = {
     "reset": "start from empty tables",
-    "new-only": "pass over sales batches whose name has loaded before",
+    "new-only": "pass over sales batches whose path in the landing folder has loaded before",
     "json-lines": "sales files hold a record per line, not an array",
     "check-constraints": "audit all facts before each commit",
     "fallback-rules": "cut long ids and join dates instead of refusing them",
@@ -45,7 +46,8 @@ _FLAGS = {
 }
 # Per streaming job: how it reads its folder, and the function that starts it.
 _STREAMS = {
-    "sales-json": (watch_sales_arrays, start_sales_load),
+    "sales-json": (watch_sales, start_sales_load),
+    "sales-json-lines": (partial(watch_sales, json_lines=True), start_sales_load),
     "sales": (partial(read_stream, table="sales_feed"), start_sales_load),
     "customers-json": (watch_customer_files, start_customer_load),
     "customers": (partial(read_stream, table="customer_files"), start_customer_load),
@@ -111,15 +113,14 @@ def _publish_database(spark: SparkSession, options: Options) -> None:
 
 def _daily(spark: SparkSession, options: Options) -> None:
     """Load both feeds, then publish."""
-    cycle = run_daily_cycle(
-        spark, options.sales, options.customers, options.store, options.warehouse, new_only=options.new_only
-    )
+    paths = options.sales, options.customers, options.store, options.warehouse
+    cycle = run_daily_cycle(spark, *paths, new_only=options.new_only, json_lines=options.json_lines)
     if not cycle.complete:
         raise PartlyFailed("Some input was refused; see etl_run_log, customer_file_log and wh_load_run")
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
-    """Run a load or the publish as a stream over a landing folder of Parquet or, for *-json, JSON arrays."""
+    """Run a load or the publish as a stream over a landing folder of Parquet, or of JSON for the jobs named so."""
     read, start = _STREAMS[options.job]
     rows = read(spark, options.input, files_per_batch=options.files_per_batch)
     start(rows, options.target, options.interval).awaitTermination()
@@ -180,7 +181,8 @@ def _query(spark: SparkSession, options: Options) -> None:
             records = read_sales(spark, options.sales, keep, json_lines=options.json_lines)
             feeds["sales_feed"] = records.where("record_id IS NOT NULL")
         if options.customers:
-            feeds["customer_files"] = read_customer_files(spark, options.customers, keep)
+            numbered, _ = with_position(read_customer_files(spark, options.customers), ["file_name"])
+            feeds["customer_files"] = numbered.withColumn("file_id", numbered["position"])
         location, *others = options.location
         if others or feeds:
             location = combine(spark, options.location, **feeds).root
@@ -214,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     add("resume-customers", _resume_customers, "store", "warehouse")
     add("publish", _publish, "store", "warehouse", flags=["changes-only"])
     add("publish-database", _publish_database, "store", flags=["customer-master"])
-    add("daily", _daily, "sales", "customers", "store", "warehouse", flags=["new-only"])
+    command = add("daily", _daily, "sales", "store", "warehouse", flags=["new-only", "json-lines"])
+    command.add_argument("--customers", metavar="PATH", help="leave out on a day without customer files")
     command = add("stream", _stream, "input", "target")
     command.add_argument("job", choices=_STREAMS)
     command.add_argument("--interval", help="keep running, for example every '1 minute'; else stop when caught up")

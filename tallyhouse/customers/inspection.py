@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.customers import records
 from tallyhouse.schemas import CUSTOMER
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, scratch_path, write_and_reopen
 from tallyhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-_NAMED_IN_WARNING = 20
 _SUMMARY_COLUMNS = {
     "mistyped_points": records.MISTYPED_POINTS,
     "missing_id": records.MISSING_ID,
@@ -22,31 +21,31 @@ _SUMMARY_COLUMNS = {
 }
 
 
-def warn_of_unreadable(scanned: DataFrame) -> None:
-    """Log how many files could not be read, and name the first few."""
-    unreadable = scanned.where("NOT readable")
-    files = unreadable.count()
-    if files:
-        first = unreadable.select("file_id", "file_name").orderBy("file_id").take(_NAMED_IN_WARNING)
-        names = ", ".join(f"{name} (file {file_id})" for file_id, name in first)
-        log.warning("%d customer files are no JSON array of objects and give no records, among them %s", files, names)
+def report_files(scanned: DataFrame, output: str) -> None:
+    """Write each file's outcome as a new Parquet table, and point to it if any file could not be read."""
+    failed = write_and_reopen(records.file_outcomes(scanned), output).where("status = 'FAILED'").count()
+    if failed:
+        log.warning("%d customer files are no JSON array of objects and give no records; %s names them", failed, output)
 
 
-def customer_file_scan(spark: SparkSession, location: str) -> DataFrame:
-    """Every record of every readable file as sent, telling true JSON integers from look-alikes."""
+def customer_file_scan(spark: SparkSession, location: str, file_report: str | None = None) -> DataFrame:
+    """Every record of every readable file as sent, telling true JSON integers from look-alikes.
+
+    Every file, readable or not, is listed in a table at ``file_report``, by default in the scratch folder.
+    """
     scanned = materialize(records.scan(read_table(spark, location, "customer_files")), "customer_scan")
-    warn_of_unreadable(scanned)
-    return scanned.where("source_row_num IS NOT NULL").select(*records.RECORD_KEY, *CUSTOMER, "points_invalid")
+    report_files(scanned, file_report or scratch_path(spark, "customer_file_log"))
+    return scanned.where("source_row_num IS NOT NULL").select("file_id", "source_row_num", *CUSTOMER, "points_invalid")
 
 
 def load_summary(validated: DataFrame) -> DataFrame:
     """Per file: its status, and its records read, staged and rejected for each reason."""
-    return validated.groupBy("file_id", F.expr("IF(readable, 'SUCCESS', 'FAILED') AS status")).agg(
+    return validated.groupBy("file_id", "file_name", F.expr("IF(readable, 'SUCCESS', 'FAILED') AS status")).agg(
         F.expr("count(source_row_num) AS rows_read"),
         F.expr("count(source_row_num) - count(error_reason) AS rows_staged"),
         F.expr("count(DISTINCT IF(error_reason IS NULL, customer_id, NULL)) AS customers"),
         *(F.expr(f"count_if(error_reason = '{rule.reason}') AS {name}") for name, rule in _SUMMARY_COLUMNS.items()),
-    )
+    ).drop("file_name")
 
 
 def customer_load_summary(spark: SparkSession, location: str) -> DataFrame:

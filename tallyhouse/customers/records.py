@@ -1,7 +1,7 @@
 """From customer JSON files to validated records, and from those to the customer master.
 
-A file is a row with a ``file_id`` (the order in which files apply) and its ``file_text``. A
-large file may be several rows, each a list of its own with the number of ``rows_before`` it.
+A file is a row with a ``file_id``, a ``file_name`` and its ``file_text``. Files apply in the order of
+their ids, and those with equal ids in the order of their names.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,7 @@ INVALID_EMAIL = Rule(
 )
 OVERLONG_ID = Rule("Overlong customer_id", f"length(customer_id) > {ID_LENGTH}")
 
-RECORD_KEY = ["file_id", "source_row_num"]
+RECORD_KEY = ["file_id", "file_name", "source_row_num"]
 
 
 @dataclass(frozen=True)
@@ -75,14 +75,11 @@ def scan(files: DataFrame, rule_set: RuleSet = STANDARD, *, with_raw: bool = Fal
     gives one row without a ``source_row_num``, so that no file goes unnoticed. ``with_raw`` adds each
     record's JSON text, at the cost of a second parse.
     """
-    if "rows_before" not in files.columns:
-        files = files.withColumn("rows_before", F.lit(0).cast("bigint"))
-    parsed = evaluate_once(spread(files, "file_id", "rows_before"), "record", parse_strict("file_text", FILE_SCHEMA))
+    parsed = evaluate_once(spread(files, "file_id", "file_name"), "record", parse_strict("file_text", FILE_SCHEMA))
     raw = "from_json(file_text, 'array<string>')" if with_raw else "CAST(array() AS array<string>)"
     lists = parsed.selectExpr(
         "file_id",
         "file_name",
-        "rows_before",
         "record",
         "coalesce(forall(record, item -> item IS NOT NULL), false) AS readable",
         f"{raw} AS raw",
@@ -92,7 +89,7 @@ def scan(files: DataFrame, rule_set: RuleSet = STANDARD, *, with_raw: bool = Fal
         "file_id",
         "file_name",
         "readable",
-        "coalesce(rows_before, 0) + place + 1 AS source_row_num",
+        "place + 1L AS source_row_num",
         "item.record.*",
         "item.raw AS raw_record",
         "coalesce(schema_of_variant(item.record.loyalty_points), 'VOID') AS points_type",

@@ -1,9 +1,12 @@
 """Strict JSON parsing against a declared schema."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+_OPENING_KEY, _CLOSING_KEY = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def parse_strict(text: str, data_type: str, then: str = "value") -> Column:
@@ -11,11 +14,13 @@ def parse_strict(text: str, data_type: str, then: str = "value") -> Column:
 
     ``from_json`` ignores whatever follows the first value and passes on half-read records. The
     text is therefore parsed inside an envelope that only closes properly around a complete value.
+    Its keys are random, so a text cannot close the envelope itself and open a look-alike.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":', octet_length({text}), '}}')"""
-    parsed = f"from_json({envelope}, 'items array<{data_type}>, closed bigint, damage string', {_STRICT})"
-    is_complete = f"envelope.closed = octet_length({text}) AND envelope.damage IS NULL AND size(envelope.items) = 1"
-    items = f"get(filter(array({parsed}), envelope -> {is_complete}), 0).items"
+    envelope = f"""concat('{{"sealed":{{"{_OPENING_KEY}":[', {text}, '],"{_CLOSING_KEY}":[]}}}}')"""
+    parsed = f"from_json({envelope}, 'sealed map<string, array<{data_type}>>, damage string', {_STRICT})"
+    is_complete = f"""envelope.damage IS NULL AND map_keys(envelope.sealed) = array('{_OPENING_KEY}', '{_CLOSING_KEY}')
+                      AND size(get(map_values(envelope.sealed), 0)) = 1"""
+    items = f"get(map_values(get(filter(array({parsed}), envelope -> {is_complete}), 0).sealed), 0)"
     return F.expr(f"get(transform({items}, value -> IF(value IS NULL, NULL, {then})), 0)")
 
 

@@ -67,7 +67,7 @@ def stage_customers(
     """Replace the staging table with the valid records, and log the invalid ones and every file."""
     run_id, run_time = new_run_id(), run_time or utc_now()
     with workspace(spark, "customer-load") as keep, Store(spark, store_location).begin() as transaction:
-        files = read_customer_files(spark, source, keep) if isinstance(source, str) else source
+        files = read_customer_files(spark, source) if isinstance(source, str) else source
         validated = keep(records.validate(records.scan(files, rule_set, with_raw=True), rule_set))
         stamps = {"run_id": F.lit(run_id), "etl_load_date": time_literal(run_time)}
         staged = records.valid_records(validated).withColumns(stamps)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.customers.records import FALLBACK, RECORD_KEY
+from tallyhouse.customers.records import FALLBACK
 from tallyhouse.plans.customer_load import conform_customers, load_customers, merge_staged_customers, stage_customers
 from tallyhouse.plans.runs import TRIAL_TIME
 from tallyhouse.schemas import CUSTOMER
@@ -43,13 +43,13 @@ def _staged_branch(spark: SparkSession, location: str) -> Store:
 
 def customer_staging_load(spark: SparkSession, location: str) -> DataFrame:
     """The staging table that the waiting files give: every valid record, cleaned and with its defaults."""
-    return _staged_branch(spark, location).read("customer_staging").select(*RECORD_KEY, *CUSTOMER)
+    return _staged_branch(spark, location).read("customer_staging").select("file_id", "source_row_num", *CUSTOMER)
 
 
 def customer_error_log(spark: SparkSession, location: str) -> DataFrame:
     """What the waiting files add to the error log: every invalid record under its first broken rule."""
     errors = _staged_branch(spark, location).read("customer_errors")
-    return errors.select(*RECORD_KEY, "customer_id", "error_reason", "raw_record")
+    return errors.select("file_id", "source_row_num", "customer_id", "error_reason", "raw_record")
 
 
 def conformed_customer_refresh(spark: SparkSession, location: str, run_time: datetime = TRIAL_TIME) -> DataFrame:

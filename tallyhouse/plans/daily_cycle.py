@@ -21,35 +21,42 @@ class DailyCycle:
     """The day's runs. ``publish`` is None if the warehouse refused the store; its run log says why."""
 
     sales: list[SalesRun]
-    customers: CustomerRun
+    customers: CustomerRun | None
     publish: PublishRun | None
 
     @property
     def complete(self) -> bool:
         """Whether every file was read and the publish went through."""
-        return bool(self.publish) and not self.customers.files_failed and not any(run.failed for run in self.sales)
+        unread = any(run.failed for run in self.sales) or (self.customers and self.customers.files_failed)
+        return bool(self.publish) and not unread
 
 
 def run_daily_cycle(
     spark: SparkSession,
     sales_source: DataFrame | str,
-    customer_source: DataFrame | str,
+    customer_source: DataFrame | str | None,
     store_location: str,
     warehouse_location: str,
     *,
     new_only: bool = False,
+    json_lines: bool = False,
     run_time: datetime | None = None,
 ) -> DailyCycle:
     """Load sales and customers, which share no table, side by side; publish once both have committed.
 
-    ``new_only`` passes over sales batches that have loaded before.
+    ``new_only`` and ``json_lines`` are those of the sales load. Without a ``customer_source``, only sales load.
     """
     run_time = run_time or utc_now()
-    sales, customers = run_together(
-        spark,
-        lambda: load_sales(spark, sales_source, store_location, new_only=new_only, run_time=run_time),
-        lambda: load_customers(spark, customer_source, store_location, warehouse_location, run_time=run_time),
-    )
+
+    def sales_load() -> list[SalesRun]:
+        return load_sales(spark, sales_source, store_location, new_only=new_only, json_lines=json_lines, run_time=run_time)
+
+    def customer_load() -> CustomerRun | None:
+        if customer_source is None:
+            return None
+        return load_customers(spark, customer_source, store_location, warehouse_location, run_time=run_time)
+
+    sales, customers = run_together(spark, sales_load, customer_load)
     try:
         return DailyCycle(sales, customers, publish(spark, store_location, warehouse_location, run_time=run_time))
     except UnfitStoreError:

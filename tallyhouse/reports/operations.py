@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import month_label, month_start
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import with_position
-from tallyhouse.sales.watermark import PIPELINE_NAME, stored_watermark
+from tallyhouse.sales.watermark import PIPELINE_NAME
 from tallyhouse.schemas import STAR_SCHEMA
 from tallyhouse.sources.store import Snapshot
 from tallyhouse.sources.tables import open_snapshot, read_table
@@ -30,7 +30,7 @@ def _section(name: str, rows: DataFrame, label: str, value: str = "NULL", at_tim
 
 
 def status_report(store: Snapshot) -> DataFrame:
-    """Table sizes, runs by status, the watermark, the top reject reasons and revenue by region."""
+    """Table sizes, runs by status, the latest sale, the top reject reasons and revenue by region."""
     by_status = store.read("etl_run_log").groupBy("status")
     runs = by_status.agg(F.expr("count(*) AS runs"), F.expr("max(started_at) AS latest"))
     reasons = store.read("rejected_records").groupBy("reject_reason").count()
@@ -39,7 +39,7 @@ def status_report(store: Snapshot) -> DataFrame:
     sections = [
         *(_section("rows", store.read(table), f"'{table}'", "count(*)") for table in _COUNTED_TABLES),
         _section("runs", runs, "status", "runs", "latest"),
-        _section("watermark", stored_watermark(store), f"'{PIPELINE_NAME}'", at_time="watermark"),
+        _section("watermark", store.read("fact_sales"), f"'{PIPELINE_NAME}'", at_time="max(transaction_date)"),
         _section("rejects", top_reasons, "reject_reason", "count"),
         _section("revenue", revenue, "region", "net"),
     ]

@@ -134,7 +134,7 @@ def sales_feed_schema_drift(spark: SparkSession, location: str) -> DataFrame:
 
 
 def scan_summary(scanned: DataFrame) -> DataFrame:
-    """Per batch read by ``read_sales_arrays``: its status, records, distinct ids and records with a discount.
+    """Per batch read by ``read_sales``: its status, records, distinct ids and records with a discount.
 
     One unreadable file fails its whole batch, whose counts are then 0.
     """

@@ -56,7 +56,7 @@ _RUN: Columns = {"run_id": "string", "started_at": TIME, "finished_at": TIME, "s
 TABLES: dict[str, Columns] = {
     # Raw feeds
     "sales_feed": {"record_id": "bigint", "source_file": "string", "payload": "string"},
-    "customer_files": {"file_id": "bigint", "file_name": "string", "file_text": "string", "rows_before": "bigint"},
+    "customer_files": {"file_id": "bigint", "file_name": "string", "file_text": "string"},
     # Sales store
     "fact_sales": {
         **SALE,
@@ -112,6 +112,7 @@ TABLES: dict[str, Columns] = {
     "customer_master": {**CUSTOMER, "loaded_at": TIME},
     "customer_staging": {
         "file_id": "bigint",
+        "file_name": "string",
         "source_row_num": "bigint",
         **CUSTOMER,
         "etl_load_date": TIME,
@@ -121,6 +122,7 @@ TABLES: dict[str, Columns] = {
         "error_id": "bigint",
         "package_name": "string",
         "file_id": "bigint",
+        "file_name": "string",
         "source_row_num": "bigint",
         "customer_id": "string",
         "error_reason": "string",
@@ -175,7 +177,12 @@ TABLES: dict[str, Columns] = {
     },
     # Kept by the streaming jobs
     "stream_sale_sources": {"transaction_id": "string", "source_file": "string", "record_id": "bigint"},
-    "stream_customer_sources": {"customer_id": "string", "file_id": "bigint", "source_row_num": "bigint"},
+    "stream_customer_sources": {
+        "customer_id": "string",
+        "file_id": "bigint",
+        "file_name": "string",
+        "source_row_num": "bigint",
+    },
     "stream_seen_ids": {"source_file": "string", "transaction_id": "string"},
     "feed_quality": {
         "source_file": "string",

@@ -1,5 +1,6 @@
 """Small files and folders, through the same Hadoop file system that Spark reads and writes."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,17 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def empty_files(self, pattern: str) -> Iterator[str]:
+        """The files without a byte at or under the paths that match; like Spark, this passes over hidden names."""
+        entries = list(self._fs.globStatus(self._path(pattern)) or ())
+        while entries:
+            entry = entries.pop()
+            if entry.isDirectory():
+                below = (child for child in self._fs.listStatus(entry.getPath()) if child.isDirectory() or not child.getLen())
+                entries += (child for child in below if not child.getPath().getName().startswith(("_", ".")))
+            elif not entry.getLen():
+                yield entry.getPath().toString()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         with closing(self._fs.open(self._path(path))) as stream:

@@ -1,181 +1,132 @@
 """Sales batches and customer files as they lie in a landing folder.
 
-A batch is one file, or all files in a folder called ``source_file=<name>``. Small JSON array files
-are read by one task each, and large ones are cut up first. JSON Lines need no cutting, which makes
-them the cheapest form for a large batch.
+A file is named by its path below that folder. A sales batch is one file, or all files in a folder
+called ``source_file=<name>``. A JSON array is one value, so a file of that form is parsed whole by one
+task, whatever its size. JSON Lines are split among tasks, which makes them the form for large files.
 """
 
-import json
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+import re
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json import parse_strict
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.layout import evaluate_once
-from tallyhouse.session import Keep, scratch_path
+from tallyhouse.session import Keep
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.json_pieces import FRAGMENT_END, as_lists_of_objects, cut_arrays
+from tallyhouse.sources.store import literal_table
+from tallyhouse.sources.streams import stream_reader
 
 BATCH_FOLDER = "source_file="
-MAX_WHOLE_FILE_BYTES = 128 << 20
 
 # A record id is a block's number in the upper bits and the record's place in it in the lower ones.
 _PLACE_BITS = 33
-# Streamed files of the same millisecond are told apart by this many bits of a hash of their name.
-_NAME_BITS = 20
-# Text without a byte order mark, a file's plain name, and its path spelled as its listing spells it.
+# Text without a byte order mark.
 _TEXT = "IF(startswith(value, '\ufeff'), substring(value, 2), value)"
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_FILE_PATH = "regexp_replace(_metadata.file_path, '^file:/+', 'file:///') AS file_path"
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+_WILDCARD_OR_BATCH = re.compile(rf"[*?\[{{]|^{BATCH_FOLDER}")
 
 
-def read_customer_files(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
-    """The files under ``path`` as ``customer_files`` rows; they apply in the order of their paths.
-
-    If any is too large for one task, files come in pieces, each with the number of ``rows_before`` it.
-    """
-    if not _has_large_files(spark, path):
-        files = _read_whole_files(spark, path).withColumn("rows_before", F.lit(0))
-    else:
-        scan = _read_fragments(spark, path)
-        pieces = as_lists_of_objects(cut_arrays(_in_file_order(scan), keep), keep)
-        listed = _listing(scan)
-        unreadable = listed.join(pieces.select("file_path").distinct(), "file_path", "left_anti")
-        named = lookup(pieces, listed, "file_path", spread_by="rows_before")
-        files = named.unionByName(unreadable, allowMissingColumns=True)
-    return files.selectExpr("file_id", "source_file AS file_name", "text AS file_text", "bigint(rows_before)")
+def read_customer_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as ``customer_files`` rows. They share one ``file_id``, so they apply by name."""
+    files = _named(spark.read.text(path, wholetext=True, recursiveFileLookup=True), path)
+    files = files.unionByName(_empty_files(spark, path), allowMissingColumns=True)
+    return files.selectExpr("0L AS file_id", "file_name", "text AS file_text")
 
 
 def watch_customer_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land under ``path`` as a ``customer_files`` stream; they apply in the order of their times."""
-    written = "unix_millis(_metadata.file_modification_time)"
-    file_id = f"shiftleft({written}, {_NAME_BITS}) + pmod(xxhash64(_metadata.file_name), {1 << _NAME_BITS})"
-    return _watch_whole_files(spark, path, files_per_batch).selectExpr(
-        f"{file_id} AS file_id", f"{_FILE_NAME} AS file_name", f"{_TEXT} AS file_text"
-    )
+    """The files that land under ``path`` as a ``customer_files`` stream; they apply by time and then by name."""
+    files = stream_reader(spark, files_per_batch).text(path, wholetext=True, recursiveFileLookup=True)
+    written = F.unix_millis("_metadata.file_modification_time").alias("file_id")
+    return _named(files, path, written).selectExpr("file_id", "file_name", "text AS file_text")
 
 
 def read_sales(spark: SparkSession, path: str, keep: Keep, *, json_lines: bool = False) -> DataFrame:
-    """The sales files under ``path`` as a feed that can be scanned repeatedly without opening them again."""
+    """The sales files under ``path`` as a feed that can be scanned repeatedly without opening them again.
+
+    Each record has its ``file_name`` and, in an array, its ``place`` from 0. An array file that is no list of
+    objects (``readable`` is false) or an empty list gives a single row without a ``record_id``.
+    """
+    files = _named(spark.read.text(path, wholetext=not json_lines, recursiveFileLookup=True), path)
     if json_lines:
-        return read_sales_lines(spark, path, keep)
-    if _has_large_files(spark, path):
-        return read_large_sales_arrays(spark, path, keep)
-    return keep(read_sales_arrays(spark, path))
+        return number_lines(_lines(files).withColumn("source_file", _batch_name()), keep)
+    records = _split_arrays(files.unionByName(_empty_files(spark, path), allowMissingColumns=True))
+    return _with_record_ids(keep(records.withColumn("source_file", _batch_name())), keep)
 
 
-def read_sales_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the JSON array files under ``path``, with its file and position.
+def watch_sales(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, *, json_lines: bool = False
+) -> DataFrame:
+    """The sales files that land under ``path`` as a ``sales_feed`` stream; each file is a batch of its own.
 
-    A file that is no list (``readable`` is false) or an empty one gives a single row without a ``record_id``.
-    """
-    return _split_arrays(_read_whole_files(spark, path)).selectExpr(
-        "source_file",
-        "file_path",
-        "place + 1L AS position",
-        f"shiftleft(file_id, {_PLACE_BITS}) + place AS record_id",
-        "payload",
-        "readable",
-    )
-
-
-def read_large_sales_arrays(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
-    """The same records as :func:`read_sales_arrays` gives, from files too large for one task."""
-    scan = _read_fragments(spark, path)
-    records = _split_arrays(cut_arrays(_in_file_order(scan), keep))
-    records = keep(records.where("piece = 0 OR place > 0 OR NOT readable").withColumnRenamed("piece", "block"))
-    files = _listing(scan)
-    uncut = files.join(records.select("file_path").distinct(), "file_path", "left_anti")
-    unreadable = uncut.selectExpr("source_file", "false AS readable")
-    return _with_record_ids(records, files, keep).unionByName(unreadable, allowMissingColumns=True)
-
-
-def watch_sales_arrays(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The JSON array files that land under ``path`` as a ``sales_feed`` stream; each file is a batch.
-
-    A file that is no list gives one record without a payload, so that it shows in the quarantine.
+    An array file that is no list of objects gives one record without a payload, so that it shows in the
+    quarantine. A stream cannot count lines, so those get their ``record_id`` from :func:`number_lines`.
     """
-    files = _watch_whole_files(spark, path, files_per_batch)
-    texts = files.selectExpr(f"{_FILE_NAME} AS source_file", f"{_TEXT} AS text")
-    records = _split_arrays(texts).where("place IS NOT NULL OR NOT readable")
+    scan = stream_reader(spark, files_per_batch).text(path, wholetext=not json_lines, recursiveFileLookup=True)
+    files = _named(scan, path).withColumn("source_file", F.col("file_name"))
+    if json_lines:
+        return _lines(files)
+    records = _split_arrays(files).where("place IS NOT NULL OR NOT readable")
     return records.selectExpr("coalesce(place + 1L, 0) AS record_id", "source_file", "payload")
 
 
-def read_sales_lines(spark: SparkSession, path: str, keep: Keep) -> DataFrame:
-    """The JSON Lines files under ``path`` as ``sales_feed`` rows, with the exact text of each record."""
-    scan = spark.read.text(path, recursiveFileLookup=True)
-    lines = keep(_in_file_order(scan).where("trim(text) <> ''").withColumnRenamed("text", "payload"))
-    return _with_record_ids(lines, _listing(scan), keep)
+def number_lines(lines: DataFrame, keep: Keep) -> DataFrame:
+    """Give freshly scanned lines a ``record_id``. They are stored first, since another scan may count differently."""
+    place = F.monotonically_increasing_id() % (1 << _PLACE_BITS)
+    return _with_record_ids(keep(lines.withColumn("place", place)), keep)
 
 
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """A text scan's rows with their ``block`` of the file, and a ``place`` that rises through the block.
-
-    The result must be stored before it is used, since another scan may number the rows differently.
-    """
-    place = f"monotonically_increasing_id() % {1 << _PLACE_BITS} AS place"
-    return scan.selectExpr(_FILE_PATH, "_metadata.file_block_start AS block", place, "value AS text")
+def _with_record_ids(records: DataFrame, keep: Keep) -> DataFrame:
+    """Turn each record's file, block and place into a ``record_id`` that rises in that order through its batch."""
+    blocks = records.select("source_file", "file_name", "block").distinct()
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("file_name", "block")) - 1
+    later_blocks = keep(blocks.select("file_name", "block", number.alias("number")).where("number > 0"))
+    located = lookup(records, later_blocks, ["file_name", "block"], spread_by="place")
+    record_id = F.expr(f"shiftleft(bigint(coalesce(number, 0)), {_PLACE_BITS}) + place")
+    return located.withColumn("record_id", record_id).drop("block", "number")
 
 
-def _with_record_ids(records: DataFrame, files: DataFrame, keep: Keep) -> DataFrame:
-    """Turn each record's file, block and place into its ``source_file`` and a ``record_id`` in that order."""
-    blocks = records.select("file_path", "block").distinct().join(files, "file_path")
-    number = F.row_number().over(Window.partitionBy("source_file").orderBy("file_id", "block"))
-    blocks = keep(blocks.select("file_path", "block", "source_file", number.alias("number")))
-    located = lookup(records, blocks, ["file_path", "block"], spread_by="place")
-    record_id = F.expr(f"shiftleft(bigint(number), {_PLACE_BITS}) + place")
-    return located.withColumn("record_id", record_id).drop("file_path", "block", "number", "place")
+def _lines(files: DataFrame) -> DataFrame:
+    return files.where("trim(text) <> ''").withColumnRenamed("text", "payload")
 
 
 def _split_arrays(files: DataFrame) -> DataFrame:
-    lists = evaluate_once(files, "records", parse_strict("text", "array<string>"))
-    # The list must be no part of what is repeated for each of its records.
-    marked = evaluate_once(lists, "readable", F.col("records").isNotNull())
-    return marked.selectExpr("* EXCEPT (text, records)", "posexplode_outer(records) AS (place, payload)")
-
-
-def _read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The :func:`_listing` of a folder with each file's ``text``, null for a file without a byte."""
-    scan = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    files = _listing(scan)
-    empty = files.join(_file_sizes(spark, path), "file_path", "left_anti")
-    texts = scan.selectExpr(_FILE_PATH, f"{_TEXT} AS text")
-    return texts.join(files, "file_path").unionByName(empty, allowMissingColumns=True)
-
-
-def _read_fragments(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep=FRAGMENT_END, recursiveFileLookup=True)
+    only_objects = parse_strict("text", "array<struct<transaction_id: string>>", "forall(value, item -> item IS NOT NULL)")
+    judged = evaluate_once(files, "readable", only_objects.eqNullSafe(True))
+    records = "IF(readable, from_json(text, 'array<string>'), NULL)"
+    return judged.selectExpr("* EXCEPT (text)", f"posexplode_outer({records}) AS (place, payload)")
 
 
-def _watch_whole_files(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.options(**limits).text(path, wholetext=True)
+def _named(scan: DataFrame, landing: str, *more: Column) -> DataFrame:
+    """A text scan's rows as ``text``, with their ``file_name`` and their ``block`` of the file."""
+    name = _below(scan.sparkSession, landing, _unquoted(F.col("_metadata.file_path")))
+    block = F.col("_metadata.file_block_start")
+    return scan.select(name.alias("file_name"), block.alias("block"), F.expr(f"{_TEXT} AS text"), *more)
 
 
-def _has_large_files(spark: SparkSession, path: str) -> bool:
-    return not _file_sizes(spark, path).where(f"length > {MAX_WHOLE_FILE_BYTES}").isEmpty()
+def _empty_files(spark: SparkSession, landing: str) -> DataFrame:
+    """The names of the files without a byte, which no scan shows."""
+    paths = [{"path": path} for path in FileSystem(spark, landing).empty_files(landing)]
+    listed = literal_table(spark, paths, {"path": "string"})
+    return listed.select(_below(spark, landing, F.col("path")).alias("file_name"))
 
 
-def _file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """The ``length`` of each file, without opening it. Like any scan, this one skips empty files."""
-    return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).selectExpr(_FILE_PATH, "length")
+def _below(spark: SparkSession, landing: str, path: Column) -> Column:
+    """The part of a path below the landing folder, which ends before a wildcard, a batch's folder or a file."""
+    folders = re.sub(_SCHEME_AND_HOST, "", FileSystem(spark, landing).qualified(landing)).rstrip("/").split("/")
+    depth = len(list(takewhile(lambda folder: not _WILDCARD_OR_BATCH.search(folder), folders)))
+    return F.regexp_replace(path, f"{_SCHEME_AND_HOST}([^/]*/){{0,{depth}}}", "")
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """A table of the files that a scan found, numbered in path order and with the name of their batch."""
-    spark, path = scan.sparkSession, scratch_path(scan.sparkSession, "listing")
-    rows = (
-        json.dumps({"file_id": number, "file_path": file, "source_file": _batch_name(file)})
-        for number, file in enumerate(sorted(scan.inputFiles(), key=unquote), start=1)
-    )
-    FileSystem(spark, path).create_text(path, "\n".join(rows))
-    return spark.read.schema("file_id bigint, file_path string, source_file string").json(path)
+def _batch_name() -> Column:
+    """The ``file_name``, or in a batch's folder, the folders above that and the batch's own name."""
+    in_batch_folder = f"(?s)^(.*/|){BATCH_FOLDER}([^/]*)/[^/]*$"
+    above, batch = (F.regexp_extract("file_name", in_batch_folder, group) for group in (1, 2))
+    name = F.col("file_name")
+    return F.when(name.rlike(in_batch_folder), F.concat(above, _unquoted(batch))).otherwise(name)
 
 
-def _batch_name(path: str) -> str:
-    file = PurePosixPath(unquote(path))
-    folder = file.parent.name
-    return unquote(folder.removeprefix(BATCH_FOLDER)) if folder.startswith(BATCH_FOLDER) else file.name
+def _unquoted(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

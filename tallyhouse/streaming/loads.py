@@ -25,6 +25,7 @@ from tallyhouse.sales import records as sales
 from tallyhouse.sales.watermark import advance_watermark
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
 from tallyhouse.session import run_together
+from tallyhouse.sources.json_files import number_lines
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import branch
 from tallyhouse.streaming.runner import MicroBatch, outranking, start, table_as_stream
@@ -44,7 +45,7 @@ def start_sales_load(feed: DataFrame, store_location: str, interval: str | None
 def _load_sales(batch: MicroBatch) -> None:
     transaction, now = batch.transaction, utc_now()
     transaction.declare(*SALES_TABLES)
-    validated = sales.validate(batch.rows)
+    validated = sales.validate(batch.rows if "record_id" in batch.rows.columns else number_lines(batch.rows, batch.keep))
     is_valid = F.col("reject_reason").isNull()
     validated = batch.keep(validated.withColumn("raw_payload", F.when(~is_valid, F.col("raw_payload"))))
     rejects = quarantine_rows(validated.where(~is_valid), F.lit(batch.run_id), now)
@@ -169,7 +170,7 @@ def stream_customer_load(spark: SparkSession, location: str) -> DataFrame:
     start_customer_load(table_as_stream(spark, location, "customer_files"), store.root).awaitTermination()
     after = store.snapshot()
     sources = last_per_key(after.read("stream_customer_sources"), ["customer_id"], customers.RECORD_KEY)
-    return after.read("customer_master").select(*CUSTOMER).join(sources, "customer_id", "left")
+    return after.read("customer_master").select(*CUSTOMER).join(sources.drop("file_name"), "customer_id", "left")
 
 
 def stream_warehouse_publish(spark: SparkSession, location: str) -> DataFrame:

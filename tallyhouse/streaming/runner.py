@@ -19,6 +19,7 @@ from tallyhouse.operators.rewrite import merge_small_parts
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.session import Keep, workspace
 from tallyhouse.sources.store import ConflictError, Store, Transaction
+from tallyhouse.sources.streams import stream_reader
 from tallyhouse.sources.tables import open_snapshot
 
 # Every micro-batch adds folders to its tables, so a stream merges the small ones after this many.
@@ -37,10 +38,7 @@ class MicroBatch:
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land under ``path`` as a stream of rows of a declared table."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_reader(spark, files_per_batch).schema(ddl(TABLES[table])).parquet(path)
 
 
 def table_as_stream(spark: SparkSession, location: str, table: str) -> DataFrame:

@@ -12,6 +12,7 @@ BROKEN_PAYLOADS = (
     *(None, "", " ", "null", "7", '"text"', "[]", "{}", f"[{_SOUND}]", _SOUND[:-1], _SOUND[:70]),
     *(f"{_SOUND} x", f"{_SOUND},{_SOUND}", f"{_SOUND}{_SOUND}", f"{_SOUND}}}", _SOUND.replace('"', "'")),
     *(f'{_SOUND}],"closed":true}}', _SOUND.replace("Kettle", "Ket\ntle"), _SOUND.replace(": 2,", ": 02,")),
+    f'{_SOUND}],"x":[1',
 )
 ODD_VALUES = {
     "customer_id": (None, "", "\t", " c1\u00a0", "\u3000c2\n", 7, True, "é"),
@@ -42,6 +43,7 @@ _SOUND_LIST = json.dumps([customer("C-whole")])
 UNREADABLE_FILES = (
     *(None, "", "null", "{}", json.dumps(customer()), _SOUND_LIST[:-1], f"{_SOUND_LIST} x", f"[{_SOUND_LIST}]"),
     *(f"{_SOUND_LIST[:-1]}, {item}]" for item in ("null", "1", '"text"', '""', "[]")),
+    f'{_SOUND_LIST}],"x":[1',
 )
 ODD_CUSTOMER_VALUES = {
     "customer_name": (None, "", "  ", " Bo ", "\tBo", "x" * 99 + " y", "🧀" * 120, 5),

@@ -94,6 +94,13 @@ def test_parse_strict_takes_one_whole_value_or_nothing(spark):
     assert set(evaluate(spark, parsed, [*damaged, '{"a": "x"},{"a": "y"}', "", None])) == {None}
 
 
+def test_parse_strict_agrees_with_a_plain_parser_whatever_surrounds_a_record(spark):
+    pieces = ("", " ", "]", "}", "[", "{", ",", "1", '],"x":[1', '],"x":[', ']},"sealed":{"x":[', '{"a":"y"}', '"', "\\")
+    texts = [f'{a}{{"a": "x"}}{b}{c}' for a in pieces for b in pieces for c in pieces]
+    wanted = [isinstance(model.parse_json(text), dict) for text in texts]
+    assert evaluate(spark, parse_strict("x", "struct<a: string>").isNotNull(), texts) == wanted
+
+
 def test_json_type_names_the_type_as_sent(spark):
     types = {'"1"': "string", "1": "number", "1e3": "number", "1.5": "number", "true": "boolean", "null": "null"}
     types |= {"[]": "array", "{}": "object"}

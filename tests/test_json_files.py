@@ -1,19 +1,23 @@
-"""Large JSON array files give the same records as a plain parser, wherever they are split and cut."""
+"""A JSON file gives the records and the verdict of a plain parser, whatever its size and whatever lies beside it."""
 
 import json
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.customers import records
+from tallyhouse.customers.inspection import customer_file_scan
+from tallyhouse.plans.customer_load import load_customers
 from tallyhouse.plans.sales_load import load_sales
 from tallyhouse.session import workspace
-from tallyhouse.sources import json_files, json_pieces
+from tallyhouse.sources import json_files
+from tallyhouse.sources.store import Store
 from tests.support import model
 from tests.support.awkward import ODD_CUSTOMERS, UNREADABLE_FILES
-from tests.support.compare import rows_of
-from tests.support.tables import customer, customer_files, frame, sale
+from tests.support.compare import plan_of, rows_of
+from tests.support.tables import customer, customer_files, frame, sale, write_tables
 
 # Text, made up for the test, that looks like the structure around it.
 DECOYS = ("}", "},{", '"', "\\", '\\"', '"}, {"', "]", "[{", "\\\\", "}}}", "é🧀\n", "\ufeff", "x" * 900)
@@ -28,20 +32,20 @@ def decoy(draw: random.Random, depth: int = 0) -> object:
     return draw.choice(DECOYS) + draw.choice(DECOYS) if kind == "text" else draw.randrange(9)
 
 
-@pytest.fixture(autouse=True)
-def cut_every_file(monkeypatch, large_spark):
-    monkeypatch.setattr(json_files, "MAX_WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(json_pieces, "FRAGMENTS_PER_CHUNK", 3)
-    large_spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    large_spark.conf.set("spark.sql.files.openCostInBytes", "0")
+def land(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text, "utf-8")
+    return str(folder)
 
 
-def test_cut_files_give_their_elements_in_order_and_damaged_ones_fail(large_spark, tmp_path):
+def test_files_give_their_records_in_order_and_all_but_lists_of_objects_fail(large_spark, tmp_path):
     draw = random.Random(0)
-    texts = [json.dumps([decoy(draw) for _ in range(60)], indent=n, ensure_ascii=not n) for n in (None, 2)]
-    short = json.dumps([{"n": {"m": "}"}}, {}, {"n": 2}, 5, {}, {}, {}], separators=",:")
+    texts = [json.dumps([{"n": decoy(draw)} for _ in range(60)], indent=n, ensure_ascii=not n) for n in (None, 2)]
+    short = json.dumps([{"n": {"m": "}"}}, {}, {"n": 2}, {}, {}], separators=",:")
     texts += [short[:length] for length in range(len(short) + 1)]
-    texts += ["[]", " [ {} ]\n", "{}", f'{{"sales":{short}}}', short * 2, f"{short}x", short.replace("},5", "}5")]
+    texts += ["[]", " [ {} ]\n", "{}", f'{{"sales":{short}}}', short * 2, short.replace("},{}", "}{}")]
+    texts += [f"{short}x", f"{short}}}", f'{short}],"x":[1', "[1,2,3]", "[{},null]", '["{}"]', "[[{}]]", '[""]']
     for number, text in enumerate(texts):
         (tmp_path / str(number)).write_text(text, "utf-8-sig" if number == 1 else "utf-8")
 
@@ -52,32 +56,66 @@ def test_cut_files_give_their_elements_in_order_and_damaged_ones_fail(large_spar
     assert len(by_file) == len(texts)
     for number, rows in by_file.items():
         wanted = model.parse_json(texts[number])
-        assert all(row.readable for row in rows) == isinstance(wanted, list), texts[number]
-        if isinstance(wanted, list):
-            payloads = [row.payload for row in rows if row.record_id is not None]
-            for payload, element in zip(payloads, wanted, strict=True):
-                assert (payload if isinstance(element, str) else json.loads(payload)) == element
-
-
-def test_a_cut_file_loads_and_one_whose_pieces_never_end_fails(large_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(json_pieces, "MAX_PIECE_BYTES", 2000)
-    text = json.dumps([sale(f"T{number % 30}", quantity=number + 1) for number in range(50)])
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/a.json").write_text(text)
-    (tmp_path / "landing/b.json").write_text(f"[{text}")
-    sound, damaged = load_sales(large_spark, str(tmp_path / "landing"), str(tmp_path / "store"))
-    assert (sound.rows_inserted, sound.rows_rejected, damaged.status) == (30, 20, "FAILED")
-
-
-def test_cut_customer_files_give_the_records_and_verdicts_of_whole_ones(large_spark, tmp_path):
+        is_sound = isinstance(wanted, list) and all(isinstance(element, dict) for element in wanted)
+        assert {row.readable for row in rows} == {is_sound}, texts[number]
+        assert [json.loads(row.payload) for row in rows if row.record_id is not None] == (wanted if is_sound else [])
+
+
+@pytest.mark.parametrize("note_bytes", [0, 60_000])
+def test_a_sound_file_loads_and_a_damaged_one_beside_it_fails_at_any_size(spark, tmp_path, note_bytes):
+    def landing(folder: str, record) -> str:
+        sound = json.dumps([{"note": "x" * note_bytes} | record(f"K{number}") for number in range(600)])
+        return land(tmp_path / folder, {"a.json": sound, "b.json": json.dumps([record("LOST")]) + "}"})
+
+    store = Store(spark, str(tmp_path / "store"))
+    sound, damaged = load_sales(spark, landing("sales", sale), store.root)
+    assert (sound.rows_inserted, damaged.status, store.read("fact_sales").count()) == (600, "FAILED", 600)
+    load_customers(spark, landing("customers", customer), store.root, store.root)
+    outcomes = rows_of(store.read("customer_file_log"), "file_name", "status", "rows_read")
+    assert outcomes == [("a.json", "SUCCESS", 600), ("b.json", "FAILED", 0)]
+
+
+def test_batches_are_named_by_their_path_below_the_landing_folder(spark, tmp_path):
+    names = ("d1/sales.json", "d2/sales.json", "d2/source_file=a%2Fb/1", "d2/source_file=a%2Fb/2", "d3 +50%/x")
+    root = land(tmp_path / "in box", dict.fromkeys(names, "[{}]") | {"d1/empty": "", "d1/_SUCCESS": ""})
+    wanted = {
+        f"file://{root}/": {"d1/sales.json", "d1/empty", "d2/sales.json", "d2/a/b", "d3 +50%/x"},
+        f"{root}/d*/sales.json": {"d1/sales.json", "d2/sales.json"},
+        f"{root}/d1/sales.json": {"sales.json"},
+        f"{root}/d2/source_file=a%2Fb": {"a/b"},
+    }
+    with workspace(spark, "test") as keep:
+        for path, batches in wanted.items():
+            sales = json_files.read_sales(spark, path, keep)
+            assert {row.source_file for row in sales.collect()} == batches
+            assert "hashpartitioning" not in plan_of(sales)
+
+
+@pytest.mark.parametrize("new_only", [False, True])
+def test_files_with_one_name_in_two_folders_are_two_runs(spark, tmp_path, new_only):
+    store, runs = Store(spark, str(tmp_path / "store")), []
+    for day in (1, 2):
+        landing = land(tmp_path / "landing", {f"d{day}/sales.json": json.dumps([sale(quantity=day)])})
+        if new_only or day == 2:
+            runs += load_sales(spark, landing, store.root, new_only=new_only)
+    assert [(run.source_file, run.rows_updated) for run in runs] == [("d1/sales.json", 0), ("d2/sales.json", 1)]
+    assert rows_of(store.read("fact_sales"), "quantity") == [(2,)]
+
+
+def test_customer_files_give_the_records_and_verdicts_of_their_texts(large_spark, tmp_path):
     three = json.dumps([customer()] * 3)[:-1]
     texts = [json.dumps(ODD_CUSTOMERS, indent=1), "[]", *filter(None, UNREADABLE_FILES), ""]
     texts += [three + ending for ending in ("]", " ]", ",]", ", null]", ", 5, {}]", " {}]", ", {}]")]
-    for number, text in enumerate(texts):
-        (tmp_path / f"{number:03}").write_text(text)
-
-    whole = records.scan(frame(large_spark, "customer_files", customer_files(*texts)), with_raw=True)
-    with workspace(large_spark, "test") as keep:
-        cut = records.scan(json_files.read_customer_files(large_spark, str(tmp_path), keep), with_raw=True)
-        for view in (records.file_outcomes, lambda scanned: scanned.where("source_row_num IS NOT NULL")):
-            assert rows_of(view(cut).drop("file_name")) == rows_of(view(whole).drop("file_name"))
+    rows = customer_files(*texts)
+    landed = json_files.read_customer_files(large_spark, land(tmp_path, {r["file_name"]: r["file_text"] for r in rows}))
+    from_table, from_files = (records.scan(files, with_raw=True) for files in (frame(large_spark, "customer_files", rows), landed))
+    assert rows_of(from_files.drop("file_id")) == rows_of(from_table.drop("file_id"))
+
+
+def test_a_scan_lists_every_unreadable_customer_file(spark, tmp_path):
+    # Text, made up for the test, that closes more brackets than it opens.
+    damaged = json.dumps([customer()]) + '],"x":[1'
+    location = write_tables(tmp_path, customer_files=customer_files([customer()], *[damaged] * 30))
+    assert rows_of(customer_file_scan(spark, location, f"{tmp_path}/report"), "file_id") == [(1,)]
+    failed = spark.read.parquet(f"{tmp_path}/report").where("status = 'FAILED'")
+    assert sorted(row.file_id for row in failed.collect()) == list(range(2, 32))

@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import crosscheck
 from tallyhouse.operators.rewrite import split_by_month
 from tallyhouse.schemas import CUSTOMER, SALE, TABLES
-from tallyhouse.sources.json_files import watch_customer_files, watch_sales_arrays
+from tallyhouse.sources.json_files import watch_customer_files, watch_sales
 from tallyhouse.sources.store import Store
 from tallyhouse.sources.tables import branch, read_tables
 from tallyhouse.streaming import loads, monitors, runner
@@ -69,20 +69,21 @@ def test_json_array_files_stream_in_as_they_land(spark, tmp_path):
     files = {"b+ 1.json": [sale(quantity=3), sale(quantity=4)], "a.json": [sale()], "c.json": [], "d.json": sale()}
     for name, content in files.items():
         (landing / name).write_text(json.dumps(content))
-    loads.start_sales_load(watch_sales_arrays(spark, str(landing), files_per_batch=2), store.root).awaitTermination()
+    loads.start_sales_load(watch_sales(spark, str(landing), files_per_batch=2), store.root).awaitTermination()
     assert rows_of(store.read("fact_sales"), "source_file", "quantity") == [("b+ 1.json", 3)]
     assert store.read("etl_watermark").first().last_transaction_date == fact()["transaction_date"]
     assert rows_of(store.read("rejected_records"), "source_file", "raw_payload") == [("d.json", None)]
 
 
-def test_customer_files_stream_in_by_the_time_they_were_written(spark, tmp_path):
+def test_customer_files_stream_in_by_their_time_and_then_their_path(spark, tmp_path):
     store, landing = Store(spark, str(tmp_path / "store")), tmp_path / "landing"
-    landing.mkdir()
-    for second, (name, region) in enumerate({"b.json": "East", "a.json": "West"}.items(), start=1):
-        (landing / name).write_text(json.dumps([customer(region=region)]))
-        os.utime(landing / name, (second, second))
-    loads.start_customer_load(watch_customer_files(spark, str(landing)), store.root).awaitTermination()
-    assert rows_of(store.read("customer_master"), "region") == [("West",)]
+    for folder, second in {"z": 1, **{f"{number:02}": 2 for number in range(30)}}.items():
+        (landing / folder).mkdir(parents=True)
+        (landing / folder / "members.json").write_text(json.dumps([customer(region=folder)]))
+        os.utime(landing / folder / "members.json", (second, second))
+    files = watch_customer_files(spark, str(landing), files_per_batch=16)
+    loads.start_customer_load(files, store.root).awaitTermination()
+    assert rows_of(store.read("customer_master"), "region") == [("29",)]
 
 
 def test_a_stream_merges_the_folders_of_its_batches(spark, tmp_path, monkeypatch):
