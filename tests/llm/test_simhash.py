@@ -36,7 +36,7 @@ def test_fingerprints_do_not_depend_on_how_a_text_is_cut_into_blocks(monkeypatch
     monkeypatch.setattr(spacing, "BLOCK_BYTES", 4)
     chance = random.Random(0)
     for size in range(120):
-        text = "".join(chance.choices([*" \t\n\x0b\x0c\r\x1c aBÉ", "word", "😀"], k=size))
+        text = "".join(chance.choices([*" \t\n\x0b\x0c\r\x1c\u00a0aBÉ", "word", "😀"], k=size))
         assert simhash(text.encode()) == counted_fingerprint(text)
 
 
