@@ -15,8 +15,8 @@ from tallyhouse.sources.tables import read_table
 
 TEST_DAYS = 28
 BASELINE_DAYS = 56
-# A region's days are capped at this quantile for learning, so that a freak day sets no pattern.
-_CAP_QUANTILE = 0.98
+# The penalty weighs as much as this many days, so it flattens the terms that a short history cannot support.
+_PENALTY_DAYS = 7
 # Days count half as much toward a region's level for each half-life that they lie back.
 _LEVEL_HALF_LIFE_DAYS = 42
 
@@ -53,14 +53,11 @@ def daily_series(facts: DataFrame) -> DataFrame:
 
 def forecast_daily_sales(facts: DataFrame) -> DataFrame:
     """Per region and test day: actual sales, the same-weekday mean as a baseline, and the forecast."""
-    cap = f"percentile(IF(day < 0, sales, NULL), {_CAP_QUANTILE}) OVER (PARTITION BY region)"
-    series = daily_series(facts).selectExpr("*", f"IF(day < 0, greatest(least(sales, {cap}), 0), NULL) AS learned_from")
-    series = materialize(series, "daily_series")
-
+    series = materialize(daily_series(facts), "daily_series")
     shaped = series.selectExpr("*", f"exp({_fit_shape(series)}) AS shape")
     weight = f"IF(day < 0, pow(0.5, -day / {_LEVEL_HALF_LIFE_DAYS}), 0)"
     in_region = "OVER (PARTITION BY region)"
-    level = f"sum({weight} * learned_from) {in_region} / sum({weight} * shape) {in_region}"
+    level = f"greatest(sum({weight} * sales) {in_region}, 0) / sum({weight} * shape) {in_region}"
     same_weekday = f"sum(IF(day BETWEEN -{BASELINE_DAYS} AND -1, sales, 0)) OVER (PARTITION BY region, pmod(day, 7))"
     forecast = shaped.selectExpr(
         "region",
@@ -74,14 +71,14 @@ def forecast_daily_sales(facts: DataFrame) -> DataFrame:
 
 
 def _fit_shape(series: DataFrame) -> str:
-    """SQL for the log of the pooled sales of a ``day``, with as many terms as the history can bear."""
-    pooled = series.where("day < 0").groupBy("day").agg(money_total("learned_from").alias("sales"))
+    """SQL for the log of the pooled sales of a ``day``; without any sales there is no shape to learn."""
+    pooled = series.where("day < 0").groupBy("day").agg(F.greatest(money_total("sales"), F.lit(0)).alias("sales"))
     pooled = gather_summary(pooled, series).orderBy("day")
-    days, selling_days, mean = pooled.selectExpr("count(*)", "count_if(sales > 0)", "avg(sales)").first()
-    if selling_days < 4 * 7:
+    days, mean = pooled.selectExpr("count(*)", "avg(sales)").first()
+    if not mean:
         return "0"
-    features = _WEEKDAYS + (_TREND_AND_SEASON if days >= 365 else ())
-    return fit_linear_predictor(pooled, f"sales / {mean}D", features, "poisson", 0.001)
+    features = _WEEKDAYS + _TREND_AND_SEASON
+    return fit_linear_predictor(pooled, f"sales / {mean}D", features, "poisson", _PENALTY_DAYS / days)
 
 
 def daily_sales_forecast(spark: SparkSession, location: str) -> DataFrame:

@@ -85,8 +85,9 @@ def region_loyalty(master: DataFrame) -> DataFrame:
     regions = master.groupBy("region").agg(
         F.expr("count(*) AS customers"), F.expr("sum(loyalty_points) AS total_points")
     )
-    all_points = "sum(CAST(total_points AS decimal(19,0))) OVER ()"
-    return gather_summary(regions, master).withColumn("points_share_pct", percent("total_points", all_points))
+    # Regions are free text, so there may be too many of them for one task.
+    with_total = regions.withColumn("all_points", regions.selectExpr("sum(CAST(total_points AS decimal(19,0)))").scalar())
+    return with_total.withColumn("points_share_pct", percent("total_points", "all_points")).drop("all_points")
 
 
 def product_shares(facts: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:

@@ -14,6 +14,8 @@ _HLL_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # With this many counters, a key's count is off by at most about 0.02% of the rows.
 _TRACKED_KEYS = 10_000
+# The scan's sketches are merged by this many tasks, whose own sketches are all that the last task gets.
+_MERGING_TASKS = 256
 
 
 def active_customers(facts: DataFrame) -> DataFrame:
@@ -52,16 +54,21 @@ def sale_value_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
 def dominant_keys(facts: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The customers and products with at least ``min_share`` of all sales, by a frequent-items sketch."""
     most = int(1 / min_share) + 1
-    sketches = facts.selectExpr(
-        "count(*) AS total_transactions",
-        f"approx_top_k(customer_id, {most}, {_TRACKED_KEYS}) AS customers",
-        f"approx_top_k(product_id, {most}, {_TRACKED_KEYS}) AS products",
+    keys = {"customers": "customer_id", "products": "product_id"}
+    merged = facts.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.count("*").alias("sales"),
+        *(F.expr(f"approx_top_k_accumulate({key}, {_TRACKED_KEYS}) AS {name}") for name, key in keys.items()),
+    )
+    top_keys = "approx_top_k_estimate(approx_top_k_combine({0}, {1}), {2}) AS {0}"
+    # Spark cannot combine zero sketches. Under a constant key, a task without any emits nothing.
+    sketches = merged.groupBy(F.lit(True)).agg(
+        F.sum("sales").alias("total_transactions"), *(F.expr(top_keys.format(name, _TRACKED_KEYS, most)) for name in keys)
     )
     lists = sketches.selectExpr(
         "total_transactions", "stack(2, 'customer', customers, 'product', products) AS (key_type, keys)"
     )
-    keys = lists.selectExpr("key_type", "inline(keys) AS (key_value, transactions)", "total_transactions")
-    return keys.where(f"transactions >= {min_share} * total_transactions")
+    counted = lists.selectExpr("key_type", "inline(keys) AS (key_value, transactions)", "total_transactions")
+    return counted.where(f"transactions >= {min_share} * total_transactions")
 
 
 def approx_active_customers(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.hashing import seeded_choice, seeded_index
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import sample_exactly, with_position, with_shuffled
 from tallyhouse.schemas import REGIONS, STAR_SCHEMA
-from tallyhouse.session import run_together, scratch_path
+from tallyhouse.session import materialize, run_together, scratch_path
 from tallyhouse.sources.tables import read_tables
 
 SEED = 42
@@ -193,7 +193,7 @@ def synthetic_initial_batch(
 ) -> DataFrame:
     """Write and return a first batch for the store's products and customers, by default as large as its facts."""
     facts, products, customers = read_tables(spark, location, *STAR_SCHEMA)
-    batch = initial_batch(products, customers, facts.count() if size is None else size, seed)
+    batch = materialize(initial_batch(products, customers, facts.count() if size is None else size, seed), "batch")
     write_batch(batch, output or scratch_path(spark, "synthetic"), "batch_1")
     return batch
 
@@ -202,6 +202,6 @@ def synthetic_incremental_batch(
     spark: SparkSession, location: str, seed: int = SEED, output: str | None = None
 ) -> DataFrame:
     """Write and return a batch that follows the store's sales."""
-    batch = incremental_batch(*read_tables(spark, location, *STAR_SCHEMA), seed)
+    batch = materialize(incremental_batch(*read_tables(spark, location, *STAR_SCHEMA), seed), "batch")
     write_batch(batch, output or scratch_path(spark, "synthetic"), "batch_2")
     return batch
