@@ -25,7 +25,8 @@ def attribute_changes(master: DataFrame, winners: DataFrame) -> DataFrame:
     values = known.selectExpr(
         "customer_id",
         f"stack({len(CUSTOMER_ATTRIBUTES)}, {attributes}) AS (attribute, old_value, new_value, gap)",
-        *(f"new.{column}" for column in records.RECORD_KEY),
+        "new.file_id",
+        "new.source_row_num",
     )
     return values.where("NOT old_value <=> new_value").selectExpr(
         "* EXCEPT (gap)",
