@@ -66,8 +66,11 @@ def constraint_breaches(facts: DataFrame, products: DataFrame, customers: DataFr
 
 
 def enforce_constraints(store: Snapshot) -> None:
-    """A ``check`` for the sales load that refuses to commit facts which break any rule."""
-    broken = constraint_breaches(*map(store.read, STAR_SCHEMA)).where("violations > 0").collect()
+    """A ``check`` for the sales load that refuses to commit if a fact in the files it has written breaks a rule."""
+    committed = {part.folder for part in store.store.snapshot(store.version).table("fact_sales").parts}
+    written = [part for part in store.table("fact_sales").parts if part.folder not in committed]
+    tables = store.read_parts("fact_sales", written), store.read("dim_product"), store.read("dim_customer")
+    broken = constraint_breaches(*tables).where("violations > 0").collect()
     if broken:
         raise ConstraintError("; ".join(f"{row.violations} facts break the {row.rule} rule" for row in broken))
 

@@ -38,7 +38,9 @@ _FLAGS = {
     "reset": "start from empty tables",
     "new-only": "pass over sales batches whose path in the landing folder has loaded before",
     "json-lines": "sales files hold a record per line, not an array",
-    "check-constraints": "audit all facts before each commit",
+    "check-constraints": "audit the written facts before each commit",
+    "commit-each": "commit each batch by itself instead of all or none",
+    "take-over": "do not wait for the lease of a publish that was killed",
     "fallback-rules": "cut long ids and join dates instead of refusing them",
     "changes-only": "only the facts that changed since the last publish",
     "customer-master": "the customers' details instead of the sales",
@@ -82,6 +84,7 @@ def _load_sales(spark: SparkSession, options: Options) -> None:
         reset=options.reset,
         new_only=options.new_only,
         json_lines=options.json_lines,
+        commit_each=options.commit_each,
         check=enforce_constraints if options.check_constraints else None,
     )
     if any(run.failed for run in runs):
@@ -102,7 +105,10 @@ def _resume_customers(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the store to the reporting warehouse."""
-    (publish_changes if options.changes_only else publish)(spark, options.store, options.warehouse)
+    job = publish_changes if options.changes_only else publish
+    run = job(spark, options.store, options.warehouse, take_over=options.take_over)
+    if run.error_message:
+        raise PartlyFailed(f"Published, but a full publish would refuse the store: {run.error_message}")
 
 
 def _publish_database(spark: SparkSession, options: Options) -> None:
@@ -211,10 +217,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{flag}", action="store_true", help=_FLAGS[flag])
         return command
 
-    add("load-sales", _load_sales, "input", "store", flags=["reset", "new-only", "json-lines", "check-constraints"])
+    load_flags = ["reset", "new-only", "json-lines", "commit-each", "check-constraints"]
+    add("load-sales", _load_sales, "input", "store", flags=load_flags)
     add("load-customers", _load_customers, "input", "store", "warehouse", flags=["fallback-rules"])
     add("resume-customers", _resume_customers, "store", "warehouse")
-    add("publish", _publish, "store", "warehouse", flags=["changes-only"])
+    add("publish", _publish, "store", "warehouse", flags=["changes-only", "take-over"])
     add("publish-database", _publish_database, "store", flags=["customer-master"])
     command = add("daily", _daily, "sales", "store", "warehouse", flags=["new-only", "json-lines"])
     command.add_argument("--customers", metavar="PATH", help="leave out on a day without customer files")

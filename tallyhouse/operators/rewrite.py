@@ -1,14 +1,16 @@
-"""Changes to the large tables of a store, each of which rewrites as few folders as it can."""
+"""Changes to the large tables of a store, each of which rewrites as few files as it can."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
+from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.layout import well_sized
-from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, estimated_bytes, key_budget
+from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, estimated_bytes, is_large, key_budget
+from tallyhouse.session import materialize
 from tallyhouse.sources.store import MONTH_COLUMN, Part, Transaction
 
 # A fact table gets a folder per month from this size on; below it, months would be tiny files.
@@ -16,57 +18,90 @@ MONTH_FOLDERS_FROM_BYTES = 1 << 30
 # Folders of this size are left alone by a compaction.
 FULL_PART_BYTES = 1 << 30
 
+_FACT_KEY = "transaction_id"
+
 
 def merge_facts(transaction: Transaction, table: str, writes: DataFrame) -> tuple[int, int]:
-    """Write new and corrected facts, rewriting only the folders that lose a row; return both counts.
+    """Write new and corrected facts, rewriting only the files that lose a row; return both counts.
 
     ``writes`` holds complete rows, one per ``transaction_id``, and the ``stored_transaction_date``
     of the row each one replaces (null for an insert). It is read several times. Inserts and moved
-    rows are added to their month as a new folder, whatever else that month holds.
+    rows are added to their month as new files, each with a range of ids, whatever else that month holds.
 
     Stored rows stream past a broadcast of the replaced keys, without a shuffle. If these are too
     many, the months take turns, and only a month that has too many by itself is shuffled.
     """
-    key_size = F.octet_length("transaction_id") + BYTES_PER_HASHED_KEY
-    months = writes.groupBy(month_label("stored_transaction_date")).agg(F.count("*"), F.sum(key_size)).collect()
+    key_bytes = F.sum(F.octet_length(_FACT_KEY) + BYTES_PER_HASHED_KEY).alias("key_bytes")
+    months = writes.groupBy(month_label("stored_transaction_date").alias("month")).agg(
+        F.count("*").alias("rows"), key_bytes, F.min(_FACT_KEY).alias("lowest"), F.max(_FACT_KEY).alias("highest")
+    )
+    months = sorted(months.collect(), key=lambda month: month.key_bytes)
     if not months:
         transaction.declare(table)
         return 0, 0
-    key_bytes = {month: size for month, _, size in months if month}
+    losing = [month for month in months if month.month]
+    updated = sum(month.rows for month in losing)
 
     layout = transaction.base.table(table)
     by_month = layout.by_month or _needs_month_folders(transaction.read(table), writes)
     in_month_folders = all(part.month for part in layout.parts)
-    while in_month_folders and sum(key_bytes.values()) > key_budget(writes.sparkSession) >= 0:
-        month = max(key_bytes, key=key_bytes.get)
-        parts, kept = _without_replaced(transaction, table, writes, {month: key_bytes.pop(month)})
-        transaction.replace_parts(table, parts, _with_month(kept), by_month=True)
+    while in_month_folders and sum(month.key_bytes for month in losing) > key_budget(writes.sparkSession) >= 0:
+        parts, kept = _without_replaced(transaction, table, writes, [losing.pop()])
+        transaction.replace_parts(table, parts, _in_key_order(_with_month(kept)), by_month=True)
 
-    parts, kept = _without_replaced(transaction, table, writes, key_bytes)
+    parts, kept = _without_replaced(transaction, table, writes, losing)
     fresh = writes.select(*layout.columns)
-    if by_month:
-        kept = _with_month(kept) if in_month_folders else well_sized(_with_month(kept), MONTH_COLUMN)
-        fresh = well_sized(_with_month(fresh), MONTH_COLUMN)
-    transaction.replace_parts(table, parts, kept.unionByName(fresh), by_month=by_month)
-    return sum(rows for month, rows, _ in months if not month), sum(rows for month, rows, _ in months if month)
+    if not by_month:
+        rows = kept.unionByName(fresh)
+    elif in_month_folders:
+        rows = _in_key_order(_with_month(kept).unionByName(_in_key_ranges(fresh)))
+    else:
+        rows = _in_key_order(_in_key_ranges(kept.unionByName(fresh)))
+    transaction.replace_parts(table, parts, rows, by_month=by_month)
+    return sum(month.rows for month in months) - updated, updated
+
+
+def merge_rows(
+    transaction: Transaction, table: str, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge into a table that its first column keys, and return the whole table with each row's ``action``.
+
+    ``merge`` makes the merged rows of stored and ``incoming`` ones, whose action is 'inserted', 'kept' or a
+    kind of change. Of a large table it sees only the rows that may match, and only files that change are rewritten.
+    """
+    stored = transaction.read(table)
+    if not is_large(stored):
+        return transaction.overwrite(table, merge(stored, incoming), notes=["action"])
+    key = stored.columns[0]
+    changes = materialize(merge(narrow_to(stored, incoming, key), incoming).where("action <> 'kept'"), "changes")
+    replaced = changes.where("action <> 'inserted'").select(key)
+    parts = transaction.base.table(table).parts
+    parts = _files_with(transaction, table, parts, lambda rows: rows.join(replaced, key, "left_semi"))
+    kept = transaction.base.read_parts(table, parts).join(replaced, key, "left_anti")
+    transaction.replace_parts(table, parts, kept.unionByName(changes.select(*stored.columns).orderBy(key)))
+    return transaction.staged().read(table).join(changes.select(key, "action"), key, "left").fillna({"action": "kept"})
+
+
+def _files_with(
+    transaction: Transaction, table: str, parts: Sequence[Part], pick: Callable[[DataFrame], DataFrame]
+) -> list[Part]:
+    return transaction.single_out(table, parts, transaction.base.files_with(table, parts, pick)) if parts else []
 
 
 def _without_replaced(
-    transaction: Transaction, table: str, writes: DataFrame, key_bytes: Mapping[str, int]
+    transaction: Transaction, table: str, writes: DataFrame, months: Sequence[Row]
 ) -> tuple[list[Part], DataFrame]:
-    """The parts that lose a row in some months, and their other rows.
-
-    ``key_bytes`` names these months, each with the size of its replaced keys.
-    """
-    store, key = transaction.base, "transaction_id"
-    replaced = writes.where(month_label("stored_transaction_date").isin(list(key_bytes))).select(key)
-    if sum(key_bytes.values()) <= key_budget(writes.sparkSession):
+    """The parts that lose a row in some months, and their other rows."""
+    store, names = transaction.base, [month.month for month in months]
+    replaced = writes.where(month_label("stored_transaction_date").isin(names)).select(_FACT_KEY)
+    if sum(month.key_bytes for month in months) <= key_budget(writes.sparkSession):
         replaced = F.broadcast(replaced)
-    parts = store.table(table).parts_of(key_bytes)
-    if len(parts) > len({part.month for part in parts}):
-        # Several loads wrote to a month, and a scan of its keys costs far less than rewriting them all.
-        parts = store.parts_with(table, parts, lambda rows: rows.join(replaced, key, "left_semi"))
-    return parts, store.read_parts(table, parts).join(replaced, key, "left_anti")
+    parts = store.table(table).parts_of(names)
+    if parts and is_large(store.read_parts(table, parts)):
+        # A scan of the keys in range costs far less than rewriting files that lose nothing.
+        in_range = F.col(_FACT_KEY).between(min(row.lowest for row in months), max(row.highest for row in months))
+        parts = _files_with(transaction, table, parts, lambda rows: rows.where(in_range).join(replaced, _FACT_KEY, "semi"))
+    return parts, store.read_parts(table, parts).join(replaced, _FACT_KEY, "left_anti")
 
 
 def _needs_month_folders(stored: DataFrame, writes: DataFrame) -> bool:
@@ -77,15 +112,23 @@ def _with_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn(MONTH_COLUMN, month_label("transaction_date"))
 
 
+def _in_key_ranges(facts: DataFrame) -> DataFrame:
+    return _with_month(facts).repartitionByRange(MONTH_COLUMN, _FACT_KEY)
+
+
+def _in_key_order(facts: DataFrame) -> DataFrame:
+    return facts.sortWithinPartitions(MONTH_COLUMN, _FACT_KEY)
+
+
 def split_by_month(transaction: Transaction, table: str) -> None:
     """Rewrite a fact table with one folder per month, which also merges its small files."""
     _rewrite(transaction, table, transaction.base.table(table).parts, by_month=True)
 
 
 def delete_where(transaction: Transaction, table: str, condition: Column) -> None:
-    """Drop the rows for which ``condition`` is true, rewriting only the folders that hold any."""
+    """Drop the rows for which ``condition`` is true, rewriting only the files that hold any."""
     store = transaction.base
-    parts = store.parts_with(table, store.table(table).parts, lambda rows: rows.where(condition))
+    parts = _files_with(transaction, table, store.table(table).parts, lambda rows: rows.where(condition))
     if parts:
         kept = store.read_parts(table, parts).where(~condition.eqNullSafe(True))
         transaction.replace_parts(table, parts, kept)
@@ -96,7 +139,7 @@ def merge_small_parts(transaction: Transaction, table: str) -> None:
     store, small = transaction.base, defaultdict(list)
     for part in store.table(table).parts:
         # Rows put under a label, such as a run that is still going, must stay replaceable.
-        if not part.label and transaction.store.files.size(part.path) < FULL_PART_BYTES:
+        if not part.label and transaction.store.files.size(part.folder) < FULL_PART_BYTES:
             small[part.month].append(part)
     parts = [part for of_month in small.values() if len(of_month) > 1 for part in of_month]
     if parts:
@@ -105,5 +148,5 @@ def merge_small_parts(transaction: Transaction, table: str) -> None:
 
 def _rewrite(transaction: Transaction, table: str, parts: Sequence[Part], *, by_month: bool) -> None:
     rows = transaction.base.read_parts(table, parts)
-    arranged = well_sized(_with_month(rows), MONTH_COLUMN) if by_month else well_sized(rows)
+    arranged = _in_key_order(_in_key_ranges(rows)) if by_month else well_sized(rows)
     transaction.replace_parts(table, parts, arranged, by_month=by_month)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import utc_now
 from tallyhouse.plans.publish import PUBLISH_LOG, PublishRun, UnfitStoreError, inspect_store
+from tallyhouse.plans.runs import new_run_id
 from tallyhouse.schemas import STAR_SCHEMA, TABLES
 from tallyhouse.session import is_local, run_together, scratch_path, workspace
 from tallyhouse.sources.database import Database
@@ -34,7 +35,7 @@ class _Delivery(NamedTuple):
     statement: Callable[[Database, str, str], str]
 
 
-def publish_to_database(store_location: str, database: Database) -> PublishRun:
+def publish_to_database(store_location: str, database: Database, run_id: str | None = None) -> PublishRun:
     """Publish one snapshot of the star schema; the database's tables are created if they are missing.
 
     The run is logged in ``wh_load_run``. If a value does not fit or a key is broken, nothing
@@ -42,12 +43,13 @@ def publish_to_database(store_location: str, database: Database) -> PublishRun:
     """
     store = open_snapshot(database.spark, store_location, *STAR_SCHEMA)
     facts, products, customers = map(store.read, STAR_SCHEMA)
-    run, misfits = inspect_store(store)
+    run, misfits, _ = inspect_store(store)
+    run.run_id = run_id or run.run_id
     with workspace(database.spark, "database-publish") as keep, _logged_run(database, run) as deliveries:
         if misfits:
             raise UnfitStoreError("; ".join(misfits))
         published = database.read("wh_fact_sales", hash_column="row_hash")
-        changes = keep(conform.fact_changes(facts, published, run.run_id, run.started_at))
+        changes = keep(conform.fact_changes(facts, published, run.run_id, run.started_at, keep))
         counts = changes.selectExpr("count_if(action = 'insert')", "count_if(action = 'update')")
         run.sales_inserted, run.sales_updated = counts.first()
         deliveries += [
@@ -86,7 +88,10 @@ def _logged_run(database: Database, run: PublishRun) -> Iterator[list[_Delivery]
 
 
 def _deliver(database: Database, deliveries: list[_Delivery], run: PublishRun) -> None:
-    """Stage the rows, then merge them and log the run's success in one transaction."""
+    """Stage the rows if all their text fits, then merge them and log the run's success in one transaction."""
+    misfits = {misfit for table, rows, _ in deliveries for misfit in relational.overlong_text(table, rows)}
+    if misfits:
+        raise UnfitStoreError("; ".join(sorted(misfits)))
     staging = {f"stage_{uuid.uuid4().hex[:20]}": delivery for delivery in deliveries}
     writes = (partial(database.stage, rows.select(*TABLES[table]), name) for name, (table, rows, _) in staging.items())
     try:
@@ -121,8 +126,8 @@ def configured_database(spark: SparkSession) -> Database:
 
 def warehouse_database_publish(spark: SparkSession, location: str) -> DataFrame:
     """Publish the store to the configured database, and return that run's outcome from the database's log."""
-    database = configured_database(spark)
+    database, run_id = configured_database(spark), new_run_id()
     with suppress(UnfitStoreError):
-        publish_to_database(location, database)
-    latest = database.read("wh_load_run").orderBy("run_id", ascending=False).limit(1)
-    return latest.drop("run_id", "started_at", "finished_at")
+        publish_to_database(location, database, run_id)
+    runs = database.read("wh_load_run")
+    return runs.where(runs["run_id"] == run_id).drop("run_id", "started_at", "finished_at")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators.rewrite import delete_where, merge_small_parts
+from tallyhouse.plans.sales_load import STREAM_BASELINE
 from tallyhouse.reports.rollup import ROLLUP_TABLE, ROLLUP_VERSION, roll_up, sales_figures
 from tallyhouse.schemas import TABLES
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import Snapshot, Store
 from tallyhouse.sources.tables import branch, row_count
-from tallyhouse.streaming.loads import STREAM_BASELINE
 
 # Per audit table: the column that dates a row, and how long rows are kept.
 RETENTION = {

@@ -82,23 +82,26 @@ class RunLog:
         return failed
 
     @contextmanager
-    def transaction(self, store: Store, runs: Sequence[Run], check: CommitCheck | None = None) -> Iterator[Transaction]:
+    def transaction(
+        self, store: Store, runs: Sequence[Run], check: CommitCheck | None = None, *, take_over: bool = False
+    ) -> Iterator[Transaction]:
         """Log ``runs`` as RUNNING, and give the transaction in which they do their work.
 
         The block fills in the runs' counts. Their success is logged by the very commit that shows
         their data. On an error nothing is shown, they are logged as FAILED, and the error is raised.
+        ``take_over`` takes the lease from a run that was killed; should that be alive, it can no longer commit.
         """
         label, opened = runs[0].run_id, [asdict(run) for run in runs]
         try:
             with store.begin() as opening:
-                self._acquire(opening, label)
+                self._acquire(opening, label, take_over)
                 opening.put_rows(self.table, label, opened)
             with store.begin() as work:
                 yield work
                 if check:
                     check(work.staged())
                 if self.lease and not self._is_held_by(store.snapshot(), label):
-                    raise BusyError("This run outlasted its lease, and another one has taken over")
+                    raise BusyError("This run outlasted its lease or was given up, and another one has taken over")
                 self._release(work, label)
                 for run in runs:
                     run.status, run.finished_at = self.success, utc_now()
@@ -116,11 +119,11 @@ class RunLog:
     def _lease_key(self) -> str:
         return f"{self.table}.lease"
 
-    def _acquire(self, transaction: Transaction, holder: str) -> None:
+    def _acquire(self, transaction: Transaction, holder: str, take_over: bool) -> None:
         if not self.lease:
             return
         held = transaction.base.properties.get(self._lease_key)
-        if held and datetime.fromisoformat(held["until"]) > utc_now():
+        if held and not take_over and datetime.fromisoformat(held["until"]) > utc_now():
             raise BusyError(f"Run {held['holder']} is still going; its lease lasts until {held['until']}")
         transaction.set_property(self._lease_key, {"holder": holder, "until": (utc_now() + self.lease).isoformat()})
 

@@ -25,9 +25,14 @@ def versions_in_order() -> Window:
     return Window.partitionBy("transaction_id").orderBy("source_file")
 
 
-def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None) -> DataFrame:
-    """:func:`classify` a raw feed. Of a large fact table, only what the feed may match is shuffled."""
-    accepted = first_in_file(valid_sales(validate(feed)))
+def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str) -> DataFrame:
+    """:func:`classify` the accepted records of a raw feed."""
+    return classify_validated(validate(feed), facts, *stored_columns)
+
+
+def classify_validated(records: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None) -> DataFrame:
+    """:func:`classify` validated records. Of a large fact table, only what they may match is shuffled."""
+    accepted = first_in_file(valid_sales(records))
     if is_large(facts):
         accepted = keep(accepted) if keep else materialize(accepted, "accepted")
         facts = narrow_to(facts, accepted, "transaction_id")

@@ -15,7 +15,9 @@ from tallyhouse.functions.text import canonical_choice, clean_text
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.layout import evaluate_once, spread, well_sized
 from tallyhouse.operators.rules import Rule, all_reasons
+from tallyhouse.operators.sizing import may_broadcast
 from tallyhouse.schemas import REGIONS
+from tallyhouse.session import Keep
 
 # Fields are declared as text so that one of the wrong type cannot spoil the rest of its record.
 _FLAT_KEYS = ("transaction_id", "customer_id", "quantity", "discount", "date", "region")
@@ -60,17 +62,13 @@ def flatten(feed: DataFrame) -> DataFrame:
     ``well_formed`` is false, and all fields are null, unless the payload is one JSON object.
     Other columns of the feed are passed on.
     """
-    return _parse(spread(feed, "record_id"))
-
-
-def _parse(feed: DataFrame) -> DataFrame:
     passed = [column for column in feed.columns if column != "payload"]
     # A product that is no object fails the schema, so records that fail get a second try without it.
     with_null_product = f"struct({', '.join(f'value.{key} AS {key}' for key in _FLAT_KEYS)}, NULL AS product)"
     record = F.coalesce(
         parse_strict("payload", RECORD_SCHEMA), parse_strict("payload", f"struct<{_FLAT_FIELDS}>", with_null_product)
     )
-    nested = evaluate_once(feed, "record", record)
+    nested = evaluate_once(spread(feed, "record_id"), "record", record)
     numbers = {
         "product_price": parse_number("record.product.price"),
         "quantity": parse_number("record.quantity"),
@@ -113,13 +111,9 @@ def validate(feed: DataFrame) -> DataFrame:
     The price is judged after rounding, so that 0.004 is rejected instead of being loaded as 0. A
     discount that was not sent is 0.
     """
-    return _judge(flatten(feed))
-
-
-def _judge(records: DataFrame) -> DataFrame:
     # Adding zero turns a discount of -0 into 0.
     amounts = {"unit_price": cents("product_price"), "discount": F.expr("IF(discount_sent, discount + 0, 0)")}
-    cleaned = standardize(records).withColumns(amounts)
+    cleaned = standardize(flatten(feed)).withColumns(amounts)
     return evaluate_once(cleaned, "reject_reason", all_reasons(RULES))
 
 
@@ -186,18 +180,25 @@ def accepted_sales(feed: DataFrame) -> DataFrame:
     return priced(first_in_file(valid_sales(validate(feed))))
 
 
-def rejected_sales(feed: DataFrame, accepted: DataFrame) -> DataFrame:
-    """All records that are not among ``accepted``, each with its reasons and its payload.
+def screen(feed: DataFrame) -> DataFrame:
+    """:func:`validate` in the form worth storing: only what a load needs, and payloads only on invalid records."""
+    validated = validate(feed).withColumn("raw_payload", F.expr("IF(reject_reason IS NULL, NULL, raw_payload)"))
+    return validated.select(*valid_sales(validated).columns, "discount_sent", "reject_reason", "raw_payload")
+
 
-    Subtracting by record spreads evenly however often one transaction was sent, and only the few
-    rejected payloads are parsed a second time. They come arranged for writing: a small file's
-    rejects lie together, and a large one's are shared out.
+def rejected_sales(feed: DataFrame, screened: DataFrame, keep: Keep) -> DataFrame:
+    """The invalid and the duplicate records of a feed whose :func:`screen` is stored, with reasons and payloads.
+
+    Duplicates are found by their keys alone, and by subtracting, which spreads evenly however often one
+    transaction was sent. Their payloads are picked out during a scan of the feed; only if their stored keys
+    outgrow the session's broadcast limit is the feed shuffled. The rows come arranged for writing: a small
+    file's rejects lie together, and a large one's are shared out.
     """
-    rest = feed.join(accepted.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    stretches = rest.withColumn("stretch", F.expr(f"record_id div {_IDS_PER_STRETCH}"))
-    return _judge(_parse(well_sized(stretches, "source_file", "stretch"))).selectExpr(
-        *RECORD_KEY,
-        "transaction_id",
-        f"coalesce(reject_reason, '{DUPLICATE_REASON}') AS reject_reason",
-        "raw_payload",
-    )
+    valid = valid_sales(screened).select(*RECORD_KEY, "transaction_id")
+    firsts = valid.groupBy("transaction_id", "source_file").agg(F.min("record_id").alias("record_id"))
+    duplicates = keep(valid.join(firsts, RECORD_KEY, "left_anti"))
+    fetched = feed.join(F.broadcast(duplicates) if may_broadcast(duplicates) else duplicates, RECORD_KEY)
+    repeated = fetched.selectExpr(*valid.columns, f"'{DUPLICATE_REASON}' AS reject_reason", "payload AS raw_payload")
+    rejects = screened.where("reject_reason IS NOT NULL").select(*repeated.columns).union(repeated)
+    stretches = rejects.withColumn("stretch", F.expr(f"record_id div {_IDS_PER_STRETCH}"))
+    return well_sized(stretches, "source_file", "stretch").drop("stretch")

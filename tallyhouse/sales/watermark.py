@@ -3,6 +3,7 @@
 The watermark filters nothing. Sales dated at or before it are counted as late, and loaded.
 """
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,13 +29,10 @@ def later(watermark: datetime | None, sale: datetime | None) -> datetime | None:
     return max(filter(None, (watermark, sale)), default=None)
 
 
-def store_watermark(transaction: Transaction, watermark: datetime | None, run_time: datetime) -> None:
-    """Replace the stored watermark, as part of the load that moved it."""
-    row = {"pipeline_name": PIPELINE_NAME, "last_transaction_date": watermark, "last_run_at": run_time}
-    transaction.put_rows("etl_watermark", PIPELINE_NAME, [row])
-
-
-def advance_watermark(transaction: Transaction, sales: DataFrame, run_time: datetime) -> None:
-    """Move the stored watermark up to the latest of some sales."""
-    dates = stored_watermark(transaction.base).union(sales.select("transaction_date"))
-    store_watermark(transaction, dates.selectExpr("max(watermark)").first()[0], run_time)
+def store_watermarks(transaction: Transaction, by_run: Mapping[str, datetime | None], run_time: datetime) -> None:
+    """Add the watermark that each run leaves, in the commit that shows those runs."""
+    rows = [
+        {"pipeline_name": PIPELINE_NAME, "last_transaction_date": mark, "last_run_at": run_time, "load_run_id": run_id}
+        for run_id, mark in by_run.items()
+    ]
+    transaction.put_rows("etl_watermark", PIPELINE_NAME, rows, final=True)

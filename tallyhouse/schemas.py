@@ -83,7 +83,12 @@ TABLES: dict[str, Columns] = {
         "source_file": "string",
         "record_id": "bigint",
     },
-    "etl_watermark": {"pipeline_name": "string", "last_transaction_date": TIME, "last_run_at": TIME},
+    "etl_watermark": {
+        "pipeline_name": "string",
+        "last_transaction_date": TIME,
+        "last_run_at": TIME,
+        "load_run_id": "string",
+    },
     "etl_run_log": {
         **_RUN,
         "source_file": "string",
@@ -93,6 +98,7 @@ TABLES: dict[str, Columns] = {
         "rows_updated": "bigint",
         "rows_skipped": "bigint",
         "rows_late": "bigint",
+        "discounts_defaulted": "bigint",
         "watermark_after": TIME,
         "error_message": "string",
     },
@@ -177,6 +183,14 @@ TABLES: dict[str, Columns] = {
     },
     # Kept by the streaming jobs
     "stream_sale_sources": {"transaction_id": "string", "source_file": "string", "record_id": "bigint"},
+    "stream_product_sources": {
+        "product_id": "string",
+        "source_file": "string",
+        "transaction_date": TIME,
+        "transaction_id": "string",
+        "record_id": "bigint",
+    },
+    "stream_fact_versions": {"transaction_id": "string", "loaded_at": TIME, "updated_at": TIME, "row_hash": "string"},
     "stream_customer_sources": {
         "customer_id": "string",
         "file_id": "bigint",

@@ -5,6 +5,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The file system that holds ``location``: a local disk, HDFS or an object store."""
@@ -29,6 +31,11 @@ class FileSystem:
         """The names in a folder, in order."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def data_files(self, path: str) -> list[str]:
+        """The file at a path, or what a folder holds apart from hidden names."""
+        found = (entry.getPath().toString() for entry in self._fs.listStatus(self._path(path)))
+        return [file for file in found if not file.rpartition("/")[2].startswith(_HIDDEN)]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob pattern, if any does."""
         matches = self._fs.globStatus(self._path(pattern))
@@ -41,7 +48,7 @@ class FileSystem:
             entry = entries.pop()
             if entry.isDirectory():
                 below = (child for child in self._fs.listStatus(entry.getPath()) if child.isDirectory() or not child.getLen())
-                entries += (child for child in below if not child.getPath().getName().startswith(("_", ".")))
+                entries += (child for child in below if not child.getPath().getName().startswith(_HIDDEN))
             elif not entry.getLen():
                 yield entry.getPath().toString()
 

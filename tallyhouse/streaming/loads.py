@@ -5,6 +5,7 @@ arrival or on how the stream is cut into batches. What they must remember lives
 store, in the same commit as the data, so it can grow as large as the data does.
 """
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,79 +18,114 @@ from tallyhouse.functions.dates import time_literal, utc_now
 from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import with_stored
-from tallyhouse.operators.rewrite import merge_facts
+from tallyhouse.operators.rewrite import merge_facts, merge_rows
+from tallyhouse.plans import sales_load
 from tallyhouse.plans.customer_load import log_problems
-from tallyhouse.plans.publish import add_placeholders
-from tallyhouse.plans.sales_load import SALES_TABLES, quarantine_rows, write_customers, write_products
+from tallyhouse.plans.publish import PUBLISH_LOG, PublishRun, add_placeholders
 from tallyhouse.sales import records as sales
-from tallyhouse.sales.watermark import advance_watermark
-from tallyhouse.schemas import CUSTOMER, SALE, TABLES
+from tallyhouse.sales.watermark import later, store_watermarks, stored_watermark
+from tallyhouse.schemas import CUSTOMER, SALE, STAR_SCHEMA, TABLES
 from tallyhouse.session import run_together
 from tallyhouse.sources.json_files import number_lines
-from tallyhouse.sources.store import Snapshot, Store
+from tallyhouse.sources.store import Snapshot, Store, Transaction
 from tallyhouse.sources.tables import branch
 from tallyhouse.streaming.runner import MicroBatch, outranking, start, table_as_stream
 from tallyhouse.warehouse import conform
 
 # The last file wins, and within a file the first record.
 _SALE_RANK = ("source_file", "~record_id")
-# The store property that holds the version at which the sales stream began.
-STREAM_BASELINE = "stream.sales_load.baseline_version"
+# A product follows the latest sale of the last file.
+_PRODUCT_RANK = ("source_file", "transaction_date", "transaction_id", "~record_id")
+_VERSION_RANK = (conform.CHANGE_TIME, "row_hash")
+# A lease would keep a killed stream from resuming. A rival publish fails one of the two commits instead.
+_STREAM_PUBLISH_LOG = replace(PUBLISH_LOG, lease=None)
 
 
 def start_sales_load(feed: DataFrame, store_location: str, interval: str | None = None) -> StreamingQuery:
-    """Validate a ``sales_feed`` stream, quarantine its invalid records and upsert the rest."""
-    return start(feed, Store(feed.sparkSession, store_location), "sales_load", _load_sales, interval=interval)
+    """Validate a ``sales_feed`` stream, quarantine its invalid records and upsert the rest.
 
+    Each micro-batch is a run in ``etl_run_log``, with its reject files. The dimensions follow every valid
+    record that does not repeat a fact from before the stream, since any of them is written if it comes first.
+    """
 
-def _load_sales(batch: MicroBatch) -> None:
-    transaction, now = batch.transaction, utc_now()
-    transaction.declare(*SALES_TABLES)
-    validated = sales.validate(batch.rows if "record_id" in batch.rows.columns else number_lines(batch.rows, batch.keep))
-    is_valid = F.col("reject_reason").isNull()
-    validated = batch.keep(validated.withColumn("raw_payload", F.when(~is_valid, F.col("raw_payload"))))
-    rejects = quarantine_rows(validated.where(~is_valid), F.lit(batch.run_id), now)
+    def new_run(batch_id: int) -> sales_load.SalesRun:
+        return sales_load.SalesRun(source_file=f"stream batch {batch_id}")
 
-    def upsert_winners() -> None:
-        best = last_per_key(sales.valid_sales(validated), ["transaction_id"], _SALE_RANK)
-        winners = outranking(best, transaction.read("stream_sale_sources"), "transaction_id", _SALE_RANK)
-        winners = sales.priced(winners).withColumn("load_run_id", F.lit(batch.run_id))
-        winners = batch.keep(_against_store(winners, batch))
-        written = winners.where("NOT row_hash <=> stored_row_hash")
+    store = Store(feed.sparkSession, store_location)
+    return start(feed, store, "sales_load", _load_sales, interval=interval, run_log=sales_load.SALES_LOG, new_run=new_run)
+
+
+def _load_sales(batch: MicroBatch) -> None:
+    transaction, run, now = batch.transaction, batch.run, utc_now()
+    transaction.declare(*STAR_SCHEMA)
+    feed = batch.rows if "record_id" in batch.rows.columns else number_lines(batch.rows, batch.keep)
+    screened = batch.keep(sales.screen(feed))
+    rejects = sales_load.quarantine_rows(screened.where("reject_reason IS NOT NULL"), F.lit(run.run_id), now)
+    watermark = stored_watermark(transaction.base).first().watermark
+
+    def write_star_schema() -> None:
+        versions = batch.keep(_sale_versions(sales.valid_sales(screened), _baseline(transaction)))
+        news = versions.where("original IS NULL")
         run_together(
-            winners.sparkSession,
-            lambda: transaction.append("stream_sale_sources", winners),
-            lambda: merge_facts(transaction, "fact_sales", _sale_writes(written, now)),
-            lambda: write_products(transaction, written, now),
-            lambda: write_customers(transaction, written, now),
-            lambda: advance_watermark(transaction, winners, now),
+            feed.sparkSession,
+            lambda: _write_winners(batch, versions, watermark, now),
+            lambda: sales_load.write_products(transaction, _leading_products(batch, news), now),
+            lambda: sales_load.write_customers(transaction, news, now),
         )
 
-    run_together(validated.sparkSession, upsert_winners, lambda: transaction.append("rejected_records", rejects))
+    counts = screened.selectExpr(
+        "count(*)", "count(reject_reason)", "count_if(NOT discount_sent)", "max(transaction_date) FILTER (WHERE reject_reason IS NULL)"
+    )
+    (run.rows_extracted, run.rows_rejected, run.discounts_defaulted, latest), *_ = run_together(
+        feed.sparkSession, counts.first, write_star_schema, lambda: sales_load.write_quarantine(transaction, rejects)
+    )
+    run.rows_skipped = run.rows_extracted - run.rows_rejected - run.rows_inserted - run.rows_updated
+    run.watermark_after = later(watermark, latest)
+    store_watermarks(transaction, {run.run_id: run.watermark_after}, now)
 
 
-def _baseline(batch: MicroBatch) -> Snapshot:
-    """The store as it was before the stream's first batch."""
-    transaction = batch.transaction
-    if STREAM_BASELINE not in transaction.base.properties:
-        transaction.set_property(STREAM_BASELINE, transaction.base.version)
+def _baseline(transaction: Transaction) -> Snapshot:
+    """The store as it was before the stream's first batch, or its first since a reset."""
+    version = transaction.base.properties.get(sales_load.STREAM_BASELINE)
+    if version is None:
+        transaction.set_property(sales_load.STREAM_BASELINE, transaction.base.version)
         return transaction.base
-    return transaction.store.snapshot(transaction.base.properties[STREAM_BASELINE])
+    return transaction.store.snapshot(version)
 
 
-def _against_store(winners: DataFrame, batch: MicroBatch) -> DataFrame:
-    """Add the stored fact's hash, date and load time, and the ``original`` fact if the winner repeats it.
+def _sale_versions(valid: DataFrame, baseline: Snapshot) -> DataFrame:
+    """The best record of each version of each sale, with the ``original`` fact if it repeats the baseline's.
 
-    Such a winner must leave the original in place, even if a record that it outranks came first
-    and replaced it.
+    Such a winner must leave the original in place, even if a record that it outranks came first and replaced it.
     """
-    key, baseline = "transaction_id", _baseline(batch)
-    current = narrow_to(batch.transaction.read("fact_sales"), winners, key)
-    matched = with_stored(winners, current, key, ["row_hash", "transaction_date", "loaded_at"])
-    originals = narrow_to(baseline.read("fact_sales"), winners, key)
-    if baseline is batch.transaction.base:
-        originals = originals.limit(0)
-    return matched.join(originals.selectExpr(key, "row_hash", "struct(*) AS original"), [key, "row_hash"], "left")
+    version = ["transaction_id", "row_hash"]
+    originals = narrow_to(baseline.read("fact_sales"), valid, "transaction_id")
+    best = last_per_key(sales.priced(valid), version, _SALE_RANK)
+    return best.join(originals.selectExpr(*version, "struct(*) AS original"), version, "left")
+
+
+def _write_winners(batch: MicroBatch, versions: DataFrame, watermark: datetime | None, now: datetime) -> None:
+    """Write the sales that outrank all earlier records of their id, remember their ranks, and count them."""
+    transaction, run, key = batch.transaction, batch.run, "transaction_id"
+    winners = outranking(last_per_key(versions, [key], _SALE_RANK), transaction.read("stream_sale_sources"), key, _SALE_RANK)
+    current = narrow_to(transaction.read("fact_sales"), versions, key)
+    winners = batch.keep(with_stored(winners, current, key, ["row_hash", "transaction_date", "loaded_at"]))
+    written = winners.where("NOT row_hash <=> stored_row_hash").withColumn("load_run_id", F.lit(run.run_id))
+    late = written.where(F.col("stored_row_hash").isNull() & (F.col("transaction_date") <= time_literal(watermark)))
+    (run.rows_inserted, run.rows_updated), run.rows_late, _ = run_together(
+        winners.sparkSession,
+        lambda: merge_facts(transaction, "fact_sales", _sale_writes(written, now)),
+        late.count,
+        lambda: transaction.append("stream_sale_sources", winners),
+    )
+
+
+def _leading_products(batch: MicroBatch, news: DataFrame) -> DataFrame:
+    """The sales that outrank all earlier ones of their product; their ranks are remembered."""
+    history, best = "stream_product_sources", last_per_key(news.drop("original"), ["product_id"], _PRODUCT_RANK)
+    leading = batch.keep(outranking(best, batch.transaction.read(history), "product_id", _PRODUCT_RANK))
+    batch.transaction.append(history, leading)
+    return leading
 
 
 def _sale_writes(written: DataFrame, now: datetime) -> DataFrame:
@@ -120,30 +156,39 @@ def _load_customers(batch: MicroBatch) -> None:
     def upsert_winners() -> None:
         best = customers.last_records(customers.valid_records(validated))
         winners = outranking(best, transaction.read("stream_customer_sources"), "customer_id", customers.RECORD_KEY)
-        master = customers.merge_master(transaction.read("customer_master"), winners, now)
+        winners = batch.keep(winners)
         run_together(
             winners.sparkSession,
             lambda: transaction.append("stream_customer_sources", winners),
-            lambda: transaction.overwrite("customer_master", master),
+            lambda: merge_rows(transaction, "customer_master", winners, partial(customers.merge_master, run_time=now)),
         )
 
-    problems = partial(log_problems, transaction, validated, customers.STANDARD, batch.run_id, now)
+    problems = partial(log_problems, transaction, validated, customers.STANDARD, batch.run.run_id, now)
     run_together(validated.sparkSession, upsert_winners, problems)
 
 
 def start_publish(facts: DataFrame, warehouse_location: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of store facts into the warehouse; their new customers appear in the same commit."""
-    return start(facts, Store(facts.sparkSession, warehouse_location), "publish", _publish, interval=interval)
+    """Upsert a stream of store facts into the warehouse; their new customers appear in the same commit.
+
+    Of a fact's versions, the one that changed last in the store wins. Each micro-batch is a run in ``wh_load_run``.
+    """
+    warehouse = Store(facts.sparkSession, warehouse_location)
+    return start(
+        facts, warehouse, "publish", _publish, interval=interval, run_log=_STREAM_PUBLISH_LOG, new_run=lambda _: PublishRun()
+    )
 
 
 def _publish(batch: MicroBatch) -> None:
-    transaction, now = batch.transaction, utc_now()
-    latest = last_per_key(batch.rows, ["transaction_id"], [conform.CHANGE_TIME, "row_hash"])
-    published = narrow_to(transaction.read("wh_fact_sales"), batch.rows, "transaction_id")
-    changes = conform.fact_changes(latest, published, batch.run_id, now)
-    run_together(
+    transaction, run, now, key = batch.transaction, batch.run, utc_now(), "transaction_id"
+    latest = last_per_key(batch.rows, [key], _VERSION_RANK)
+    latest = batch.keep(outranking(latest, transaction.read("stream_fact_versions"), key, _VERSION_RANK))
+    published = narrow_to(transaction.read("wh_fact_sales"), latest, key)
+    changes = conform.fact_changes(latest, published, run.run_id, now, batch.keep)
+    (run.sales_inserted, run.sales_updated), run.sales_read, *_ = run_together(
         changes.sparkSession,
         lambda: merge_facts(transaction, "wh_fact_sales", batch.keep(changes)),
+        batch.rows.count,
+        lambda: transaction.append("stream_fact_versions", latest),
         lambda: add_placeholders(transaction, batch.rows.select("customer_id").distinct(), now),
     )
 

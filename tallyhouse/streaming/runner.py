@@ -16,6 +16,7 @@ from tallyhouse.operators.dedup import last_per_key
 from tallyhouse.operators.joins import narrow_to
 from tallyhouse.operators.merge import with_stored
 from tallyhouse.operators.rewrite import merge_small_parts
+from tallyhouse.plans.runs import Run, RunLog
 from tallyhouse.schemas import TABLES, ddl
 from tallyhouse.session import Keep, workspace
 from tallyhouse.sources.store import ConflictError, Store, Transaction
@@ -28,12 +29,12 @@ BATCHES_PER_COMPACTION = 50
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """A slice of a stream, the transaction that takes its writes, and a place for its intermediate tables."""
+    """A slice of a stream, the transaction that takes its writes, a place for its intermediate tables, and its run."""
 
     rows: DataFrame
     transaction: Transaction
     keep: Keep
-    run_id: str
+    run: Run
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -60,20 +61,25 @@ def start(
     *,
     interval: str | None = None,
     output_mode: str = "append",
+    run_log: RunLog | None = None,
+    new_run: Callable[[int], Run] = lambda batch_id: Run(),
 ) -> StreamingQuery:
     """Start ``stream``, or resume it where the one of that ``name`` stopped.
 
     With an ``interval`` such as "1 minute" it keeps running; without, it ends when it has caught up.
+    With a ``run_log``, each micro-batch is logged there as the run that ``new_run`` makes of its number.
     """
     progress = f"stream.{name}.last_batch"
 
     def commit_once(rows: DataFrame, batch_id: int) -> None:
-        with workspace(store.spark, name) as keep, store.begin() as transaction:
-            if batch_id <= transaction.base.properties.get(progress, -1):
-                # Spark saves an aggregation's state only for a batch that was read to its end.
-                rows.write.format("noop").mode("append").save()
-                return
-            apply(MicroBatch(rows, transaction, keep, f"{name}_{batch_id:09d}"))
+        if batch_id <= store.snapshot().properties.get(progress, -1):
+            # Spark saves an aggregation's state only for a batch that was read to its end.
+            rows.write.format("noop").mode("append").save()
+            return
+        run = new_run(batch_id)
+        writing = run_log.transaction(store, [run]) if run_log else store.begin()
+        with workspace(store.spark, name) as keep, writing as transaction:
+            apply(MicroBatch(rows, transaction, keep, run))
             transaction.set_property(progress, batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             _compact_after(transaction)

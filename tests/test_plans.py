@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from tallyhouse.reports import customers, dashboard, patterns, sales
-from tallyhouse.sales import inspection, previews
+from tallyhouse.plans.runs import TRIAL_TIME
+from tallyhouse.reports import customers, dashboard, estimates, patterns, sales
+from tallyhouse.sales import inspection, previews, records
+from tallyhouse.session import materialize, workspace
+from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.warehouse import conform
 from tests.support.compare import plan_of
 
 
@@ -30,6 +34,37 @@ def test_a_payload_is_parsed_in_one_place_and_repeats_are_dropped_before_the_shu
     assert "partial_min_by" in plan
 
 
+def test_the_payloads_of_accepted_records_cross_no_shuffle(spark, sample_location):
+    feed = read_table(spark, sample_location, "sales_feed")
+    with workspace(spark, "test") as keep:
+        screened = keep(records.screen(feed))
+        assert screened.where("reject_reason IS NULL AND raw_payload IS NOT NULL").isEmpty()
+        plan = plan_of(records.rejected_sales(feed, screened, keep), "simple")
+    assert "BroadcastHashJoin" in plan
+    assert re.findall(r"\bExchange .*?(REBALANCE|$)", plan, re.MULTILINE) == ["REBALANCE"]
+
+
+def test_a_large_publish_compares_only_ids_and_hashes_and_then_fetches_what_differs(broadcasting_spark, sample_location):
+    compared = []
+
+    def keep(rows):
+        compared.extend(scanned_columns(plan_of(rows)))
+        return materialize(rows, "test")
+
+    tables = read_tables(broadcasting_spark, sample_location, "fact_sales", "wh_fact_sales")
+    fetching = plan_of(conform.fact_changes(*tables, "run", TRIAL_TIME, keep), "simple")
+    assert compared == [{"transaction_id", "row_hash"}] * 2
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", fetching)) == 2
+
+
+def test_the_sketches_of_dominant_keys_merge_in_two_levels(spark, sample_location):
+    plan = plan_of(estimates.approx_dominant_keys(spark, sample_location), "simple")
+    assert re.findall(r"Exchange|partial_approx_top_k_\w+", plan) == [
+        *("Exchange", "partial_approx_top_k_combine", "partial_approx_top_k_combine"),
+        *("Exchange", "partial_approx_top_k_accumulate", "partial_approx_top_k_accumulate"),
+    ]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -17,10 +17,24 @@ from tallyhouse.plans.database_publish import (
 )
 from tallyhouse.plans.publish import PUBLISH_LOG, PublishRun, UnfitStoreError, publish, publish_changes
 from tallyhouse.plans.runs import BusyError
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Store
+from tallyhouse.warehouse import relational
 from tallyhouse.warehouse.limits import fitness
 from tests.support.compare import rows_of
-from tests.support.tables import buyer, customer, customer_files, fact, feed, frame, member, product, sale, write_tables
+from tests.support.tables import (
+    buyer,
+    customer,
+    customer_files,
+    fact,
+    feed,
+    frame,
+    member,
+    product,
+    published,
+    sale,
+    write_tables,
+)
 
 MONDAY, TUESDAY = datetime(2025, 6, 2), datetime(2025, 6, 3)
 
@@ -89,6 +103,27 @@ def test_a_stalled_publish_loses_its_lease_and_cannot_commit_later(spark, tmp_pa
     assert rows_of(warehouse.read("wh_dim_customer"), "customer_id") == [("C1",), ("C2",)]
 
 
+def test_a_killed_publish_can_be_taken_over_at_once(spark, tmp_path, warehouse):
+    with pytest.raises(BusyError, match="taken over"), PUBLISH_LOG.transaction(warehouse, [PublishRun()]):
+        publish(spark, star(tmp_path / "store", fact()), warehouse.root, take_over=True)
+    assert warehouse.read("wh_fact_sales").count() == 1
+
+
+def test_publishing_changes_reports_text_that_does_not_fit(spark, tmp_path, warehouse):
+    publish_changes(spark, star(tmp_path / "store", fact("T" * 80)), warehouse.root)
+    complaint = "fact_sales.transaction_id is longer than 50 characters"
+    assert rows_of(warehouse.read("wh_load_run"), "status", "error_message") == [("SUCCEEDED", complaint)]
+
+
+def test_text_that_a_database_would_cut_is_named_and_its_tables_refuse_nulls(spark):
+    facts = frame(spark, "wh_fact_sales", [published(fact(), source_file="f" * 261)])
+    members = frame(spark, "wh_dim_customer", [member(region="r" * 51), member("🧀" * 20)])
+    assert relational.overlong_text("wh_fact_sales", facts) == ["wh_fact_sales.source_file is longer than 260 characters"]
+    assert relational.overlong_text("wh_dim_customer", members) == ["wh_dim_customer.region is longer than 50 characters"]
+    definition = relational.table_definition(Database(spark, "jdbc:sqlserver:"), "wh_fact_sales")
+    assert '"quantity" int NOT NULL' in definition and '"updated_at" DATETIME2,' in definition
+
+
 @pytest.mark.parametrize("any_spark", ["small", "large", "broadcasting"], indirect=True)
 def test_publishing_changes_goes_by_the_stored_mark(any_spark, tmp_path, warehouse):
     facts = [fact("T1"), fact("T2") | {"loaded_at": MONDAY}]

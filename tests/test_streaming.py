@@ -4,27 +4,33 @@ import json
 import os
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import crosscheck
+from tallyhouse import catalog, crosscheck
+from tallyhouse.audits.loads import load_run_reconciliation
 from tallyhouse.operators.rewrite import split_by_month
-from tallyhouse.schemas import CUSTOMER, SALE, TABLES
+from tallyhouse.plans.sales_load import load_sales
+from tallyhouse.schemas import CUSTOMER, SALE, STAR_SCHEMA, TABLES
 from tallyhouse.sources.json_files import watch_customer_files, watch_sales
+from tallyhouse.sources.reject_files import read_reject_file
 from tallyhouse.sources.store import Store
+from tallyhouse.sources.streams import BATCH_BYTES_SETTING
 from tallyhouse.sources.tables import branch, read_tables
 from tallyhouse.streaming import loads, monitors, runner
-from tallyhouse.streaming.runner import read_stream, start
+from tallyhouse.streaming.runner import MicroBatch, read_stream, start
 from tests.support import model
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of, tuples_of
-from tests.support.tables import arrow_table, customer, fact, feed, sale, write_tables
+from tests.support.tables import arrow_table, customer, customer_files, fact, feed, frame, sale, write_tables
 
 ROWS = awkward_tables()
 STATEMENTS = crosscheck.statements()
+STREAMED = ("sales_feed", "customer_files", "fact_sales")
 
 
 def land(folder: Path, table: str, rows: list[dict]) -> None:
@@ -132,6 +138,78 @@ def test_the_publish_stream_gives_every_fact_its_customer(spark, tmp_path, awkwa
     assert sorted(rows_of(store.read("wh_dim_customer"), "customer_id")) == buyers
 
 
+def test_either_order_of_arrival_gives_the_same_star_schema(any_spark, tmp_path):
+    old, repeat, new = feed(
+        a=[sale(name="Old", price=10, customer_id="C2", date="2025-01-01")],
+        c=[sale("T0")],
+        b=[sale(name="New", price=20)],
+    )
+    stars = []
+    for order, pieces in enumerate((([old], [new, repeat]), ([new, repeat], [old]))):
+        store = stream_in_pieces(
+            any_spark, tmp_path / str(order), loads.start_sales_load, "sales_feed", pieces, fact_sales=[fact("T0")]
+        )
+        stamps = ("load_run_id", "loaded_at", "updated_at", "created_at")
+        stars.append([rows_of(store.read(table).drop(*stamps)) for table in STAR_SCHEMA])
+    assert stars[0] == stars[1]
+    assert stars[0][1] == [("P1", "New", "Kitchen", 20)]
+
+
+def test_each_micro_batch_is_a_logged_run_with_its_reject_file(spark, tmp_path):
+    rows = feed(a=[sale(), sale(), sale("T2", region="")], b=[sale(quantity=5, discount=None), sale("T3", date="2020-1-1")])
+    store = stream_in_pieces(spark, tmp_path, loads.start_sales_load, "sales_feed", (rows[:3], rows[3:]))
+    first, second = store.read("etl_run_log").orderBy("run_id").collect()
+    counts = ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated", "rows_skipped", "rows_late")
+    assert [[run[count] for count in (*counts, "discounts_defaulted")] for run in (first, second)] == [
+        [3, 1, 1, 0, 1, 0, 0],
+        [2, 0, 1, 1, 0, 1, 1],
+    ]
+    assert rows_of(read_reject_file(spark, store.root, first.run_id), "transaction_id") == [("T2",)]
+    assert {row.load_run_id for row in store.read("fact_sales").collect()} == {second.run_id}
+    assert rows_of(load_run_reconciliation(spark, store.root), "consistent") == [(True,)] * 2
+
+
+def test_a_stream_loads_a_sale_again_after_a_reset(spark, tmp_path):
+    store = stream_in_pieces(spark, tmp_path, loads.start_sales_load, "sales_feed", [feed(a=[sale()])])
+    load_sales(spark, frame(spark, "sales_feed", feed(z=[sale("T2")])), store.root, reset=True)
+    land(tmp_path / "landing", "sales_feed", feed(a=[sale()]))
+    loads.start_sales_load(read_stream(spark, str(tmp_path / "landing"), "sales_feed"), store.root).awaitTermination()
+    assert rows_of(store.read("fact_sales"), "transaction_id") == [("T1",), ("T2",)]
+
+
+def test_an_old_version_of_a_fact_never_overwrites_a_newer_one(spark, tmp_path):
+    newer = fact(quantity=9) | {"updated_at": datetime(2025, 1, 1)}
+    store = stream_in_pieces(spark, tmp_path, loads.start_publish, "fact_sales", ([newer], [fact()]))
+    assert rows_of(store.read("wh_fact_sales"), "quantity") == [(9,)]
+    assert rows_of(store.read("wh_load_run"), "sales_read", "sales_inserted", "sales_updated") == [(1, 0, 0), (1, 1, 0)]
+
+
+def test_a_micro_batch_leaves_the_files_of_other_customers_alone(broadcasting_spark, tmp_path):
+    spark, store = broadcasting_spark, Store(broadcasting_spark, str(tmp_path / "store"))
+    with store.begin() as transaction:
+        members = frame(spark, "customer_master", [member(f"C{number}") for number in range(40)])
+        before = set(transaction.overwrite("customer_master", members.repartition(4)).inputFiles())
+    land(tmp_path / "landing", "customer_files", customer_files([customer("C7", region="West"), customer("NEW")]))
+    files = read_stream(spark, str(tmp_path / "landing"), "customer_files")
+    loads.start_customer_load(files, store.root).awaitTermination()
+    master = store.read("customer_master")
+    assert len(before & set(master.inputFiles())) == 3
+    assert rows_of(master.groupBy("region").count()) == [("North", 40), ("West", 1)]
+
+
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name.startswith("stream_")])
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path, monkeypatch, name):
+    location = write_tables(tmp_path, **{table: rows for table, rows in ROWS.items() if table not in STREAMED})
+    for table in STREAMED:
+        for half in (1, 0):
+            land(tmp_path / f"{table}.parquet", table, ROWS[table][half::2])
+    session, batches = spark.newSession(), []
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    monkeypatch.setattr(runner, "MicroBatch", lambda *fields: batches.append(fields) or MicroBatch(*fields))
+    assert_matches_sql(catalog.queries()[name](session, location), STATEMENTS[name], location)
+    assert len(batches) == 2
+
+
 def test_feed_quality_counts_duplicates_across_batches(spark, tmp_path, awkward_location):
     store = stream_in_pieces(spark, tmp_path, monitors.start_feed_quality, "sales_feed")
     assert_matches_sql(store.read("feed_quality"), STATEMENTS["stream_sales_quality"], awkward_location)
