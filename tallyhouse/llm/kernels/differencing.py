@@ -11,6 +11,26 @@ _EMPTY = (0, -1)
 def largest_differencing(weights: Sequence[int], loads: Sequence[int]) -> np.ndarray:
     """A bin for each weight, such that bins that already hold ``loads`` end up nearly equal.
 
+    A bin that its load or a single weight fills beyond a fair share is set aside first. Its spread would
+    otherwise always be the largest, and leave the other bins to a merely greedy fill.
+    """
+    bins, waiting = np.empty(len(weights), np.int32), sorted(range(len(weights)), key=weights.__getitem__)
+    open_bins, total = sorted(range(len(loads)), key=loads.__getitem__), sum(weights) + sum(loads)
+    while waiting and len(open_bins) > 1:
+        if loads[open_bins[-1]] * len(open_bins) >= total:
+            total -= loads[open_bins.pop()]
+        elif (filled := loads[open_bins[0]] + weights[waiting[-1]]) * len(open_bins) >= total:
+            bins[waiting.pop()] = open_bins.pop(0)
+            total -= filled
+        else:
+            break
+    bins[waiting] = np.take(open_bins, _combine([weights[item] for item in waiting], [loads[n] for n in open_bins]))
+    return bins
+
+
+def _combine(weights: Sequence[int], loads: Sequence[int]) -> np.ndarray:
+    """Each weight's bin by differencing.
+
     The loads are one partial partition, and each weight starts as one of its own. The two partial partitions
     with the largest spread are combined, the fullest subset of one with the emptiest of the other, until one
     is left. A subset is its sum and one of its members, to which the others point.
