@@ -100,7 +100,9 @@ def _without_replaced(
     if parts and is_large(store.read_parts(table, parts)):
         # A scan of the keys in range costs far less than rewriting files that lose nothing.
         in_range = F.col(_FACT_KEY).between(min(row.lowest for row in months), max(row.highest for row in months))
-        parts = _files_with(transaction, table, parts, lambda rows: rows.where(in_range).join(replaced, _FACT_KEY, "semi"))
+        parts = _files_with(
+            transaction, table, parts, lambda rows: rows.where(in_range).join(replaced, _FACT_KEY, "left_semi")
+        )
     return parts, store.read_parts(table, parts).join(replaced, _FACT_KEY, "left_anti")
 
 

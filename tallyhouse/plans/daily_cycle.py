@@ -49,7 +49,9 @@ def run_daily_cycle(
     run_time = run_time or utc_now()
 
     def sales_load() -> list[SalesRun]:
-        return load_sales(spark, sales_source, store_location, new_only=new_only, json_lines=json_lines, run_time=run_time)
+        return load_sales(
+            spark, sales_source, store_location, new_only=new_only, json_lines=json_lines, run_time=run_time
+        )
 
     def customer_load() -> CustomerRun | None:
         if customer_source is None:

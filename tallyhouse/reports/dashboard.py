@@ -86,7 +86,8 @@ def region_loyalty(master: DataFrame) -> DataFrame:
         F.expr("count(*) AS customers"), F.expr("sum(loyalty_points) AS total_points")
     )
     # Regions are free text, so there may be too many of them for one task.
-    with_total = regions.withColumn("all_points", regions.selectExpr("sum(CAST(total_points AS decimal(19,0)))").scalar())
+    all_points = master.selectExpr("sum(CAST(loyalty_points AS decimal(19,0)))").scalar()
+    with_total = regions.withColumn("all_points", all_points)
     return with_total.withColumn("points_share_pct", percent("total_points", "all_points")).drop("all_points")
 
 

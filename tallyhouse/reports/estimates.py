@@ -62,7 +62,8 @@ def dominant_keys(facts: DataFrame, min_share: float = 0.0045) -> DataFrame:
     top_keys = "approx_top_k_estimate(approx_top_k_combine({0}, {1}), {2}) AS {0}"
     # Spark cannot combine zero sketches. Under a constant key, a task without any emits nothing.
     sketches = merged.groupBy(F.lit(True)).agg(
-        F.sum("sales").alias("total_transactions"), *(F.expr(top_keys.format(name, _TRACKED_KEYS, most)) for name in keys)
+        F.sum("sales").alias("total_transactions"),
+        *(F.expr(top_keys.format(name, _TRACKED_KEYS, most)) for name in keys),
     )
     lists = sketches.selectExpr(
         "total_transactions", "stack(2, 'customer', customers, 'product', products) AS (key_type, keys)"

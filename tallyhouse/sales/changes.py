@@ -30,7 +30,9 @@ def classify_feed(feed: DataFrame, facts: DataFrame, *stored_columns: str) -> Da
     return classify_validated(validate(feed), facts, *stored_columns)
 
 
-def classify_validated(records: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None) -> DataFrame:
+def classify_validated(
+    records: DataFrame, facts: DataFrame, *stored_columns: str, keep: Keep | None = None
+) -> DataFrame:
     """:func:`classify` validated records. Of a large fact table, only what they may match is shuffled."""
     accepted = first_in_file(valid_sales(records))
     if is_large(facts):

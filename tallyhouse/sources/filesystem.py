@@ -46,11 +46,12 @@ class FileSystem:
         entries = list(self._fs.globStatus(self._path(pattern)) or ())
         while entries:
             entry = entries.pop()
-            if entry.isDirectory():
-                below = (child for child in self._fs.listStatus(entry.getPath()) if child.isDirectory() or not child.getLen())
-                entries += (child for child in below if not child.getPath().getName().startswith(_HIDDEN))
-            elif not entry.getLen():
-                yield entry.getPath().toString()
+            is_folder = entry.isDirectory()
+            if (is_folder or not entry.getLen()) and not (path := entry.getPath()).getName().startswith(_HIDDEN):
+                if is_folder:
+                    entries += self._fs.listStatus(path)
+                else:
+                    yield path.toString()
 
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""

@@ -93,7 +93,8 @@ def _lines(files: DataFrame) -> DataFrame:
 
 
 def _split_arrays(files: DataFrame) -> DataFrame:
-    only_objects = parse_strict("text", "array<struct<transaction_id: string>>", "forall(value, item -> item IS NOT NULL)")
+    without_nulls = "forall(value, item -> item IS NOT NULL)"
+    only_objects = parse_strict("text", "array<struct<transaction_id: string>>", without_nulls)
     judged = evaluate_once(files, "readable", only_objects.eqNullSafe(True))
     records = "IF(readable, from_json(text, 'array<string>'), NULL)"
     return judged.selectExpr("* EXCEPT (text)", f"posexplode_outer({records}) AS (place, payload)")

@@ -51,8 +51,8 @@ def start_sales_load(feed: DataFrame, store_location: str, interval: str | None
     def new_run(batch_id: int) -> sales_load.SalesRun:
         return sales_load.SalesRun(source_file=f"stream batch {batch_id}")
 
-    store = Store(feed.sparkSession, store_location)
-    return start(feed, store, "sales_load", _load_sales, interval=interval, run_log=sales_load.SALES_LOG, new_run=new_run)
+    store, log = Store(feed.sparkSession, store_location), sales_load.SALES_LOG
+    return start(feed, store, "sales_load", _load_sales, interval=interval, run_log=log, new_run=new_run)
 
 
 def _load_sales(batch: MicroBatch) -> None:
@@ -73,9 +73,8 @@ def _load_sales(batch: MicroBatch) -> None:
             lambda: sales_load.write_customers(transaction, news, now),
         )
 
-    counts = screened.selectExpr(
-        "count(*)", "count(reject_reason)", "count_if(NOT discount_sent)", "max(transaction_date) FILTER (WHERE reject_reason IS NULL)"
-    )
+    latest_valid = "max(transaction_date) FILTER (WHERE reject_reason IS NULL)"
+    counts = screened.selectExpr("count(*)", "count(reject_reason)", "count_if(NOT discount_sent)", latest_valid)
     (run.rows_extracted, run.rows_rejected, run.discounts_defaulted, latest), *_ = run_together(
         feed.sparkSession, counts.first, write_star_schema, lambda: sales_load.write_quarantine(transaction, rejects)
     )
@@ -107,7 +106,8 @@ def _sale_versions(valid: DataFrame, baseline: Snapshot) -> DataFrame:
 def _write_winners(batch: MicroBatch, versions: DataFrame, watermark: datetime | None, now: datetime) -> None:
     """Write the sales that outrank all earlier records of their id, remember their ranks, and count them."""
     transaction, run, key = batch.transaction, batch.run, "transaction_id"
-    winners = outranking(last_per_key(versions, [key], _SALE_RANK), transaction.read("stream_sale_sources"), key, _SALE_RANK)
+    best = last_per_key(versions, [key], _SALE_RANK)
+    winners = outranking(best, transaction.read("stream_sale_sources"), key, _SALE_RANK)
     current = narrow_to(transaction.read("fact_sales"), versions, key)
     winners = batch.keep(with_stored(winners, current, key, ["row_hash", "transaction_date", "loaded_at"]))
     written = winners.where("NOT row_hash <=> stored_row_hash").withColumn("load_run_id", F.lit(run.run_id))
@@ -172,10 +172,8 @@ def start_publish(facts: DataFrame, warehouse_location: str, interval: str | Non
 
     Of a fact's versions, the one that changed last in the store wins. Each micro-batch is a run in ``wh_load_run``.
     """
-    warehouse = Store(facts.sparkSession, warehouse_location)
-    return start(
-        facts, warehouse, "publish", _publish, interval=interval, run_log=_STREAM_PUBLISH_LOG, new_run=lambda _: PublishRun()
-    )
+    warehouse, log = Store(facts.sparkSession, warehouse_location), _STREAM_PUBLISH_LOG
+    return start(facts, warehouse, "publish", _publish, interval=interval, run_log=log, new_run=lambda _: PublishRun())
 
 
 def _publish(batch: MicroBatch) -> None:

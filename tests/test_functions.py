@@ -95,7 +95,7 @@ def test_parse_strict_takes_one_whole_value_or_nothing(spark):
 
 
 def test_parse_strict_agrees_with_a_plain_parser_whatever_surrounds_a_record(spark):
-    pieces = ("", " ", "]", "}", "[", "{", ",", "1", '],"x":[1', '],"x":[', ']},"sealed":{"x":[', '{"a":"y"}', '"', "\\")
+    pieces = ("", *" ]}[{,1", '],"x":[1', '],"x":[', ']},"sealed":{"x":[', '{"a":"y"}', '"', "\\")
     texts = [f'{a}{{"a": "x"}}{b}{c}' for a in pieces for b in pieces for c in pieces]
     wanted = [isinstance(model.parse_json(text), dict) for text in texts]
     assert evaluate(spark, parse_strict("x", "struct<a: string>").isNotNull(), texts) == wanted

@@ -108,7 +108,8 @@ def test_customer_files_give_the_records_and_verdicts_of_their_texts(large_spark
     texts += [three + ending for ending in ("]", " ]", ",]", ", null]", ", 5, {}]", " {}]", ", {}]")]
     rows = customer_files(*texts)
     landed = json_files.read_customer_files(large_spark, land(tmp_path, {r["file_name"]: r["file_text"] for r in rows}))
-    from_table, from_files = (records.scan(files, with_raw=True) for files in (frame(large_spark, "customer_files", rows), landed))
+    from_table = records.scan(frame(large_spark, "customer_files", rows), with_raw=True)
+    from_files = records.scan(landed, with_raw=True)
     assert rows_of(from_files.drop("file_id")) == rows_of(from_table.drop("file_id"))
 
 

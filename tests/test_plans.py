@@ -44,7 +44,7 @@ def test_the_payloads_of_accepted_records_cross_no_shuffle(spark, sample_locatio
     assert re.findall(r"\bExchange .*?(REBALANCE|$)", plan, re.MULTILINE) == ["REBALANCE"]
 
 
-def test_a_large_publish_compares_only_ids_and_hashes_and_then_fetches_what_differs(broadcasting_spark, sample_location):
+def test_a_large_publish_compares_ids_and_hashes_and_fetches_what_differs(broadcasting_spark, sample_location):
     compared = []
 
     def keep(rows):

@@ -118,8 +118,10 @@ def test_publishing_changes_reports_text_that_does_not_fit(spark, tmp_path, ware
 def test_text_that_a_database_would_cut_is_named_and_its_tables_refuse_nulls(spark):
     facts = frame(spark, "wh_fact_sales", [published(fact(), source_file="f" * 261)])
     members = frame(spark, "wh_dim_customer", [member(region="r" * 51), member("🧀" * 20)])
-    assert relational.overlong_text("wh_fact_sales", facts) == ["wh_fact_sales.source_file is longer than 260 characters"]
-    assert relational.overlong_text("wh_dim_customer", members) == ["wh_dim_customer.region is longer than 50 characters"]
+    assert relational.overlong_text("wh_fact_sales", facts) + relational.overlong_text("wh_dim_customer", members) == [
+        "wh_fact_sales.source_file is longer than 260 characters",
+        "wh_dim_customer.region is longer than 50 characters",
+    ]
     definition = relational.table_definition(Database(spark, "jdbc:sqlserver:"), "wh_fact_sales")
     assert '"quantity" int NOT NULL' in definition and '"updated_at" DATETIME2,' in definition
 

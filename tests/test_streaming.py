@@ -26,7 +26,7 @@ from tallyhouse.streaming.runner import MicroBatch, read_stream, start
 from tests.support import model
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of, tuples_of
-from tests.support.tables import arrow_table, customer, customer_files, fact, feed, frame, sale, write_tables
+from tests.support.tables import arrow_table, customer, customer_files, fact, feed, frame, member, sale, write_tables
 
 ROWS = awkward_tables()
 STATEMENTS = crosscheck.statements()
@@ -156,7 +156,8 @@ def test_either_order_of_arrival_gives_the_same_star_schema(any_spark, tmp_path)
 
 
 def test_each_micro_batch_is_a_logged_run_with_its_reject_file(spark, tmp_path):
-    rows = feed(a=[sale(), sale(), sale("T2", region="")], b=[sale(quantity=5, discount=None), sale("T3", date="2020-1-1")])
+    invalid, late = sale("T2", region=""), sale("T3", date="2020-1-1")
+    rows = feed(a=[sale(), sale(), invalid], b=[sale(quantity=5, discount=None), late])
     store = stream_in_pieces(spark, tmp_path, loads.start_sales_load, "sales_feed", (rows[:3], rows[3:]))
     first, second = store.read("etl_run_log").orderBy("run_id").collect()
     counts = ("rows_extracted", "rows_rejected", "rows_inserted", "rows_updated", "rows_skipped", "rows_late")

@@ -53,7 +53,8 @@ def run(run_id: str, source_file: str | None, status: str, second: int = 0, **mo
 
 
 def reject(key: str | None, reasons: str, second: int = 0, run_id: str | None = None) -> dict:
-    return {"transaction_id": key, "reject_reason": reasons, "rejected_at": NOON + second * SECOND, "load_run_id": run_id}
+    rejected_at = NOON + second * SECOND
+    return {"transaction_id": key, "reject_reason": reasons, "rejected_at": rejected_at, "load_run_id": run_id}
 
 
 def error(customer_id: str, reason: str, run_id: str | None, logged_at: datetime | None = NOON) -> dict:
@@ -110,7 +111,13 @@ EXAMPLES = {
             ]
         },
         "run_id position seconds needs_retry",
-        [("r0", 4, None, True), ("r1", 1, -1, False), ("r2", 2, 1, False), ("r3", 3, None, True), ("r4", 5, None, False)],
+        [
+            ("r0", 4, None, True),
+            ("r1", 1, -1, False),
+            ("r2", 2, 1, False),
+            ("r3", 3, None, True),
+            ("r4", 5, None, False),
+        ],
     ),
     "load_run_reconciliation": Example(
         {
@@ -173,7 +180,7 @@ EXAMPLES = {
     "customer_recurring_errors": Example(
         {
             "customer_errors": [
-                *(error(customer_id, "a", run_id) for customer_id, run_id in (("C1", "r1"), (" C1 ", "r2"), ("C1", None))),
+                *(error(key, "a", run_id) for key, run_id in (("C1", "r1"), (" C1 ", "r2"), ("C1", None))),
                 *(error("c1", "a", run_id) for run_id in ("r1", "r1", None)),
             ],
             "customer_master": [member("c1")],
@@ -197,7 +204,7 @@ EXAMPLES = {
     ),
     "customer_identity_groups": Example(
         {
-            "customer_master": [member(f"C{n}", email=email) for n, email in enumerate(("a@x.y", "b@x.y", None, "", ""))],
+            "customer_master": [member(f"C{n}", email=at) for n, at in enumerate(("a@x.y", "b@x.y", None, "", ""))],
             "customer_staging": [member("C9", email=" A@X.Y"), member("C9", email="b@x.y")],
         },
         "customer_id group_id group_size",
@@ -233,7 +240,8 @@ EXAMPLES = {
             "fact_sales": [],
             "sales_feed": feed(
                 a=[sent("T1", 1)],
-                b=[sent("T1", 2, "2020-1-1"), sent("T2", 1), sent("T3", 1, "2024-3-4 23:59:59"), sent("T4", 1, "2024-3-6")],
+                b=[sent("T1", 2, "2020-1-1"), sent("T2", 1), sent("T3", 1, "2024-3-4 23:59:59")],
+                c=[sent("T4", 1, "2024-3-5 0:0:1")],
             ),
         },
         "transaction_id days_late",
