@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.sizing import BYTES_PER_HASHED_KEY, is_large, key_budget, may_broadcast
@@ -16,6 +16,8 @@ SALTS = 1024
 
 # How many of a key's last characters a filter may ignore, from the finest filter to the smallest.
 _IGNORED_CHARACTERS = (0, 2, 4)
+# A sieve is made of Spark's bitmaps, which have 2^15 bits. With this many bits per key, it lets 3% too many pass.
+_BITMAP_ORDER, _BITS_PER_KEY = 15, 32
 
 
 def lookup(
@@ -63,6 +65,28 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return in_range
 
 
+def sift(rows: DataFrame, key_hash: Column, wanted_hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part wide rows, during their scan, into those whose 64-bit ``key_hash`` may be wanted and those whose is not.
+
+    Only the first need cross the shuffle of a join. The sieve is a broadcast bitmap within the session's budget
+    for keys, so with ever more keys it only lets more rows pass. ``wanted_hashes`` has one column and is read twice.
+    """
+    needed = (wanted_hashes.count() * _BITS_PER_KEY >> _BITMAP_ORDER) + 1
+    bitmaps = min(needed, 8 * key_budget(rows.sparkSession) >> _BITMAP_ORDER)
+    if bitmaps < 1:
+        return rows, rows.limit(0)
+
+    def place(hashed: Column) -> tuple[Column, Column]:
+        return F.pmod(F.shiftright(hashed, _BITMAP_ORDER), bitmaps), F.pmod(hashed, 1 << _BITMAP_ORDER).cast("int")
+
+    places = wanted_hashes.select(*place(wanted_hashes[0])).toDF("_number", "_bit").repartition("_number")
+    sieve = places.groupBy("_number").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    number, bit = place(key_hash)
+    byte = F.conv(F.hex(F.substring(sieve["_bitmap"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    passes = (number == sieve["_number"]) & (F.getbit(byte, bit % 8) == 1)
+    return rows.join(F.broadcast(sieve), passes, "left_semi"), rows.join(F.broadcast(sieve), passes, "left_anti")
+
+
 def _frequent_values(rows: DataFrame, expression: str) -> list[int]:
     """The values of an expression that are hot in a sample of the rows."""
     sample = rows.selectExpr(f"{expression} AS value").sample(HOT_KEY_SAMPLE, seed=0)

@@ -13,6 +13,7 @@ from tallyhouse.functions.json import parse_strict
 from tallyhouse.functions.numbers import cents, fixed_point, parse_number
 from tallyhouse.functions.text import canonical_choice, clean_text
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.joins import sift
 from tallyhouse.operators.layout import evaluate_once, spread, well_sized
 from tallyhouse.operators.rules import Rule, all_reasons
 from tallyhouse.operators.sizing import may_broadcast
@@ -190,14 +191,18 @@ def rejected_sales(feed: DataFrame, screened: DataFrame, keep: Keep) -> DataFram
     """The invalid and the duplicate records of a feed whose :func:`screen` is stored, with reasons and payloads.
 
     Duplicates are found by their keys alone, and by subtracting, which spreads evenly however often one
-    transaction was sent. Their payloads are picked out during a scan of the feed; only if their stored keys
-    outgrow the session's broadcast limit is the feed shuffled. The rows come arranged for writing: a small
+    transaction was sent. Their payloads are picked out during a scan of the feed, by a broadcast of their
+    keys or, beyond the session's limit, by a sieve. The rows come arranged for writing: a small
     file's rejects lie together, and a large one's are shared out.
     """
     valid = valid_sales(screened).select(*RECORD_KEY, "transaction_id")
     firsts = valid.groupBy("transaction_id", "source_file").agg(F.min("record_id").alias("record_id"))
     duplicates = keep(valid.join(firsts, RECORD_KEY, "left_anti"))
-    fetched = feed.join(F.broadcast(duplicates) if may_broadcast(duplicates) else duplicates, RECORD_KEY)
+    if may_broadcast(duplicates):
+        fetched = feed.join(F.broadcast(duplicates), RECORD_KEY)
+    else:
+        suspects, _ = sift(feed, F.xxhash64(*RECORD_KEY), duplicates.select(F.xxhash64(*RECORD_KEY)))
+        fetched = suspects.join(duplicates, RECORD_KEY)
     repeated = fetched.selectExpr(*valid.columns, f"'{DUPLICATE_REASON}' AS reject_reason", "payload AS raw_payload")
     rejects = screened.where("reject_reason IS NOT NULL").select(*repeated.columns).union(repeated)
     stretches = rejects.withColumn("stretch", F.expr(f"record_id div {_IDS_PER_STRETCH}"))

@@ -23,6 +23,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path names a single file."""
+        return self._fs.isFile(self._path(path))
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

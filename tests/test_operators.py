@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import sizing
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedup import first_per_key, last_per_key
-from tallyhouse.operators.joins import lookup, narrow_to
+from tallyhouse.operators.joins import lookup, narrow_to, sift
 from tallyhouse.operators.layout import spread
 from tallyhouse.operators.median import exact_median
 from tallyhouse.operators.merge import upsert
@@ -159,3 +159,12 @@ def test_sample_exactly_is_exact_even_if_its_first_draw_falls_short(spark, claim
     picked = sample_exactly(spark.range(1000), "id", 50, claimed_total, seed=1).collect()
     assert sorted(row.position for row in picked) == list(range(1, 51))
     assert len({row.id for row in picked}) == 50
+
+
+@pytest.mark.parametrize(("threshold", "most_passing"), [("10m", 11_500), ("500b", 22_000), ("-1", 50_000)])
+def test_a_sieve_never_loses_a_wanted_row_and_passes_more_the_smaller_it_must_be(large_spark, threshold, most_passing):
+    large_spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = large_spark.range(50_000)
+    suspects, clear = sift(rows, F.xxhash64("id"), rows.where("id % 5 = 0").select(F.xxhash64("id")))
+    passing, wanted = suspects.selectExpr("count(*)", "count_if(id % 5 = 0)").first()
+    assert wanted == 10_000 and passing <= most_passing and passing + clear.count() == 50_000
