@@ -20,10 +20,11 @@ from tallyhouse.plans.database_publish import URL_SETTING, publish_customers_to_
 from tallyhouse.plans.publish import UnfitStoreError, publish, publish_changes
 from tallyhouse.plans.runs import BusyError
 from tallyhouse.plans.sales_load import load_sales
+from tallyhouse.schemas import TABLES
 from tallyhouse.session import build_session, workspace
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.json_files import read_customer_files, read_sales, watch_customer_files, watch_sales
-from tallyhouse.sources.store import ConflictError
+from tallyhouse.sources.store import ConflictError, Store
 from tallyhouse.sources.tables import combine
 from tallyhouse.streaming.loads import start_customer_load, start_publish, start_sales_load
 from tallyhouse.streaming.runner import read_stream
@@ -162,6 +163,12 @@ def _compact(spark: SparkSession, options: Options) -> None:
     maintenance.compact(spark, options.store, *options.tables)
 
 
+def _upgrade(spark: SparkSession, options: Options) -> None:
+    """Give a store's tables the columns that a newer release has added; no data is rewritten."""
+    for table in sorted(TABLES.keys() & Store(spark, options.store).snapshot().tables):
+        print(table, *maintenance.upgrade_schema(spark, options.store, table))
+
+
 def _obsolete(spark: SparkSession, options: Options) -> None:
     """List the files and folders of a store that only its older versions use."""
     for path in maintenance.obsolete_paths(spark, options.store, options.keep_versions):
@@ -235,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     add("rollup", _rollup, "store")
     add("purge", _purge, "store").add_argument("--as-of", type=datetime.fromisoformat, help="UTC; default: now")
     add("compact", _compact, "store").add_argument("tables", nargs="*", help="default: all")
+    add("upgrade", _upgrade, "store")
     add("obsolete", _obsolete, "store").add_argument("--keep-versions", type=int, default=10)
     command = add("generate", _generate, "output")
     for name, default in {"size": 800, "products": 10, "customers": 150, "seed": batches.SEED}.items():

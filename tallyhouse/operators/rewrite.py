@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -138,10 +139,10 @@ def delete_where(transaction: Transaction, table: str, condition: Column) -> Non
 
 def merge_small_parts(transaction: Transaction, table: str) -> None:
     """Rewrite the small folders that appends have left as one, or one per month. Large ones are not read."""
-    store, small = transaction.base, defaultdict(list)
+    store, small, size_of = transaction.base, defaultdict(list), cache(transaction.store.files.size)
     for part in store.table(table).parts:
         # Rows put under a label, such as a run that is still going, must stay replaceable.
-        if not part.label and transaction.store.files.size(part.folder) < FULL_PART_BYTES:
+        if not part.label and size_of(part.folder) < FULL_PART_BYTES:
             small[part.month].append(part)
     parts = [part for of_month in small.values() if len(of_month) > 1 for part in of_month]
     if parts:

@@ -86,6 +86,11 @@ def obsolete_paths(spark: SparkSession, store_location: str, keep_versions: int)
     pinned = newest.properties.get(STREAM_BASELINE)
     older, in_use = set(), set()
     for version in range(1, newest.version + 1):
-        paths = in_use if version > newest.version - keep_versions or version == pinned else older
-        paths.update(part.path for table in store.snapshot(version).tables.values() for part in table.parts)
-    return sorted(path for path in older - in_use if path.startswith(f"{store.root}/"))
+        parts = in_use if version > newest.version - keep_versions or version == pinned else older
+        parts.update(part for table in store.snapshot(version).tables.values() for part in table.parts)
+
+    used_paths, used_folders, unused = {part.path for part in in_use}, {part.folder for part in in_use}, set()
+    for folder in {part.folder for part in older if part.path.startswith(f"{store.root}/")} - used_paths:
+        # A correction leaves a folder's other files in use.
+        unused.update(store.files.data_files(folder) if folder in used_folders else [folder])
+    return sorted(unused - used_paths)

@@ -105,8 +105,9 @@ def judge_customers(files: list[dict]) -> list[dict]:
     for file in sorted(files, key=lambda file: file["file_id"]):
         records = parse_json(file["file_text"])
         if isinstance(records, list) and all(isinstance(record, dict) for record in records):
+            origin = {"file_id": file["file_id"], "file_name": file["file_name"]}
             for place, sent in enumerate(records, start=1):
-                judged.append({"file_id": file["file_id"], "source_row_num": place, **_clean_customer(sent)})
+                judged.append({**origin, "source_row_num": place, **_clean_customer(sent)})
     return judged
 
 

@@ -50,7 +50,7 @@ def test_the_error_log_has_each_invalid_record_with_its_raw_text(spark, request,
     judged = model.judge_customers(pq.read_table(f"{location}/customer_files.parquet").to_pylist())
     invalid = [record for record in judged if record["error_reason"]]
     for logged, record in zip(sorted(customer_error_log(spark, location).collect()), invalid, strict=True):
-        assert logged[:4] == tuple(record[column] for column in (*RECORD_KEY, "sent_id", "error_reason"))
+        assert logged[:4] == tuple(map(record.get, ("file_id", "source_row_num", "sent_id", "error_reason")))
         if len(json.dumps(record["sent"], separators=",:", ensure_ascii=False)) > RAW_RECORD_LENGTH:
             assert len(logged.raw_record) == RAW_RECORD_LENGTH
         else:
@@ -104,7 +104,9 @@ def test_a_load_that_stopped_after_staging_resumes_without_its_files(spark, stor
         assert rows_of(store.read("customer_master"), "loyalty_points") == [(2,)]
 
 
-def test_a_scan_reports_unreadable_files(spark, awkward_location, caplog):
-    customer_file_scan(spark, awkward_location)
+def test_a_scan_reports_unreadable_files(spark, awkward_location, tmp_path, caplog):
+    report = str(tmp_path / "report")
+    customer_file_scan(spark, awkward_location, report)
     assert f"{len(UNREADABLE_FILES)} customer files" in caplog.text
-    assert "members_2.json" in caplog.text
+    assert report in caplog.text
+    assert ("members_2.json", "FAILED") in rows_of(spark.read.parquet(report), "file_name", "status")
