@@ -54,6 +54,10 @@ RULES = (
 DUPLICATE_REASON = "duplicate transaction_id within file"
 
 RECORD_KEY = ["record_id", "source_file"]
+_CLEANED_FIELDS = (
+    *("transaction_id", "customer_id", "product_id", "product_name", "product_category"),
+    *("quantity", "unit_price", "discount", "transaction_date", "region"),
+)
 _IDS_PER_STRETCH = 4096
 
 
@@ -120,19 +124,8 @@ def validate(feed: DataFrame) -> DataFrame:
 
 def valid_sales(validated: DataFrame) -> DataFrame:
     """The valid records with their final types."""
-    return validated.where("reject_reason IS NULL").selectExpr(
-        *RECORD_KEY,
-        "transaction_id",
-        "customer_id",
-        "product_id",
-        "product_name",
-        "product_category",
-        "bigint(quantity) AS quantity",
-        "unit_price",
-        "discount",
-        "transaction_date",
-        "region",
-    )
+    valid = validated.where("reject_reason IS NULL").select(*RECORD_KEY, *_CLEANED_FIELDS)
+    return valid.withColumn("quantity", F.col("quantity").cast("bigint"))
 
 
 def hashed_fields() -> dict[str, Column | str]:
@@ -184,7 +177,7 @@ def accepted_sales(feed: DataFrame) -> DataFrame:
 def screen(feed: DataFrame) -> DataFrame:
     """:func:`validate` in the form worth storing: only what a load needs, and payloads only on invalid records."""
     validated = validate(feed).withColumn("raw_payload", F.expr("IF(reject_reason IS NULL, NULL, raw_payload)"))
-    return validated.select(*valid_sales(validated).columns, "discount_sent", "reject_reason", "raw_payload")
+    return validated.select(*RECORD_KEY, *_CLEANED_FIELDS, "discount_sent", "reject_reason", "raw_payload")
 
 
 def rejected_sales(feed: DataFrame, screened: DataFrame, keep: Keep) -> DataFrame:
