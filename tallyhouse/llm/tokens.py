@@ -1,6 +1,7 @@
 """Token ids of whole texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, islice
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.kernels.arrays import flat_bytes
 
@@ -18,6 +20,13 @@ CACHED_WORDS = 1 << 20
 
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " One two,  three\nfour\n\n5\tsix\r\nseven\x0b8\x0cnine. "
+# Latin-1 letters with at most one mark after them: nearly all new words of a European text.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_PLAIN_PROBES = [word + mark for word in (*_PLAIN_LETTERS, _PLAIN_LETTERS, "The", "words") for mark in ("", *".,;:!?")]
+_AS_LOWER_BYTES = {
+    ord(letter): ByteLevel(add_prefix_space=False).pre_tokenize_str(letter.lower())[0][0] for letter in _PLAIN_LETTERS
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,16 +38,26 @@ class Encoder:
     """Encodes texts as little-endian ids of the smallest fitting ``id_type``, each text followed by ``end_id``.
 
     If the tokenizer drops white space, a text's ids are those of its words, and each word is encoded only once.
+    If all it does to a plain word is to lower-case it and split off its mark, such words go straight to its model,
+    at a third of the cost. Both traits are established by trying the tokenizer out.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
         self._end = np.array(end_id, self.id_type).tobytes()
         self._word_ids: dict[str, bytes] = {}
         self.drops_white_space = self._encode([_SPACING_PROBE])[0] == b"".join(self._encode(_SPACING_PROBE.split()))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.only_lowers_plain_words = (
+            self.drops_white_space
+            and all(set(content) - set(f"{_PLAIN_LETTERS}.,;:!?") for content in added)
+            and list(map(self._encode_plain, _PLAIN_PROBES)) == self._encode(_PLAIN_PROBES)
+        )
+        self._word_ids.clear()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per text."""
@@ -52,12 +71,31 @@ class Encoder:
         word_lists = pc.ascii_split_whitespace(texts)
         words = word_lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        for unseen in batched([word for word in distinct if word not in self._word_ids], _WORDS_PER_CALL):
-            self._word_ids.update(zip(unseen, self._encode(unseen)))
+        self._remember([word for word in distinct if word not in self._word_ids])
         data, offsets = flat_bytes(pa.array(map(self._word_ids.get, distinct), pa.binary()).take(words.indices))
         text_offsets = offsets[word_lists.offsets.to_numpy()].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(text_offsets), pa.py_buffer(data)])
 
+    def _remember(self, words: Sequence[str]) -> None:
+        others = []
+        for word in words:
+            if ids := self.only_lowers_plain_words and self._encode_plain(word):
+                self._word_ids[word] = ids
+            else:
+                others.append(word)
+        for some in batched(others, _WORDS_PER_CALL):
+            self._word_ids.update(zip(some, self._encode(some)))
+
+    def _encode_plain(self, word: str) -> bytes | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, mark = plain[1].lower(), plain[2]
+        for part in (letters, mark):
+            if part not in self._word_ids:
+                tokens = self._model.tokenize(part if part.isascii() else part.translate(_AS_LOWER_BYTES))
+                self._word_ids[part] = np.array([token.id for token in tokens], self.id_type).tobytes()
+        return self._word_ids[letters] + self._word_ids[mark]
+
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]

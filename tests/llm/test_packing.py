@@ -77,7 +77,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, by_word):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     encoder, chance = tokens.Encoder(tokenizer.to_str(), end_id=1), random.Random(0)
     parts = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003", "e", "\u0301", "ΟΔΟΣ", "İ", "'s", "it", "42", "?!", "😀", "<|endoftext|>"]
-    assert encoder.drops_white_space == by_word
+    parts += [" ", " ", ".", ",", "ÉTÉ", "Größe", "×", "ÿ"]
+    assert encoder.drops_white_space == encoder.only_lowers_plain_words == by_word
     for texts in [[""], *(["".join(chance.choices(parts, k=size)) for size in range(30)] for _ in range(10))]:
         found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
         assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
