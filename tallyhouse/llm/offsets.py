@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def with_offset(rows: DataFrame, name: str, group: str, weight: Column, identity: Sequence[str]) -> DataFrame:
     """Add ``name``: the total ``weight`` of the group's earlier rows, in the order of a hash of ``identity``.
 
-    A group is cut into ranges of that hash, a few per shuffle partition. Each range is added up by one task,
+    A group is cut into ranges of that hash, about a dozen per shuffle partition. Each range is added up by one task,
     and starts at the total of the ranges before it. The result does not depend on the number of ranges.
     ``rows`` are read twice, and ``group`` must not be null.
     """
-    range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
+    range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
     ranged = rows.withColumn("_draw", F.xxhash64(*identity)).withColumn("_range", F.shiftright("_draw", 64 - range_bits))
 
     def before(value: Column, window: Window) -> Column:
