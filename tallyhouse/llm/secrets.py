@@ -21,6 +21,7 @@ from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.kernels.arrays import byte_sizes, slices, split_words
 from tallyhouse.llm.kernels.guess_cost import LONGEST_WORD, SHORTEST_WORD, Guesser
 from tallyhouse.llm.tasks import CHUNK_BYTES, Batches, map_batches, per_text
+from tallyhouse.session import workspace
 
 MIN_GUESS_BITS = 36.0
 PLACEHOLDER = "[REDACTED]"
@@ -116,9 +117,15 @@ def frequent_words(docs: DataFrame, size: int = 30_000, min_count: int = 5) -> l
             yield from totals.filter(pc.utf8_is_alpha(totals["word"])).to_batches()
 
     counts = map_batches(docs.select(whole_text().alias("text")), count, "word string, times long")
-    totals = counts.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word").sum("times")
-    ranked = totals.where(F.col("sum(times)") >= min_count).orderBy(F.desc("sum(times)"), "word")
-    return [row.word for row in ranked.take(size)]
+    totals = counts.where(F.length("word").between(SHORTEST_WORD, LONGEST_WORD)).groupBy("word")
+    with workspace(docs.sparkSession, "words") as keep:
+        known = keep(totals.agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
+        # A histogram says how frequent a word must be, so that not every task sends a whole list of its own.
+        bands = known.groupBy(F.floor(8 * F.log2("times"))).agg(F.min("times").alias("least"), F.count("*").alias("words"))
+        bands = sorted(bands.collect(), reverse=True)
+        enough = (band.least for band, words in zip(bands, accumulate(band.words for band in bands)) if words >= size)
+        ranked = known.where(F.col("times") >= next(enough, 0)).orderBy(F.desc("times"), "word")
+        return [row.word for row in ranked.take(size)]
 
 
 def scan_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
