@@ -1,7 +1,8 @@
 """Near-duplicate vectors: binary codes retrieve candidates, and the original vectors decide.
 
-Equal vectors are collapsed first. Only the codes are shuffled into the Hamming tables; a vector follows only
-to the tiles in which its code has a candidate. Tasks emit counts and spanning edges, never the pairs.
+Equal vectors are collapsed first, and the links inside large tight clusters are counted without comparing.
+Only the codes are shuffled into the Hamming tables; a vector follows only to the tiles in which its code has a
+candidate. Tasks emit counts and spanning edges, never the pairs.
 """
 
 import math
@@ -14,9 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.kernels.arrays import expand
+from tallyhouse.llm.kernels.cliques import Cliques, find_cliques
 from tallyhouse.llm.kernels.quantizer import MAX_KEY_BITS, Quantizer, fit_quantizer, unit_rows
+from tallyhouse.llm.sampling import generous_bound
 from tallyhouse.llm.tasks import Batches, map_batches
-from tallyhouse.llm.tiles import PART_ROWS, TILE_KEYS, Forest, Tile, deal_into_tiles, map_tiles, with_components
+from tallyhouse.llm.tiles import (
+    PART_ROWS,
+    TILE_KEYS,
+    Forest,
+    Tile,
+    crowded_buckets,
+    deal_into_tiles,
+    map_tiles,
+    with_components,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import Keep, materialize, workspace
 
@@ -26,6 +38,7 @@ MIN_COSINE = 0.93
 _ROWS_PER_BUCKET = 128
 _LEAST_KEY_BITS = 8
 _CODES_AT_ONCE = 32
+_VECTORS_AT_ONCE = 1024
 _DIGEST = ("digest", "second_digest")
 
 
@@ -55,11 +68,14 @@ def embedding_groups(
     digests = "xxhash64(label, embedding) AS digest", "xxhash64(1, embedding, label) AS second_digest"
     sound = vectors.select("vec_id", "label", "embedding").where(is_sound)
     with workspace(vectors.sparkSession, "embeddings") as keep:
-        distinct = sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        copies = sound.groupBy("label", "embedding")
+        distinct = copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         scope = "xxhash64(label, size(embedding)) AS scope"
         nodes = keep(distinct.selectExpr("*", *digests, scope, "monotonically_increasing_id() AS node"))
-        quantizer = _fit(nodes, min_cosine, target_recall, sample_size, seed)
-        found = keep(_rerank(_retrieve(nodes, quantizer, keep, part_rows), quantizer, min_cosine))
+        quantizer, cliques = _fit(nodes, min_cosine, target_recall, sample_size, seed)
+        coded = keep(_encode(nodes, quantizer, cliques))
+        listed = _retrieve(coded, quantizer, keep, part_rows).join(nodes.select("node", "embedding"), "node")
+        found = keep(_rerank(listed, quantizer, min_cosine).union(_links_within_cliques(coded, keep)))
         counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         grouped = with_components(nodes.select(*_DIGEST, "node", "first_id", "copies"), found, keep)
         verdicts = grouped.join(counts, "node", "left").selectExpr(
@@ -71,26 +87,45 @@ def embedding_groups(
     return linked.unionByName(unsound).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _fit(nodes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, seed: int) -> Quantizer:
+def _fit(
+    nodes: DataFrame, min_cosine: float, target_recall: float, sample_size: int, seed: int
+) -> tuple[Quantizer, Cliques]:
     scopes = nodes.groupBy("scope").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("length"))
-    most_rows, dimensions = scopes.agg(F.max("rows"), F.max("length")).first()
-    if not most_rows:
-        return Quantizer(np.zeros(1), np.zeros((1, 0)), tables=1, key_bits=0)
-    drawn = nodes.where(F.col("digest") <= (4 * sample_size / nodes.count() - 1) * 2.0**63)
-    sample = pa.array([row.embedding for row in drawn.orderBy(*_DIGEST).select("embedding").take(sample_size)])
+    all_rows, most_rows, dimensions = scopes.agg(F.sum("rows"), F.max("rows"), F.max("length")).first()
+    if not all_rows:
+        return Quantizer(np.zeros(1), np.zeros((1, 0)), tables=1, key_bits=0), Cliques(np.zeros((0, 1)), 1)
+    drawn = nodes.where(F.col("digest") <= generous_bound(sample_size, all_rows)).orderBy(*_DIGEST)
+    sample = _unit_matrix(pa.array([row.embedding for row in drawn.select("embedding").take(sample_size)]), dimensions)
     key_bits = min(max(math.ceil(math.log2(most_rows / _ROWS_PER_BUCKET)), _LEAST_KEY_BITS), MAX_KEY_BITS)
-    return fit_quantizer(_unit_matrix(sample, dimensions), min_cosine, key_bits, target_recall, seed)
+    return fit_quantizer(sample, min_cosine, key_bits, target_recall, seed), find_cliques(sample, min_cosine)
 
 
-def _retrieve(nodes: DataFrame, quantizer: Quantizer, keep: Keep, part_rows: int) -> DataFrame:
-    """Each node, with its vector, once for every tile of the Hamming tables in which it has a candidate."""
-    places = [*TILE_KEYS, "part", "table", "node"]
+def _encode(nodes: DataFrame, quantizer: Quantizer, cliques: Cliques) -> DataFrame:
+    """Each node's ``code``, a key per table, and its ``clique``."""
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            codes = quantizer.encode(_unit_matrix(batch["embedding"], len(quantizer.mean)))
-            code_lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), quantizer.tables).cast(pa.list_(pa.int32()))
-            yield batch.select(["node", "scope"]).append_column("code", code_lists)
+            for first in range(0, len(batch), _VECTORS_AT_ONCE):
+                some = batch[first : first + _VECTORS_AT_ONCE]
+                units = _unit_matrix(some["embedding"], len(quantizer.mean))
+                codes = pa.FixedSizeListArray.from_arrays(quantizer.encode(units).ravel(), quantizer.tables)
+                coded = some.drop_columns("embedding").append_column("code", codes.cast(pa.list_(pa.int32())))
+                yield coded.append_column("clique", pa.array(cliques.assign(units)))
+
+    described = nodes.select("node", "scope", "copies", "embedding")
+    return map_batches(described, encode, "node long, scope long, copies long, code array<int>, clique int")
+
+
+def _links_within_cliques(coded: DataFrame, keep: Keep) -> DataFrame:
+    """For each member of a clique, an edge to its first one, and the rows of all its other members as ``links``."""
+    members, clique = coded.where("clique > 0"), ["scope", "clique"]
+    totals = keep(members.groupBy(*clique).agg(F.min("node").alias("b"), F.sum("copies").alias("rows")))
+    return lookup(members, totals, clique, spread_by="node").selectExpr("node AS a", "b", "rows - copies AS links")
+
+
+def _retrieve(coded: DataFrame, quantizer: Quantizer, keep: Keep, part_rows: int) -> DataFrame:
+    """Each coded node, once for every tile of the Hamming tables in which it has a candidate."""
+    places = [*TILE_KEYS, "part", "table", "node"]
 
     def shortlist(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> Batches:
         has_candidate = np.zeros(len(batch), bool)
@@ -99,11 +134,11 @@ def _retrieve(nodes: DataFrame, quantizer: Quantizer, keep: Keep, part_rows: int
             has_candidate[tile.right[candidates.any(axis=0)]] = True
         yield batch.select(places).filter(has_candidate)
 
-    coded = keep(map_batches(nodes.select("node", "scope", "embedding"), encode, "node long, scope long, code array<int>"))
     keyed = coded.selectExpr("*", "posexplode(code) AS (table, key)")
-    dealt = deal_into_tiles(keyed.selectExpr("xxhash64(scope, table, key) AS bucket", "table", "node", "code"), keep, part_rows)
+    entries = keyed.selectExpr("xxhash64(scope, table, key) AS bucket", "table", "node", "code", "clique")
+    dealt = deal_into_tiles(entries, keep(crowded_buckets(entries, part_rows)))
     listed = map_tiles(dealt, shortlist, "bucket long, low_part int, high_part int, part int, table int, node long")
-    return listed.join(coded, "node").join(nodes.select("node", "embedding", "copies"), "node")
+    return listed.join(coded, "node")
 
 
 def _rerank(listed: DataFrame, quantizer: Quantizer, min_cosine: float) -> DataFrame:
@@ -126,16 +161,22 @@ def _rerank(listed: DataFrame, quantizer: Quantizer, min_cosine: float) -> DataF
     return map_tiles(listed, verify, "a long, b long, links long")
 
 
-def _candidates(batch: pa.RecordBatch, tiles: Iterator[Tile], quantizer: Quantizer) -> Iterator[tuple[Tile, np.ndarray]]:
-    """Each tile's pairs within the Hamming radius. A pair counts only in the first table in which its keys agree."""
+def _candidates(
+    batch: pa.RecordBatch, tiles: Iterator[Tile], quantizer: Quantizer
+) -> Iterator[tuple[Tile, np.ndarray]]:
+    """Each tile's pairs within the Hamming radius, apart from those inside a clique.
+
+    A pair counts only in the first table in which its keys agree, so no link is counted twice.
+    """
     codes = batch["code"].flatten().to_numpy().reshape(len(batch), quantizer.tables)
-    tables = batch["table"].to_numpy()
+    tables, cliques = batch["table"].to_numpy(), batch["clique"].to_numpy()
     for tile in tiles:
         rows = []
         for first in range(0, len(tile.left), _CODES_AT_ONCE):
             left = tile.left[first : first + _CODES_AT_ONCE, None]
             errors = np.bitwise_count(codes[left] ^ codes[tile.right])
-            rows.append((errors.sum(axis=2) <= quantizer.radius) & (errors.argmin(axis=2) == tables[left]))
+            is_open = (cliques[left] == 0) | (cliques[left] != cliques[tile.right])
+            rows.append(is_open & (errors.sum(axis=2) <= quantizer.radius) & (errors.argmin(axis=2) == tables[left]))
         yield tile, np.vstack(rows) & tile.wanted
 
 

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def generous_bound(wanted: int, rows: int) -> float:
+    """A number that the 64-bit hashes of at least ``wanted`` of so many rows, and not many more, all but surely lie under."""
+    return (2 * (wanted + 6 * math.sqrt(wanted) + 20) / rows - 1) * 2.0**63
+
+
 def sample_per_label(rows: DataFrame, size: int) -> tuple[DataFrame, dict]:
     """At most ``size`` distinct rows, an equal allowance for each ``label``, and how many rows each label has in all.
 
@@ -18,8 +23,7 @@ def sample_per_label(rows: DataFrame, size: int) -> tuple[DataFrame, dict]:
     if not counts:
         return rows, counts
     allowance = size // len(counts)
-    generous = allowance + 6 * math.sqrt(allowance) + 20
-    bounds = [(2 * generous / count - 1) * 2.0**63 for count in counts.values()]
+    bounds = [generous_bound(allowance, count) for count in counts.values()]
     drawn = rows.where(F.col("draw") <= F.map_from_arrays(F.lit(list(counts)), F.lit(bounds))[F.col("label")])
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw", *rows.columns))
     return drawn.distinct().withColumn("place", place).where(F.col("place") <= allowance).drop("place"), counts

@@ -16,7 +16,7 @@ from tallyhouse.llm.columns import text_bytes
 from tallyhouse.llm.kernels.golay import fuzzy_keys
 from tallyhouse.llm.kernels.spacing import word_blocks
 from tallyhouse.llm.tasks import Batches, map_batches, per_text
-from tallyhouse.llm.tiles import PART_ROWS, Forest, Tile, deal_into_tiles, map_tiles, with_components
+from tallyhouse.llm.tiles import PART_ROWS, Forest, Tile, crowded_buckets, deal_into_tiles, map_tiles, with_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import materialize, workspace
 
@@ -83,14 +83,29 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, part_
 
     with workspace(prints.sparkSession, "simhash") as keep:
         nodes = keep(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
-        entries = map_batches(nodes.select("node"), add_keys, "bucket long, node long")
-        edges = map_tiles(deal_into_tiles(entries, keep, part_rows), verify, "a long, b long")
+        entries = map_batches(nodes.select("node"), add_keys, "bucket long, node long").withColumn("clique", F.lit(0))
+        crowded = keep(crowded_buckets(entries, part_rows))
+        if max_distance <= 2 and not crowded.isEmpty():
+            entries = _keyed_by_midpoints(entries, crowded)
+        edges = map_tiles(deal_into_tiles(entries, crowded), verify, "a long, b long")
         components = with_components(nodes, edges, keep).selectExpr("node AS fingerprint", "root", "component_id")
         components = materialize(components, "simhash-components")
     linked = lookup(prints, components, "fingerprint", spread_by="doc_id")
     return linked.select(*prints.columns, "root", "component_id")
 
 
+def _keyed_by_midpoints(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Split the crowded buckets into ones of at most 65 fingerprints, so that a dense cluster costs linear time.
+
+    Two fingerprints at most two bits apart are both within one bit of a third, which becomes their bucket.
+    """
+    marked = lookup(entries, crowded, "bucket", spread_by="node")
+    midpoints = "explode(array_append(transform(sequence(0, 63), bit -> node ^ shiftleft(1L, bit)), node))"
+    dense = marked.where("parts IS NOT NULL").select("node", "clique").distinct().selectExpr("*", f"{midpoints} AS midpoint")
+    rekeyed = dense.withColumn("bucket", F.xxhash64("midpoint"))
+    return marked.where("parts IS NULL").select(*entries.columns).union(rekeyed.select(*entries.columns))
+
+
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """Comparing the rows that share a bucket, in tiles of bounded size, and joining the links into groups.
 
 A bucket that outgrows a tile is dealt into parts, and every two parts make a tile of their own. Each pair of
-a bucket's rows thus meets in exactly one tile, and no task holds more than two parts.
+a bucket's rows thus meets in exactly one tile, and no task holds more than two parts. Rows of one clique are known
+to be linked, so the parts of a bucket's largest clique are paired only with the other parts: a huge group of near
+copies costs in proportion to its rows, not to its pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,12 +31,30 @@ class Tile(NamedTuple):
     wanted: np.ndarray
 
 
-def deal_into_tiles(entries: DataFrame, keep: Keep, part_rows: int = PART_ROWS) -> DataFrame:
-    """Repeat each (``bucket``, ``node``) row for every tile it lies in, adding its ``part`` and the tile's two."""
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
-    dealt = lookup(entries, keep(sizes.where("parts > 1")), "bucket", spread_by="node").fillna({"parts": 1})
+def crowded_buckets(entries: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """The buckets that outgrow a part: their largest clique as ``core``, its ``core_parts``, and the rest's ``parts``.
+
+    ``entries`` have a ``bucket``, a ``node`` and a ``clique``, which is 0 for none.
+    """
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("rows")).where(F.col("rows") > part_rows)
+    cliques = entries.where("clique > 0").groupBy("bucket", "clique").count()
+    cores = cliques.groupBy("bucket").agg(F.max(F.struct("count", "clique")).alias("largest"))
+    return sizes.join(cores, "bucket", "left").selectExpr(
+        "bucket",
+        "largest.clique AS core",
+        f"int(ceil(largest.count / {part_rows})) AS core_parts",
+        f"int(greatest(ceil((rows - coalesce(largest.count, 0)) / {part_rows}), 1)) AS parts",
+    )
+
+
+def deal_into_tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Repeat each entry for every tile that it lies in, adding its own ``part`` and the tile's two."""
+    dealt = lookup(entries, crowded, "bucket", spread_by="node").fillna({"parts": 1, "core_parts": 0})
+    draw = "xxhash64(bucket, node)"
     paired = dealt.selectExpr(
-        "*", "int(pmod(xxhash64(bucket, node), parts)) AS part", "explode(sequence(0, parts - 1)) AS partner"
+        "*",
+        f"int(IF(clique = core, parts + pmod({draw}, core_parts), pmod({draw}, parts))) AS part",
+        "explode(sequence(0, IF(clique = core, parts, parts + core_parts) - 1)) AS partner",
     )
     return paired.selectExpr(
         *entries.columns, "part", "least(part, partner) AS low_part", "greatest(part, partner) AS high_part"

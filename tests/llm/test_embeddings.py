@@ -60,7 +60,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
 
 def test_a_hot_cluster_with_copies_and_a_chain_are_counted_exactly(cluster):
     random = np.random.default_rng(1)
-    hot = at_cosine(np.tile(unit_rows(random.normal(size=(1, 32))), (120, 1)), np.full(120, 0.999), random)
+    # The last vector is too far from the centre for the clique, but close to all of its members.
+    closeness = np.array([0.999] * 119 + [0.975])
+    hot = at_cosine(np.tile(unit_rows(random.normal(size=(1, 32))), (120, 1)), closeness, random)
     angles = np.arange(10)[:, None] * 0.2
     chain = np.hstack([np.cos(angles), np.sin(angles), np.zeros((10, 30))])
     vectors = np.vstack([random.normal(size=(150, 32)), hot, hot[:3].repeat(20, axis=0), chain])
