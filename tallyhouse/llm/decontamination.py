@@ -69,8 +69,8 @@ class _Tables:
             firsts = np.searchsorted(self._keys, keys)
             found = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
             hit, number = expand(np.searchsorted(self._keys, keys[found], "right") - firsts[found])
-            pairs = chunk[found[hit] // self._hasher.tables] * len(self._items) + self._windows[firsts[found[hit]] + number]
-            hit_starts, windows = np.divmod(np.unique(pairs), len(self._items))
+            hit_starts, windows = chunk[found[hit] // self._hasher.tables], self._windows[firsts[found[hit]] + number]
+            hit_starts, windows = np.divmod(np.unique(hit_starts * len(self._items) + windows), len(self._items))
             yield from zip(hit_starts.tolist(), self._items[windows].tolist(), self._offsets[windows].tolist())
 
     def _keys_at(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -144,9 +144,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     which the first such match ends. Equal items are reported once, under their lowest id. Null and empty texts and
     items match nothing, so with an empty benchmark every list is empty.
     """
+
+    def note(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.withColumn("leaks", F.concat("leaks", leaks))
+
     unchecked = docs.select("doc_id", "text", F.array().cast(f"array<struct<{_LEAK_FIELDS}>>").alias("leaks"))
-    checked = _for_each_block(unchecked, benchmark, search, lambda rows, new: rows.withColumn("leaks", F.concat("leaks", new)))
-    return checked.select("doc_id", F.sort_array("leaks").alias("leaks"))
+    return _for_each_block(unchecked, benchmark, search, note).select("doc_id", F.sort_array("leaks").alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:

@@ -39,7 +39,7 @@ class RoundRobin:
         self._rounds_to_drain = -(-self.totals * CREDITS_PER_TOKEN // self.quanta)
 
     def cut(self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Pieces:
-        """The pieces of documents that lie in ``queues`` after ``firsts`` tokens. A window lists its queues in order."""
+        """The pieces of documents that follow ``firsts`` tokens in ``queues``. A window holds its queues in order."""
         first_window = self._position(queues, firsts) // self.window
         last_window = self._position(queues, firsts + lengths - 1) // self.window
         documents, steps = expand(last_window - first_window + 1)

@@ -14,7 +14,8 @@ def with_offset(rows: DataFrame, name: str, group: str, weight: Column, identity
     ``rows`` are read twice, and ``group`` must not be null.
     """
     range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
-    ranged = rows.withColumn("_draw", F.xxhash64(*identity)).withColumn("_range", F.shiftright("_draw", 64 - range_bits))
+    drawn = rows.withColumn("_draw", F.xxhash64(*identity))
+    ranged = drawn.withColumn("_range", F.shiftright("_draw", 64 - range_bits))
 
     def before(value: Column, window: Window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value

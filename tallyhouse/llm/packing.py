@@ -46,7 +46,11 @@ def pack_documents(
     """
     definition = Path(tokenizer_path).read_text("utf-8")
     id_type = shared_encoder(definition, end_id).id_type
-    ids = per_text(whole_text(), lambda texts: shared_encoder(definition, end_id).encode(texts), "binary", 4 * CHUNK_BYTES)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return shared_encoder(definition, end_id).encode(texts)
+
+    ids = per_text(whole_text(), encode, "binary", 4 * CHUNK_BYTES)
     encoded = docs.select("doc_id", F.col("source").cast("string"), ids.alias("ids"))
     encoded = encoded.selectExpr("*", f"length(ids) div {id_type.itemsize} AS doc_tokens", "xxhash64(ids) AS ids_hash")
     encoded = materialize(encoded, "tokens")
@@ -96,7 +100,8 @@ def _plan_queues(
     wanted = [targets.get(source.source) for source in sources] + [None]
     free_tokens = sum(tokens for tokens, share in zip(totals, wanted) if not share)
     free_share = max(1 - sum(filter(None, wanted)), 0)
-    shares = [share or free_share * (tokens / free_tokens if free_tokens else 1) for tokens, share in zip(totals, wanted)]
+    by_size = (free_share * (tokens / free_tokens if free_tokens else 1) for tokens in totals)
+    shares = [share or natural for share, natural in zip(wanted, by_size)]
     numbers = (F.when(F.col("source").eqNullSafe(source.source), number) for number, source in enumerate(sources))
     return F.coalesce(*numbers, F.lit(len(sources))), RoundRobin(totals, shares, sequence_tokens)
 

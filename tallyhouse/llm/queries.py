@@ -107,10 +107,12 @@ def warc_revisits(spark: SparkSession, location: str) -> DataFrame:
     records = warc.page_records(read_corpus_table(spark, location, "pages"), datetime.now(UTC))
     warc.write_archives(warc.deduplicate(records), folder)
     headers = warc.read_archives(spark, folder).selectExpr(
-        "page_id", "record_id", "record_type", "date", "payload_digest", "length(payload) AS size", "sha2(payload, 256) AS sha"
+        *("page_id", "record_id", "record_type", "date", "payload_digest"),
+        "bigint(length(payload)) AS payload_bytes",
+        "sha2(payload, 256) AS sha256",
     )
-    return warc.resolve_revisits(materialize(headers, "warc-headers"), ["size", "sha"]).selectExpr(
-        "page_id", "bigint(size) AS payload_bytes", "sha AS payload_digest", "record_type", "original.page_id AS refers_to"
+    return warc.resolve_revisits(materialize(headers, "warc-headers"), ["payload_bytes", "sha256"]).selectExpr(
+        "page_id", "payload_bytes", "sha256 AS payload_digest", "record_type", "original.page_id AS refers_to"
     )
 
 

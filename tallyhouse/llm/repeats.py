@@ -65,8 +65,8 @@ def _key_schema(rows: DataFrame) -> str:
 
 def _merged(ranges: DataFrame) -> DataFrame:
     """Per row, the ascending ``starts`` and ``stops`` of its disjoint ranges of windows, adjoining ones merged."""
-    listed = ranges.groupBy(*_ROW_KEY).agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    return listed.selectExpr(
+    starts, stops = F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    return ranges.groupBy(*_ROW_KEY).agg(starts, stops).selectExpr(
         *_ROW_KEY,
         "sort_array(array_except(starts, stops)) AS starts",
         "sort_array(array_except(stops, starts)) AS stops",

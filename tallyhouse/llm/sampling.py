@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def generous_bound(wanted: int, rows: int) -> float:
-    """A number that the 64-bit hashes of at least ``wanted`` of so many rows, and not many more, all but surely lie under."""
+    """A bound on 64-bit hashes that all but surely lets ``wanted`` of so many rows pass, and not many more."""
     return (2 * (wanted + 6 * math.sqrt(wanted) + 20) / rows - 1) * 2.0**63
 
 

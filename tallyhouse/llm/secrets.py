@@ -121,8 +121,8 @@ def frequent_words(docs: DataFrame, size: int = 30_000, min_count: int = 5) -> l
     with workspace(docs.sparkSession, "words") as keep:
         known = keep(totals.agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
         # A histogram says how frequent a word must be, so that not every task sends a whole list of its own.
-        bands = known.groupBy(F.floor(8 * F.log2("times"))).agg(F.min("times").alias("least"), F.count("*").alias("words"))
-        bands = sorted(bands.collect(), reverse=True)
+        banded = known.groupBy(F.floor(8 * F.log2("times")))
+        bands = sorted(banded.agg(F.min("times").alias("least"), F.count("*").alias("words")).collect(), reverse=True)
         enough = (band.least for band, words in zip(bands, accumulate(band.words for band in bands)) if words >= size)
         ranked = known.where(F.col("times") >= next(enough, 0)).orderBy(F.desc("times"), "word")
         return [row.word for row in ranked.take(size)]

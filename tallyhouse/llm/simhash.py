@@ -58,9 +58,8 @@ def simhash_groups(
         unsigned = [simhash(text, shingle_words) for text in texts.to_pylist()]
         return pa.array(np.array(unsigned, np.uint64).view(np.int64))
 
-    prints = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), per_text(text_bytes(), fingerprint, "long").alias("fingerprint")
-    )
+    fingerprints = per_text(text_bytes(), fingerprint, "long")
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprints.alias("fingerprint"))
     return link_fingerprints(materialize(prints, "fingerprints"), max_distance)
 
 
@@ -101,8 +100,8 @@ def _keyed_by_midpoints(entries: DataFrame, crowded: DataFrame) -> DataFrame:
     """
     marked = lookup(entries, crowded, "bucket", spread_by="node")
     midpoints = "explode(array_append(transform(sequence(0, 63), bit -> node ^ shiftleft(1L, bit)), node))"
-    dense = marked.where("parts IS NOT NULL").select("node", "clique").distinct().selectExpr("*", f"{midpoints} AS midpoint")
-    rekeyed = dense.withColumn("bucket", F.xxhash64("midpoint"))
+    dense = marked.where("parts IS NOT NULL").select("node", "clique").distinct()
+    rekeyed = dense.withColumn("midpoint", F.expr(midpoints)).withColumn("bucket", F.xxhash64("midpoint"))
     return marked.where("parts IS NULL").select(*entries.columns).union(rekeyed.select(*entries.columns))
 
 

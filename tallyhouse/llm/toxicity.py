@@ -76,7 +76,8 @@ class ToxicityModel:
         """
         weights = near.values**_VOTE_POWER
         toxic, cast = (np.bincount(near.rows, votes, rows) for votes in (weights * self.is_toxic[near.terms], weights))
-        share, support = toxic / (cast + _ABSTAINING_WEIGHT), np.log(np.bincount(counts.rows, counts.values, rows).clip(1))
+        share = toxic / (cast + _ABSTAINING_WEIGHT)
+        support = np.log(np.bincount(counts.rows, counts.values, rows).clip(1))
         return np.column_stack([np.ones(rows), share, share * support])
 
 
@@ -95,10 +96,11 @@ def fit_toxicity_model(
     toxic. Scores are calibrated to the share of toxic documents among all labelled ones. Without any label, every
     text scores 0.5.
     """
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("label"))
+    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS label"))
     with workspace(docs.sparkSession, "toxicity") as keep:
         known = keep(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"))
-        drawn, label_counts = sample_per_label(known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")), max_examples)
+        draw = F.xxhash64(F.lit(seed), "doc_id")
+        drawn, label_counts = sample_per_label(known.withColumn("draw", draw), max_examples)
         labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
         one_per_id = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
         examples = keep(one_per_id.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))

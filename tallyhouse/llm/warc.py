@@ -25,7 +25,8 @@ from tallyhouse.sources.filesystem import FileSystem
 MIN_SHARED_BYTES = 100
 RECORD_SCHEMA = pa.schema(
     dict.fromkeys(HEADER_COLUMNS.values(), pa.string())
-    | {"page_id": pa.int64(), "other_headers": pa.list_(pa.string()), "http_headers": pa.binary(), "payload": pa.binary()}
+    | {"page_id": pa.int64(), "other_headers": pa.list_(pa.string())}
+    | {"http_headers": pa.binary(), "payload": pa.binary()}
 )
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -93,7 +94,8 @@ def resolve_revisits(records: DataFrame, carried: Sequence[str] = ("payload",))
     records = records.drop("original")
     revisits = records.where(is_revisit)
     wanted = revisits.select("payload_digest").distinct()
-    responses = records.where("record_type = 'response'").select("payload_digest", "page_id", "date", "record_id", *carried)
+    described = "payload_digest", "page_id", "date", "record_id", *carried
+    responses = records.where("record_type = 'response'").select(*described)
     earliest = first_per_key(responses.join(wanted, "payload_digest", "left_semi"), ["payload_digest"], _ORIGINAL_FIRST)
     originals = earliest.select("payload_digest", F.struct("record_id", "page_id", *carried).alias("original"))
 

@@ -52,7 +52,8 @@ def test_a_walk_repeats_the_symbols_in_order_and_turns_a_shift_into_few_differen
 @pytest.mark.parametrize("words", [5, 14, 39, 59, 150])
 def test_items_with_the_most_edits_allowed_reach_the_target_recall(words):
     chance, items = random.Random(words), [prose((words, number), words) for number in range(300)]
-    texts = [f"{prose(n, n % 40)} {edited(item, words // 5, chance)} {prose(-n, n % 7)}" for n, item in enumerate(items)]
+    passages = (edited(item, words // 5, chance) for item in items)
+    texts = [f"{prose(n, n % 40)} {passage} {prose(-n, n % 7)}" for n, passage in enumerate(passages)]
     leaks = ItemIndex(range(300), items).leaks(pa.array(texts)).to_pylist()
     assert np.mean([number in [leak["item_id"] for leak in found] for number, found in enumerate(leaks)]) >= 0.97
 

@@ -42,7 +42,8 @@ def test_the_long_keys_of_large_tables_keep_their_recall_on_unseen_pairs(dimensi
     random = np.random.default_rng(0)
     sample, unseen = np.split(unit_rows(random.normal(size=(2000, dimensions))), 2)
     quantizer = fit_quantizer(sample, 0.93, key_bits, 0.99, seed=0)
-    errors = np.bitwise_count(quantizer.encode(unseen) ^ quantizer.encode(at_cosine(unseen, np.full(1000, 0.93), random)))
+    partners = at_cosine(unseen, np.full(1000, 0.93), random)
+    errors = np.bitwise_count(quantizer.encode(unseen) ^ quantizer.encode(partners))
     assert quantizer.key_bits == key_bits
     assert np.mean((errors.min(axis=1) == 0) & (errors.sum(axis=1) <= quantizer.radius)) > 0.97
 

@@ -76,8 +76,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, by_word):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
     tokenizer = Tokenizer.from_file(tokens.tokenizer_file(name))
     encoder, chance = tokens.Encoder(tokenizer.to_str(), end_id=1), random.Random(0)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003", "e", "\u0301", "ΟΔΟΣ", "İ", "'s", "it", "42", "?!", "😀", "<|endoftext|>"]
-    parts += [" ", " ", ".", ",", "ÉTÉ", "Größe", "×", "ÿ"]
+    parts = [*" \t\n\r\x0b\x0c\x1c\x85\u00a0\u2003", "e", "\u0301", "ΟΔΟΣ", "İ", "'s", "it", "42", "?!"]
+    parts += ["😀", "<|endoftext|>", " ", " ", ".", ",", "ÉTÉ", "Größe", "×", "ÿ"]
     assert encoder.drops_white_space == encoder.only_lowers_plain_words == by_word
     for texts in [[""], *(["".join(chance.choices(parts, k=size)) for size in range(30)] for _ in range(10))]:
         found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
@@ -135,4 +135,5 @@ def test_the_sample_corpus_is_packed_without_padding(spark, sample_location, enc
     sizes = sequence_sizes(pieces)
     assert set(sizes[:-1]) == {2048} and sum(sizes) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4"))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))

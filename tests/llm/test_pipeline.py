@@ -20,7 +20,8 @@ SECRET, REDACTED = ((400, f"{prose(400, 60)} password={value}") for value in ("0
 
 
 def documents(spark, rows):
-    return table(spark, [(*row, None, row[0] and f"src{row[0] % 3}" or None, len(row[1] or "")) for row in rows], DOCUMENTS)
+    full = [(doc_id, text, None, f"src{doc_id % 3}" if doc_id else None, len(text or "")) for doc_id, text in rows]
+    return table(spark, full, DOCUMENTS)
 
 
 def write_corpus(spark, folder, rows, labels, items) -> str:

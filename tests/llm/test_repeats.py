@@ -39,11 +39,12 @@ def removed(spark, rows: list[tuple], **settings) -> list[tuple]:
 @pytest.mark.parametrize("noise", [0, 0.02, 1])
 def test_suffixes_get_the_ranks_that_sorting_their_prefixes_gives(depth, shallow_depth, noise):
     chance = np.random.default_rng(depth)
-    data = np.where(chance.random(1500) < noise, chance.choice([0, 1, 128, 255], 1500), np.arange(1500) % 7).astype(np.uint8)
+    periodic, strays = np.arange(1500) % 7, chance.choice([0, 1, 128, 255], 1500)
+    data = np.where(chance.random(1500) < noise, strays, periodic).astype(np.uint8)
     starts = np.arange(len(data) - depth + 1)
     keys = [(start % 2, data[start : start + depth].tobytes()) for start in starts]
-    ordered = sorted(keys)
-    assert suffix_ranks(data, starts, starts % 2, depth, shallow_depth).tolist() == [bisect_left(ordered, key) for key in keys]
+    ordered, ranks = sorted(keys), suffix_ranks(data, starts, starts % 2, depth, shallow_depth)
+    assert ranks.tolist() == [bisect_left(ordered, key) for key in keys]
 
 
 def test_equal_windows_have_their_anchor_at_the_same_offset():

@@ -48,7 +48,8 @@ def test_a_word_has_one_nearby_codeword_or_six():
 @pytest.mark.parametrize("distance", [1, 2, 3, 5])
 def test_fingerprints_within_the_distance_always_share_a_key(distance):
     chance = random.Random(distance)
-    patterns = list(combinations(range(64), distance)) * 3 if distance <= 2 else [chance.sample(range(64), distance) for _ in range(3000)]
+    patterns = [chance.sample(range(64), distance) for _ in range(3000)]
+    patterns += list(combinations(range(64), min(distance, 2))) * 3
     originals = np.array([chance.getrandbits(64) - 2**63 for _ in patterns])
     keys, flipped_keys = (
         set(zip(*(column.tolist() for column in fuzzy_keys(prints, distance))))
@@ -80,7 +81,8 @@ def test_every_odd_row_gets_its_fingerprint_and_component(spark, tmp_path, rows)
     prints = [counted_fingerprint(text) for _, text in rows]
     roots = roots_of(prints)
     ids = {root: [doc_id for (doc_id, _), other in zip(rows, roots) if other == root and doc_id] for root in roots}
-    expected = [(row[0], f"{value:016x}", min(ids[root], default=None)) for row, value, root in zip(rows, prints, roots)]
+    components = (min(ids[root], default=None) for root in roots)
+    expected = [(doc_id, f"{value:016x}", first) for (doc_id, _), value, first in zip(rows, prints, components)]
     assert in_order(simhash_near_dedup(spark, str(tmp_path)).collect()) == in_order(expected)
     assert roots[:4] == [0] * 4
 

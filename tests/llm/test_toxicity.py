@@ -80,7 +80,8 @@ def test_unseen_toxic_texts_go_and_clean_and_odd_ones_stay(cluster, model):
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(1, 0), (2, 0)], 0, 0.2), ([(1, 1), (2, 1)], 0.8, 1)])
 def test_without_both_labels_every_text_scores_alike(spark, labels, low, high):
     docs = table(spark, [(1, "one text"), (2, None)])
-    (score,) = {row.score for row in score_toxicity(docs, fit_toxicity_model(docs, table(spark, labels, LABELS))).collect()}
+    one_sided = fit_toxicity_model(docs, table(spark, labels, LABELS))
+    (score,) = {row.score for row in score_toxicity(docs, one_sided).collect()}
     assert low <= score <= high
 
 

@@ -28,7 +28,8 @@ def foreign_record(kind: str, name: str, digest: str, block: bytes) -> bytes:
     """A record as another crawler might write it."""
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
-        f"WARC-Target-URI: http://{name}.example/\r\nWARC-Payload-Digest: sha1:{digest}\r\nWARC-IP-Address:\r\n 192.0.2.1\r\n"
+        f"WARC-Target-URI: http://{name}.example/\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+        "WARC-IP-Address:\r\n 192.0.2.1\r\n"
         f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
     )
     return head.encode() + block + b"\r\n\r\n"
