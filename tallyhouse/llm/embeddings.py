@@ -1,8 +1,8 @@
 """Near-duplicate vectors: binary codes retrieve candidates, and the original vectors decide.
 
 Equal vectors are collapsed first, and the links inside large tight clusters are counted without comparing.
-Only the codes are shuffled into the Hamming tables; a vector follows only to the tiles in which its code has a
-candidate. Tasks emit counts and spanning edges, never the pairs.
+Only the start of each code is shuffled into the Hamming tables; a vector follows only to the tiles in which it
+has a candidate. Tasks emit counts and spanning edges, never the pairs.
 """
 
 import math
@@ -135,7 +135,8 @@ def _retrieve(coded: DataFrame, quantizer: Quantizer, keep: Keep, part_rows: int
         yield batch.select(places).filter(has_candidate)
 
     keyed = coded.selectExpr("*", "posexplode(code) AS (table, key)")
-    entries = keyed.selectExpr("xxhash64(scope, table, key) AS bucket", "table", "node", "code", "clique")
+    sketch = f"slice(code, 1, {quantizer.sketch_keys}) AS code"
+    entries = keyed.selectExpr("xxhash64(scope, table, key) AS bucket", "table", "node", sketch, "clique")
     dealt = deal_into_tiles(entries, keep(crowded_buckets(entries, part_rows)))
     listed = map_tiles(dealt, shortlist, "bucket long, low_part int, high_part int, part int, table int, node long")
     return listed.join(coded, "node")
@@ -166,17 +167,21 @@ def _candidates(
 ) -> Iterator[tuple[Tile, np.ndarray]]:
     """Each tile's pairs within the Hamming radius, apart from those inside a clique.
 
-    A pair counts only in the first table in which its keys agree, so no link is counted twice.
+    A pair counts only in the first table in which its keys agree, so no link is counted twice. Given only the
+    start of the codes, that rules out a pair if it agrees there.
     """
-    codes = batch["code"].flatten().to_numpy().reshape(len(batch), quantizer.tables)
-    tables, cliques = batch["table"].to_numpy(), batch["clique"].to_numpy()
+    codes = batch["code"].flatten().to_numpy().reshape(len(batch), -1)
+    tables, cliques = np.minimum(batch["table"].to_numpy(), codes.shape[1]), batch["clique"].to_numpy()
+    # A last key in which all agree stands for the tables whose keys are not given.
+    codes = np.pad(codes, ((0, 0), (0, 1)))
     for tile in tiles:
         rows = []
         for first in range(0, len(tile.left), _CODES_AT_ONCE):
             left = tile.left[first : first + _CODES_AT_ONCE, None]
             errors = np.bitwise_count(codes[left] ^ codes[tile.right])
             is_open = (cliques[left] == 0) | (cliques[left] != cliques[tile.right])
-            rows.append(is_open & (errors.sum(axis=2) <= quantizer.radius) & (errors.argmin(axis=2) == tables[left]))
+            is_near = errors[:, :, : quantizer.sketch_keys].sum(axis=2) <= quantizer.radius
+            rows.append(is_open & is_near & (errors.argmin(axis=2) == tables[left]))
         yield tile, np.vstack(rows) & tile.wanted
 
 

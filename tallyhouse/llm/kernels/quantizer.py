@@ -15,20 +15,23 @@ MAX_KEY_BITS = 31
 _BITS_PER_ROTATION = 64
 _ROTATION_STEPS = 30
 _MAX_TABLES = 256
+# This many bits tell close vectors from unrelated ones, however many tables a large input needs.
+_SKETCH_BITS = 192
 _TRIAL_PAIRS = 4096
 
 
 class Quantizer(NamedTuple):
     """Hyperplanes through ``mean``, ``key_bits`` for each of ``tables``.
 
-    Two vectors are candidates if their codes agree in a whole key and differ in at most ``radius`` bits.
-    ``recall`` is the measured share of pairs at the threshold that are.
+    Two vectors are candidates if their codes agree in a whole key, and their first ``sketch_keys`` keys differ
+    in at most ``radius`` bits. ``recall`` is the measured share of pairs at the threshold that are.
     """
 
     mean: np.ndarray
     planes: np.ndarray
     tables: int
     key_bits: int
+    sketch_keys: int = 1
     radius: int = 0
     recall: float = 1.0
 
@@ -77,8 +80,9 @@ def fit_quantizer(sample: np.ndarray, threshold: float, key_bits: int, target_re
                 planes = np.hstack([planes, more])
             found = [hits | ~errors[:, used - bits : used].any(axis=1) for hits, errors in zip(found, differing)]
             if (recall := min(hits.mean() for hits in found)) >= target_recall:
-                radius = max(errors[:, :used].sum(axis=1).max() for errors in differing)
-                return Quantizer(mean, planes[:, :used], tables, bits, int(radius), float(recall))
+                sketch_keys = min(tables, _SKETCH_BITS // max(bits, 1))
+                radius = max(errors[:, : sketch_keys * bits].sum(axis=1).max() for errors in differing)
+                return Quantizer(mean, planes[:, :used], tables, bits, sketch_keys, int(radius), float(recall))
 
 
 def _rotated_planes(centred: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embeddings
 from tallyhouse.llm.embeddings import embedding_groups
 from tallyhouse.llm.kernels.quantizer import fit_quantizer, learn_rotation, unit_rows
 from tests.llm.support import in_order, lowest_reachable, table
@@ -45,10 +46,13 @@ def test_the_long_keys_of_large_tables_keep_their_recall_on_unseen_pairs(dimensi
     partners = at_cosine(unseen, np.full(1000, 0.93), random)
     errors = np.bitwise_count(quantizer.encode(unseen) ^ quantizer.encode(partners))
     assert quantizer.key_bits == key_bits
-    assert np.mean((errors.min(axis=1) == 0) & (errors.sum(axis=1) <= quantizer.radius)) > 0.97
+    is_near = errors[:, : quantizer.sketch_keys].sum(axis=1) <= quantizer.radius
+    assert np.mean((errors.min(axis=1) == 0) & is_near) > 0.97
 
 
-def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
+def test_pairs_just_above_the_threshold_are_found_once_and_none_below(spark, monkeypatch):
+    # The keys of millions of vectors, which take more tables than a sketch covers.
+    monkeypatch.setattr(embeddings, "_LEAST_KEY_BITS", 16)
     random = np.random.default_rng(0)
     bases = unit_rows(random.normal(size=(1500, 64)) + 0.4)
     vectors = np.vstack([bases, 3 * at_cosine(bases, random.uniform(0.92, 0.94, 1500), random)])
