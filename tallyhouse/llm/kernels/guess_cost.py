@@ -40,6 +40,8 @@ _DATES = [
 _REPEATS = [re.compile(rf"(.{{1,{LONGEST_WORD}}}{lazy})\1+", re.DOTALL) for lazy in ("?", "")]
 _JOINER = re.compile(r"[-_. ]")
 _SHORTEST_WALK, _LONGEST_PARTIAL_WALK = 3, 12
+# The matches of this many characters are held at a time; no password comes near it.
+_BLOCK_CHARACTERS = 1 << 13
 # The attacker must also guess where one pattern ends and which comes next.
 SEGMENT_BITS = 1.0
 
@@ -61,8 +63,9 @@ class Guesser:
         self._word_starts = {form[:SHORTEST_WORD] for word in words for form in (word, word[::-1])}
 
     def bits(self, value: str) -> float:
-        """The cost of the cheapest segmentation; 0 for the empty value."""
-        return sum(segment.bits + SEGMENT_BITS for segment in self.segmentation(value))
+        """The cost of the cheapest segmentation; 0 for the empty value. A huge value is added up block by block."""
+        blocks = (value[start : start + _BLOCK_CHARACTERS] for start in range(0, len(value), _BLOCK_CHARACTERS))
+        return sum((segment.bits + SEGMENT_BITS for block in blocks for segment in self.segmentation(block)), 0.0)
 
     def segmentation(self, value: str) -> list[Segment]:
         """The cheapest way to cover the value with patterns and brute force, in time linear in its length."""

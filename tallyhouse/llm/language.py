@@ -47,7 +47,12 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, max_examples: int = 8000, filters_per_width: int = 16, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    *,
+    max_examples: int = 8000,
+    filters_per_width: int = 16,
+    steps_per_language: int = 150,
+    seed: int = 0,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of at most ``max_examples`` documents, shared evenly among the languages.
 
@@ -66,7 +71,7 @@ def fit_language_model(
         return LanguageModel()
     languages, classes = np.unique([example.label for example in examples], return_inverse=True)
     data, offsets = flat_bytes(pa.array([example.excerpt for example in examples]))
-    network = byte_cnn.train(data, offsets, classes, filters_per_width, steps, seed)
+    network = byte_cnn.train(data, offsets, classes, filters_per_width, steps_per_language * len(languages), seed)
     return LanguageModel(tuple(languages.tolist()), network)
 
 

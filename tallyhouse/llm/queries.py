@@ -19,7 +19,9 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.columns import in_fold, text_bytes
 from tallyhouse.llm.tokens import tokenizer_file
+from tallyhouse.operators.layout import spread
 from tallyhouse.session import materialize, scratch_path
+from tallyhouse.sources.filesystem import FileSystem
 
 SHARDS = 16
 TOKENIZER = "word_bpe_49k.json"
@@ -39,8 +41,10 @@ WARC_REVISITS_SQL = """
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+    """The table ``<name>.parquet`` of a folder. A small one in a single file is shared among the cores."""
+    path = f"{location.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    return spread(table) if FileSystem(spark, path).is_file(path) else table
 
 
 def language_id(spark: SparkSession, location: str) -> DataFrame:

@@ -18,7 +18,7 @@ LABELLED = "doc_id long, text string, lang string"
 def model(spark):
     rows = [(number, prose(number, 60, LANGUAGES[lang]), lang) for number, lang in enumerate(list(LANGUAGES) * 20)]
     useless = [(None, None, "xx"), (100, "123 456", "xx"), (101, "unlabelled", None)]
-    return fit_language_model(table(spark, rows + useless, LABELLED), steps=120)
+    return fit_language_model(table(spark, rows + useless, LABELLED), steps_per_language=40)
 
 
 def test_gradients_match_finite_differences():
