@@ -30,7 +30,9 @@ _LONGEST_WINDOW = 64
 _SIZE_BITS = 3
 # Unknown words on either side of a text keep windows from reaching the next one.
 _MARGIN = _LONGEST_WINDOW
+_UNKNOWN = symbols_of(np.zeros(1))[0]
 _KEYS_AT_ONCE = 1 << 16
+_MOST_SIEVE_BITS = 23
 _LEAK_FIELDS = "item_id: long, item_words: long, edits: long, end_word: long"
 
 
@@ -46,10 +48,23 @@ class LeakSearch:
 
     max_edit_share: float = 0.2
     target_recall: float = 0.99
-    block_bytes: int = 4 << 20
+    block_bytes: int = 2 << 20
     seed: int = 0
 
 
+class _Sieve:
+    """A set of 64-bit hashes that answers in one step, and wrongly admits a few in a hundred others."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = min((16 * len(hashes) + 1).bit_length(), _MOST_SIEVE_BITS)
+        self._shift, self._slots = 64 - bits, np.zeros(1 << bits, bool)
+        self._slots[hashes >> self._shift] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """False for a hash only if it is not in the set."""
+        return self._slots.take((hashes >> self._shift).view(np.int64))
+
+
 class _Tables:
     """The hash tables of the items' windows of one size, as one sorted array of keys."""
 
@@ -62,14 +77,15 @@ class _Tables:
         keys = np.concatenate([keys for _, keys in self._keys_at(words, np.arange(0, len(words), size))])
         order = keys.argsort()
         self._keys, self._windows = keys[order], (order // self._hasher.tables).astype(np.int32)
+        self._sieve = _Sieve(keys)
 
     def hits(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """For each window that shares a key with a window of an item: its start, the item, and the offset in it."""
         for chunk, keys in self._keys_at(words, starts):
-            firsts = np.searchsorted(self._keys, keys)
-            found = np.flatnonzero(self._keys.take(firsts, mode="clip") == keys)
-            hit, number = expand(np.searchsorted(self._keys, keys[found], "right") - firsts[found])
-            hit_starts, windows = chunk[found[hit] // self._hasher.tables], self._windows[firsts[found[hit]] + number]
+            tried = np.flatnonzero(self._sieve.may_hold(keys))
+            firsts, stops = (np.searchsorted(self._keys, keys[tried], side) for side in ("left", "right"))
+            hit, number = expand(stops - firsts)
+            hit_starts, windows = chunk[tried[hit] // self._hasher.tables], self._windows[firsts[hit] + number]
             hit_starts, windows = np.divmod(np.unique(hit_starts * len(self._items) + windows), len(self._items))
             yield from zip(hit_starts.tolist(), self._items[windows].tolist(), self._offsets[windows].tolist())
 
@@ -91,8 +107,7 @@ class ItemIndex:
         self._items = np.split(symbols, np.searchsorted(owners, np.arange(1, len(texts))))
         self._allowed_edits = [math.floor(len(item) * search.max_edit_share + 1e-9) for item in self._items]
 
-        self._known_pairs = np.zeros(1 << (32 * len(symbols) + 1).bit_length(), bool)
-        self._known_pairs[self._pair_slots(symbols)] = True
+        self._known_pairs = _Sieve(_pair_hashes(symbols))
         windows = defaultdict(list)
         for number, (item, edits) in enumerate(zip(self._items, self._allowed_edits)):
             for size, offset, window_edits in _windows_of(len(item), edits):
@@ -103,7 +118,7 @@ class ItemIndex:
         """For each text, the closest match of every item that it holds."""
         owners, words = split_words(texts)
         firsts = offsets_of(np.bincount(owners, minlength=len(texts)) + 2 * _MARGIN)
-        symbols = symbols_of(np.zeros(firsts[-1], np.uint32))
+        symbols = np.full(firsts[-1], _UNKNOWN)
         symbols[np.arange(len(owners)) + (2 * owners + 1) * _MARGIN] = self._symbols(words)
 
         found = []
@@ -119,7 +134,9 @@ class ItemIndex:
 
     def _candidates(self, symbols: np.ndarray, firsts: list[int]) -> dict[tuple[int, int], set[tuple[int, int]]]:
         """By text and item, the stretches of words in which the hash tables suspect the item."""
-        known_before = offsets_of(self._known_pairs[self._pair_slots(symbols)]).astype(np.int32)
+        is_known = symbols != _UNKNOWN
+        known_pairs = is_known[:-1] & is_known[1:] & self._known_pairs.may_hold(_pair_hashes(symbols))
+        known_before = offsets_of(known_pairs).astype(np.int32)
         stretches = defaultdict(set)
         for tables in self._tables:
             for start, item, offset in tables.hits(symbols, _possible_starts(known_before, tables.size, tables.edits)):
@@ -133,9 +150,6 @@ class ItemIndex:
         """All words that no item has are one symbol, which changes no distance to an item."""
         return symbols_of(pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1)
 
-    def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:
-        return (symbols[:-1] * 31 + (symbols[1:] >> 3)) & (len(self._known_pairs) - 1)
-
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """For each row, repeated or not: ``doc_id`` and its ``leaks`` from the ``item_id`` and ``text`` of ``benchmark``.
@@ -185,6 +199,10 @@ def _windows_of(words: int, edits: int) -> set[tuple[int, int, int]]:
     return windows
 
 
+def _pair_hashes(symbols: np.ndarray) -> np.ndarray:
+    return ((symbols[:-1].astype(np.uint64) << 32) | symbols[1:]) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def _possible_starts(known_before: np.ndarray, size: int, edits: int) -> np.ndarray:
     """The windows worth embedding. An edit breaks at most two pairs of adjacent words, so none with a match is lost."""
     reach = size - 1 + 3 * edits
