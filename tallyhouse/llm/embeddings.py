@@ -97,7 +97,10 @@ def _fit(
     drawn = nodes.where(F.col("digest") <= generous_bound(sample_size, all_rows)).orderBy(*_DIGEST)
     sample = _unit_matrix(pa.array([row.embedding for row in drawn.select("embedding").take(sample_size)]), dimensions)
     key_bits = min(max(math.ceil(math.log2(most_rows / _ROWS_PER_BUCKET)), _LEAST_KEY_BITS), MAX_KEY_BITS)
-    return fit_quantizer(sample, min_cosine, key_bits, target_recall, seed), find_cliques(sample, min_cosine)
+    cliques = find_cliques(sample, min_cosine)
+    # A clique counts as its centre alone, or a large one would draw all planes through its own middle.
+    varied = np.vstack([sample[cliques.assign(sample) == 0], cliques.centres])
+    return fit_quantizer(varied, min_cosine, key_bits, target_recall, seed), cliques
 
 
 def _encode(nodes: DataFrame, quantizer: Quantizer, cliques: Cliques) -> DataFrame:

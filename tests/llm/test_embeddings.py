@@ -78,6 +78,15 @@ def test_a_hot_cluster_with_copies_and_a_chain_are_counted_exactly(cluster):
     assert list(map(tuple, groups_of(cluster, vectors, labels.astype(int), part_rows=16))) == expected
 
 
+def test_a_cluster_of_most_rows_does_not_shorten_the_keys(spark, monkeypatch):
+    random, fitted = np.random.default_rng(2), []
+    monkeypatch.setattr(embeddings, "fit_quantizer", lambda *given: fitted.append(fit_quantizer(*given)) or fitted[0])
+    vectors = np.vstack([random.normal(1, 0.02, (950, 16)), random.normal(size=(50, 16))])
+    found = groups_of(spark, vectors, np.zeros(1000, int))
+    assert [row.n_links for row in found] == true_links(vectors, np.zeros(1000)).sum(axis=1).tolist()
+    assert fitted[0].key_bits == 8
+
+
 def test_unsound_rows_link_with_nothing(cluster):
     sound = [(1, [1.0, 2.0], 0), (2, [1e300, 2.1e300], 0), (2, [1e300, 2.1e300], 0), (3, [1.0, 2.0, 0.0], 0)]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
