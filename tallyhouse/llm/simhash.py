@@ -9,7 +9,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import text_bytes
@@ -17,12 +17,13 @@ from tallyhouse.llm.kernels.golay import fuzzy_keys
 from tallyhouse.llm.kernels.spacing import word_blocks
 from tallyhouse.llm.tasks import Batches, map_batches, per_text
 from tallyhouse.llm.tiles import PART_ROWS, Forest, Tile, crowded_buckets, deal_into_tiles, map_tiles, with_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
 from tallyhouse.session import materialize, workspace
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 _HASH_SEED = 42
+_ROW_KEY = ["doc_id", "text_hash"]
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -108,18 +109,24 @@ def _keyed_by_midpoints(entries: DataFrame, crowded: DataFrame) -> DataFrame:
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the lowest id, and one of them if it repeats."""
+    """Exactly one row of each group, with all its columns: that with the lowest id, and one of them if it repeats.
+
+    Only the rows that may have to go cross a shuffle.
+    """
     groups = simhash_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    versions = groups.groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    versions = materialize(groups.groupBy("root", *_ROW_KEY).agg(F.count("*").alias("copies")), "simhash-versions")
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_hash, copies)) AS first")
     keepers = materialize(versions.groupBy("root").agg(first).select("first.*"), "simhash-keepers")
+    surplus = versions.select(*_ROW_KEY).exceptAll(keepers.where("copies = 1").select(*_ROW_KEY))
+    surplus, repeated = materialize(surplus, "simhash-surplus"), keepers.where("copies > 1")
+    suspects, clear = sift(docs, F.xxhash64("doc_id", F.xxhash64("text")), surplus.select(F.xxhash64(*_ROW_KEY)))
 
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_hash"])
-        return docs.join(chosen, same, "left_semi")
+    def among(listed: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(listed["doc_id"]) & (F.xxhash64(docs["text"]) == listed["text_hash"])
 
-    repeated = keepers.where("copies > 1")
+    kept = clear.union(suspects.join(surplus, among(surplus), "left_anti"))
     if repeated.isEmpty():
-        return rows_of(keepers)
-    copies = rows_of(repeated).select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return rows_of(keepers.where("copies = 1")).union(copies.dropDuplicates(["doc_id", "text_hash"]).select("row.*"))
+        return kept
+    copies = suspects.join(repeated, among(repeated), "left_semi")
+    keyed = copies.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return kept.union(keyed.dropDuplicates(_ROW_KEY).select("row.*"))

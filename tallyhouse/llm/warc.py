@@ -18,7 +18,8 @@ from tallyhouse.llm.kernels.arrays import byte_sizes, slices
 from tallyhouse.llm.kernels.warc_format import HEADER_COLUMNS, DamagedArchive, pack_record, unpack_records
 from tallyhouse.llm.tasks import CHUNK_BYTES, Batches, map_batches
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sift
+from tallyhouse.operators.sizing import may_broadcast
 from tallyhouse.session import materialize, workspace
 from tallyhouse.sources.filesystem import FileSystem
 
@@ -66,7 +67,7 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFr
 
     The earliest has the lowest ``page_id``, nulls last, and then the lowest date and record id; exact repeats of that
     row stay responses. So do payloads under ``min_bytes``. Responses get a fresh SHA-256 payload digest, and records of
-    other types pass through. ``records`` are read more than once.
+    other types pass through. Only payloads that may be repeats cross a shuffle. ``records`` are read more than once.
     """
     is_response = F.col("record_type") == "response"
     digest = F.when(is_response, F.concat(F.lit("sha256:"), F.sha2(text_bytes("payload"), 256)))
@@ -77,7 +78,12 @@ def deduplicate(records: DataFrame, min_bytes: int = MIN_SHARED_BYTES) -> DataFr
     headers = shareable.groupBy("payload_digest").agg(earliest.alias("original"), F.count("*").alias("responses"))
     originals = materialize(headers.where("responses > 1").drop("responses"), "warc-originals")
 
-    joined = lookup(digested, originals, "payload_digest", spread_by="record_id")
+    if may_broadcast(originals):
+        joined = digested.join(F.broadcast(originals), "payload_digest", "left")
+    else:
+        suspects, clear = sift(digested, F.xxhash64("payload_digest"), originals.select(F.xxhash64("payload_digest")))
+        matched = lookup(suspects, originals, "payload_digest", spread_by="record_id")
+        joined = matched.unionByName(clear, allowMissingColumns=True)
     revisit = {"record_type": F.lit("revisit"), "profile": F.lit(IDENTICAL_PAYLOAD_PROFILE), "payload": F.lit(b"")}
     revisit |= {column: F.col("original")[field] for column, field in _REFERENCES.items()}
     is_repeat = is_response & (F.col("original.record_id") != F.col("record_id"))

@@ -3,9 +3,18 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import joins
+
 
 @pytest.fixture
 def cluster(large_spark) -> SparkSession:
     """A session that broadcasts no table and hands Python tiny batches, so that groups span several of them."""
     large_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     return large_spark
+
+
+@pytest.fixture
+def sieving_cluster(cluster, monkeypatch) -> SparkSession:
+    """The same, with room to broadcast a sieve of a single bitmap."""
+    monkeypatch.setattr(joins, "key_budget", lambda _: 4096)
+    return cluster

@@ -87,10 +87,10 @@ def test_every_odd_row_gets_its_fingerprint_and_component(spark, tmp_path, rows)
     assert roots[:4] == [0] * 4
 
 
-def test_exactly_one_row_of_each_group_stays(cluster, rows):
-    kept = drop_near_duplicates(table(cluster, rows))
+def test_exactly_one_row_of_each_group_stays(sieving_cluster, rows):
+    kept = drop_near_duplicates(table(sieving_cluster, rows))
     expected = {rows[2], (10, None), *(row for row in odd_texts(10) if (row[1] or "").strip())}
-    assert in_order(kept.collect()) == in_order(table(cluster, expected).collect())
+    assert in_order(kept.collect()) == in_order(table(sieving_cluster, expected).collect())
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -5,6 +5,7 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
+from pyspark import TaskContext
 
 from tallyhouse.llm import warc
 from tallyhouse.llm.kernels.warc_format import DamagedArchive, pack_record, unpack_records
@@ -36,19 +37,24 @@ def foreign_record(kind: str, name: str, digest: str, block: bytes) -> bytes:
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
-def test_revisits_match_their_sql(cluster, tmp_path, rows):
-    table(cluster, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    assert_matches_sql(warc_revisits(cluster, str(tmp_path)), WARC_REVISITS_SQL, str(tmp_path))
+def test_revisits_match_their_sql(sieving_cluster, tmp_path, rows):
+    table(sieving_cluster, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_matches_sql(warc_revisits(sieving_cluster, str(tmp_path)), WARC_REVISITS_SQL, str(tmp_path))
 
 
 def test_the_sample_pages_match_their_sql(spark, sample_location):
     assert_matches_sql(warc_revisits(spark, sample_location), WARC_REVISITS_SQL, sample_location)
 
 
-def test_every_payload_comes_back_from_archives_that_store_it_once(spark, tmp_path):
+def test_every_payload_comes_back_from_archives_that_store_it_once_although_tasks_died(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
     folder = tmp_path / "archives"
     records = warc.deduplicate(warc.page_records(table(spark, ROWS, PAGES), CAPTURED_AT))
-    warc.write_archives(records, str(folder), records_per_file=10)
+    warc.write_archives(records.mapInArrow(die_on_first_attempt, records.schema), str(folder), records_per_file=10)
 
     members = []
     for path in folder.glob("*.warc.gz"):
