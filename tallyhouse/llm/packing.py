@@ -50,7 +50,7 @@ def pack_documents(
     def encode(texts: pa.Array) -> pa.Array:
         return shared_encoder(definition, end_id).encode(texts)
 
-    ids = per_text(whole_text(), encode, "binary", 4 * CHUNK_BYTES)
+    ids = per_text(whole_text(), encode, "binary", 2 * CHUNK_BYTES)
     encoded = docs.select("doc_id", F.col("source").cast("string"), ids.alias("ids"))
     encoded = encoded.selectExpr("*", f"length(ids) div {id_type.itemsize} AS doc_tokens", "xxhash64(ids) AS ids_hash")
     encoded = materialize(encoded, "tokens")

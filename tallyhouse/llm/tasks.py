@@ -56,7 +56,10 @@ def per_text(
     """A column with one result per string or binary value, which ``compute`` works out chunk by chunk."""
 
     def run(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[chunk]) for chunk in slices(byte_sizes(values), chunk_bytes)])
+        results = pa.concat_arrays([compute(values[chunk]) for chunk in slices(byte_sizes(values), chunk_bytes)])
+        # Workers outlive their tasks, and Arrow would hold on to the most that any of these has needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     ship_library(SparkSession.active())
     # The results never vary. The mark only keeps the optimizer from copying the call into later filters.

@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, islice
@@ -15,8 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.kernels.arrays import flat_bytes
 
-# A worker remembers the ids of this many words, in about 130 MB.
-CACHED_WORDS = 1 << 20
+# A worker remembers the ids of this many words, in about 90 MB.
+CACHED_WORDS = 600_000
 
 _WORDS_PER_CALL = 4096
 _SPACING_PROBE = " One two,  three\nfour\n\n5\tsix\r\nseven\x0b8\x0cnine. "
@@ -48,7 +49,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "<u4")
-        self._end = np.array(end_id, self.id_type).tobytes()
+        self._end = self._pack([end_id])
         self._word_ids: dict[str, bytes] = {}
         self.drops_white_space = self._encode([_SPACING_PROBE])[0] == b"".join(self._encode(_SPACING_PROBE.split()))
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
@@ -93,12 +94,15 @@ class Encoder:
         for part in (letters, mark):
             if part not in self._word_ids:
                 tokens = self._model.tokenize(part if part.isascii() else part.translate(_AS_LOWER_BYTES))
-                self._word_ids[part] = np.array([token.id for token in tokens], self.id_type).tobytes()
+                self._word_ids[part] = self._pack([token.id for token in tokens])
         return self._word_ids[letters] + self._word_ids[mark]
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        return [self._pack(encoding.ids) for encoding in encodings]
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
 
 
 @lru_cache(maxsize=1)
