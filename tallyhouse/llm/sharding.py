@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.columns import text_bytes
 from tallyhouse.llm.kernels.differencing import largest_differencing
 from tallyhouse.llm.offsets import with_offset
-from tallyhouse.llm.tasks import ship_library
+from tallyhouse.llm.tasks import prepare_workers
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import Keep, materialize, workspace
 
@@ -81,7 +81,7 @@ def _difference(dealt: DataFrame, loads: list[int]) -> DataFrame:
         hand = hand.select(["group", "weight"]).sort_by("group")
         return hand.append_column("shard", pa.array(largest_differencing(hand["weight"].to_pylist(), loads)))
 
-    ship_library(dealt.sparkSession)
+    prepare_workers(dealt.sparkSession)
     return dealt.groupBy("hand").applyInArrow(place, "group binary, weight long, shard int")
 
 

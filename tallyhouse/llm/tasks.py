@@ -21,12 +21,19 @@ CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, once per application, so that it need not be installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once per application, so that it need not be installed there.
+
+    Unless the session sets a size of its own, Arrow batches are kept small: the JVM and the worker each hold
+    several copies of one, outside the heap that Spark accounts for.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * CHUNK_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -61,14 +68,14 @@ def per_text(
         pa.default_memory_pool().release_unused()
         return results
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     # The results never vary. The mark only keeps the optimizer from copying the call into later filters.
     return F.arrow_udf(run, returns).asNondeterministic()(texts)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """``mapInArrow`` for code of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, returns)
 
 
