@@ -7,12 +7,14 @@ without reading its files again.
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.customers import records
 from tallyhouse.functions.dates import time_literal, utc_now
+from tallyhouse.operators.rewrite import merge_rows
 from tallyhouse.plans.runs import new_run_id
 from tallyhouse.session import run_together, workspace
 from tallyhouse.sources.json_files import read_customer_files
@@ -107,17 +109,17 @@ def merge_staged_customers(
     """Merge one staged run into the master, then refresh the warehouse's customer dimension.
 
     Without a ``run_id`` this resumes the latest run; leftovers of earlier attempts are ignored.
-    Returns the written master with each row's ``action``.
+    Of a large master, only the files with a staged customer are rewritten. Returns the master with
+    each row's ``action``.
     """
     run_time = run_time or utc_now()
     with Store(spark, store_location).begin() as transaction:
         staging = transaction.read("customer_staging")
         wanted = F.lit(run_id) if run_id else staging.selectExpr("max(run_id)").scalar()
         winners = records.last_records(staging.where(F.col("run_id") == wanted))
-        merged = records.merge_master(transaction.read("customer_master"), winners, run_time)
-        master = transaction.overwrite("customer_master", merged, notes=["action"])
-    conform_customers(master, warehouse_location, run_time)
-    return master
+        merged = merge_rows(transaction, "customer_master", winners, partial(records.merge_master, run_time=run_time))
+    conform_customers(transaction.staged().read("customer_master"), warehouse_location, run_time)
+    return merged
 
 
 def conform_customers(master: DataFrame, warehouse_location: str, run_time: datetime) -> DataFrame:

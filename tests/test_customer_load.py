@@ -83,6 +83,25 @@ def test_a_second_load_replaces_staging_and_only_adds_to_the_error_log(store):
     assert rows_of(store.read("customer_errors"), "run_id") == [(first.run_id,), (second.run_id,)]
 
 
+def test_a_load_leaves_the_files_of_other_customers_alone(large_spark, tmp_path):
+    store = Store(large_spark, str(tmp_path / "store"))
+    members = frame(large_spark, "customer_master", [member(f"C{number:02}") for number in range(40)])
+    with store.begin() as transaction:
+        before = set(transaction.overwrite("customer_master", members.repartition(4)).inputFiles())
+    files = customer_files([customer("C07", loyalty_points=7), customer("C99", loyalty_points=99)])
+    stage_customers(large_spark, frame(large_spark, "customer_files", files), store.root)
+    merged = merge_staged_customers(large_spark, store.root, store.root, run_time=NOW)
+
+    assert (len(before), len(before & set(store.read("customer_master").inputFiles()))) == (4, 3)
+    assert rows_of(merged.where("action <> 'kept'"), "customer_id", "action", "loaded_at") == [
+        ("C07", "updated", LOADED_AT),
+        ("C99", "inserted", NOW),
+    ]
+    points = {f"C{number:02}": 10 for number in range(40)} | {"C07": 7, "C99": 99}
+    for table in ("customer_master", "wh_dim_customer"):
+        assert rows_of(store.read(table), "customer_id", "loyalty_points") == sorted(points.items())
+
+
 def test_the_fallback_rules_cut_ids_and_dates_and_name_a_missing_id_first(store):
     records = [customer("x" * 25, join_date="2023/04/06 or so"), customer(None, loyalty_points="5")]
     run = load(store, records, rule_set=FALLBACK)
