@@ -2,14 +2,15 @@
 
 Item-sized windows at every word of a text are embedded by CGK random walks and looked up in bit-sampling hash
 tables of the items' windows. Each hit is verified by its exact edit distance. The benchmark goes to the tasks in
-blocks of bounded size, so documents are never shuffled.
+blocks of bounded size, so the search neither shuffles nor stores the documents.
 """
 
 import math
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.kernels.arrays import expand, lists_of, offsets_of, split_words, struct_of
 from tallyhouse.llm.kernels.cgk import calibrated_hasher, least_edits, symbols_of
 from tallyhouse.llm.tasks import CHUNK_BYTES, per_text
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import sift
+from tallyhouse.session import materialize, workspace
 
 # Walks lose each other over long stretches, so a longer item is looked for by its parts.
 _LONGEST_WINDOW = 64
@@ -43,7 +45,7 @@ class LeakSearch:
     An item has leaked if a stretch of a text becomes the item by inserting, deleting or replacing at most
     ``max_edit_share`` of the item's words. Words are runs of letters and digits, in either case. Verbatim items are
     always found, and ``target_recall`` of those with the most edits allowed. The tasks get about ``block_bytes``
-    of items at a time; each further block is another pass over the documents.
+    of items at a time; each further block is another scan of the documents.
     """
 
     max_edit_share: float = 0.2
@@ -158,31 +160,53 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     which the first such match ends. Equal items are reported once, under their lowest id. Null and empty texts and
     items match nothing, so with an empty benchmark every list is empty.
     """
+    leaks, earlier = _search_blocks(docs, benchmark, search)
+    if earlier is None:
+        return docs.select("doc_id", F.sort_array(leaks).alias("leaks"))
+    joined = docs.select("doc_id", _row_key().alias("key"), leaks.alias("last")).join(earlier, "key", "left")
+    return joined.selectExpr("doc_id", "sort_array(concat(last, coalesce(leaks, array()))) AS leaks")
 
-    def note(rows: DataFrame, leaks: Column) -> DataFrame:
-        return rows.withColumn("leaks", F.concat("leaks", leaks))
 
-    unchecked = docs.select("doc_id", "text", F.array().cast(f"array<struct<{_LEAK_FIELDS}>>").alias("leaks"))
-    return _for_each_block(unchecked, benchmark, search, note).select("doc_id", F.sort_array("leaks").alias("leaks"))
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_leaks` finds nothing.
 
+    With a benchmark of several blocks, the rows that may have to go cross a shuffle; with one block, none does.
+    """
+    leaks, earlier = _search_blocks(docs, benchmark, search)
+    if earlier is not None:
+        suspects, clear = sift(docs, F.xxhash64(_row_key()), earlier.select(F.xxhash64("key")))
+        docs = clear.union(suspects.join(earlier, _row_key() == earlier["key"], "left_anti"))
+    return docs.where(F.size(leaks) == 0)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return _for_each_block(docs, benchmark, search, lambda rows, leaks: rows.where(F.size(leaks) == 0))
 
+def _row_key() -> Column:
+    """What tells rows apart where ids repeat. Unlike the fields themselves, structs with equal nulls are equal."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
-def _for_each_block(
-    rows: DataFrame, benchmark: DataFrame, search: LeakSearch, apply: Callable[[DataFrame, Column], DataFrame]
-) -> DataFrame:
-    """Apply each block's column of leaks in turn. The rows are stored in between, so a task holds one block only."""
-    items = materialize(benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id")), "items")
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.block_bytes + 1
-    for block in range(blocks):
+
+def _search_blocks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> tuple[Column, DataFrame | None]:
+    """The last block's column of leaks, and the ``leaks`` of all earlier blocks by row ``key``, if there are such.
+
+    Each block has a scan of its own, so a task holds one block only. Nothing is stored of a row without a leak.
+    """
+
+    def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         index = ItemIndex([item.item_id for item in chosen], [item.text for item in chosen], search)
-        leaks = per_text(whole_text(), index.leaks, f"array<struct<{_LEAK_FIELDS}>>", 2 * CHUNK_BYTES)
-        rows = apply(materialize(rows, "partly-checked") if block else rows, leaks)
-    return rows
+        return per_text(whole_text(), index.leaks, f"array<struct<{_LEAK_FIELDS}>>", 2 * CHUNK_BYTES)
+
+    def found_by(block: int) -> DataFrame:
+        searched = docs.select(_row_key().alias("key"), leaks_of(block).alias("leaks"))
+        return searched.select("key", F.explode("leaks").alias("leak"))
+
+    items = materialize(benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").alias("item_id")), "items")
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // search.block_bytes + 1
+    if blocks == 1:
+        return leaks_of(0), None
+    with workspace(docs.sparkSession, "leaks") as keep:
+        found = reduce(DataFrame.union, (keep(found_by(block)) for block in range(blocks - 1)))
+        earlier = materialize(found.groupBy("key").agg(F.collect_set("leak").alias("leaks")), "leaks")
+    return leaks_of(blocks - 1), earlier
 
 
 def _windows_of(words: int, edits: int) -> set[tuple[int, int, int]]:

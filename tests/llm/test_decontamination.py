@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse import session
 from tallyhouse.llm.decontamination import ItemIndex, LeakSearch, drop_contaminated, find_leaks
 from tallyhouse.llm.kernels.cgk import calibrated_hasher, least_edits, symbols_of
 from tallyhouse.llm.queries import benchmark_contamination, read_corpus_table
@@ -90,6 +91,22 @@ def test_contaminated_documents_go_and_odd_ones_stay(cluster):
     assert in_order(leaks.collect()) == [(1, 4), (2, 4), (3, 4), (4, None)]
 
 
+def test_a_benchmark_of_many_blocks_gives_the_same_rows_and_stores_no_document(sieving_cluster, monkeypatch):
+    items = [(number, prose(("item", number), 30)) for number in range(8)]
+    leaking = [(doc_id, f"{prose(number, 20)} {item}") for number, item in items for doc_id in (number, number, None)]
+    leaking.append((8, " ".join(item for _, item in items)))
+    clean = [*((number, prose(number, 40)) for number in range(8)), *odd_texts(10)]
+    docs, benchmark = table(sieving_cluster, leaking + clean), table(sieving_cluster, items, ITEMS)
+    at_once, in_blocks = find_leaks(docs, benchmark).collect(), LeakSearch(block_bytes=500)
+
+    stored, write = [], session.write_and_reopen
+    monkeypatch.setattr(session, "write_and_reopen", lambda rows, path: stored.append(rows) or write(rows, path))
+    assert in_order(find_leaks(docs, benchmark, in_blocks).collect()) == in_order(at_once)
+    kept = drop_contaminated(docs, benchmark, in_blocks)
+    assert in_order(kept.collect()) == in_order(table(sieving_cluster, clean).collect())
+    assert {tuple(rows.columns) for rows in stored} == {("text", "item_id"), ("key", "leak"), ("key", "leaks")}
+
+
 def test_empty_tables_leak_nothing(spark):
     docs, benchmark = table(spark, [(1, "a text")]), table(spark, [(1, "a text")], ITEMS)
     assert in_order(find_leaks(docs, benchmark.limit(0)).collect()) == [(1, [])]
