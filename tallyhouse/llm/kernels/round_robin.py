@@ -29,31 +29,40 @@ class Pieces(NamedTuple):
 
 
 class RoundRobin:
-    """The schedule for queues of ``totals`` tokens. A round fills one window, and no quantum is under one token."""
+    """The schedule for queues of ``totals`` tokens. A round fills one window while no queue is empty.
+
+    A queue whose quantum is a fraction of a token saves it up over several windows. No quantum is under one credit,
+    so a queue without a share is still drained, nearly all of it after the others.
+    """
 
     def __init__(self, totals: Sequence[int], shares: Sequence[float], window: int):
         self.window = window
         self.totals = np.array(totals, np.int64)
         quanta = np.rint(np.array(shares) / sum(shares) * window * CREDITS_PER_TOKEN).astype(np.int64)
-        self.quanta = np.maximum(quanta, CREDITS_PER_TOKEN)
+        self.quanta = np.maximum(quanta, 1)
         self._rounds_to_drain = -(-self.totals * CREDITS_PER_TOKEN // self.quanta)
 
     def cut(self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> Pieces:
         """The pieces of documents that follow ``firsts`` tokens in ``queues``. A window holds its queues in order."""
         first_window = self._position(queues, firsts) // self.window
         last_window = self._position(queues, firsts + lengths - 1) // self.window
-        documents, steps = expand(last_window - first_window + 1)
+        # A document that spans more windows than it has tokens is followed token by token, not window by window.
+        spans = last_window - first_window + 1
+        documents, steps = expand(np.minimum(spans, lengths))
         blocks = []
         for block in range(0, len(documents), _WINDOWS_AT_ONCE):
-            document = documents[block : block + _WINDOWS_AT_ONCE]
-            window = first_window[document] + steps[block : block + _WINDOWS_AT_ONCE]
+            document, step = documents[block : block + _WINDOWS_AT_ONCE], steps[block : block + _WINDOWS_AT_ONCE]
+            window, token = first_window[document] + step, firsts[document] + step
+            by_token = spans[document] > lengths[document]
+            window[by_token] = self._position(queues[document[by_token]], token[by_token]) // self.window
             edges, edge_of = np.unique([window, window + 1], return_inverse=True)
             before, after = self.sent_before(edges * self.window)[edge_of.reshape(2, -1)]
             own = np.arange(len(document)), queues[document]
             start = np.maximum(before[own], firsts[document])
             stop = np.minimum(after[own], firsts[document] + lengths[document])
             offset = (after - before).cumsum(axis=1)[own] - (after[own] - start)
-            blocks.append(np.array([document, start - firsts[document], stop - start, window, offset])[:, stop > start])
+            is_piece = np.where(by_token, start == token, stop > start)
+            blocks.append(np.array([document, start - firsts[document], stop - start, window, offset])[:, is_piece])
         return Pieces(*np.hstack(blocks))
 
     def sent_before(self, positions: np.ndarray) -> np.ndarray:
@@ -82,7 +91,7 @@ class RoundRobin:
         low = np.interp(positions - slack, streamed, knots).astype(np.int64)
         high = np.interp(positions + slack, streamed, knots).astype(np.int64) + 1
         while (high - low > 1).any():
-            middle = (low + high) // 2
+            middle = low + (high - low) // 2
             ended = self._sent_in(middle).sum(axis=1) <= positions
             low, high = np.where(ended, middle, low), np.where(ended, high, middle)
         return low

@@ -39,8 +39,9 @@ def pack_documents(
 
     Every token lies in exactly one piece, and every sequence but the last is full. ``targets`` gives sources their
     share of each sequence. The others split the rest by their tokens, so without targets every sequence mirrors
-    the corpus. When a source runs out, the remaining ones fill its place in proportion. Beside the targets, the
-    ``max_queues`` largest sources have a queue of their own, and all smaller ones share one.
+    the corpus. A share of under one token is met over several sequences. When a source runs out, the remaining
+    ones fill its place in proportion. Beside the targets, the ``max_queues`` largest sources have a queue of their
+    own, and all smaller ones share one.
 
     A null text is empty and gives just ``end_id``; a null source is a source; a repeated row is packed each time.
     """

@@ -32,9 +32,12 @@ def encode(tokenizer_path):
 def served_one_by_one(schedule: RoundRobin) -> list[int]:
     """The queue of each token of the stream, with every deficit carried from turn to turn."""
     waiting, deficits, stream = schedule.totals.tolist(), [0] * len(schedule.totals), []
+    quanta = schedule.quanta.tolist()
     while any(waiting):
-        for queue, quantum in enumerate(schedule.quanta.tolist()):
-            deficits[queue] += quantum
+        busy = (queue for queue, tokens_left in enumerate(waiting) if tokens_left)
+        idle_rounds = min((CREDITS_PER_TOKEN - 1 - deficits[queue]) // quanta[queue] for queue in busy)
+        for queue, quantum in enumerate(quanta):
+            deficits[queue] += (idle_rounds + 1) * quantum
             while waiting[queue] and deficits[queue] >= CREDITS_PER_TOKEN:
                 stream.append(queue)
                 waiting[queue] -= 1
@@ -65,6 +68,21 @@ def test_any_window_holds_what_serving_the_queues_in_turn_gives_it(seed):
     assert found == expected
 
 
+def test_a_share_of_under_one_token_is_saved_up_and_a_queue_without_a_share_waits():
+    schedule = RoundRobin([2048 * 1000, 500, 500], [0.9999, 0.0001, 0], 2048)
+    pieces = schedule.cut(np.arange(3), np.zeros(3, np.int64), schedule.totals)
+    early = pieces.window < 1000
+    assert np.bincount(pieces.document[early], pieces.length[early], 3).tolist() == [2048 * 1000 - 204, 204, 0]
+    assert set(np.diff(pieces.window[early & (pieces.document == 1)])) == {4, 5}
+    assert np.bincount(pieces.document, pieces.length).tolist() == schedule.totals.tolist()
+
+
+def test_a_rare_sources_document_costs_its_tokens_and_not_the_windows_between_them():
+    schedule = RoundRobin([10**14, 10**5], [1, 1e-9], 2048)
+    pieces = schedule.cut(np.array([1]), np.array([0]), np.array([10**5]))
+    assert pieces.start.tolist() == list(range(10**5)) and pieces.window[-1] > 10**9
+
+
 def test_the_schedule_is_exact_after_trillions_of_tokens():
     schedule = RoundRobin([3 * 10**13, 10**13, 10**9], [0.5, 0.001, 0.499], 2048)
     positions = np.array([10**9, 10**13, 4 * 10**13]) + 7
