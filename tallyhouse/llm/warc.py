@@ -6,6 +6,7 @@ retried task never leaves half an archive behind.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -35,6 +36,7 @@ _RECORD_TYPE = from_arrow_schema(RECORD_SCHEMA)
 _ORIGINAL_FIRST = ("page_id IS NULL", "page_id", "date", "record_id")
 _REFERENCES = {"refers_to": "record_id", "refers_to_uri": "target_uri", "refers_to_date": "date"}
 _HEADER_BYTES = 512
+_RENAMES_AT_ONCE = 32
 
 
 def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -125,10 +127,7 @@ def write_archives(
     # Spark's text writer copies a row's bytes as they are and adds a separator, here the member's last byte.
     members = map_batches(records.select(*RECORD_SCHEMA.names), pack, "member binary")
     members.selectExpr("string(member)").write.option("maxRecordsPerFile", records_per_file).text(folder, lineSep="\0")
-    files = FileSystem(records.sparkSession, folder)
-    for name in files.children(folder):
-        if name.endswith(".txt") and not files.rename(f"{folder}/{name}", f"{folder}/{name[:-4]}.warc.gz"):
-            raise OSError(f"Cannot give {folder}/{name} its final name")
+    _name_as_archives(FileSystem(records.sparkSession, folder), folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,6 +160,17 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
         write_archives(deduplicate(_replaced(resolved, F.col("original").isNotNull(), response), min_bytes), target)
 
 
+def _name_as_archives(files: FileSystem, folder: str) -> None:
+    """Give the text writer's files their true ending. Each rename waits for the store, so many run side by side."""
+
+    def rename(name: str) -> None:
+        if not files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz"):
+            raise OSError(f"Cannot give {folder}/{name} its final name")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in files.children(folder) if name.endswith(".txt"))))
+
+
 def _replaced(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
     return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
 
