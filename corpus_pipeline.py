@@ -2,15 +2,21 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
 All stages but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py --input corpus --output prepared
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import decontamination, packing, secrets, simhash, toxicity
 from tallyhouse.llm.queries import TOKENIZER, read_corpus_table, toxicity_model
 from tallyhouse.llm.tokens import tokenizer_file
-from tallyhouse.session import materialize, workspace
+from tallyhouse.session import build_session, scratch_path, write_and_reopen
+from tallyhouse.sources.filesystem import FileSystem
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +54,59 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored, so a lost executor repeats one stage's tasks."""
-    *cleaning, (last_name, last_stage) = STAGES
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with workspace(spark, "corpus") as keep:
-        for _, stage in cleaning:
-            docs = keep(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    """Apply the stages to a folder's documents. Each result is stored, so a lost executor repeats one stage's tasks.
+
+    A result is freed once the next is whole, so the scratch folder holds two of them at most.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        docs = write_and_reopen(stage(spark, docs, sf_dir), path)
+        if previous:
+            FileSystem(spark, previous).delete(previous)
+        previous = path
+    return docs
+
+
+def prepare(spark: SparkSession, location: str, output: str) -> dict[str, int]:
+    """Keep each stage's result, and the ``sequences`` to train on, as tables under ``output``; return their rows.
+
+    A table gets its name only when it is whole, so a job that broke off goes on after its last finished stage when
+    it is started again. A corpus that has changed needs a new ``output``, and one from another folder is refused.
+    """
+    files, origin = FileSystem(spark, output), f"{output}/_prepared_from"
+    docs, source = read_corpus_table(spark, location, "documents"), FileSystem(spark, location).qualified(location)
+    if not files.exists(origin):
+        files.create_text(origin, source)
+    elif (first_source := files.read_text(origin)) != source:
+        raise ValueError(f"{output} was prepared from {first_source}, not from {source}")
+
+    rows = {}
+    for name, stage in [*STAGES, ("sequences", _assemble)]:
+        path = f"{output}/{name}.parquet"
+        if not files.exists(path):
+            unfinished = f"{output}/_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, location).write.parquet(unfinished)
+            if not files.rename(unfinished, path):
+                raise OSError(f"Cannot give {unfinished} its final name")
+        docs = spark.read.parquet(path)
+        rows[name] = docs.count()
+    return rows
+
+
+def _assemble(spark: SparkSession, pieces: DataFrame, location: str) -> DataFrame:
+    return packing.assemble_sequences(pieces)
+
+
+def main() -> None:
+    """Prepare the corpus that the command line names, and print the rows that each stage wrote."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--input", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for the results; name it again to resume a job")
+    arguments = parser.parse_args()
+    for name, rows in prepare(build_session("corpus pipeline"), arguments.input, arguments.output).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()
