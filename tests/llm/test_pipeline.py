@@ -60,5 +60,36 @@ def test_the_sequences_hold_the_tokens_of_the_cleaned_documents(spark, location)
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist() == sum(expected, [])
 
 
+def test_a_run_holds_one_earlier_result_at_a_time(spark, location, tmp_path, monkeypatch):
+    def look(spark, docs, location):
+        held.append([path.name for path in tmp_path.iterdir()])
+        return docs
+
+    held = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, look) for name in "abcd"])
+    monkeypatch.setattr(corpus_pipeline, "scratch_path", lambda _, name: str(tmp_path / name))
+    look(spark, corpus_pipeline.run(spark, location), location)
+    assert held == [[], ["a"], ["b"], ["c"], ["d"]]
+
+
+def test_a_job_that_broke_off_goes_on_after_its_last_finished_stage(spark, location, tmp_path, monkeypatch):
+    def break_off(spark, docs, location):
+        return docs.where("assert_true(doc_id <=> 0, 'broke off') IS NULL")
+
+    stages, broken = corpus_pipeline.STAGES, [(name, break_off) for name, _ in corpus_pipeline.STAGES]
+    output = str(tmp_path / "prepared")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="broke off"):
+        corpus_pipeline.prepare(spark, location, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    rows = corpus_pipeline.prepare(spark, location, output)
+
+    assert rows["simhash_near_dedup"] - len(LEAKING) == rows["benchmark_decontamination"] == rows["secret_scans"]
+    pieces, sequences = (spark.read.parquet(f"{output}/{name}.parquet").collect() for name in ("packing", "sequences"))
+    assert sum(piece.length for piece in pieces) == sum(sequence.tokens for sequence in sequences) > 0
+    with pytest.raises(ValueError, match="was prepared from"):
+        corpus_pipeline.prepare(spark, write_corpus(spark, tmp_path / "other", [], [], []), output)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
