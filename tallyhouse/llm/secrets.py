@@ -55,16 +55,23 @@ _CONTEXT_PATTERN = re.compile("|".join(_CONTEXTS), re.ASCII)
 _SHAPE_PATTERNS = {kind: (re.compile(shape, re.ASCII), least) for kind, (shape, least) in FIXED_SHAPES.items()}
 _ANY_PATTERN = "|".join([*_CONTEXTS, *(shape for shape, _ in FIXED_SHAPES.values())])
 
-_SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64()})
+_SPAN_TYPE = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_bits": pa.float64(), "shape_start": pa.int64()}
+)
+_SPAN_SCHEMA = "struct<kind: string, start: long, end: long, guess_bits: double, shape_start: long>"
 
 
 class Span(NamedTuple):
-    """A secret's place in code points, from 0 and without its end; credential values carry their guess cost."""
+    """A secret's place in code points, from 0 and without its end; credential values carry their guess cost.
+
+    A fixed shape as a whole begins at ``shape_start``: an assignment at the credential's name, ahead of the secret.
+    """
 
     kind: str
     start: int
     end: int
     guess_bits: float | None
+    shape_start: int | None = None
 
 
 class Scanner:
@@ -98,7 +105,8 @@ class Scanner:
         for kind, (pattern, least) in _SHAPE_PATTERNS.items():
             for match in pattern.finditer(text):
                 if len(match[1]) >= least:
-                    yield Span(kind, *match.span(1), self._guesser.bits(match[1]) if kind == "assign" else None)
+                    bits = self._guesser.bits(match[1]) if kind == "assign" else None
+                    yield Span(kind, *match.span(1), bits, match.start())
 
 
 def frequent_words(docs: DataFrame, size: int = 30_000, min_count: int = 5) -> list[str]:
@@ -138,7 +146,7 @@ def scan_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
         found = {row: [span._asdict() for span in spans] for row, _, spans in scanner.findings(texts)}
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_SPAN_TYPE))
 
-    spans = per_text(whole_text(), scan, "array<struct<kind: string, start: long, end: long, guess_bits: double>>")
+    spans = per_text(whole_text(), scan, f"array<{_SPAN_SCHEMA}>")
     return docs.select("doc_id", spans.alias("secrets"))
 
 
