@@ -10,7 +10,8 @@ from tallyhouse.sales import inspection, previews, records
 from tallyhouse.session import materialize, workspace
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.warehouse import conform
-from tests.support.compare import plan_of
+from tests.support import tables as made
+from tests.support.compare import plan_of, rows_of
 
 
 def scanned_columns(plan: str) -> list[set[str]]:
@@ -44,6 +45,22 @@ def test_the_payloads_of_accepted_records_cross_no_shuffle(spark, sample_locatio
     assert re.findall(r"\bExchange .*?(REBALANCE|$)", plan, re.MULTILINE) == ["REBALANCE"]
 
 
+def test_the_keys_of_accepted_records_are_never_broadcast(spark):
+    sent = [*(made.sale(f"T{number}") for number in range(50)), made.sale("T7")]
+    feed, plans = made.frame(spark, "sales_feed", made.feed(day=sent)), []
+
+    def keep(rows):
+        # Only a plan that has run shows the joins that Spark chose along the way.
+        rows.collect()
+        plans.append(plan_of(rows, "simple"))
+        return materialize(rows, "test")
+
+    rejects = records.rejected_sales(feed, materialize(records.screen(feed), "test"), keep)
+    assert rows_of(rejects, "transaction_id", "reject_reason") == [("T7", records.DUPLICATE_REASON)]
+    (plan,) = plans
+    assert "isFinalPlan=true" in plan and "Broadcast" not in plan
+
+
 def test_a_large_publish_compares_ids_and_hashes_and_fetches_what_differs(broadcasting_spark, sample_location):
     compared = []
 
